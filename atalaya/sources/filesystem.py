@@ -1,0 +1,131 @@
+"""Paths on whatever file system the cluster uses, and the shared folder for intermediate results."""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, uri: object):
+        self.spark = spark
+        self.uri = str(uri).rstrip("/")
+
+    def __str__(self) -> str:
+        return self.uri
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.uri}/{name}")
+
+    def _hadoop(self, class_name: str):
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+    @cached_property
+    def _path(self):
+        return self._hadoop("Path")(self.uri)
+
+    @cached_property
+    def _file_system(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def qualified(self) -> str:
+        """The absolute URI, with its scheme."""
+        return self._file_system.makeQualified(self._path).toString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._path)
+
+    def create_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def names(self) -> list[str]:
+        """The folder's entries in order, without those that Spark treats as hidden."""
+        if not self.exists():
+            return []
+        names = (status.getPath().getName() for status in self._file_system.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def move_to(self, target: Location) -> None:
+        """Rename to a path that doesn't exist yet, so that readers see all of it or nothing."""
+        self._file_system.mkdirs(target._path.getParent())
+        if target.exists() or not self._file_system.rename(self._path, target._path):
+            raise OSError(f"can't move {self} to {target}")
+
+    def write_text(self, text: str) -> None:
+        """Give a small file new content in one step."""
+        draft = Location(self.spark, self._path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
+        stream = self._file_system.create(draft._path)
+        try:
+            stream.write(bytearray(text, "utf-8"))
+        finally:
+            stream.close()
+        rename = self._hadoop("Options$Rename")
+        options = self.spark.sparkContext._gateway.new_array(rename, 1)
+        options[0] = rename.OVERWRITE
+        context = self._hadoop("FileContext").getFileContext(self._file_system.getUri(), self._file_system.getConf())
+        context.rename(draft._path, self._path, options)
+
+
+class OwnFolder(Location):
+    """A folder that this process made. It is the only kind of path that the library removes."""
+
+    @classmethod
+    def inside(cls, parent: Location, prefix: str = "_staging") -> OwnFolder:
+        """A new unique path. The default prefix hides it from Spark's readers."""
+        return cls(parent.spark, parent / f"{prefix}-{uuid.uuid4().hex}")
+
+    def commit_as(self, target: Location) -> OwnFolder:
+        self.move_to(target)
+        return OwnFolder(self.spark, target)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._path)
+
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.remove()
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        folder = "file://" + tempfile.mkdtemp(prefix="atalaya-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return Location(spark, folder)
+
+
+def output_folder(spark: SparkSession, out_dir: object | None) -> Location:
+    """Where a job writes: ``out_dir`` if given, else a new folder inside the shared one."""
+    return Location(spark, out_dir) if out_dir else shared_folder(spark) / f"atalaya-output-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows now and cut their lineage in a way that survives the loss of executors."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, for large results: as Parquet, so each reader scans only its columns."""
+    folder = OwnFolder.inside(shared_folder(rows.sparkSession), "atalaya-scratch")
+    rows.write.parquet(str(folder))
+    folder.remove_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(str(folder))
