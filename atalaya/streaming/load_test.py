@@ -1,0 +1,83 @@
+"""Measuring the running detector's latency and throughput by the wall clock."""
+
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from atalaya.functions.records import constant
+from atalaya.operators.matching import Lexicon
+from atalaya.operators.ordering import block_bounds, block_number
+from atalaya.schemas import MESSAGE
+from atalaya.sources.filesystem import OwnFolder
+from atalaya.sources.tables import read_table
+from atalaya.streaming.detector import HateDetector
+from atalaya.streaming.job import Workspace
+
+MEAN_TARGET_MS = 500
+P95_TARGET_MS = 2000
+
+
+class _ClockedDetector(HateDetector):
+    """Notes when each micro-batch became visible in the classified topic."""
+
+    def __init__(self, workspace: Workspace, lexicon: Lexicon):
+        super().__init__(workspace, lexicon)
+        self.published_at: dict[str, float] = {}
+
+    def publish(self, records: DataFrame, batch_id: int) -> None:
+        super().publish(records, batch_id)
+        self.published_at[self.batch_name(batch_id)] = time.monotonic()
+
+
+def _clock(times: dict[str, float], name: Column) -> Column:
+    return constant(times, "map<string, double>")[name]
+
+
+def stream_wall_clock_latency(
+    spark: SparkSession, data_dir: str, deliveries: int = 4, pause_seconds: float = 1.0
+) -> DataFrame:
+    """Feed all raw messages to a running detector and report in one row how it kept up with its targets.
+
+    The messages are delivered in log order, in equal parts and on a fixed schedule that doesn't wait
+    for the detector. A message's latency runs from its delivery until its verdict can be read from
+    the classified topic, so time spent queueing behind earlier batches is included.
+    """
+    workspace = Workspace(spark, interval="0 seconds")
+    messages = read_table(spark, data_dir, "raw_messages")
+    delivery = block_number("message_id", block_bounds(messages, "message_id", deliveries))
+    inbox = workspace.log("inbox", MESSAGE)
+    detector = _ClockedDetector(workspace, Lexicon.load(spark, data_dir))
+    delivered_at: dict[str, float] = {}
+    with OwnFolder.inside(workspace.folder) as waiting:
+        messages.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
+        query = detector.start(inbox.stream())
+        try:
+            query.processAllAvailable()
+            for number in sorted(int(name.removeprefix("delivery=")) for name in waiting.names()):
+                if delivered_at:
+                    time.sleep(pause_seconds)
+                delivered_at[str(number)] = time.monotonic()
+                (waiting / f"delivery={number}").move_to(inbox.folder / f"delivery-{number}")
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
+    timings = detector.archive.read().select(
+        _clock(delivered_at, delivery.cast("string")).alias("delivered"),
+        _clock(detector.published_at, F.element_at(F.split(F.input_file_name(), "/"), -2)).alias("published"),
+    )
+    figures = timings.selectExpr("*", "1000 * (published - delivered) AS latency_ms").selectExpr(
+        "count(*) AS messages",
+        f"{len(detector.published_at)} AS micro_batches",
+        "max(published) - min(delivered) AS seconds",
+        "avg(latency_ms) AS mean_latency_ms",
+        "percentile_disc(0.95) WITHIN GROUP (ORDER BY latency_ms) AS p95_latency_ms",
+        "max(latency_ms) AS max_latency_ms",
+    )
+    return figures.selectExpr(
+        "*",
+        "try_divide(messages, seconds) AS messages_per_second",
+        f"mean_latency_ms < {MEAN_TARGET_MS} AS meets_mean_target",
+        f"p95_latency_ms < {P95_TARGET_MS} AS meets_p95_target",
+    )
