@@ -1,10 +1,10 @@
 """Strict JSON decoding and lossless JSON encoding."""
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from atalaya.functions.expressions import bind
+
 JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
@@ -37,9 +37,4 @@ def parse_json_object(text: Column | str, schema: str) -> Column:
         well_formed = parsed["error"].isNull() | read("any_field string")["error"].isNull()
         return F.when(parsed["closed"] & (F.size(parsed["items"]) == 1) & well_formed, parsed["items"][0])
 
-    return F.transform(F.array(read(schema)), only_item)[0]
-
-
-def constant(value: object, data_type: str) -> Column:
-    """A nested Python value as one literal of the given type, at the cost of a single expression."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
+    return bind(read(schema), only_item)

@@ -1,12 +1,13 @@
 """Text normalisation. White space and word characters are Unicode's unless stated otherwise."""
 
 import html
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from atalaya.functions.expressions import sql_strings
 from atalaya.wordlists import ENGLISH_MARKERS, SPANISH_MARKERS
 
 # For use inside a character class. Java's \w would also take combining marks; a-z is a fast path.
@@ -27,11 +28,6 @@ _HASH_SIGN = rf"#(?=[{WORD_CHARACTERS}])"
 _MARKUP = rf"(?U)(?=[hw@#])(?:{_LINK_START}+|{_MENTION}|{_HASH_SIGN})"
 
 
-def sql_strings(values: Iterable[str]) -> list[str]:
-    """Quote values as Spark SQL string literals."""
-    return ["'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values]
-
-
 def or_empty(text: Column | str) -> Column:
     """The text, or the empty string for null."""
     return F.coalesce(text, F.lit(""))

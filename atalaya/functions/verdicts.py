@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from atalaya import wordlists
 from atalaya.functions.numbers import round_score
-from atalaya.functions.text import sql_strings
+from atalaya.functions.expressions import sql_strings
 
 OTHER_TOPIC = "otros"
 POLARIZED_ABOVE = 0.3

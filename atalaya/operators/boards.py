@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.text import sql_strings
+from atalaya.functions.expressions import sql_strings
 from atalaya.operators.groups import top_rows
 
 # The subjects that the dashboard shows, in its order.

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.text import language_markers, shorten, sql_strings, squeeze_space, text_hash
+from atalaya.functions.expressions import sql_strings
+from atalaya.functions.text import language_markers, shorten, squeeze_space, text_hash
 from atalaya.operators.groups import MAX_ROWS_PER_GROUP, first_per_key, top_per_group
 from atalaya.operators.joins import lookup_join
 from atalaya.operators.layout import with_computed

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from itertools import groupby
 from os.path import commonprefix
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from atalaya.functions.records import constant
+from atalaya.functions.expressions import bind, constant
 from atalaya.functions.text import WORD_CHARACTERS, fold_accents
 from atalaya.operators.joins import lookup_join, salted_join
 from atalaya.schemas import LEXICON
@@ -23,6 +23,9 @@ from atalaya.sources.tables import read_table
 
 _HIT_FIELDS = ("entry_id", "kind", "label", "term", "label_order")
 _HITS_TYPE = f"array<struct<{LEXICON}, label_order bigint>>"
+_NOT_A_WORD_CHARACTER = f"[^{WORD_CHARACTERS}]"
+# Up to this many substrings, a byte search for each is faster than one pattern for all.
+_FEW_SUBSTRINGS = 40
 
 
 class Lexicon:
@@ -64,15 +67,18 @@ class MatchRule:
         return F.regexp_extract_all(padded, F.lit(f"(?s){self.separator}(?=({pattern}){self.separator})"))
 
     def can_end_before(self, following: str) -> bool:
-        return self.separator is None or not (following.isalnum() or following == "_")
+        """Whether a term may end where this character, or nothing, follows."""
+        if self.separator is None or following in ("", " "):
+            return True
+        return self.separator == _NOT_A_WORD_CHARACTER and not (following.isalnum() or following == "_")
 
 
 # Whole words of a cleaned and folded text, in the singular or the plural.
 CLEANED_WORDS = MatchRule(" ", fold_terms=True, endings=("", "s", "es"))
 # Whole words of a lower-cased and folded text that still has its punctuation.
-FOLDED_WORDS = MatchRule(f"[^{WORD_CHARACTERS}]", fold_terms=True)
+FOLDED_WORDS = MatchRule(_NOT_A_WORD_CHARACTER, fold_terms=True)
 # Whole words, and any substrings, exactly as the lexicon spells them.
-EXACT_WORDS = MatchRule(f"[^{WORD_CHARACTERS}]", fold_terms=False)
+EXACT_WORDS = MatchRule(_NOT_A_WORD_CHARACTER, fold_terms=False)
 SUBSTRINGS = MatchRule(None, fold_terms=False)
 
 
@@ -93,7 +99,7 @@ def with_term_hits(
     return rows.withColumn(name, F.coalesce(hits, F.expr(f"CAST(array() AS {_HITS_TYPE})")))
 
 
-def _compiled_hits(text: str, entries: Sequence, rule: MatchRule) -> Column:
+def _compiled_hits(text: str, entries: Sequence[Row], rule: MatchRule) -> Column:
     label_order: dict[tuple[str, str], int] = {}
     hits_by_form = defaultdict(list)
     for entry in entries:
@@ -102,8 +108,9 @@ def _compiled_hits(text: str, entries: Sequence, rule: MatchRule) -> Column:
         stem = entry.folded if rule.fold_terms else entry.term
         for ending in rule.endings if stem else ():
             hits_by_form[stem + ending].append(hit)
-    if not hits_by_form:
-        return F.lit(None)
+    if rule == SUBSTRINGS and len(entries) <= _FEW_SUBSTRINGS:
+        hits = constant([hit for same_form in hits_by_form.values() for hit in same_form], _HITS_TYPE)
+        return F.sort_array(bind(text, lambda searched: F.filter(hits, lambda hit: searched.contains(hit["term"]))))
     # The pattern reports only the longest form at a place, which proves the forms that start it.
     implied = {
         form: [
@@ -122,6 +129,8 @@ def _compiled_hits(text: str, entries: Sequence, rule: MatchRule) -> Column:
 def _longest_of(forms: Iterable[str]) -> str:
     """A pattern for any of the forms that tries longer ones first and tests a shared start once."""
     forms = sorted(forms, reverse=True)
+    if not forms:
+        return "(?!)"
     start = commonprefix(forms)
     literal = "".join(letter if letter.isalnum() else rf"\x{{{ord(letter):x}}}" for letter in start)
     if len(forms) == 1:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from atalaya.functions.records import constant
+from atalaya.functions.expressions import constant
 from atalaya.operators.joins import broadcast_join, choose_join
 from atalaya.sources.filesystem import checkpoint
 

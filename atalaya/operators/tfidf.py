@@ -4,7 +4,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.text import sql_strings
+from atalaya.functions.expressions import sql_strings
 from atalaya.operators.groups import top_per_group
 from atalaya.operators.joins import Join, broadcast_join
 from atalaya.wordlists import STOP_WORDS

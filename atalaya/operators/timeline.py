@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.functions.numbers import percent
-from atalaya.functions.records import constant
+from atalaya.functions.expressions import constant
 from atalaya.operators.windows import RATE_SERIES
 
 # The shortest, default and longest look-back of the chart, in seconds.
-LOOK_BACKS = (10, 60, 300)
+DEFAULT_LOOK_BACK = 60
+LOOK_BACKS = (10, DEFAULT_LOOK_BACK, 300)
 _POINTS_WANTED = 40
 _POINTS_IN_CURRENT_RATE = 3
 

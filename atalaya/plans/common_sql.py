@@ -67,7 +67,7 @@ def squeezed(text: str) -> str:
 
 def json_object(text: str) -> str:
     """The text if it is a JSON object, else null."""
-    return f"(CASE WHEN try(json_type({text})) = 'OBJECT' THEN {text} END)"
+    return f"(CASE WHEN json_valid({text}) AND try(json_type({text})) = 'OBJECT' THEN {text} END)"
 
 
 def field(document: str, path: str) -> str:

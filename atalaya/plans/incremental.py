@@ -6,7 +6,7 @@ records beyond the table's position are read, and only the rows that they touch
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.functions.numbers import EXACT_SUM_TYPE, exact_sum, mean_of
@@ -17,6 +17,7 @@ from atalaya.operators.windows import timed
 from atalaya.sources.classified import one_per_post
 from atalaya.sources.filesystem import Location
 from atalaya.sources.stores import BatchLog, StoredTable, new_batch_name
+from atalaya.sources.tables import read_table
 
 _COUNTED_FIELDS = {
     "post_id": "string",
@@ -138,3 +139,17 @@ class DailyTrendTable(IncrementalTable):
 
     def read(self) -> DataFrame:
         return self.table.read().select("report_date", "total", "hate_count", "avg_toxicity")
+
+
+def refresh_author_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Merge what the classified log has gained since the last run into the stored author profiles."""
+    profiles = AuthorProfileTable(Location(spark, out_dir) / "author_profiles")
+    profiles.merge(read_table(spark, data_dir, "classified_posts"))
+    return profiles.read()
+
+
+def refresh_daily_trend(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Merge what the classified log has gained since the last run into the stored daily trend."""
+    trend = DailyTrendTable(Location(spark, out_dir) / "daily_trend")
+    trend.merge(read_table(spark, data_dir, "classified_posts"))
+    return trend.read()

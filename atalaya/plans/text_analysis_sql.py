@@ -3,6 +3,8 @@
 from atalaya import wordlists
 from atalaya.plans.common_sql import SPACE, WORD, rounded
 
+_FOLDED_TERM = "strip_accents(lower(term))"
+
 
 def with_cleaned(posts: str) -> str:
     text = "lower(coalesce(text, ''))"
@@ -17,11 +19,11 @@ def with_cleaned(posts: str) -> str:
     return f"(SELECT *, trim({text}, ' ') AS cleaned, strip_accents(cleaned) AS folded FROM {posts})"
 
 
-def _matching(kind: str, group: str, test: str, label: str = "label") -> str:
+def _matching(kind: str, group: str, test: str, label: str = "label", form: str = _FOLDED_TERM) -> str:
     """The values of ``group`` among the entries of a kind for which some term passes ``test``, in list order."""
     groups = f"""
         SELECT coalesce(list(struct_pack(name, terms) ORDER BY first), []) FROM (
-            SELECT {group} AS name, list(strip_accents(lower(term))) AS terms, min(entry_id) AS first
+            SELECT {group} AS name, list({form}) AS terms, min(entry_id) AS first
             FROM lexicon WHERE kind = '{kind}' AND label = {label} GROUP BY {group})"""
     return f"[entry.name FOR entry IN ({groups}) IF len([term FOR term IN entry.terms IF {test}]) > 0]"
 
@@ -60,16 +62,17 @@ def with_verdicts(posts: str) -> str:
         SELECT *, {rounded(toxicity, "10000", 3)} AS toxicity_score, toxicity_score > 0.5 AS needs_review FROM scored)"""
 
 
-def _stands_alone(text: str) -> str:
-    return f"regexp_matches({text}, '(^|[^{WORD}])' || regexp_escape(term) || '($|[^{WORD}])')"
+def _with_word_ends(text: str) -> str:
+    """Mark both ends of a text and both sides of its separators, so that whole words match as substrings."""
+    return rf"(chr(1) || regexp_replace({text}, '([^{WORD}])', chr(2) || '\1' || chr(1), 'g') || chr(2))"
 
 
 def with_topics(posts: str) -> str:
-    found = _matching("topic", "label", f"CASE WHEN contains(plain, term) THEN {_stands_alone('plain')} END")
+    found = _matching("topic", "label", "contains(marked, term)", form=_with_word_ends(_FOLDED_TERM))
+    marked = _with_word_ends("strip_accents(lower(coalesce(text, '')))")
     return f"""(
         SELECT *, CASE WHEN len(found) > 0 THEN found ELSE ['otros'] END AS topics
-        FROM (SELECT *, {found} AS found
-              FROM (SELECT *, strip_accents(lower(coalesce(text, ''))) AS plain FROM {posts})))"""
+        FROM (SELECT *, {found} AS found FROM (SELECT *, {marked} AS marked FROM {posts})))"""
 
 
 VERDICT_COLUMNS = """
@@ -89,7 +92,7 @@ CLASSIFY_TOPICS_SQL = f"SELECT msg_id, topics FROM {with_topics('raw_posts')}"
 
 PARTY_MENTIONS_SQL = f"""
 SELECT msg_id, label AS party, list(term ORDER BY first) AS matched_terms,
-       bool_or({_stands_alone("lower(text)")}) AS whole_word
+       bool_or(contains({_with_word_ends("lower(text)")}, {_with_word_ends("term")})) AS whole_word
 FROM raw_posts
 JOIN (SELECT label, term, min(entry_id) AS first FROM lexicon WHERE kind = 'party' GROUP BY ALL)
     ON contains(lower(text), term)

@@ -95,7 +95,7 @@ class KafkaTopics:
         self,
         spark: SparkSession,
         servers: str,
-        starting_offsets: str = "latest",
+        starting_offsets: str = "earliest",
         options: Mapping[str, str] | None = None,
     ):
         self.spark = spark

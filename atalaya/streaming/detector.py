@@ -27,6 +27,8 @@ from atalaya.streaming.job import StreamJob, Workspace, cached
 
 logger = logging.getLogger(__name__)
 
+ARCHIVE_FOLDER = "archive"
+
 # As JSON this is schemas.CLASSIFIED_RECORD, plus the raw message that it came from.
 DETECTED_POST = f"""
     message_id bigint, topic string, partition_no int, post_id string, source string, origin string, author string,
@@ -58,7 +60,7 @@ class HateDetector(StreamJob):
         self.lexicon = lexicon
         self.rules = rules
         self.clock = "current_timestamp()" if wall_clock else "received_at"
-        self.archive = workspace.log("archive", DETECTED_POST, "json")
+        self.archive = workspace.log(ARCHIVE_FOLDER, DETECTED_POST, "json")
         self.quarantine = workspace.log(f"quarantine/{self.name}", QUARANTINED_MESSAGE)
         self.counters = workspace.table("detector_counters", COUNTER)
         self.feed = workspace.table("detector_feed", FEED_ENTRY)

@@ -5,7 +5,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atalaya.functions.records import constant
+from atalaya.functions.expressions import constant
 from atalaya.operators.matching import Lexicon
 from atalaya.operators.ordering import block_bounds, block_number
 from atalaya.schemas import MESSAGE

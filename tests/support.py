@@ -1,18 +1,30 @@
 """Helpers to run DuckDB over a folder of tables and to compare results as multisets of rows."""
 
+import importlib.util
+import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from atalaya.schemas import TABLES
+from atalaya.sources.filesystem import Location
+from atalaya.sources.topics import FolderTopics
+
+
+def stated_sql(job: Callable) -> str | None:
+    """The constant named after a job in the SQL module beside the job's module, if there is one."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), f"{job.__name__.upper()}_SQL", None)
 
 
 def sql_result(sql: str, data_dir: object) -> pa.Table:
@@ -74,3 +86,22 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: object) -> None:
     expected = sql_result(sql, data_dir)
     assert actual.columns == expected.column_names
     assert_same_rows(actual, records(expected))
+
+
+def evaluate(spark: SparkSession, values: Iterable[str | None], expression: Column) -> list:
+    """The results of an expression over a string column ``value``, in the order of the values."""
+    table = spark.createDataFrame([(value,) for value in values], "value string")
+    return [row["result"] for row in records(table.select(expression.alias("result")))]
+
+
+def without_nulls(fields: Mapping) -> dict:
+    present = {name: value for name, value in fields.items() if value is not None}
+    return {name: without_nulls(value) if isinstance(value, dict) else value for name, value in present.items()}
+
+
+def json_lines(folder: Path) -> list[dict]:
+    return [json.loads(line) for file in folder.rglob("*.json") for line in file.read_bytes().splitlines()]
+
+
+def topic_messages(spark: SparkSession, out_dir: Path, *topics: str) -> list[dict]:
+    return records(FolderTopics(Location(spark, out_dir / "topics")).read(*topics))
