@@ -14,11 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from atalaya import plans, streaming
 from atalaya.functions.records import to_json_line
-from atalaya.operators.matching import Lexicon
 from atalaya.plans.batch import job_outcomes, write_reports
 from atalaya.session import build_session
 from atalaya.sources.classified import MODES, choose_history, decode_log, read_archive
-from atalaya.sources.tables import stream_table
+from atalaya.sources.tables import load_lexicon, stream_table
 from atalaya.sources.topics import CLASSIFIED, RAW_TOPICS, KafkaTopics
 from atalaya.streaming.detector import ARCHIVE_FOLDER
 from atalaya.streaming.job import Workspace
@@ -106,7 +105,7 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _monitor(spark: SparkSession, arguments: argparse.Namespace) -> int:
     workspace = _workspace(spark, arguments, arguments.interval)
     if arguments.replay:
-        raw_messages = stream_table(spark, arguments.data, "raw_messages")
+        raw_messages = stream_table(spark, arguments.data, "raw_messages", in_log_order=True)
     else:
         raw_messages = workspace.topics.stream(*RAW_TOPICS)
     stop = Event()
@@ -114,7 +113,7 @@ def _monitor(spark: SparkSession, arguments: argparse.Namespace) -> int:
         for signal_number in (signal.SIGINT, signal.SIGTERM):
             signal.signal(signal_number, lambda *_: stop.set())
     is_live = bool(arguments.interval) and not arguments.replay
-    MonitoringSuite(workspace, Lexicon.load(spark, arguments.data), wall_clock=is_live).run(raw_messages, stop)
+    MonitoringSuite(workspace, load_lexicon(spark, arguments.data), wall_clock=is_live).run(raw_messages, stop)
     return 0
 
 
@@ -127,14 +126,14 @@ def _reports(spark: SparkSession, arguments: argparse.Namespace) -> int:
         files=lambda: read_archive(spark, workspace.folder / ARCHIVE_FOLDER),
     )
     folder = workspace.folder / "reports"
-    write_reports(history, Lexicon.load(spark, arguments.data), folder)
+    write_reports(history, load_lexicon(spark, arguments.data), folder)
     outcomes = job_outcomes(folder)
     _print(outcomes)
     return 0 if outcomes.where("NOT ok").isEmpty() else 1
 
 
 def _panel(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    suite = MonitoringSuite(_workspace(spark, arguments), Lexicon.load(spark, arguments.data))
+    suite = MonitoringSuite(_workspace(spark, arguments), load_lexicon(spark, arguments.data))
     _print(getattr(LivePanels(suite), arguments.name)())
     return 0
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import materialize
 from atalaya.operators.joins import choose_join
-from atalaya.sources.filesystem import materialize
 
 # Up to this many distinct words, a post's pairs are few enough to be listed without further thought.
 LONG_POST_WORDS = 256

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import checkpoint, materialize
 from atalaya.functions.expressions import sql_strings
 from atalaya.functions.text import language_markers, shorten, squeeze_space, text_hash
 from atalaya.operators.groups import MAX_ROWS_PER_GROUP, first_per_key, top_per_group
 from atalaya.operators.joins import lookup_join
 from atalaya.operators.layout import with_computed
 from atalaya.operators.ordering import with_position
-from atalaya.sources.filesystem import checkpoint, materialize
 
 TEXT_COLUMNS = ("text", "headline", "summary", "test_case")
 LABEL_COLUMNS = ("label", "label_name", "label_gold")

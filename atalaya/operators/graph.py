@@ -7,8 +7,8 @@ broadcast while the vocabulary is measured to be small, and by a salted join bey
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import checkpoint
 from atalaya.operators.joins import Join, broadcast_join, choose_join
-from atalaya.sources.filesystem import checkpoint
 
 _ITERATIONS_PER_CHECKPOINT = 5
 

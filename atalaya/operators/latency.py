@@ -6,9 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.functions.numbers import percent
-from atalaya.functions.times import delivery_latency_ms
 from atalaya.operators.ordering import in_overlapping_chunks, with_position, with_preceding_sums
-from atalaya.sources.posts import with_post
 
 SLA_MS = 2000
 HISTORY = 1000
@@ -18,20 +16,8 @@ SHORT_HISTORY = 20
 _ROWS_PER_CHUNK = 20_000
 
 
-def message_latencies(messages: DataFrame) -> DataFrame:
-    """Each raw message's ``post_id`` and ``latency_ms``, which is 0 without a readable send time."""
-    return with_post(messages, "post_id string, timestamp string").select(
-        "message_id",
-        "topic",
-        "partition_no",
-        "received_at",
-        F.expr("coalesce(post.post_id, '') AS post_id"),
-        delivery_latency_ms("post.timestamp", "received_at").alias("latency_ms"),
-    )
-
-
 def sla_alerts(latencies: DataFrame, sla_ms: int = SLA_MS) -> DataFrame:
-    """One alert per row of :func:`message_latencies` that took longer than ``sla_ms``."""
+    """One alert per row of ``posts.message_latencies`` that took longer than ``sla_ms``."""
     return latencies.where(f"latency_ms > {sla_ms}").selectExpr(
         "message_id",
         "'SLA_VIOLATION' AS alert_type",

@@ -19,7 +19,6 @@ from atalaya.functions.expressions import bind, constant
 from atalaya.functions.text import WORD_CHARACTERS, fold_accents
 from atalaya.operators.joins import lookup_join, salted_join
 from atalaya.schemas import LEXICON
-from atalaya.sources.tables import read_table
 
 _HIT_FIELDS = ("entry_id", "kind", "label", "term", "label_order")
 _HITS_TYPE = f"array<struct<{LEXICON}, label_order bigint>>"
@@ -38,10 +37,6 @@ class Lexicon:
         entries = self.table.take(max_compiled_entries + 1)
         self.entries = sorted(entries) if len(entries) <= max_compiled_entries else None
 
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> Lexicon:
-        return cls(read_table(spark, data_dir, "lexicon"))
-
     @classmethod
     def of(cls, spark: SparkSession, **kinds: Mapping[str, Sequence[str]]) -> Lexicon:
         """Build a lexicon from lists, as in ``Lexicon.of(spark, topic={"economia": ["deuda"]})``."""

@@ -9,10 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import checkpoint
 from atalaya.functions.numbers import exact_sum
 from atalaya.functions.text import clean, fold_accents
 from atalaya.operators.joins import lookup_join
-from atalaya.sources.filesystem import checkpoint
 
 MODEL = "word string, log_odds double"
 
@@ -25,7 +25,8 @@ def _per_word(texts: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 def fit(examples: DataFrame) -> DataFrame:
     """Learn a model from rows of ``text`` and boolean ``label``, with add-one smoothing."""
-    words = _per_word(examples, ["label"]).groupBy("word")
+    always_prior = examples.sparkSession.sql("SELECT boolean(NULL) AS label, '' AS word")
+    words = _per_word(examples, ["label"]).unionByName(always_prior).groupBy("word")
     counts = checkpoint(words.agg(F.expr("count_if(label) + 1 AS yes"), F.expr("count_if(NOT label) + 1 AS no")))
     size_ratio = counts.where("word != ''").selectExpr("sum(no) / sum(yes)").scalar()
     scale = F.when(F.col("word") == "", 1.0).otherwise(size_ratio)

@@ -10,20 +10,26 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import checkpoint
 from atalaya.functions.expressions import constant
 from atalaya.operators.joins import broadcast_join, choose_join
-from atalaya.sources.filesystem import checkpoint
 
 _BLOCKS_PER_PARTITION = 4
+_PROBES_PER_BLOCK = 500
 
 
 def block_bounds(rows: DataFrame, order: str, blocks: int) -> list[float]:
-    """Ascending values that cut a numeric column into at most ``blocks`` ranges of about equal size."""
+    """Ascending values that cut a numeric column into at most ``blocks`` ranges of about equal size.
+
+    As in Spark's range partitioning, they are estimated from a bounded number of values. They decide
+    only how evenly the work is shared; any bounds give the same results.
+    """
     if blocks < 2:
         return []
+    probes = blocks * _PROBES_PER_BLOCK
+    values = rows.select(F.col(order).cast("double")).sample(probes / max(rows.count(), probes), seed=0)
     fractions = constant([step / blocks for step in range(1, blocks)], "array<double>")
-    bounds = rows.select(F.percentile_approx(F.col(order).cast("double"), fractions, 10 * blocks)).first()[0]
-    return sorted(set(bounds or ()))
+    return sorted(set(values.select(F.percentile_approx(order, fractions, probes)).first()[0] or ()))
 
 
 def block_number(order: str, bounds: Sequence[float]) -> Column:

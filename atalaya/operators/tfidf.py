@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from atalaya.functions.expressions import sql_strings
 from atalaya.operators.groups import top_per_group
 from atalaya.operators.joins import Join, broadcast_join
+from atalaya.operators.layout import with_computed
 from atalaya.wordlists import STOP_WORDS
 
 NUM_FEATURES = 2000
@@ -31,27 +32,26 @@ def idf(documents: int, min_doc_freq: int = MIN_DOC_FREQ) -> Column:
     return F.expr(f"IF(doc_freq >= {min_doc_freq}, ln({documents + 1} / (doc_freq + 1)), 0D) AS idf")
 
 
-def word_weights(texts: DataFrame, documents: int) -> DataFrame:
-    """``term_freq``, ``doc_freq`` and ``idf`` of every word of the ``documents`` rows of ``texts``.
-
-    A word's first use in a text is marked within the row, so one shuffle of partial counts gives
-    both frequencies.
-    """
-    marked = "transform(words, (word, at) -> struct(word, NOT word <=> get(words, at - 1) AS is_first))"
+def word_counts(texts: DataFrame, *carried: str) -> DataFrame:
+    """One row per text and distinct ``word``, with its ``uses``: the length of its run in the sorted words."""
+    run_starts = "array_compact(transform(words, (word, at) -> IF(word <=> get(words, at - 1), NULL, at)))"
+    run = "struct(words[start] AS word, coalesce(get(starts, number + 1), size(words)) - start AS uses)"
     return (
-        texts.select(F.sort_array(words("text")).alias("words"))
-        .selectExpr(f"inline({marked})")
-        .groupBy("word")
-        .agg(F.count("*").alias("term_freq"), F.count_if("is_first").alias("doc_freq"))
-        .select("*", idf(documents))
+        with_computed(texts, "words", F.sort_array(words("text")))
+        .withColumn("starts", F.expr(run_starts))
+        .selectExpr(*carried, f"inline(transform(starts, (start, number) -> {run}))")
     )
 
 
+def word_weights(texts: DataFrame, documents: int) -> DataFrame:
+    """``term_freq``, ``doc_freq`` and ``idf`` of every word of the ``documents`` rows of ``texts``."""
+    vocabulary = word_counts(texts).groupBy("word")
+    return vocabulary.agg(F.sum("uses").alias("term_freq"), F.count("*").alias("doc_freq")).select("*", idf(documents))
+
+
 def characteristic_words(texts: DataFrame, key: str, weights: DataFrame, join: Join, count: int) -> DataFrame:
     """Per text, the ``count`` words with the highest uses × idf among those that ``weights`` lists."""
-    uses = join(texts.select(key, F.explode(words("text")).alias("word")), weights, ["word"])
-    # One shuffle by text serves both the counting and the ranking.
-    weighted = uses.repartition(key).groupBy(key, "word", "idf").agg(F.expr("count(*) * idf AS weight"))
+    weighted = join(word_counts(texts, key), weights, ["word"]).selectExpr(key, "word", "uses * idf AS weight")
     ranked = top_per_group(weighted, [key], [F.desc("weight"), "word"], count, "word_rank")
     return ranked.select(key, "word_rank", "word", "weight")
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import materialize
 from atalaya.functions.times import period_start, plus_seconds, utc_date
 from atalaya.functions.verdicts import is_toxic
 from atalaya.operators.authors import DEFAULT_RISK_WEIGHTS, RiskWeights, profile_authors
@@ -10,7 +11,6 @@ from atalaya.operators.groups import top_per_group
 from atalaya.operators.ordering import with_rank
 from atalaya.operators.windows import BURST_SECONDS, burst_alerts, timed
 from atalaya.sources.classified import log_history
-from atalaya.sources.filesystem import materialize
 from atalaya.sources.tables import read_table
 
 AUTHORS_PER_BURST = 3

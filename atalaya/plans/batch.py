@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.concurrency import run_together
+from atalaya.filesystem import Location, materialize, output_folder
 from atalaya.functions.numbers import round_score
 from atalaya.functions.records import parse_json_object
 from atalaya.operators.layout import with_computed
@@ -18,8 +19,7 @@ from atalaya.operators.matching import Lexicon
 from atalaya.plans import reports
 from atalaya.plans.reports import ALL_REPORTS, Report
 from atalaya.sources.classified import History, load_history
-from atalaya.sources.filesystem import Location, materialize, output_folder
-from atalaya.sources.tables import empty_table
+from atalaya.sources.tables import empty_table, load_lexicon
 
 logger = logging.getLogger(__name__)
 
@@ -76,7 +76,7 @@ def job_outcomes(folder: Location) -> DataFrame:
 def run_batch_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str = "log") -> DataFrame:
     """Write all five reports and return the outcome of each. ``mode`` is 'log', 'files' or 'auto'."""
     folder = output_folder(spark, out_dir)
-    write_reports(load_history(spark, data_dir, mode), Lexicon.load(spark, data_dir), folder)
+    write_reports(load_history(spark, data_dir, mode), load_lexicon(spark, data_dir), folder)
     return job_outcomes(folder)
 
 
@@ -120,7 +120,9 @@ def summarize_reports(folder: Location) -> DataFrame:
         "nodes array<struct<id string>>, edges array<struct<word1 string, word2 string, count bigint>>",
     )
     sentiment = read_report(
-        folder, reports.PARTY_SENTIMENT, "total_mentions bigint, parties array<struct<party string, avg_toxicity double>>"
+        folder,
+        reports.PARTY_SENTIMENT,
+        "total_mentions bigint, parties array<struct<party string, avg_toxicity double>>",
     )
     users = read_report(
         folder,
@@ -170,5 +172,5 @@ def summarize_reports(folder: Location) -> DataFrame:
 def batch_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str = "log") -> DataFrame:
     """Write all five reports, then condense their files into the dashboard's batch panel."""
     folder = output_folder(spark, out_dir)
-    write_reports(load_history(spark, data_dir, mode), Lexicon.load(spark, data_dir), folder)
+    write_reports(load_history(spark, data_dir, mode), load_lexicon(spark, data_dir), folder)
     return summarize_reports(folder)

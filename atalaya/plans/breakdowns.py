@@ -8,9 +8,9 @@ from atalaya.functions.text import or_unknown
 from atalaya.functions.times import utc_date
 from atalaya.functions.verdicts import is_polarized, toxic_counts
 from atalaya.operators.classify import with_parties, with_topics
-from atalaya.operators.matching import Lexicon
 from atalaya.operators.windows import timed
 from atalaya.sources.classified import Step, log_history
+from atalaya.sources.tables import load_lexicon
 
 _WEEK_DAYS = 7
 
@@ -21,7 +21,7 @@ def _dated_posts(spark: SparkSession, data_dir: str, *steps: Step) -> DataFrame:
 
 def topic_toxicity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and political subject: its posts, their detections and their mean toxicity."""
-    lexicon = Lexicon.load(spark, data_dir)
+    lexicon = load_lexicon(spark, data_dir)
     return (
         _dated_posts(spark, data_dir, lambda records: with_topics(records, lexicon))
         .withColumn("topic", F.explode("topics"))
@@ -32,7 +32,7 @@ def topic_toxicity_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def party_sentiment_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per party and UTC day: its mentions and their negativity, that day and over the last seven."""
-    lexicon = Lexicon.load(spark, data_dir)
+    lexicon = load_lexicon(spark, data_dir)
     days = (
         _dated_posts(spark, data_dir, lambda records: with_parties(records, lexicon))
         .withColumn("party", F.explode("parties"))

@@ -1,6 +1,14 @@
 """The results of :mod:`breakdowns` in DuckDB SQL."""
 
-from atalaya.plans.common_sql import HATE_COUNT, IS_POLARIZED, POSTS, TERRUCO_COUNT, UNKNOWN_SOURCE, count_where, rounded
+from atalaya.plans.common_sql import (
+    HATE_COUNT,
+    IS_POLARIZED,
+    POSTS,
+    TERRUCO_COUNT,
+    UNKNOWN_SOURCE,
+    count_where,
+    rounded,
+)
 from atalaya.plans.reports_sql import PARTY_POSTS
 from atalaya.plans.text_analysis_sql import with_topics
 

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atalaya.functions.text import POST_LENGTH, html_to_text, language_markers, or_empty, shorten, squeeze_space, text_hash
+from atalaya.functions.text import (
+    POST_LENGTH,
+    html_to_text,
+    language_markers,
+    or_empty,
+    shorten,
+    squeeze_space,
+    text_hash,
+)
 from atalaya.operators.layout import spread, with_computed
 from atalaya.sources.tables import read_table
 

@@ -5,7 +5,8 @@ from atalaya.wordlists import ENGLISH_MARKERS, SPANISH_MARKERS
 
 
 def shortened(text: str) -> str:
-    return f"(CASE WHEN length({text}) > 600 THEN regexp_replace(left({text}, 597), ' [^ ]*$', '') || '…' ELSE {text} END)"
+    cut = f"regexp_replace(left({text}, 597), ' [^ ]*$', '') || '…'"
+    return f"(CASE WHEN length({text}) > 600 THEN {cut} ELSE {text} END)"
 
 
 def _markers(markers: tuple[str, ...]) -> str:

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.concurrency import run_together
+from atalaya.filesystem import Location, output_folder
 from atalaya.operators import corpus
 from atalaya.operators.groups import first_per_key
 from atalaya.operators.layout import spread
 from atalaya.schemas import TABLES
 from atalaya.sources.corpus_files import annotated_records
-from atalaya.sources.filesystem import Location, output_folder
 from atalaya.sources.stores import BatchLog, StoredTable, new_batch_name
 from atalaya.sources.tables import read_table
 
@@ -98,7 +98,7 @@ def import_annotated_tsv(spark: SparkSession, data_dir: str, out_dir: str | None
     """Append hand-labelled tweets to the JSON-lines folder ``annotated_corpus``; returns the new records."""
     folder = BatchLog(output_folder(spark, out_dir) / "annotated_corpus", ANNOTATED_RECORD, "json")
     batch = new_batch_name("import")
-    folder.append(annotated_records(read_table(spark, data_dir, "annotated_lines")), batch)
+    folder.append(annotated_records(spread(read_table(spark, data_dir, "annotated_lines"), "line_id")), batch)
     return folder.read([batch]).withColumnRenamed("id", "corpus_id")
 
 

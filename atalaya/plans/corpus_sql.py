@@ -33,8 +33,9 @@ QUALIFY row_number() OVER (PARTITION BY lower(text) ORDER BY fetch_id) = 1
 
 BUILD_CORPUS_SQL = f"""
 WITH kept AS (
-    SELECT corpus_id, text, source, 'user_' || (1000 + ('0x' || left(digest, 6))::bigint % 900000) AS author, origin,
-        label, CASE WHEN source = 'reddit' THEN ['peru', 'PeruPolitica', 'LatinAmerica'][row_index % 3 + 1] END AS subreddit
+    SELECT corpus_id, text, source, 'user_' || (1000 + ('0x' || left(digest, 6))::bigint % 900000) AS author,
+        origin, label,
+        CASE WHEN source = 'reddit' THEN ['peru', 'PeruPolitica', 'LatinAmerica'][row_index % 3 + 1] END AS subreddit
     FROM ({CORPUS_CANDIDATES_SQL})
     QUALIFY row_number() OVER (PARTITION BY digest ORDER BY spec_id, row_index) = 1)
 FROM kept

@@ -9,15 +9,17 @@ from atalaya.functions.times import period_number
 from atalaya.functions.verdicts import detection_counts
 from atalaya.operators import boards, windows
 from atalaya.operators.classify import with_topics
-from atalaya.operators.latency import HISTORY, SLA_MS, history_statistics, message_latencies, sla_alerts
+from atalaya.operators.latency import HISTORY, SLA_MS, history_statistics, sla_alerts
 from atalaya.operators.layout import spread
-from atalaya.operators.matching import Lexicon
 from atalaya.operators.timeline import LOOK_BACKS, rate_series, rate_trends
-from atalaya.sources.tables import read_table
+from atalaya.sources.posts import message_latencies
+from atalaya.sources.tables import load_lexicon, read_table
 
 
 def _current_latency(records: DataFrame) -> DataFrame:
-    newest = records.where("latency_ms IS NOT NULL").orderBy(F.desc("record_id")).limit(HISTORY)
+    # Every task hands on a full history of candidates, so there are no more tasks than cores.
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    newest = records.where("latency_ms IS NOT NULL").coalesce(cores).orderBy(F.desc("record_id")).limit(HISTORY)
     history = newest.selectExpr("sort_array(collect_list(struct(record_id, latency_ms))).latency_ms AS history")
     return history.select(*history_statistics("history")).fillna(0.0)
 
@@ -57,7 +59,7 @@ def metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts for each of the dashboard's eight subjects, 0 for silent ones."""
     posts = spread(read_table(spark, data_dir, "raw_posts").select("msg_id", "text"), "msg_id")
-    tagged = with_topics(posts, Lexicon.load(spark, data_dir))
+    tagged = with_topics(posts, load_lexicon(spark, data_dir))
     return boards.topic_board(tagged.selectExpr("explode_outer(topics) AS topic", "1 AS posts"))
 
 

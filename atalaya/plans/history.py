@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import checkpoint, materialize, output_folder
 from atalaya.functions.times import parse_instant
 from atalaya.functions.verdicts import DEFAULT_RULES, Rules
 from atalaya.operators.classify import classify
 from atalaya.operators.joins import lookup_join
-from atalaya.operators.matching import Lexicon
 from atalaya.operators.ordering import with_position, with_rank
 from atalaya.schemas import CLASSIFIED_POST
 from atalaya.sources.classified import History, log_history, read_archive
-from atalaya.sources.filesystem import checkpoint, materialize, output_folder
 from atalaya.sources.stores import BatchLog, StoredTable
+from atalaya.sources.tables import load_lexicon
 
 RESCORED_POST = f"""
     {CLASSIFIED_POST},
@@ -84,7 +84,7 @@ def reclassify_archive(
     remembered = posts.selectExpr("*", "struct(is_hate_speech, is_terruco, needs_review, toxicity_score) AS previous")
     versions = BatchLog(output_folder(spark, out_dir) / "history", RESCORED_POST)
     version = f"version-{len(versions.batch_names()) + 1:05d}"
-    versions.append(classify(remembered, Lexicon.load(spark, data_dir), rules), version)
+    versions.append(classify(remembered, load_lexicon(spark, data_dir), rules), version)
     compared = versions.read([version]).selectExpr(
         "post_id",
         "previous.is_hate_speech IS TRUE AS old_hate",

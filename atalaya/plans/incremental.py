@@ -9,13 +9,13 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import Location
 from atalaya.functions.numbers import EXACT_SUM_TYPE, exact_sum, mean_of
 from atalaya.functions.times import utc_date
 from atalaya.operators.authors import PROFILE_FIELDS, tally_authors, with_risk
 from atalaya.operators.joins import broadcast_join, broadcast_limit
 from atalaya.operators.windows import timed
 from atalaya.sources.classified import one_per_post
-from atalaya.sources.filesystem import Location
 from atalaya.sources.stores import BatchLog, StoredTable, new_batch_name
 from atalaya.sources.tables import read_table
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import checkpoint, materialize
 from atalaya.operators import graph, tfidf
 from atalaya.operators.cooccurrence import repeated_pairs
 from atalaya.operators.joins import choose_join
 from atalaya.sources.classified import one_per_post
-from atalaya.sources.filesystem import checkpoint, materialize
 from atalaya.sources.tables import read_table
 
 # Two keywords are tied if at least one in this many of the posts that use either uses both.

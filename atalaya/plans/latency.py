@@ -64,7 +64,7 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("posts"),
             F.max("latency").alias("max_ms"),
-            F.expr(f"percentile_approx(latency, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY}) AS quantiles"),
+            F.expr(f"percentile_approx(latency, array(0.5, 0.95, 0.99), {_QUANTILE_ACCURACY}) AS found"),
         )
-        .selectExpr("* EXCEPT (quantiles)", "quantiles[0] AS p50_ms", "quantiles[1] AS p95_ms", "quantiles[2] AS p99_ms")
+        .selectExpr("* EXCEPT (found)", "found[0] AS p50_ms", "found[1] AS p95_ms", "found[2] AS p99_ms")
     )

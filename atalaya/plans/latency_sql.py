@@ -8,8 +8,8 @@ _LATENCIES = f"(SELECT msg_id, {UNKNOWN_SOURCE} AS source, {latency('sent_at')}:
 HISTORY_P95 = "CASE WHEN len(history) > 20 THEN list_sort(history)[len(history) * 95 // 100 + 1] ELSE history[-1] END"
 
 POST_LATENCY_SQL = f"""
-SELECT msg_id, {instant("sent_at")} IS NOT NULL AS has_event_time, coalesce({millis(instant("sent_at"))}, 0) AS event_ms,
-    {latency("sent_at")}::double AS latency_ms
+SELECT msg_id, {instant("sent_at")} IS NOT NULL AS has_event_time,
+    coalesce({millis(instant("sent_at"))}, 0) AS event_ms, {latency("sent_at")}::double AS latency_ms
 FROM raw_posts
 """
 

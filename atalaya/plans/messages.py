@@ -6,11 +6,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import output_folder
 from atalaya.functions.text import non_empty
 from atalaya.operators.layout import spread
 from atalaya.schemas import POST
-from atalaya.sources.corpus_files import best_corpus
-from atalaya.sources.filesystem import output_folder
+from atalaya.sources.corpus_files import best_corpus, corpus_records
 from atalaya.sources.posts import QUARANTINED_MESSAGE, payload_status, post_payload, raw_topic, with_post
 from atalaya.sources.stores import BatchLog, append_routed, new_batch_name
 from atalaya.sources.tables import read_table
@@ -91,7 +91,8 @@ def publish_corpus(
     file_names: Sequence[str] = CORPUS_FILES,
 ) -> DataFrame:
     """Replay the best corpus file that has records into the raw topics, once; returns the posts sent."""
-    posts = corpus_posts(best_corpus(read_table(spark, data_dir, "corpus_lines"), file_names), uuid.uuid4().hex)
+    lines = best_corpus(read_table(spark, data_dir, "corpus_lines"), file_names)
+    posts = corpus_posts(corpus_records(spread(lines, "line_id")), uuid.uuid4().hex)
     messages = as_messages(
         posts,
         F.col("topic"),

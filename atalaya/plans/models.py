@@ -8,20 +8,22 @@ from pyspark.ml.feature import IDF, HashingTF
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atalaya.functions.text import clean, fold_accents, preview
+from atalaya.filesystem import Location, checkpoint, materialize, output_folder
+from atalaya.functions.text import preview
 from atalaya.operators import naive_bayes, tfidf
-from atalaya.operators.classify import PREVIEW_LENGTH
+from atalaya.operators.classify import PREVIEW_LENGTH, with_cleaned_text
 from atalaya.operators.groups import top_per_group
 from atalaya.operators.joins import broadcast_join
+from atalaya.operators.layout import spread
 from atalaya.plans.keywords import hate_posts
 from atalaya.sources.corpus_files import annotated_records
-from atalaya.sources.filesystem import Location, checkpoint, materialize, output_folder
 from atalaya.sources.stores import StoredTable
 from atalaya.sources.tables import read_table
 
 QUALITY_FILE = "hate_model_quality.json"
 THEMES = 8
 WORDS_PER_THEME = 10
+_THEME_FEATURES = 2**14
 
 # Three sixteenths of the texts are held out. The fold follows from the text, so copies can't leak into it.
 _FOLD = "IF(left(md5(lower(text)), 1) IN ('0', '1', '2'), 'test', 'train')"
@@ -54,7 +56,7 @@ def hate_text_model(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Stores the model as ``hate_model``, and its quality on the held-out fold in a JSON file.
     """
     folder = output_folder(spark, out_dir)
-    records = annotated_records(read_table(spark, data_dir, "annotated_lines"))
+    records = annotated_records(spread(read_table(spark, data_dir, "annotated_lines"), "line_id"))
     examples = materialize(records.selectExpr("line_id", "text", f"{_FOLD} AS fold", "is_hate_speech AS label"))
     examples = examples.where("text IS NOT NULL")
     model = stored_hate_model(folder)
@@ -72,8 +74,9 @@ def with_theme(posts: DataFrame, themes: int, seed: int) -> DataFrame:
     """
     if posts.isEmpty():
         return posts.selectExpr("*", "int(NULL) AS theme")
-    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=2**14).transform(posts)
-    weighted = IDF(inputCol="counts", outputCol="features", minDocFreq=tfidf.MIN_DOC_FREQ).fit(counted).transform(counted)
+    counted = HashingTF(inputCol="words", outputCol="counts", numFeatures=_THEME_FEATURES).transform(posts)
+    weights = IDF(inputCol="counts", outputCol="features", minDocFreq=tfidf.MIN_DOC_FREQ).fit(counted)
+    weighted = materialize(weights.transform(counted).drop("counts"))
     has_direction = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
     placeable = weighted.where(has_direction)
     unplaced = weighted.where(~has_direction).selectExpr(*posts.columns, "int(NULL) AS theme")
@@ -88,9 +91,12 @@ def hate_theme_clusters(spark: SparkSession, data_dir: str, themes: int = THEMES
 
     Posts that can't be placed form a further row whose ``theme`` is null.
     """
-    posts = hate_posts(read_table(spark, data_dir, "classified_posts")).withColumn("folded", fold_accents(clean("text")))
-    posts = posts.select("post_id", preview("text", PREVIEW_LENGTH).alias("preview"), tfidf.keywords("folded").alias("words"))
-    posts = materialize(posts)
+    texts = hate_posts(read_table(spark, data_dir, "classified_posts"))
+    posts = materialize(
+        with_cleaned_text(texts).select(
+            "post_id", preview("text", PREVIEW_LENGTH).alias("preview"), tfidf.keywords("folded").alias("words")
+        )
+    )
     total = max(posts.count(), 1)
     themed = with_theme(posts, themes, seed)
     sizes = checkpoint(

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from atalaya.functions.text import or_unknown
 from atalaya.operators.classify import VERDICT_KINDS, classify, with_verdict_hits
 from atalaya.operators.layout import spread
-from atalaya.operators.matching import Lexicon
-from atalaya.sources.tables import read_table
+from atalaya.sources.tables import load_lexicon, read_table
 
 # How the labelled datasets spell their verdicts.
 HATEFUL_LABELS = ("hateful", "1")
@@ -24,7 +23,7 @@ def detector_gold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         label.isin(*HATEFUL_LABELS, *HARMLESS_LABELS) & F.col("text").isNotNull()
     )
     cases = labelled.select(or_unknown("origin").alias("origin"), "text", label.isin(*HATEFUL_LABELS).alias("truth"))
-    predictions = classify(cases.distinct(), Lexicon.load(spark, data_dir)).selectExpr(
+    predictions = classify(cases.distinct(), load_lexicon(spark, data_dir)).selectExpr(
         "origin",
         "truth",
         """stack(3, 'hate', is_hate_speech,
@@ -47,9 +46,10 @@ def detector_gold_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lexicon_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per listed term: the posts and authors it fires on, and the posts where no other term of its kind does."""
-    lexicon = Lexicon.load(spark, data_dir)
+    lexicon = load_lexicon(spark, data_dir)
     posts = spread(read_table(spark, data_dir, "raw_posts").select("msg_id", "author", "text"), "msg_id")
-    marked = "transform(hits, hit -> struct(hit.entry_id, size(filter(hits.kind, kind -> kind = hit.kind)) = 1 AS sole))"
+    is_sole = "size(filter(hits, other -> other.kind = hit.kind)) = 1"
+    marked = f"transform(hits, hit -> struct(hit.entry_id, {is_sole} AS sole))"
     counts = (
         with_verdict_hits(posts, lexicon)
         .selectExpr("nullif(author, '') AS author", f"inline({marked})")

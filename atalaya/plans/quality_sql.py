@@ -25,7 +25,8 @@ texts AS MATERIALIZED (SELECT msg_id, author, ' ' || folded || ' ' AS padded FRO
 hits AS (
     SELECT *, count(*) OVER (PARTITION BY msg_id, kind) = 1 AS sole
     FROM (SELECT DISTINCT msg_id, author, entry_id, kind
-          FROM texts JOIN (SELECT *, ' ' || strip_accents(lower(term)) || unnest([' ', 's ', 'es ']) AS form FROM entries)
+          FROM texts
+          JOIN (SELECT *, ' ' || strip_accents(lower(term)) || unnest([' ', 's ', 'es ']) AS form FROM entries)
               ON contains(padded, form)))
 SELECT entries.*, count(msg_id) AS posts, count(DISTINCT nullif(author, '')) AS authors,
     {count_where("sole")} AS sole_hits

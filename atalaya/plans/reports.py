@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import Location, checkpoint, materialize, output_folder
 from atalaya.functions.numbers import exact_mean, exact_sum, mean_of, percent, round_score
 from atalaya.functions.records import JSON_WRITE_OPTIONS
 from atalaya.functions.times import HOUR, parse_instant, period_number
@@ -23,7 +24,7 @@ from atalaya.operators.graph import degrees
 from atalaya.operators.groups import top_rows
 from atalaya.operators.matching import Lexicon
 from atalaya.sources.classified import History, log_history
-from atalaya.sources.filesystem import Location, checkpoint, materialize, output_folder
+from atalaya.sources.tables import load_lexicon
 
 TOP_KEYWORDS = 50
 TOP_AUTHORS = 100
@@ -203,12 +204,12 @@ def keyword_report(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 def cooccurrence_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The graph of watched terms: an edge counts the posts that hold both, a node sums its edges."""
-    return _run(COOCCURRENCE, spark, data_dir, out_dir, Lexicon.load(spark, data_dir))
+    return _run(COOCCURRENCE, spark, data_dir, out_dir, load_lexicon(spark, data_dir))
 
 
 def party_sentiment_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sentiment and toxicity of the posts that mention each party or its candidates."""
-    return _run(PARTY_SENTIMENT, spark, data_dir, out_dir, Lexicon.load(spark, data_dir))
+    return _run(PARTY_SENTIMENT, spark, data_dir, out_dir, load_lexicon(spark, data_dir))
 
 
 def author_risk_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -23,7 +23,8 @@ QUALIFY word_rank <= 50
 """
 
 COOCCURRENCE_REPORT_SQL = f"""
-WITH found AS (SELECT DISTINCT post_id, term FROM {POSTS} JOIN lexicon ON kind = 'target' AND contains(lower(text), term)),
+WITH found AS (
+    SELECT DISTINCT post_id, term FROM {POSTS} JOIN lexicon ON kind = 'target' AND contains(lower(text), term)),
 pairs AS (
     SELECT a.term AS word1, b.term AS word2, count(*) AS weight
     FROM found a JOIN found b ON a.post_id = b.post_id AND a.term != b.term GROUP BY ALL)

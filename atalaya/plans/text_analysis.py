@@ -7,7 +7,7 @@ from atalaya.functions.verdicts import DEFAULT_RULES, Rules
 from atalaya.operators.classify import FLAT_VERDICTS, classify, party_mention_details, with_cleaned_text, with_topics
 from atalaya.operators.layout import spread
 from atalaya.operators.matching import Lexicon
-from atalaya.sources.tables import read_table
+from atalaya.sources.tables import load_lexicon, read_table
 
 
 def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,7 +15,7 @@ def _posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify(_posts(spark, data_dir), Lexicon.load(spark, data_dir))
+    return classify(_posts(spark, data_dir), load_lexicon(spark, data_dir))
 
 
 def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,16 +66,16 @@ def classify_posts(
     spark: SparkSession, data_dir: str, lexicon: Lexicon | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """All verdicts on each post, with the toxicity score and the flag that sends it to a moderator."""
-    classified = classify(_posts(spark, data_dir), lexicon or Lexicon.load(spark, data_dir), rules)
+    classified = classify(_posts(spark, data_dir), lexicon or load_lexicon(spark, data_dir), rules)
     return classified.selectExpr("msg_id", "post_id", *FLAT_VERDICTS)
 
 
 def classify_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every political subject that each post touches, or 'otros'."""
-    return with_topics(_posts(spark, data_dir), Lexicon.load(spark, data_dir)).select("msg_id", "topics")
+    return with_topics(_posts(spark, data_dir), load_lexicon(spark, data_dir)).select("msg_id", "topics")
 
 
 def party_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parties that each post mentions; ``whole_word`` is false for matches inside other words."""
-    mentions = party_mention_details(_posts(spark, data_dir), Lexicon.load(spark, data_dir))
+    mentions = party_mention_details(_posts(spark, data_dir), load_lexicon(spark, data_dir))
     return mentions.select("msg_id", "party", "matched_terms", "whole_word")

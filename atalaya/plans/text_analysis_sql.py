@@ -59,7 +59,8 @@ def with_verdicts(posts: str) -> str:
                 coalesce({rounded("abs(left_score - right_score)", "left_score + right_score", 3)}, 0)
                     AS polarization_index
             FROM found)
-        SELECT *, {rounded(toxicity, "10000", 3)} AS toxicity_score, toxicity_score > 0.5 AS needs_review FROM scored)"""
+        SELECT *, {rounded(toxicity, "10000", 3)} AS toxicity_score, toxicity_score > 0.5 AS needs_review
+        FROM scored)"""
 
 
 def _with_word_ends(text: str) -> str:
@@ -85,7 +86,9 @@ CLEAN_TEXT_SQL = f"SELECT msg_id, cleaned, folded FROM {with_cleaned('raw_posts'
 DETECT_HATE_TERMS_SQL = f"SELECT msg_id, is_hate_speech, hate_words FROM {_CLASSIFIED}"
 DETECT_TERRUCO_SQL = f"SELECT msg_id, is_terruco, terruco_matches FROM {_CLASSIFIED}"
 SCORE_SENTIMENT_SQL = f"SELECT msg_id, sentiment_score, sentiment_label FROM {_CLASSIFIED}"
-SCORE_POLARIZATION_SQL = f"SELECT msg_id, political_label, left_score, right_score, polarization_index FROM {_CLASSIFIED}"
+SCORE_POLARIZATION_SQL = f"""
+SELECT msg_id, political_label, left_score, right_score, polarization_index FROM {_CLASSIFIED}
+"""
 DISCRIMINATION_CATEGORIES_SQL = f"SELECT msg_id, discrimination_types FROM {_CLASSIFIED}"
 CLASSIFY_POSTS_SQL = f"SELECT msg_id, post_id, {VERDICT_COLUMNS} FROM {_CLASSIFIED}"
 CLASSIFY_TOPICS_SQL = f"SELECT msg_id, topics FROM {with_topics('raw_posts')}"

@@ -8,11 +8,11 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from atalaya.filesystem import Location
 from atalaya.functions.records import parse_json_object
 from atalaya.operators.groups import first_per_key
 from atalaya.operators.layout import spread, with_computed
 from atalaya.schemas import CLASSIFIED_POST, CLASSIFIED_RECORD
-from atalaya.sources.filesystem import Location
 from atalaya.sources.tables import empty_table, read_lines, read_table
 
 logger = logging.getLogger(__name__)

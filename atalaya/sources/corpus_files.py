@@ -26,12 +26,9 @@ def corpus_records(lines: DataFrame) -> DataFrame:
 
 
 def best_corpus(lines: DataFrame, file_names: Sequence[str]) -> DataFrame:
-    """The records of the first of the named files that has any."""
-    for name in file_names[:-1]:
-        records = corpus_records(lines.where(F.col("file_name") == name))
-        if not records.isEmpty():
-            return records
-    return corpus_records(lines.where(F.col("file_name") == file_names[-1]))
+    """The lines of the first of the named files that has a record, or else those of the last."""
+    *preferred, last = (lines.where(F.col("file_name") == name) for name in file_names)
+    return next((file for file in preferred if not corpus_records(file).isEmpty()), last)
 
 
 def with_tab_separated(lines: DataFrame, names: Sequence[str]) -> DataFrame:

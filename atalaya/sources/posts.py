@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from atalaya.functions.records import parse_json_object, to_json_line
 from atalaya.functions.text import or_empty, trim_space
+from atalaya.functions.times import delivery_latency_ms
 from atalaya.operators.layout import with_computed
 from atalaya.schemas import MESSAGE, POST
 from atalaya.sources.topics import RAW_COMMENTS, RAW_TWEETS
@@ -42,3 +43,15 @@ def payload_status() -> Column:
 def rejected_message() -> Column:
     """An unreadable message as a struct of ``QUARANTINED_MESSAGE``; null for a readable one."""
     return F.when(F.col("post").isNull(), F.struct(*MESSAGE_FIELDS, payload_status().alias("status")))
+
+
+def message_latencies(messages: DataFrame) -> DataFrame:
+    """Each raw message's ``post_id`` and ``latency_ms``, which is 0 without a readable send time."""
+    return with_post(messages, "post_id string, timestamp string").select(
+        "message_id",
+        "topic",
+        "partition_no",
+        "received_at",
+        F.expr("coalesce(post.post_id, '') AS post_id"),
+        delivery_latency_ms("post.timestamp", "received_at").alias("latency_ms"),
+    )

@@ -12,9 +12,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from atalaya.filesystem import Location, OwnFolder
 from atalaya.functions.records import JSON_WRITE_OPTIONS
 from atalaya.operators.groups import last_per_key
-from atalaya.sources.filesystem import Location, OwnFolder
 from atalaya.sources.tables import empty_table
 
 
@@ -33,11 +33,11 @@ class _Output:
         options = {**JSON_WRITE_OPTIONS, "ignoreNullFields": "false"} if self.file_format == "json" else {}
         rows.write.format(self.file_format).options(**options).save(str(target))
 
-    def _load(self, names: Sequence[str]) -> DataFrame:
-        if not names:
+    def _load(self, folders: Sequence[Location]) -> DataFrame:
+        if not folders:
             return empty_table(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(self.schema).format(self.file_format)
-        return reader.load([str(self.folder / name) for name in names])
+        return reader.option("recursiveFileLookup", "true").load([str(folder) for folder in folders])
 
 
 class BatchLog(_Output):
@@ -55,9 +55,8 @@ class BatchLog(_Output):
 
     def read(self, batch_names: Sequence[str] | None = None) -> DataFrame:
         """The rows of all batches, or of those named batches that exist."""
-        if batch_names is None:
-            return self._load(self.batch_names())
-        return self._load([name for name in batch_names if (self.folder / name).exists()])
+        folders = [self.folder] if batch_names is None else [self.folder / name for name in batch_names]
+        return self._load([folder for folder in folders if folder.exists()])
 
     def stream(self) -> DataFrame:
         """The rows of all present and future batches."""
@@ -123,11 +122,10 @@ class StoredTable(_Output):
         reached = self.position()
         return reached is not None and reached >= position
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The current rows, or those as of an earlier version number."""
-        versions = [version for version in self.versions() if as_of is None or version.number <= as_of]
-        live = _since_last_full(versions)
-        rows = self._load([version.name for version in live])
+    def read(self) -> DataFrame:
+        """The current rows."""
+        live = _since_last_full(self.versions())
+        rows = self._load([self.folder / version.name for version in live])
         if len(live) < 2:
             return rows
         return last_per_key(rows.selectExpr("*", "_metadata.file_path AS _file"), self.key, "_file").drop("_file")

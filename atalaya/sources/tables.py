@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import Location
+from atalaya.operators.matching import Lexicon
 from atalaya.schemas import TABLES
-from atalaya.sources.filesystem import Location
 
 MAX_BYTES_PER_BATCH = "spark.atalaya.maxBytesPerBatch"
+_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,19 +16,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
+    """Today's word lists."""
+    return Lexicon(read_table(spark, data_dir, "lexicon"))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str, in_log_order: bool = False) -> DataFrame:
     """Follow a table as a stream; files that are added later continue its log.
 
-    A micro-batch takes all new files. Where files are written in the order of the log, set
-    ``spark.atalaya.maxBytesPerBatch`` to work through a large backlog in steps, oldest file first.
+    A backlog is worked through oldest file first, in micro-batches of ``spark.atalaya.maxBytesPerBatch``.
+    Nothing says that those files follow the order of the log, so a job that needs its rows
+    ``in_log_order`` gets all new files at once, unless that setting is given explicitly.
     """
     path = f"{data_dir}/{name}.parquet"
     if Location(spark, path).is_file():
         # A file stream starts from a folder or a pattern, never from a plain file.
         path = f"{data_dir}/{{{name}}}.parquet"
     reader = spark.readStream.schema(TABLES[name])
-    if limit := spark.conf.get(MAX_BYTES_PER_BATCH, None):
-        reader = reader.option("maxBytesPerTrigger", limit)
+    limit = spark.conf.get(MAX_BYTES_PER_BATCH, None)
+    if limit or not in_log_order:
+        reader = reader.option("maxBytesPerTrigger", limit or _BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 

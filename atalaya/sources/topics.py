@@ -7,8 +7,8 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import Location
 from atalaya.schemas import MESSAGE
-from atalaya.sources.filesystem import Location
 from atalaya.sources.stores import BatchLog, append_routed
 
 RAW_TWEETS = "raw-tweets"

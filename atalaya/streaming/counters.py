@@ -118,7 +118,8 @@ class ExpiringCounters(CounterJob):
     """
 
     name = "expiring_counters"
-    schema = "kind string, bucket_start timestamp, amount bigint, updated_at timestamp, expires_at timestamp, toxic bigint"
+    schema = """
+        kind string, bucket_start timestamp, amount bigint, updated_at timestamp, expires_at timestamp, toxic bigint"""
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (

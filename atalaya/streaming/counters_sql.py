@@ -30,7 +30,9 @@ SELECT 'source' AS dimension, {UNKNOWN_SOURCE} AS name, count(*) AS posts FROM c
 UNION ALL SELECT 'origin', origin, count(*) FROM classified_posts WHERE origin != '' GROUP BY 2
 """
 
-STREAM_THROUGHPUT_PER_MINUTE_SQL = f"SELECT {_MINUTE} AS minute_start, count(*) AS posts FROM {TIMED_RECORDS} GROUP BY 1"
+STREAM_THROUGHPUT_PER_MINUTE_SQL = f"""
+SELECT {_MINUTE} AS minute_start, count(*) AS posts FROM {TIMED_RECORDS} GROUP BY 1
+"""
 
 STREAM_RATE_PER_SECOND_SQL = f"""
 SELECT {_SECOND} AS second_start, count(*) AS total, {count_where("is_hate_speech")} AS hate,
@@ -43,7 +45,8 @@ GROUP BY 1
 STREAM_COUNTER_EXPIRY_SQL = f"""
 WITH records AS {TIMED_RECORDS},
 entries AS (
-    SELECT 'second' AS kind, {_SECOND} AS bucket_start, count(*) AS amount, max(processed) AS updated_at, 400 AS lifetime
+    SELECT 'second' AS kind, {_SECOND} AS bucket_start, count(*) AS amount, max(processed) AS updated_at,
+        400 AS lifetime
     FROM records GROUP BY 2
     UNION ALL SELECT 'minute', {_MINUTE}, count(*), max(processed), 120 FROM records GROUP BY 2
     UNION ALL (SELECT 'latest_alert', window_end - INTERVAL 30 SECONDS, total_toxic, window_end, 300

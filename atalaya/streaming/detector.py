@@ -20,7 +20,7 @@ from atalaya.operators.windows import RATE_SERIES
 from atalaya.schemas import VERDICTS
 from atalaya.sources.posts import QUARANTINED_MESSAGE, rejected_message, with_post
 from atalaya.sources.stores import StoredTable
-from atalaya.sources.tables import stream_table
+from atalaya.sources.tables import load_lexicon, stream_table
 from atalaya.sources.topics import CLASSIFIED, as_messages, read_payloads
 from atalaya.streaming.counters import FEED_ENTRY, expires_at, feed_entries, update_feed
 from atalaya.streaming.job import StreamJob, Workspace, cached
@@ -29,6 +29,9 @@ logger = logging.getLogger(__name__)
 
 ARCHIVE_FOLDER = "archive"
 
+_EMPTY_IF_ABSENT = ("post_id", "origin", "author", "text", "timestamp")
+_DECODED = ", ".join(f"{field} string" for field in ("source", *_EMPTY_IF_ABSENT))
+
 # As JSON this is schemas.CLASSIFIED_RECORD, plus the raw message that it came from.
 DETECTED_POST = f"""
     message_id bigint, topic string, partition_no int, post_id string, source string, origin string, author string,
@@ -45,6 +48,8 @@ DAILY_REPORT = """
     report_date date, source string, total bigint, hate_count bigint, terruco_count bigint, review_count bigint,
     avg_toxicity double"""
 
+_Update = Callable[[StoredTable, DataFrame, int], None]
+
 
 class HateDetector(StreamJob):
     """Classifies raw messages and feeds the classified topic, the archive, the counters and the live feed.
@@ -66,12 +71,12 @@ class HateDetector(StreamJob):
         self.feed = workspace.table("detector_feed", FEED_ENTRY)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        judged = self._classify(spread(batch, "message_id"))
-        with cached(judged):
-            records = judged.where("rejected IS NULL").drop("rejected")
+        classified = self._classify(spread(batch, "message_id"))
+        with cached(classified):
+            records = classified.where("rejected IS NULL").drop("rejected")
             # Other jobs wait for the topic, so it is written first. That also fills the cache.
             self.publish(records, batch_id)
-            rejected = judged.where("rejected IS NOT NULL").select("rejected.*")
+            rejected = classified.where("rejected IS NOT NULL").select("rejected.*")
             run_together(
                 self.workspace.spark,
                 partial(self.archive.append, records, self.batch_name(batch_id)),
@@ -81,13 +86,13 @@ class HateDetector(StreamJob):
             )
 
     def _classify(self, messages: DataFrame) -> DataFrame:
-        posts = with_post(messages).withColumn("rejected", rejected_message())
+        posts = with_post(messages, _DECODED).withColumn("rejected", rejected_message())
         posts = posts.selectExpr(
             "message_id",
             "topic",
             "partition_no",
             "coalesce(post.source, 'unknown') AS source",
-            *(f"coalesce(post.{field}, '') AS {field}" for field in ("post_id", "origin", "author", "text", "timestamp")),
+            *(f"coalesce(post.{field}, '') AS {field}" for field in _EMPTY_IF_ABSENT),
             f"{self.clock} AS processed_at",
             "rejected",
         )
@@ -105,9 +110,7 @@ class HateDetector(StreamJob):
         )
         self.topics.publish(messages, self.batch_name(batch_id))
 
-    def _serve(
-        self, table: StoredTable, update: Callable[[StoredTable, DataFrame, int], None], records: DataFrame, batch_id: int
-    ) -> None:
+    def _serve(self, table: StoredTable, update: _Update, records: DataFrame, batch_id: int) -> None:
         """Update a serving table without ever stopping the detector.
 
         A table that was unreachable for some batches takes them from the archive when it is back.
@@ -170,7 +173,7 @@ def _add_to_feed(feed: StoredTable, records: DataFrame, batch_id: int) -> None:
 
 
 def _detected_posts(workspace: Workspace, data_dir: str) -> DataFrame:
-    detector = HateDetector(workspace, Lexicon.load(workspace.spark, data_dir))
+    detector = HateDetector(workspace, load_lexicon(workspace.spark, data_dir))
     return detector.catch_up(stream_table(workspace.spark, data_dir, "raw_messages")).archive.read()
 
 

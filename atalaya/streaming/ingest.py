@@ -12,7 +12,7 @@ from atalaya.operators.matching import Lexicon
 from atalaya.schemas import VERDICTS
 from atalaya.sources.platforms import PLATFORM_POST, chat_posts, mastodon_posts, reddit_posts
 from atalaya.sources.posts import post_payload, raw_topic
-from atalaya.sources.tables import stream_table
+from atalaya.sources.tables import load_lexicon, stream_table
 from atalaya.sources.topics import RAW_COMMENTS, RAW_TWEETS, as_messages, read_payloads
 from atalaya.streaming.first_seen import first_sightings, with_sightings
 from atalaya.streaming.job import StreamJob, Workspace
@@ -96,7 +96,7 @@ def _sent_posts(job: StreamJob, topic: str, source: str) -> DataFrame:
 
 def ingest_mastodon(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send each Spanish status of the hashtag polls to raw-tweets once, as plain text; returns all sent."""
-    statuses = stream_table(spark, data_dir, "mastodon_statuses")
+    statuses = stream_table(spark, data_dir, "mastodon_statuses", in_log_order=True)
     job = PollIngestion(Workspace(spark, out_dir), "mastodon").catch_up(mastodon_posts(statuses))
     details = "hashtag", "url", "created_at", "favourites", "reblogs"
     posts = _sent_posts(job, RAW_TWEETS, "mastodon")
@@ -105,7 +105,7 @@ def ingest_mastodon(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def ingest_reddit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send each searched comment that has enough text to raw-comments once; returns all sent."""
-    comments = stream_table(spark, data_dir, "reddit_comments")
+    comments = stream_table(spark, data_dir, "reddit_comments", in_log_order=True)
     job = PollIngestion(Workspace(spark, out_dir), "reddit").catch_up(reddit_posts(comments))
     ids = "message_id AS fetch_id", "original_id AS comment_id", "post_id"
     details = "subreddit", "permalink", "parent_id", "created_utc", "score"
@@ -123,18 +123,18 @@ def ingest_chat(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def stream_dedup_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The first delivery of each post id, however late its repeats come, and every post without an id."""
-    job = PostDeduplication(Workspace(spark, out_dir)).catch_up(stream_table(spark, data_dir, "raw_posts"))
-    return job.posts.read()
+    posts = stream_table(spark, data_dir, "raw_posts", in_log_order=True)
+    return PostDeduplication(Workspace(spark, out_dir)).catch_up(posts).posts.read()
 
 
 def live_sources_to_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unite the three platforms into one classified stream, and compare them by UTC day."""
     platforms = (
-        mastodon_posts(stream_table(spark, data_dir, "mastodon_statuses")),
-        reddit_posts(stream_table(spark, data_dir, "reddit_comments")),
+        mastodon_posts(stream_table(spark, data_dir, "mastodon_statuses", in_log_order=True)),
+        reddit_posts(stream_table(spark, data_dir, "reddit_comments", in_log_order=True)),
         chat_posts(stream_table(spark, data_dir, "chat_lines")),
     )
-    job = LiveVerdicts(Workspace(spark, out_dir), Lexicon.load(spark, data_dir))
+    job = LiveVerdicts(Workspace(spark, out_dir), load_lexicon(spark, data_dir))
     return (
         job.catch_up(reduce(DataFrame.unionByName, platforms))
         .verdicts.read()

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from atalaya.concurrency import run_together
+from atalaya.filesystem import Location, output_folder
 from atalaya.operators.groups import top_per_group, top_rows
-from atalaya.sources.filesystem import Location, output_folder
 from atalaya.sources.stores import BatchLog, StoredTable
 from atalaya.sources.topics import FolderTopics, Topics
 
@@ -33,7 +33,11 @@ class Workspace:
     """
 
     def __init__(
-        self, spark: SparkSession, out_dir: object | None = None, topics: Topics | None = None, interval: str | None = None
+        self,
+        spark: SparkSession,
+        out_dir: str | None = None,
+        topics: Topics | None = None,
+        interval: str | None = None,
     ):
         self.spark = spark
         self.folder = output_folder(spark, out_dir)
@@ -74,6 +78,7 @@ class StreamJob(ABC):
         return (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
+            .queryName(f"{self.name} in {self.workspace.folder}")
             .option("checkpointLocation", str(self.checkpoint))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self.write)
@@ -112,7 +117,12 @@ def cached(batch: DataFrame) -> Iterator[None]:
 
 
 def keep_newest(
-    table: StoredTable, rows: DataFrame, batch_id: int, newest_first: Sequence[Column], count: int, per: Sequence[str] = ()
+    table: StoredTable,
+    rows: DataFrame,
+    batch_id: int,
+    newest_first: Sequence[Column],
+    count: int,
+    per: Sequence[str] = (),
 ) -> None:
     """Merge a batch into a list of the ``count`` newest rows, overall or ``per`` group, numbered by ``recency``.
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from atalaya.functions.numbers import percent
 from atalaya.functions.records import to_json_line
 from atalaya.operators.groups import top_per_group
-from atalaya.operators.latency import HISTORY, SLA_MS, history_statistics, message_latencies, sla_alerts
+from atalaya.operators.latency import HISTORY, SLA_MS, history_statistics, sla_alerts
 from atalaya.operators.layout import spread
+from atalaya.sources.posts import message_latencies
 from atalaya.sources.tables import stream_table
 from atalaya.sources.topics import SLA_ALERTS, as_messages, read_payloads
 from atalaya.streaming.job import StreamJob, Workspace, Writer, keep_newest
@@ -90,7 +91,7 @@ class LatencyMonitor(SlaAlerts):
             )
             .withColumn("history", F.expr(f"slice(history, -least(size(history), {HISTORY}), {HISTORY})"))
         )
-        # The statistics are those at the newest message's arrival, before it is judged itself.
+        # The statistics are those at the newest message's arrival, before it can count as a violation itself.
         statistics = (
             merged.select("*", *history_statistics("history"))
             .withColumn("sla_violations", F.expr(f"slow - int(last_latency_ms > {SLA_MS})"))
@@ -110,4 +111,4 @@ def stream_sla_alerts(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_latency_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean and p95 latency and the SLA violations of each raw partition, as of its last message."""
     monitor = LatencyMonitor(Workspace(spark, out_dir))
-    return monitor.catch_up(stream_table(spark, data_dir, "raw_messages")).statistics()
+    return monitor.catch_up(stream_table(spark, data_dir, "raw_messages", in_log_order=True)).statistics()

@@ -5,12 +5,12 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.filesystem import OwnFolder
 from atalaya.functions.expressions import constant
 from atalaya.operators.matching import Lexicon
 from atalaya.operators.ordering import block_bounds, block_number
 from atalaya.schemas import MESSAGE
-from atalaya.sources.filesystem import OwnFolder
-from atalaya.sources.tables import read_table
+from atalaya.sources.tables import load_lexicon, read_table
 from atalaya.streaming.detector import HateDetector
 from atalaya.streaming.job import Workspace
 
@@ -47,7 +47,7 @@ def stream_wall_clock_latency(
     messages = read_table(spark, data_dir, "raw_messages")
     delivery = block_number("message_id", block_bounds(messages, "message_id", deliveries))
     inbox = workspace.log("inbox", MESSAGE)
-    detector = _ClockedDetector(workspace, Lexicon.load(spark, data_dir))
+    detector = _ClockedDetector(workspace, load_lexicon(spark, data_dir))
     delivered_at: dict[str, float] = {}
     with OwnFolder.inside(workspace.folder) as waiting:
         messages.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))

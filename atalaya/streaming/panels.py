@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from atalaya.functions.numbers import percent
 from atalaya.functions.records import to_json_line
 from atalaya.operators import boards
-from atalaya.operators.matching import Lexicon
 from atalaya.operators.timeline import DEFAULT_LOOK_BACK, rate_series, rate_trends
 from atalaya.operators.windows import RATE_SERIES
-from atalaya.sources.tables import stream_table
+from atalaya.sources.tables import load_lexicon, stream_table
 from atalaya.streaming.counters import FEED_SHOWN
 from atalaya.streaming.job import Workspace
 from atalaya.streaming.suite import MonitoringSuite
@@ -80,8 +79,8 @@ class LivePanels:
 
 def live_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the five streaming jobs, then return each ``entry`` of each live ``panel`` as JSON."""
-    suite = MonitoringSuite(Workspace(spark, out_dir), Lexicon.load(spark, data_dir))
-    suite.run(stream_table(spark, data_dir, "raw_messages"))
+    suite = MonitoringSuite(Workspace(spark, out_dir), load_lexicon(spark, data_dir))
+    suite.run(stream_table(spark, data_dir, "raw_messages", in_log_order=True))
     panels = LivePanels(suite)
     entries = (
         getattr(panels, name)().select(F.lit(name).alias("panel"), to_json_line("*").alias("entry"))

@@ -10,7 +10,7 @@ from atalaya.operators.layout import spread
 from atalaya.operators.matching import Lexicon
 from atalaya.sources.posts import QUARANTINED_MESSAGE, rejected_message, with_post
 from atalaya.sources.stores import StoredTable
-from atalaya.sources.tables import stream_table
+from atalaya.sources.tables import load_lexicon, stream_table
 from atalaya.sources.topics import TOPIC_METRICS, as_messages, read_payloads
 from atalaya.streaming.job import StreamJob, Workspace, keep_newest
 
@@ -51,7 +51,7 @@ class TopicClassifier(StreamJob):
         self.quarantine = workspace.log(f"quarantine/{self.name}", QUARANTINED_MESSAGE)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        posts = with_post(spread(batch, "message_id")).select(
+        posts = with_post(spread(batch, "message_id"), "post_id string, text string, source string").select(
             F.col("message_id").alias("msg_id"),
             or_empty("post.post_id").alias("post_id"),
             "post.text",
@@ -100,11 +100,11 @@ def _keep_examples(examples: StoredTable, tagged: DataFrame, batch_id: int) -> N
 
 def stream_topic_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The political subjects of every readable message of the raw topics, as they were published."""
-    job = TopicClassifier(Workspace(spark, out_dir), Lexicon.load(spark, data_dir))
+    job = TopicClassifier(Workspace(spark, out_dir), load_lexicon(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "raw_messages")).events()
 
 
 def stream_topic_recent(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The twenty newest example posts of every subject."""
-    job = RecentExamples(Workspace(spark, out_dir), Lexicon.load(spark, data_dir))
+    job = RecentExamples(Workspace(spark, out_dir), load_lexicon(spark, data_dir))
     return job.catch_up(stream_table(spark, data_dir, "raw_posts")).examples.read()

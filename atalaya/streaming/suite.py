@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from atalaya.operators.matching import Lexicon
 from atalaya.sources.classified import decode_log
-from atalaya.sources.tables import stream_table
+from atalaya.sources.tables import load_lexicon, stream_table
 from atalaya.sources.topics import CLASSIFIED
 from atalaya.streaming.detector import HateDetector
 from atalaya.streaming.job import StreamJob, Workspace
@@ -62,14 +62,14 @@ class MonitoringSuite:
             "topic_events": (self.subjects.events(), "size(topics)"),
         }
         totals = (
-            rows.selectExpr(f"'{name}' AS output_name", "count(*) AS records", f"coalesce(sum({measure}), 0) AS measure")
-            for name, (rows, measure) in outputs.items()
+            rows.selectExpr(f"'{name}' AS output_name", "count(*) AS records", f"coalesce(sum({value}), 0) AS measure")
+            for name, (rows, value) in outputs.items()
         )
         return reduce(DataFrame.unionByName, totals)
 
 
 def run_streaming_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the five streaming jobs over the raw topics and return the size of each one's output."""
-    suite = MonitoringSuite(Workspace(spark, out_dir), Lexicon.load(spark, data_dir))
-    suite.run(stream_table(spark, data_dir, "raw_messages"))
+    suite = MonitoringSuite(Workspace(spark, out_dir), load_lexicon(spark, data_dir))
+    suite.run(stream_table(spark, data_dir, "raw_messages", in_log_order=True))
     return suite.output_totals()

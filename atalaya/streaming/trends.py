@@ -69,7 +69,7 @@ class TrendCounter(WindowJob):
         keep_newest(self.newest_window, changed, batch_id, [F.desc("window_end")], 1)
 
     def _update_peaks(self, changed: DataFrame, batch_id: int) -> None:
-        """Judge every window anew from the oldest changed one on; a late record can make or unmake a peak."""
+        """Look for peaks anew from the oldest changed window on; a late record can make or unmake one."""
         self.windows.upsert(changed)
         oldest = changed.selectExpr("unix_seconds(min(window_end))").first()[0]
         affected = F.expr(f"window_end >= timestamp_seconds({oldest})")
@@ -158,5 +158,6 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_event_time_trends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Posts and detections per sliding minute of send time: the published windows and those still open."""
-    job = EventTimeTrends(Workspace(spark, out_dir)).catch_up(_classified(spark, data_dir))
+    records = stream_table(spark, data_dir, "classified_posts", in_log_order=True)
+    job = EventTimeTrends(Workspace(spark, out_dir)).catch_up(records)
     return job.closed_windows().unionByName(job.open_windows())

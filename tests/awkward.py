@@ -24,10 +24,10 @@ LEXICON = {
 TEXTS = [
     None,
     "",
-    " \t  ",
+    " \t\u00a0\u2003",
     "Él niño #Perú @juan http://x.example/a  año—‘raro’ ß 50% _x",
     "ZORLOS de barro, zorlo de barros y BRUCANOES",
-    "brucaño con acento suelto, escaño también",
+    "brucan\u0303o con acento suelto, escan\u0303o tambie\u0301n",
     "azorlo zorlollo @zorlo www.zorlo.example #yaguentos grues",
     "a#b @http://x.example @anahttp://y.example ##gru @@x awww www http",
     "terruco caviar Comunista, terrucas! caviares narcoterrorismo terruco",
@@ -42,7 +42,7 @@ TEXTS = [
     "carne de Varnolo (AR) en la union del faro, gol",
     "the zorlo and you are not with la de ñ",
     "日本語 ПРИВЕТ ½ 😂🙏🏽 que los niños",
-    'comillas " y \\ barra\ny salto\r\nde línea  por la mañana',
+    'comillas " y \\ barra\ny salto\r\nde línea\u2028 por la mañana',
     "sinespacios" * 70 + " ñá",
     "el año de la señal 😂 " * 60 + "zorlo al final",
     "El  Año de la\tSeñal es más",
@@ -93,7 +93,7 @@ ODD_PAYLOADS = [
 
 CHAT_LINES = [
     ":ana!ana@ana.chat.example PRIVMSG #sala :hola zorlo",
-    ":niño_1!x@h PRIVMSG #año :  a: b PRIVMSG #otra :c! ",
+    ":niño_1!x@h PRIVMSG #año :  a: b PRIVMSG #otra :c!\u00a0",
     ":ana!ana@h PRIVMSG #sala :dos\nlíneas",
     ":ana!ana@h PRIVMSG #sala :con\rretorno",
     ":ana!ana@h PRIVMSG #sala : k ",
@@ -188,7 +188,7 @@ def tables() -> dict[str, list[dict]]:
 
     def corpus_line(number: int) -> str:
         record = post(number) | {"id": pick([None, "c1", 5]), "content": "otro texto", "label": pick([None, True])}
-        return pick(BROKEN_JSON) if number % 4 == 0 else pick(["", "  "]) + json.dumps(record)
+        return pick(BROKEN_JSON) if number % 4 == 0 else pick(["", " \u00a0"]) + json.dumps(record)
 
     def fetched(number: int) -> dict:
         return {"fetch_id": 3 * number, "fetched_at": moment(number)}

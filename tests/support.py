@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from atalaya.filesystem import Location
 from atalaya.schemas import TABLES
-from atalaya.sources.filesystem import Location
 from atalaya.sources.topics import FolderTopics
 
 

@@ -11,7 +11,7 @@ from atalaya.operators.classify import FLAT_VERDICTS, classify, party_mention_de
 from atalaya.operators.matching import Lexicon, with_term_hits
 from atalaya.plans.text_analysis import classify_posts
 from atalaya.plans.text_analysis_sql import CLASSIFY_POSTS_SQL
-from atalaya.sources.tables import read_table, stream_table
+from atalaya.sources.tables import load_lexicon, read_table, stream_table
 from tests.support import assert_matches_sql, records
 
 
@@ -78,13 +78,13 @@ def test_rules_are_parameters(spark, lexicon):
 
 
 def test_topics_need_whole_words_without_plural(spark, lexicon):
-    tagged = with_topics(posts(spark, "barrios, robot, robos", "@ROBO en el río", None), lexicon)
+    tagged = with_topics(posts(spark, "barrios, robot, robos", "@ROBO en el ri\u0301o", None), lexicon)
     assert [row.topics for row in tagged.collect()] == [["otros"], ["medioambiente", "seguridad"], ["otros"]]
 
 
 def test_party_terms_match_inside_words_but_not_across_accents(spark, lexicon):
-    mentions = party_mention_details(posts(spark, "Happy", "la APP.", "Unión del Faro"), lexicon).collect()
-    assert [(row.number, row.party, row.whole_word) for row in mentions] == [(0, "Alianza", False), (1, "Alianza", True)]
+    mentions = party_mention_details(posts(spark, "Happy", "la APP.", "Unión del Faro"), lexicon)
+    assert mentions.select("number", "party", "whole_word").collect() == [(0, "Alianza", False), (1, "Alianza", True)]
 
 
 @pytest.mark.parametrize("max_compiled", [1000, 0], ids=["compiled", "joined"])
@@ -118,7 +118,7 @@ def test_a_lexicon_too_large_to_compile_gives_the_same_verdicts(spark, awkward_d
 
 
 def test_a_stream_gets_the_same_verdicts(spark, awkward_dir, tmp_path):
-    classified = classify(stream_table(spark, awkward_dir, "raw_posts"), Lexicon.load(spark, awkward_dir))
+    classified = classify(stream_table(spark, awkward_dir, "raw_posts"), load_lexicon(spark, awkward_dir))
     writer = classified.selectExpr("msg_id", "post_id", *FLAT_VERDICTS).writeStream.trigger(availableNow=True)
     writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), CLASSIFY_POSTS_SQL, awkward_dir)

@@ -1,6 +1,5 @@
 """What the corpus jobs write, and the results that SQL can't state."""
 
-import csv
 import random
 from collections import Counter
 
@@ -9,7 +8,8 @@ import pytest
 from atalaya.operators.corpus import cap_per_spec
 from atalaya.plans import corpus
 from atalaya.plans.corpus_sql import CORPUS_CANDIDATES_SQL
-from tests.support import assert_same_rows, json_lines, records, sql_result, table_records
+from tests.brute_force import annotated_rows
+from tests.support import assert_same_rows, json_lines, records, sql_result
 
 
 def kept_in_turn(candidates, cap):
@@ -22,26 +22,12 @@ def kept_in_turn(candidates, cap):
     return set(kept.values())
 
 
-def annotated_rows(data_dir):
-    for line in table_records(data_dir, "annotated_lines"):
-        if line["line"]:
-            corpus_id, text, hate, _, aggressive = (next(csv.reader([line["line"]], delimiter="\t")) + [None] * 4)[:5]
-            yield {
-                "line_id": line["line_id"],
-                "corpus_id": corpus_id,
-                "text": text,
-                "source": "twitter",
-                "is_hate_speech": hate == "1",
-                "is_aggressive": aggressive == "1",
-                "author": f"user_{corpus_id}",
-            }
-
-
 def test_capped_corpus(spark, data_dir):
     candidates = records(sql_result(CORPUS_CANDIDATES_SQL, data_dir))
     kept = kept_in_turn([(row["spec_id"], row["row_index"], row["digest"]) for row in candidates], 100)
     columns = "spec_id", "row_index", "corpus_id", "text", "origin"
-    expected = [{name: row[name] for name in columns} for row in candidates if (row["spec_id"], row["row_index"]) in kept]
+    survivors = [row for row in candidates if (row["spec_id"], row["row_index"]) in kept]
+    expected = [{name: row[name] for name in columns} for row in survivors]
     assert_same_rows(corpus.capped_corpus(spark, data_dir), expected)
 
 

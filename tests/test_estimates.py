@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from atalaya.filesystem import Location
 from atalaya.operators import naive_bayes
 from atalaya.plans import common_sql
 from atalaya.plans.authors import approx_distinct_authors
@@ -15,28 +16,8 @@ from atalaya.plans.keywords import tfidf_features
 from atalaya.plans.keywords_sql import HATE_POSTS, word_uses
 from atalaya.plans.latency import approx_latency_percentiles
 from atalaya.plans.models import QUALITY_FILE, hate_text_model, hate_theme_clusters, stored_hate_model
-from atalaya.sources.filesystem import Location
+from tests.brute_force import annotated_rows, murmur3
 from tests.support import assert_same_rows, records, sql_result, table_records, write_table
-from tests.test_corpus import annotated_rows
-
-
-def murmur3(data, seed=42):
-    """The 32-bit x86 MurmurHash3 as a signed number."""
-    mask = 0xFFFFFFFF
-
-    def rotated(value, bits):
-        return (value << bits | value >> 32 - bits) & mask
-
-    state = seed
-    for start in range(0, len(data), 4):
-        block = data[start : start + 4]
-        state ^= rotated(int.from_bytes(block, "little") * 0xCC9E2D51 & mask, 15) * 0x1B873593 & mask
-        if len(block) == 4:
-            state = (rotated(state, 13) * 5 + 0xE6546B64) & mask
-    state ^= len(data)
-    for shift, factor in ((16, 0x85EBCA6B), (13, 0xC2B2AE35), (16, 1)):
-        state = (state ^ state >> shift) * factor & mask
-    return state - (state >> 31 << 32)
 
 
 def test_tfidf_features(spark, data_dir):
@@ -114,6 +95,11 @@ def test_the_hate_model_is_good_on_held_out_texts_and_can_be_reused(spark, large
     assert scores[1] == held_out[0].probability and 0 < scores[2] == scores[3] < 1
 
 
+def test_a_model_without_examples_is_undecided(spark):
+    model = naive_bayes.fit(spark.createDataFrame([], "text string, label boolean"))
+    assert naive_bayes.score(spark.sql("SELECT 1 AS id, 'hola' AS text"), model, ["id"]).collect() == [(1, 0.5)]
+
+
 def test_held_out_labels_do_not_reach_the_model(spark, sample_dir, tmp_path):
     scored = hate_text_model(spark, sample_dir).collect()
     held_out = {row.line_id for row in scored if row.fold == "test" and row.label}

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import PySparkException
 
+from atalaya.filesystem import Location
 from atalaya.functions.verdicts import Rules
 from atalaya.operators.joins import BROADCAST_BYTES
 from atalaya.plans import incremental
@@ -11,7 +12,6 @@ from atalaya.plans.history import describe_history, load_archive_folder, reclass
 from atalaya.plans.history_sql import ARCHIVED_POSTS_SQL, LOAD_CLASSIFIED_LOG_SQL
 from atalaya.plans.incremental_sql import DAILY_TREND_SQL
 from atalaya.sources.classified import choose_history, decode_archive, load_history, one_per_post
-from atalaya.sources.filesystem import Location
 from atalaya.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, records, sql_result, table_records, write_table
 
@@ -75,7 +75,10 @@ def test_each_rescoring_is_a_new_version_of_all_posts(spark, awkward_dir, tmp_pa
 
 @pytest.mark.parametrize(
     ("kind", "sql", "broadcast_bytes"),
-    [(incremental.AuthorProfileTable, UNRANKED_PROFILES_SQL, 2**20), (incremental.DailyTrendTable, DAILY_TREND_SQL, -1)],
+    [
+        (incremental.AuthorProfileTable, UNRANKED_PROFILES_SQL, 2**20),
+        (incremental.DailyTrendTable, DAILY_TREND_SQL, -1),
+    ],
     ids=["profiles", "daily trend"],
 )
 def test_deliveries_may_repeat_overlap_and_fail(
@@ -106,7 +109,8 @@ def test_a_periodic_run_writes_only_the_days_that_it_touches(spark, tmp_path):
             for number, post_id, day in posts
         ]
         data_dir = write_table(tmp_path, "classified_posts", rows, f"part-{posts[0][0]}")
-        return {row.report_date.day: row.total for row in incremental.refresh_daily_trend(spark, data_dir, out).collect()}
+        trend = incremental.refresh_daily_trend(spark, data_dir, out)
+        return {row.report_date.day: row.total for row in trend.collect()}
 
     out = tmp_path / "out"
     assert deliver((1, "a", 1), (2, "b", 2), (3, "c", 3)) == {1: 1, 2: 1, 3: 1}

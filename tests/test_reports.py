@@ -5,12 +5,12 @@ from dataclasses import replace
 
 import pytest
 
-from atalaya.operators.matching import Lexicon
+from atalaya.filesystem import Location
 from atalaya.plans import reports, reports_sql
 from atalaya.plans.batch import STATUS_FILE, job_outcomes, run_batch_reports, summarize_reports, write_reports
 from atalaya.plans.history_sql import ARCHIVED_POSTS_SQL, LOAD_CLASSIFIED_LOG_SQL
 from atalaya.sources.classified import load_history
-from atalaya.sources.filesystem import Location
+from atalaya.sources.tables import load_lexicon
 from tests.support import records, sql_result
 
 REPORT_SQL = {
@@ -89,7 +89,7 @@ def test_a_failing_report_stops_no_other(spark, awkward_dir, tmp_path):
 
     folder = Location(spark, tmp_path)
     jobs = [replace(reports.HISTORICAL, compute=fail), reports.PARTY_SENTIMENT]
-    write_reports(load_history(spark, awkward_dir), Lexicon.load(spark, awkward_dir), folder, jobs)
+    write_reports(load_history(spark, awkward_dir), load_lexicon(spark, awkward_dir), folder, jobs)
     assert seen_running == [True]
     assert job_outcomes(folder).select("report", "ok").collect() == [("historical", False), ("sentiment", True)]
 

@@ -6,8 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from atalaya.filesystem import Location, materialize, output_folder, shared_folder
 from atalaya.schemas import MESSAGE
-from atalaya.sources.filesystem import Location, materialize, output_folder, shared_folder
 from atalaya.sources.stores import BatchLog, StoredTable
 from atalaya.sources.topics import FolderTopics, KafkaTopics
 

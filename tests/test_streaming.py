@@ -9,13 +9,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from atalaya.cli import all_jobs
-from atalaya.operators.matching import Lexicon
 from atalaya.plans import common_sql
 from atalaya.plans.keywords_sql import word_uses
 from atalaya.plans.text_analysis_sql import with_verdicts
 from atalaya.schemas import MESSAGE
 from atalaya.sources.classified import read_archive
-from atalaya.sources.tables import MAX_BYTES_PER_BATCH, read_table, stream_table
+from atalaya.sources.tables import MAX_BYTES_PER_BATCH, load_lexicon, read_table, stream_table
 from atalaya.streaming import counters_sql, detector_sql, ingest, ingest_sql, latency_sql, suite_sql, trends_sql
 from atalaya.streaming.counters import stream_running_totals
 from atalaya.streaming.detector import HateDetector
@@ -25,6 +24,7 @@ from atalaya.streaming.load_test import stream_wall_clock_latency
 from atalaya.streaming.panels import live_dashboard
 from atalaya.streaming.suite import MonitoringSuite
 from atalaya.streaming.trends import EventTimeTrends
+from tests.brute_force import sent_statuses
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -35,7 +35,6 @@ from tests.support import (
     topic_messages,
     write_table,
 )
-from tests.test_text import plain_text
 
 PIECES = 3
 
@@ -161,19 +160,6 @@ def test_subject_outputs(spark, interrupted, awkward_dir, tmp_path):
     assert set_aside + events.count() == len(table_records(awkward_dir, "raw_messages"))
 
 
-def sent_statuses(data_dir):
-    sent = {}
-    for row in sorted(table_records(data_dir, "mastodon_statuses"), key=lambda row: row["fetch_id"]):
-        text, username = plain_text(row["content"]), (row["account"] or {}).get("username")
-        if row["status_id"] and row["lang"] in (None, "", "es", "und") and len(text) >= 10:
-            post = {"post_id": f"mstdn_{row['status_id']}", "text": text, "source": "mastodon"}
-            post |= {"author": "unknown" if username is None else username, "lang": row["lang"] or "es"}
-            post |= {"sent_at": row["fetched_at"]} | {name: row[name] or "" for name in ("hashtag", "url", "created_at")}
-            post |= {name: row[f"{name}_count"] or 0 for name in ("favourites", "reblogs")}
-            sent.setdefault(row["status_id"], post)
-    return list(sent.values())
-
-
 def test_ingest_mastodon(spark, data_dir):
     assert_same_rows(ingest.ingest_mastodon(spark, data_dir), sent_statuses(data_dir))
 
@@ -271,7 +257,7 @@ def fail(*_, **__):
 
 
 def test_detector_outputs_agree_after_a_crash_and_a_serving_outage(spark, awkward_dir, tmp_path):
-    workspace, lexicon = Workspace(spark, tmp_path), Lexicon.load(spark, awkward_dir)
+    workspace, lexicon = Workspace(spark, tmp_path), load_lexicon(spark, awkward_dir)
     inbox, messages = workspace.log("inbox", MESSAGE), read_table(spark, awkward_dir, "raw_messages")
 
     inbox.append(messages.where("message_id < 400"), "first")
@@ -296,7 +282,7 @@ def test_detector_outputs_agree_after_a_crash_and_a_serving_outage(spark, awkwar
 
 
 def test_the_suite_runs_until_it_is_stopped(spark, awkward_dir, tmp_path):
-    suite = MonitoringSuite(Workspace(spark, tmp_path, interval="200 milliseconds"), Lexicon.load(spark, awkward_dir))
+    suite = MonitoringSuite(Workspace(spark, tmp_path, interval="200 milliseconds"), load_lexicon(spark, awkward_dir))
     stop = Event()
     runner = Thread(target=suite.run, args=(stream_table(spark, awkward_dir, "raw_messages"), stop))
     runner.start()

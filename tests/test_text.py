@@ -1,6 +1,5 @@
 """Text functions against worked examples, and against plain Python on random strings."""
 
-import html
 import random
 import re
 import unicodedata
@@ -9,12 +8,13 @@ import pytest
 
 from atalaya.functions import text
 from atalaya.plans.cleaning import clean_html_pages
+from tests.brute_force import plain_text
 from tests.support import assert_same_rows, evaluate, table_records
 
 # Fragments that are glued into made-up, deliberately messy texts.
 FRAGMENTS = [
-    *"http HTTP:// www w h @ # _ . , ' a é Ñ ß ü İ Σ ½ 7 한 日 😂 é ̃".split(),
-    *" \t\n  \u0085",
+    *"http HTTP:// www w h @ # _ . , ' a é Ñ ß ü İ Σ ½ 7 한 日 😂 e\u0301 \u0303".split(),
+    *" \t\n\u00a0\u2003\u0085",
 ]
 
 
@@ -30,14 +30,10 @@ def cleaned_step_by_step(lowered):
     return " ".join(re.findall(r"\w+", lowered))
 
 
-def plain_text(markup):
-    return " ".join(html.unescape(" ".join(re.split("<[^>]+>", markup or ""))).split())
-
-
 def test_clean_drops_links_mentions_and_punctuation(spark):
     examples = {
         "Él niño #Perú @juan http://x.example/a  año—‘raro’ ß 50% _x": "él niño perú año raro ß 50 _x",
-        "cafés": "cafe s",
+        "cafe\u0301s": "cafe s",
         "awww. www": "a www",
         None: "",
     }
@@ -58,7 +54,7 @@ def test_fold_accents_is_canonical_decomposition_without_marks(spark, messy_text
 
 
 def test_white_space_is_unicodes(spark, messy_texts):
-    values = [*messy_texts, text.WHITE_SPACE + "a" + text.WHITE_SPACE + "​" + text.WHITE_SPACE]
+    values = [*messy_texts, text.WHITE_SPACE + "a" + text.WHITE_SPACE + "\u200b" + text.WHITE_SPACE]
     assert evaluate(spark, values, text.squeeze_space("value")) == [" ".join(value.split()) for value in values]
     assert evaluate(spark, values, text.trim_space("value")) == [value.strip() for value in values]
 
