@@ -11,7 +11,7 @@ from atalaya.operators.layout import spread
 from atalaya.schemas import TABLES
 from atalaya.sources.corpus_files import annotated_records
 from atalaya.sources.stores import BatchLog, StoredTable, new_batch_name
-from atalaya.sources.tables import read_table
+from atalaya.sources.tables import read_numbered_lines, read_table
 
 TRIAL_CAP = 100
 
@@ -94,11 +94,17 @@ def corpus_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def import_annotated_tsv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append hand-labelled tweets to the JSON-lines folder ``annotated_corpus``; returns the new records."""
+def import_annotated_tsv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Append hand-labelled tweets to the JSON-lines folder ``annotated_corpus``; returns the new records.
+
+    They come from the tab-separated ``files`` at a path, or else from the table of such lines.
+    """
+    lines = spread(read_numbered_lines(spark, data_dir, "annotated_lines", files), "line_id")
     folder = BatchLog(output_folder(spark, out_dir) / "annotated_corpus", ANNOTATED_RECORD, "json")
     batch = new_batch_name("import")
-    folder.append(annotated_records(spread(read_table(spark, data_dir, "annotated_lines"), "line_id")), batch)
+    folder.append(annotated_records(lines), batch)
     return folder.read([batch]).withColumnRenamed("id", "corpus_id")
 
 

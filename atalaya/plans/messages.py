@@ -13,7 +13,7 @@ from atalaya.schemas import POST
 from atalaya.sources.corpus_files import best_corpus, corpus_records
 from atalaya.sources.posts import QUARANTINED_MESSAGE, payload_status, post_payload, raw_topic, with_post
 from atalaya.sources.stores import BatchLog, append_routed, new_batch_name
-from atalaya.sources.tables import read_table
+from atalaya.sources.tables import read_numbered_lines, read_table
 from atalaya.sources.topics import FolderTopics, Topics, as_messages
 
 # Corpus files from best to worst.
@@ -88,10 +88,14 @@ def publish_corpus(
     data_dir: str,
     out_dir: str | None = None,
     topics: Topics | None = None,
+    files: str | None = None,
     file_names: Sequence[str] = CORPUS_FILES,
 ) -> DataFrame:
-    """Replay the best corpus file that has records into the raw topics, once; returns the posts sent."""
-    lines = best_corpus(read_table(spark, data_dir, "corpus_lines"), file_names)
+    """Replay the best corpus file that has records into the raw topics, once; returns the posts sent.
+
+    The candidates lie in the folder ``files``, or else in the table of corpus lines.
+    """
+    lines = best_corpus(read_numbered_lines(spark, data_dir, "corpus_lines", files), file_names)
     posts = corpus_posts(corpus_records(spread(lines, "line_id")), uuid.uuid4().hex)
     messages = as_messages(
         posts,

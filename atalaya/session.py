@@ -13,6 +13,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The five streaming jobs together run more distinct plans per batch than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets streaming queries, which each run in a session of their own, share compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # The JVM lower-cases text twice as fast as ICU does.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every Column slows down the planning of each micro-batch.

@@ -53,7 +53,7 @@ def with_tab_separated(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 def annotated_records(lines: DataFrame) -> DataFrame:
     """Corpus records from the lines of a headerless tab-separated file of hand-labelled tweets."""
     return with_tab_separated(lines, ANNOTATED_FIELDS).selectExpr(
-        *(column for column in lines.columns if column != "line"),
+        "line_id",
         "id",
         "text",
         "'twitter' AS source",

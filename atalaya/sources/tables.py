@@ -52,6 +52,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_numbered_lines(spark: SparkSession, data_dir: str, table: str, files: str | None) -> DataFrame:
+    """The lines of the text ``files`` if a path is given, else those of a ``*_lines`` table."""
+    if files is None:
+        return read_table(spark, data_dir, table)
+    # A file scan gives the same rows in the same order when it is retried, so these ids are stable.
+    return read_lines(spark, files).select(F.monotonically_increasing_id().alias("line_id"), "file_name", "line")
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimiser knows to be empty."""
     return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS row) LIMIT 0")

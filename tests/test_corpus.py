@@ -9,7 +9,7 @@ from atalaya.operators.corpus import cap_per_spec
 from atalaya.plans import corpus
 from atalaya.plans.corpus_sql import CORPUS_CANDIDATES_SQL
 from tests.brute_force import annotated_rows
-from tests.support import assert_same_rows, json_lines, records, sql_result
+from tests.support import assert_same_rows, json_lines, records, sql_result, table_records
 
 
 def kept_in_turn(candidates, cap):
@@ -64,3 +64,10 @@ def test_an_import_keeps_what_the_corpus_holds_and_an_export_does_not(spark, sam
     corpus.export_reddit_bulk(spark, sample_dir, tmp_path)
     alone = records(corpus.export_reddit_bulk(spark, awkward_dir))
     assert_same_rows(corpus.export_reddit_bulk(spark, awkward_dir, tmp_path), alone)
+
+
+def test_annotated_tweets_can_come_from_a_text_file(spark, awkward_dir, tmp_path):
+    file = tmp_path / "tweets.tsv"
+    file.write_text("".join(row["line"] + "\n" for row in table_records(awkward_dir, "annotated_lines")), "utf-8")
+    imported = corpus.import_annotated_tsv(spark, "unused", files=file)
+    assert_same_rows(imported.drop("line_id"), records(corpus.import_annotated_tsv(spark, awkward_dir).drop("line_id")))

@@ -3,7 +3,7 @@
 import json
 
 from atalaya.plans.messages import parse_raw_messages, publish_corpus, route_posts
-from tests.support import assert_same_rows, records, table_records, topic_messages, without_nulls, write_table
+from tests.support import assert_same_rows, records, table_records, topic_messages, without_nulls
 
 
 def expected_topic(source):
@@ -78,8 +78,7 @@ def test_publish_corpus_sends_every_record_once(spark, data_dir, tmp_path):
 
 def test_the_sample_stands_in_for_a_corpus_without_records_and_replays_get_new_ids(spark, tmp_path):
     # The cut-off line is made up for the test.
-    lines = [("corpus.jsonl", '{"text": "cortado'), ("sample.jsonl", '{"text": "muestra"}'), ("otro.jsonl", "{}")]
-    rows = [{"line_id": n, "file_name": name, "line": line} for n, (name, line) in enumerate(lines)]
-    data_dir = write_table(tmp_path, "corpus_lines", rows)
-    (first,), (second,) = (publish_corpus(spark, data_dir).collect() for _ in range(2))
+    for name, line in {"corpus": '{"text": "cortado', "sample": '{"text": "muestra"}', "otro": "{}"}.items():
+        (tmp_path / f"{name}.jsonl").write_text(line)
+    (first,), (second,) = (publish_corpus(spark, "unused", files=tmp_path).collect() for _ in range(2))
     assert first.text == second.text == "muestra" and first.post_id != second.post_id

@@ -97,7 +97,7 @@ def test_write_text_replaces_a_file(spark, tmp_path):
     assert Location(spark, tmp_path / "reports").names() == ["report.json"]
 
 
-def test_intermediate_results_and_default_outputs_lie_in_the_shared_folder(spark, tmp_path, configure):
+def test_intermediate_results_and_default_outputs_lie_in_the_shared_folder(spark):
     shared = shared_folder(spark).qualified().partition(":")[2]
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
     assert shared in output_folder(spark, None).qualified()
