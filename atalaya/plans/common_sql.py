@@ -66,8 +66,10 @@ def squeezed(text: str) -> str:
 
 
 def json_object(text: str) -> str:
-    """The text if it is a JSON object, else null."""
-    return f"(CASE WHEN json_valid({text}) AND try(json_type({text})) = 'OBJECT' THEN {text} END)"
+    """The text if it is a JSON object, else null. DuckDB alone would allow trailing commas and NaN."""
+    without_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
+    is_strict = rf"NOT regexp_matches({without_strings}, '(?i),\s*[}}\]]|nan|inf')"
+    return f"(CASE WHEN try(json_type({text})) = 'OBJECT' AND {is_strict} THEN {text} END)"
 
 
 def field(document: str, path: str) -> str:
