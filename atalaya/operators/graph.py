@@ -70,7 +70,7 @@ def _smallest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame, join: Join) -> DataFrame:
     """Move each word's larger neighbours to the smallest word in its reach. ``word1 > word2`` throughout."""
     smallest = _smallest_neighbours(_both_directions(edges)).withColumnRenamed("word", "word2")
-    return join(edges, smallest, ["word2"]).selectExpr("word1", "smallest AS word2").distinct()
+    return join(edges, smallest, ["word2"]).selectExpr("word1", "smallest AS word2")
 
 
 def _small_star(edges: DataFrame, join: Join) -> DataFrame:

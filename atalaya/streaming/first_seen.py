@@ -10,6 +10,12 @@ Rows need a ``sequence`` that gives their order and an ``identity``; rows with a
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from atalaya.streaming.job import StreamJob
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def with_sightings(stream: DataFrame) -> DataFrame:
@@ -30,3 +36,26 @@ def first_sightings(batch: DataFrame) -> DataFrame:
         .where("identity IS NULL OR is_new")
         .select("earliest.*")
     )
+
+
+class FirstSeenJob(StreamJob):
+    """A job that remembers every identity across batches and restarts.
+
+    That state can outgrow the heap, so it is kept in RocksDB unless the session names a state store.
+    """
+
+    output_mode = "update"
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return with_sightings(stream)
+
+    def start(self, stream: DataFrame) -> StreamingQuery:
+        settings = stream.sparkSession.conf
+        if settings.get(_STATE_STORE, None):
+            return super().start(stream)
+        # A query copies the session's settings as it starts.
+        settings.set(_STATE_STORE, _ROCKS_DB)
+        try:
+            return super().start(stream)
+        finally:
+            settings.unset(_STATE_STORE)

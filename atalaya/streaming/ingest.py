@@ -14,19 +14,10 @@ from atalaya.sources.platforms import PLATFORM_POST, chat_posts, mastodon_posts,
 from atalaya.sources.posts import post_payload, raw_topic
 from atalaya.sources.tables import load_lexicon, stream_table
 from atalaya.sources.topics import RAW_COMMENTS, RAW_TWEETS, as_messages, read_payloads
-from atalaya.streaming.first_seen import first_sightings, with_sightings
+from atalaya.streaming.first_seen import FirstSeenJob, first_sightings
 from atalaya.streaming.job import StreamJob, Workspace
 
 
-class FirstSeenJob(StreamJob):
-    """A job that remembers every identity across batches and restarts; see :mod:`first_seen`."""
-
-    output_mode = "update"
-
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return with_sightings(stream)
-
-
 def _post_messages(posts: DataFrame, key: Column | None) -> DataFrame:
     return as_messages(
         posts, raw_topic(), key=key, payload=post_payload(), sequence=F.col("sequence"), sent_at=F.col("timestamp")
