@@ -8,6 +8,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from atalaya.session import is_local
+
 
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
@@ -104,7 +106,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = "file://" + tempfile.mkdtemp(prefix="atalaya-")
     if context.getCheckpointDir() is None:

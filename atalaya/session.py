@@ -1,6 +1,8 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session that the command line and the tests use, and passing changes to its settings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -23,6 +25,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SETTINGS_LOCK = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults; ``master=None`` leaves it to spark-submit."""
@@ -30,3 +34,31 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process on this machine."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those of the defaults for which the session has no value of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, choose: Callable[[], Mapping[str, str]]) -> Iterator[None]:
+    """Apply the settings that ``choose`` returns for a moment, one thread at a time."""
+    with _SETTINGS_LOCK:
+        settings = choose()
+        earlier = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

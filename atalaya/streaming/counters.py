@@ -13,7 +13,7 @@ from atalaya.functions.verdicts import is_toxic
 from atalaya.operators import windows
 from atalaya.sources.stores import StoredTable
 from atalaya.sources.tables import stream_table
-from atalaya.streaming.job import StreamJob, Workspace, keep_newest
+from atalaya.streaming.job import CountingJob, StreamJob, Workspace, keep_newest
 
 FEED_LENGTH = 100
 FEED_SHOWN = 20
@@ -42,10 +42,9 @@ def update_feed(feed: StoredTable, entries: DataFrame, batch_id: int) -> None:
     keep_newest(feed, entries, batch_id, [F.desc("record_id")], FEED_LENGTH)
 
 
-class CounterJob(StreamJob):
+class ServedCounts(CountingJob):
     """A streaming aggregation whose current values are served from the table with the job's name."""
 
-    output_mode = "update"
     schema: str
     key: tuple[str, ...] = ()
 
@@ -57,7 +56,7 @@ class CounterJob(StreamJob):
         self.table.upsert(batch)
 
 
-class RunningTotals(CounterJob):
+class RunningTotals(ServedCounts):
     """The all-time totals, in a single row."""
 
     name = "running_totals"
@@ -70,7 +69,7 @@ class RunningTotals(CounterJob):
         return windows.running_totals(stream)
 
 
-class SourceVolume(CounterJob):
+class SourceVolume(ServedCounts):
     """Posts per platform and per dataset of origin."""
 
     name = "source_volume"
@@ -87,7 +86,7 @@ class SourceVolume(CounterJob):
         )
 
 
-class ThroughputPerMinute(CounterJob):
+class ThroughputPerMinute(ServedCounts):
     """Posts per minute of processing time."""
 
     name = "throughput_per_minute"
@@ -99,7 +98,7 @@ class ThroughputPerMinute(CounterJob):
         return minutes.agg(F.count("*").alias("posts"))
 
 
-class RatePerSecond(CounterJob):
+class RatePerSecond(ServedCounts):
     """Posts and detections per second of processing time."""
 
     name = "rate_per_second"
@@ -110,7 +109,7 @@ class RatePerSecond(CounterJob):
         return windows.per_second(windows.timed(stream))
 
 
-class ExpiringCounters(CounterJob):
+class ExpiringCounters(ServedCounts):
     """Per-second and per-minute counters and the latest alert, each dropped when its lifetime is over.
 
     The newest record is the clock. Seconds live longest, so the live seconds are all that minutes
@@ -174,7 +173,7 @@ class LiveFeed(StreamJob):
         update_feed(self.table, batch, batch_id)
 
 
-def _served(job: type[CounterJob | LiveFeed], spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+def _served(job: type[ServedCounts | LiveFeed], spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     return job(Workspace(spark, out_dir)).catch_up(stream_table(spark, data_dir, "classified_posts")).table.read()
 
 

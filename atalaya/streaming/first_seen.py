@@ -10,12 +10,16 @@ Rows need a ``sequence`` that gives their order and an ``identity``; rows with a
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
+from atalaya.session import is_local, unless_set
 from atalaya.streaming.job import StreamJob
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKS_DB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def with_sightings(stream: DataFrame) -> DataFrame:
@@ -49,13 +53,8 @@ class FirstSeenJob(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return with_sightings(stream)
 
-    def start(self, stream: DataFrame) -> StreamingQuery:
-        settings = stream.sparkSession.conf
-        if settings.get(_STATE_STORE, None):
-            return super().start(stream)
-        # A query copies the session's settings as it starts.
-        settings.set(_STATE_STORE, _ROCKS_DB)
-        try:
-            return super().start(stream)
-        finally:
-            settings.unset(_STATE_STORE)
+    def query_settings(self) -> dict[str, str]:
+        spark = self.workspace.spark
+        # Spark's default of 200 state partitions suits a cluster; one machine is better off with one per core.
+        per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        return super().query_settings() | unless_set(spark, _ROCKS_DB_SETTINGS | (per_core if is_local(spark) else {}))

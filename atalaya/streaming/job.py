@@ -19,11 +19,21 @@ from pyspark.sql.streaming import StreamingQuery
 from atalaya.concurrency import run_together
 from atalaya.filesystem import Location, output_folder
 from atalaya.operators.groups import top_per_group, top_rows
+from atalaya.session import temporary_settings, unless_set
 from atalaya.sources.stores import BatchLog, StoredTable
 from atalaya.sources.topics import FolderTopics, Topics
 
 Writer = Callable[[DataFrame, int], None]
 
+# Hadoop's local file system renames atomically and keeps checksums of its own, and without its native
+# library Spark's default way of writing checkpoints starts several processes for every file.
+_LOCAL_CHECKPOINT_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class Workspace:
     """Where a set of streaming jobs keeps its checkpoints, serving tables, logs and topics.
@@ -73,17 +83,24 @@ class StreamJob(ABC):
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the outputs up to date with one micro-batch of :meth:`transform`."""
 
+    def query_settings(self) -> dict[str, str]:
+        """Session settings that hold for this job's query alone."""
+        on_local_disk = self.checkpoint.qualified().startswith("file:")
+        return unless_set(self.workspace.spark, _LOCAL_CHECKPOINT_SETTINGS) if on_local_disk else {}
+
     def start(self, stream: DataFrame) -> StreamingQuery:
         interval = self.workspace.interval
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .queryName(f"{self.name} in {self.workspace.folder}")
             .option("checkpointLocation", str(self.checkpoint))
             .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
             .foreachBatch(self.write)
-            .start()
         )
+        # A query copies the session's settings as it starts.
+        with temporary_settings(self.workspace.spark, self.query_settings):
+            return writer.start()
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Process all that the stream holds now, then stop."""
@@ -107,6 +124,21 @@ class StreamJob(ABC):
                 run_together(self.workspace.spark, *(partial(writer, batch, batch_id) for writer in writers))
 
 
+class CountingJob(StreamJob):
+    """A streaming aggregation by time or by platform, whose state is small whatever the volume of posts.
+
+    Rows are summed where they are read. Every state partition costs a commit and an output file in
+    each batch, so there are only a few of them, also on a large cluster.
+    """
+
+    output_mode = "update"
+    MAX_STATE_PARTITIONS = 32
+
+    def query_settings(self) -> dict[str, str]:
+        partitions = min(self.workspace.spark.sparkContext.defaultParallelism, self.MAX_STATE_PARTITIONS)
+        return super().query_settings() | {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[None]:
     batch.persist()

@@ -13,7 +13,7 @@ from atalaya.functions.verdicts import toxic_counts
 from atalaya.operators import windows
 from atalaya.sources.tables import stream_table
 from atalaya.sources.topics import BURST_ALERTS, EVENT_TIME_METRICS, TREND_METRICS, as_messages, read_payloads
-from atalaya.streaming.job import StreamJob, Workspace, keep_newest
+from atalaya.streaming.job import CountingJob, Workspace, keep_newest
 
 ALERTS_KEPT = 50
 
@@ -28,10 +28,9 @@ _EVENT_TIME_COUNTS = "posts bigint, hate_count bigint, terruco_count bigint"
 EVENT_TIME_WINDOW = f"window_start timestamp, window_end timestamp, {_EVENT_TIME_COUNTS}"
 
 
-class WindowJob(StreamJob):
+class WindowJob(CountingJob):
     """A job that publishes its windows as JSON to one topic."""
 
-    output_mode = "update"
     topic: str
 
     def publish(self, changed: DataFrame, batch_id: int) -> None:

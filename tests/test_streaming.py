@@ -325,6 +325,14 @@ def test_a_backlog_can_be_worked_through_in_steps(spark, awkward_dir, tmp_path,
     assert len(list((tmp_path / "out" / "serving" / "running_totals").iterdir())) == PIECES
 
 
+@pytest.mark.parametrize("name", ["stream_source_volume", "stream_dedup_posts"])
+def test_a_job_leaves_the_sessions_settings_as_they_were(spark, awkward_dir, configure, name):
+    configure("spark.sql.shuffle.partitions", 3)
+    before = spark.conf.getAll
+    all_jobs()[name](spark, awkward_dir)
+    assert spark.conf.getAll == before
+
+
 def test_wall_clock_latency_covers_every_readable_message(spark, awkward_dir, empty_dir):
     (measured,) = stream_wall_clock_latency(spark, awkward_dir, deliveries=2, pause_seconds=0.2).collect()
     assert measured.messages == len(sql_result(detector_sql.STREAM_HATE_DETECTOR_SQL, awkward_dir))
