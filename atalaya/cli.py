@@ -148,7 +148,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 0
     if arguments.command == "run":
         job = all_jobs().get(arguments.job) or parser.error(f"there is no job {arguments.job!r}; see 'atalaya list'")
-        if unknown := set(_job_settings(arguments)) - set(inspect.signature(job).parameters):
-            parser.error(f"{arguments.job} has no parameter {', '.join(sorted(unknown))}")
+        try:
+            inspect.signature(job).bind(spark, arguments.data, **_job_settings(arguments))
+        except TypeError as error:
+            parser.error(f"{arguments.job}: {error}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     return arguments.action(spark or build_session(), arguments)

@@ -31,7 +31,7 @@ class LivePanels:
         return self._counters("second").selectExpr("bucket_start AS second_start", *RATE_SERIES)
 
     def metrics(self) -> DataFrame:
-        """One row: totals and rates, the latency of the slowest partition, and the newest trend window."""
+        """One row: totals and rates, the latency of the slowest partition, and the last full trend window."""
         totals = self._counters("all").selectExpr(
             "coalesce(sum(total), 0) AS total_processed",
             "coalesce(sum(hate), 0) AS hate_count",
@@ -42,7 +42,9 @@ class LivePanels:
             """struct(max(avg_latency_ms) AS avg_latency_ms, max(p95_latency_ms) AS p95_latency_ms,
                       coalesce(sum(sla_violations), 0) AS sla_violations)"""
         )
-        window = self.suite.trends.newest_window.read().drop("recency").select(F.struct("*"))
+        now = self._counters("all").selectExpr("max(updated_at)").scalar()
+        ended = self.suite.trends.windows.read().where(F.col("window_end") <= now)
+        window = ended.select(F.max_by(F.struct("*"), "window_end"))
         return totals.withColumns(
             {
                 "hate_rate": percent("hate_count", "total_processed"),

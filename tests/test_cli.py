@@ -28,7 +28,7 @@ def test_run_passes_parameters_and_saves_the_result(spark, command, awkward_dir,
     assert spark.read.parquet(str(tmp_path / "board")).count() == 8
 
 
-@pytest.mark.parametrize("arguments", [["no_such_job"], ["clean_text", "--set", "cap=1"]])
+@pytest.mark.parametrize("arguments", [["no_such_job"], ["clean_text", "--set", "cap=1"], ["refresh_daily_trend"]])
 def test_mistakes_are_reported_before_spark_starts(arguments):
     with pytest.raises(SystemExit):
         main(["run", *arguments, "--data", "anywhere"])

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from threading import Event, Thread
 
 import pytest
@@ -307,6 +307,8 @@ def test_live_panels_show_what_the_detector_found(spark, awkward_dir):
     assert {alert["alert_type"] for alert in panels["alerts"]} == {"BURST_DETECTED", "SLA_VIOLATION"}
     (metrics,) = panels["metrics"]
     assert (metrics["total_processed"], metrics["hate_count"]) == (len(posts), sum(p["is_hate_speech"] for p in posts))
+    last_window_end = datetime.fromisoformat(metrics["window_trends"]["window_end"]).replace(tzinfo=None)
+    assert timedelta(0) <= max(post["processed_at"] for post in posts) - last_window_end < timedelta(seconds=10)
     volumes = Counter(("source", post["source"] or "unknown") for post in posts)
     volumes += Counter(("origin", post["origin"]) for post in posts if post["origin"])
     assert {(entry["dimension"], entry["name"]): entry["posts"] for entry in panels["sources"]} == volumes
