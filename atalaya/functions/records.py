@@ -7,7 +7,8 @@ from atalaya.functions.expressions import bind
 
 JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
+# NaN and Infinity stay allowed, because common JSON writers produce them.
+_STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 
 
 def to_json_line(*fields: Column | str) -> Column:

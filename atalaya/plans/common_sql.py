@@ -66,9 +66,9 @@ def squeezed(text: str) -> str:
 
 
 def json_object(text: str) -> str:
-    """The text if it is a JSON object, else null. DuckDB alone would allow trailing commas and NaN."""
+    """The text if it is a JSON object, else null. DuckDB alone would allow trailing commas."""
     without_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
-    is_strict = rf"NOT regexp_matches({without_strings}, '(?i),\s*[}}\]]|nan|inf')"
+    is_strict = rf"NOT regexp_matches({without_strings}, ',\s*[}}\]]')"
     return f"(CASE WHEN try(json_type({text})) = 'OBJECT' AND {is_strict} THEN {text} END)"
 
 

@@ -88,7 +88,7 @@ ODD_PAYLOADS = [
     ' {"post_id": 12, "text": true, "extra": {"a": [1]}, "metadata": {"likes": "5", "gold_label": 1}} ',
     '{"metadata": {"likes": 3000000000, "gold_label": "0"}, "post_id": "grande"}',
     '{"metadata": "ninguna", "text": "\\u00f1 \\ud83d\\ude02 zorlo", "source": ""}',
-    '{"metadata": {"likes": 1.5}, "error": "campo propio", "items": 3}',
+    '{"metadata": {"likes": 1.5}, "error": "campo propio", "items": NaN}',
 ]
 
 CHAT_LINES = [

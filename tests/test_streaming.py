@@ -20,10 +20,10 @@ from atalaya.streaming.counters import stream_running_totals
 from atalaya.streaming.detector import HateDetector
 from atalaya.streaming.job import StreamJob, Workspace
 from atalaya.streaming.keywords import FrequentKeywords
-from atalaya.streaming.load_test import stream_wall_clock_latency
 from atalaya.streaming.panels import live_dashboard
 from atalaya.streaming.suite import MonitoringSuite
 from atalaya.streaming.trends import EventTimeTrends
+from atalaya.streaming.wall_clock import stream_wall_clock_latency
 from tests.brute_force import sent_statuses
 from tests.support import (
     assert_matches_sql,
