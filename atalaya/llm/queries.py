@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.filesystem import output_folder
+from atalaya.llm.decontamination import find_contamination
 from atalaya.llm.exact_dedup import find_exact_copies
 from atalaya.llm.language import identify_language, train_language_model
+from atalaya.llm.near_dedup import find_near_copies
 from atalaya.llm.packing import pack_pieces
+from atalaya.llm.pitman_yor import score_documents
 from atalaya.llm.quality import score_quality, train_quality_model
 from atalaya.llm.rows import lower_ascii
 from atalaya.llm.sharding import shuffle_into_shards, write_shards
+from atalaya.llm.similarity import Similarity
 from atalaya.llm.tables import in_fold, read_table
 from atalaya.llm.tokens import tokenize_pieces
 
@@ -43,6 +47,16 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 80% of their four-word shingles; the smallest id of each group stays."""
+    return find_near_copies(read_table(spark, data_dir, "documents"), Similarity(shingle_words=4))
+
+
+def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how usual every document's wording is, under a language model of nine tenths of the documents."""
+    return score_documents(read_table(spark, data_dir, "documents"), learn=~in_fold(10, 0))
+
+
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The place of every piece of the documents in the training sequences, with a checksum of its ids."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -55,6 +69,19 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pack_documents(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say how many words of every document lie in ten-word passages of the benchmark, and from which items."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document's quality with a classifier that hasn't seen the labels of a third of them."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(3, 1)

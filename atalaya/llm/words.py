@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from atalaya.llm.batches import from_binary, offsets_of, owners_of, spans
+from atalaya.llm.batches import from_binary, offsets_of, owners_of, spans, to_binary
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SPACE_AND_PUNCTUATION = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -80,6 +80,12 @@ class Words:
         """For each word, how many words its text has from there on, itself included."""
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.starts))
 
+    def spelled(self, indices: np.ndarray) -> pa.Array:
+        """The bytes of the words at these indices, with A to Z in lower case."""
+        bounds = np.concatenate([[0], np.column_stack([self.starts, self.ends]).ravel()])
+        gaps_and_words = to_binary(np.frombuffer(self.data.lower(), np.uint8), bounds)
+        return gaps_and_words.take(2 * indices + 1)
+
     def grams(self, width: int, symbols: np.ndarray | None = None) -> np.ndarray:
         """For each word, a hash of the ``width`` words from there on, or of ``symbols`` in their place.
 
