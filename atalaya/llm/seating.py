@@ -31,7 +31,8 @@ def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, ran
     """One draw of the number of tables for each dish.
 
     It is exact up to ``TABULATED_CUSTOMERS``. Beyond that, its mean and variance come from the
-    saddle-point approximation, whose error vanishes as the number of customers grows.
+    saddle-point approximation. That mean is always within a fraction of a standard deviation. The spread
+    comes out too small in the narrow range of weights where one table begins to take most customers.
     """
     weights = np.maximum(weights, np.finfo(float).tiny)
     tables = np.minimum(customers, 1)
