@@ -1,5 +1,7 @@
 """Strict JSON decoding and lossless JSON encoding."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "tim
 
 # NaN and Infinity stay allowed, because common JSON writers produce them.
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
+# A field name that no payload can know. No result depends on it.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def to_json_line(*fields: Column | str) -> Column:
@@ -26,16 +30,19 @@ def parse_json_object(text: Column | str, schema: str) -> Column:
 
     A field of the wrong type is null but doesn't spoil its record. ``from_json`` alone can't tell
     that from a cut-off record, and ignores whatever follows the first value. So the text is read
-    as the only item of a list, and the few texts that raise an error are read once more without
-    any typed field: if that fails too, their syntax is broken.
+    as an item of a list that ends with a seal: a text that closes the list itself loses the seal,
+    and can't forge one. The few texts that raise an error are read once more without any typed
+    field: if that fails too, their syntax is broken.
     """
-    envelope = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
-    def read(fields: str) -> Column:
-        return F.from_json(envelope, f"items array<struct<{fields}>>, closed boolean, error string", _STRICT)
+    def read(*fields: str) -> Column:
+        item = ", ".join([*fields, f"{_SEAL} boolean"])
+        return F.from_json(envelope, f"{_SEAL} array<struct<{item}>>, error string", _STRICT)
 
     def only_item(parsed: Column) -> Column:
-        well_formed = parsed["error"].isNull() | read("any_field string")["error"].isNull()
-        return F.when(parsed["closed"] & (F.size(parsed["items"]) == 1) & well_formed, parsed["items"][0])
+        items = parsed[_SEAL]
+        well_formed = parsed["error"].isNull() | read()["error"].isNull()
+        return F.when(F.get(items, 1)[_SEAL] & well_formed, F.get(items, 0).dropFields(_SEAL))
 
     return bind(read(schema), only_item)

@@ -1,7 +1,9 @@
 """Text normalisation. White space and word characters are Unicode's unless stated otherwise."""
 
 import html
+import re
 from collections.abc import Sequence
+from html.entities import html5
 
 import pandas as pd
 from pyspark.sql import Column
@@ -26,6 +28,7 @@ _MENTION = rf"@(?:(?!{_LINK_START})[{WORD_CHARACTERS}])++"
 _HASH_SIGN = rf"#(?=[{WORD_CHARACTERS}])"
 # One pass removes all three; the leading lookahead dismisses most positions with a single test.
 _MARKUP = rf"(?U)(?=[hw@#])(?:{_LINK_START}+|{_MENTION}|{_HASH_SIGN})"
+_REFERENCE = re.compile(r"&(?:#([0-9]++)|#[xX]([0-9a-fA-F]++)|[A-Za-z][A-Za-z0-9]*+);?")
 
 
 def or_empty(text: Column | str) -> Column:
@@ -87,17 +90,29 @@ def text_hash(squeezed: Column | str) -> Column:
 def html_to_text(markup: Column | str) -> Column:
     """Replace tags by spaces, decode entities once and squeeze white space. Null becomes empty.
 
-    HTML defines some 2,000 entities, so the standard library decodes them. Only texts with an
-    ampersand are sent to Python, in Arrow batches and already without their tags.
+    Only whole names are looked up, so unknown ones stay as written. A number beyond Unicode becomes
+    U+FFFD, as in a browser. HTML defines some 2,000 names, which the standard library knows. Only texts
+    with an ampersand are sent to Python, in Arrow batches and already without their tags.
     """
 
+    def decode(reference: re.Match) -> str:
+        decimal, hexadecimal = reference.groups()
+        if not (decimal or hexadecimal):
+            return html5.get(reference[0][1:], reference[0])
+        # Eight significant digits already lie beyond Unicode, so further ones change nothing.
+        digits = (decimal or hexadecimal).lstrip("0")[:8]
+        return html.unescape(f"&#{'' if decimal else 'x'}0{digits};")
+
     @F.pandas_udf("string")
     def decode_entities(texts: pd.Series) -> pd.Series:
-        return texts.map(html.unescape, na_action="ignore")
+        return texts.map(lambda text: _REFERENCE.sub(decode, text), na_action="ignore")
 
+    # No tag ends after the last '>'. Searching there would take quadratic time on a run of '<'.
     markup = or_empty(markup)
-    untagged = F.regexp_replace(markup, "<[^>]++>", " ")
-    return squeeze_space(F.coalesce(decode_entities(F.when(markup.contains("&"), untagged)), untagged))
+    tail = F.substring_index(markup, ">", -1)
+    untagged = F.concat(F.regexp_replace(F.left(markup, F.length(markup) - F.length(tail)), "<[^>]++>", " "), tail)
+    with_entities = F.when(markup.contains("&"), F.make_valid_utf8(untagged))
+    return squeeze_space(F.coalesce(decode_entities(with_entities), untagged))
 
 
 def language_markers(

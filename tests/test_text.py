@@ -86,6 +86,17 @@ def test_html_entities_are_decoded_once_and_after_the_tags(spark):
     assert evaluate(spark, examples, text.html_to_text("value")) == list(examples.values())
 
 
+def test_only_whole_known_references_are_decoded_and_no_text_fails(spark):
+    # Hostile markup, made up for the test.
+    examples = {
+        "&notaref; &copyright; &copy; &copy &ampx": "&notaref; &copyright; © © &ampx",
+        f"a&#{'9' * 4400};b &#x{'f' * 4400}": "a\ufffdb \ufffd",
+        f"&#{'0' * 4400}65; &#0; &#xD800; &#; &#x;": "A \ufffd \ufffd &#; &#x;",
+        "<b>a</b>" + "<" * 300_000: "a " + "<" * 300_000,
+    }
+    assert evaluate(spark, examples, text.html_to_text("value")) == list(examples.values())
+
+
 def test_clean_html_pages(spark, data_dir):
     pages = table_records(data_dir, "pages")
     expected = [{"page_id": page["page_id"], "text": plain_text(page["html"])} for page in pages]
