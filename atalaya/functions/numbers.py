@@ -6,9 +6,21 @@ from pyspark.sql import functions as F
 EXACT_SUM_TYPE = "decimal(38,12)"
 
 
+def _as_decimal(value: str) -> str:
+    return f"try_cast({value} AS decimal(28,12))"
+
+
 def exact_sum(value: str) -> Column:
-    """Aggregate: the decimal sum of a double column, which doesn't depend on the order of addition."""
-    return F.expr(f"sum(try_cast({value} AS decimal(28,12)))")
+    """Aggregate: the decimal sum of a double column, which doesn't depend on the order of addition.
+
+    NaN, the infinities and magnitudes from 1e16 are no scores, and are left out like nulls.
+    """
+    return F.expr(f"sum({_as_decimal(value)})")
+
+
+def exact_count(value: str) -> Column:
+    """Aggregate: the number of values that :func:`exact_sum` adds up."""
+    return F.expr(f"count({_as_decimal(value)})")
 
 
 def mean_of(total: Column | str, count: Column | str) -> Column:
@@ -18,8 +30,8 @@ def mean_of(total: Column | str, count: Column | str) -> Column:
 
 
 def exact_mean(value: str) -> Column:
-    """Aggregate: the mean of a column's non-null values, accurate enough to be rounded afterwards."""
-    return mean_of(exact_sum(value), F.count(value))
+    """Aggregate: the mean of the values of :func:`exact_sum`, accurate enough to be rounded afterwards."""
+    return mean_of(exact_sum(value), exact_count(value))
 
 
 def round_score(score: Column | str, digits: int = 3) -> Column:

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from atalaya.functions.numbers import exact_sum, mean_of, round_score
+from atalaya.functions.numbers import exact_count, exact_sum, mean_of, round_score
 from atalaya.functions.times import parse_instant
 
 PROFILE_FIELDS = (
@@ -42,7 +42,7 @@ def tally_authors(posts: DataFrame, *more: Column) -> DataFrame:
         F.count_if("is_hate_speech").alias("hate_posts"),
         F.count_if("is_terruco").alias("terruco_posts"),
         exact_sum("toxicity_score").alias("toxicity_sum"),
-        F.count("toxicity_score").alias("scored_posts"),
+        exact_count("toxicity_score").alias("scored_posts"),
         F.max("toxicity_score").alias("max_toxicity"),
         F.min("processed_at").alias("first_seen"),
         F.max("processed_at").alias("last_seen"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atalaya.filesystem import Location, checkpoint, materialize, output_folder
-from atalaya.functions.numbers import exact_mean, exact_sum, mean_of, percent, round_score
+from atalaya.functions.numbers import exact_count, exact_mean, exact_sum, mean_of, percent, round_score
 from atalaya.functions.records import JSON_WRITE_OPTIONS
 from atalaya.functions.times import HOUR, parse_instant, period_number
 from atalaya.functions.verdicts import toxic_counts
@@ -77,7 +77,7 @@ def _historical(posts: DataFrame) -> Figures:
         F.count("*").alias("total"),
         *toxic_counts(),
         exact_sum("toxicity_score").alias("toxicity_sum"),
-        F.count("toxicity_score").alias("scored"),
+        exact_count("toxicity_score").alias("scored"),
     )
     buckets = cells.selectExpr(
         """stack(4, 'overall', 'all',

@@ -1,6 +1,7 @@
 """Times, rounding and JSON."""
 
 import json
+import random
 from datetime import date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -61,6 +62,27 @@ def test_no_cut_of_an_object_is_decoded(spark):
     assert not any(partial) and complete == {"a": "x]}", "n": 12}
 
 
+def test_a_text_is_decoded_exactly_if_the_standard_library_reads_an_object(spark):
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    # Broken and hostile payloads, made up for the test.
+    chance = random.Random(5)
+    parts = [*'{}[],:" 1', '{"a":"b"}', '{"n":"x"}', "{}", '"a":', '"n":', '],"x":[', "]}", '{"n":', "null", "true"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(1, 5))) for _ in range(20_000)]
+    texts += ['{"a":"b"}],"x":[1', '{"a":"a"}],"closed":true}', '{"a":"a"},{"a":"b"}', '{"a":"a"}]}']
+    decoded = evaluate(spark, texts, parse_json_object("value", "a string, n int").isNotNull())
+    assert [text for text, ok in zip(texts, decoded) if ok != is_object(text)] == []
+
+
+def test_a_score_that_is_no_number_does_not_count_as_zero(spark):
+    scores = spark.sql("SELECT explode(array(0.9D, double('NaN'), double('inf'), 1e17, NULL)) AS score")
+    assert scores.select(exact_mean("score")).first()[0] == 0.9
+
+
 def test_a_field_of_the_wrong_type_does_not_spoil_its_record(spark):
     texts = ['{"n": "x", "tags": {"k": 1}, "a": 5}', "{}"]
     decoded = evaluate(spark, texts, parse_json_object("value", "a string, n int, tags array<string>"))
