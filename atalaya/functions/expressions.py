@@ -1,7 +1,8 @@
 """Helpers for putting expressions together."""
 
 import json
-from collections.abc import Callable, Iterable
+import zlib
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,6 +18,18 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def constant_lookup(table: Mapping[str, object], value_type: str) -> Callable[[Column], Column]:
+    """A function from a text to its value in a constant table, or null, that takes constant time.
+
+    Spark searches a map from its start, so the table is dealt into many small maps by a hash.
+    """
+    buckets = [{} for _ in range(len(table) // 8 + 1)]
+    for key, value in table.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    maps = constant(buckets, f"array<map<string, {value_type}>>")
+    return lambda key: F.get(maps, (F.crc32(key.cast("binary")) % len(buckets)).cast("int"))[key]
+
+
 def bind(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once per row, however often and wherever the body uses it.
 

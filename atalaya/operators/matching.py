@@ -1,7 +1,7 @@
 """Finding the terms of a lexicon in texts.
 
-A lexicon of ordinary size is compiled into one regular expression, so matching is a projection that
-reads each text once. A larger one is joined against the pieces of the texts instead.
+The terms of the wanted kinds are compiled into one regular expression that branches like a trie. So
+matching is a projection, on tables and streams alike, whose cost hardly depends on the number of terms.
 """
 
 from __future__ import annotations
@@ -15,9 +15,8 @@ from os.path import commonprefix
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from atalaya.functions.expressions import bind, constant
+from atalaya.functions.expressions import bind, constant, constant_lookup
 from atalaya.functions.text import WORD_CHARACTERS, fold_accents
-from atalaya.operators.joins import lookup_join, salted_join
 from atalaya.schemas import LEXICON
 
 _HIT_FIELDS = ("entry_id", "kind", "label", "term", "label_order")
@@ -28,14 +27,16 @@ _FEW_SUBSTRINGS = 40
 
 
 class Lexicon:
-    """Word lists: terms grouped by kind and label, in the order of their ``entry_id``."""
+    """Word lists: terms grouped by kind and label, in the order of their ``entry_id``.
 
-    MAX_COMPILED_ENTRIES = 2000
+    They become part of every task's plan, so a table of more than ``max_entries`` is refused.
+    """
 
-    def __init__(self, table: DataFrame, max_compiled_entries: int = MAX_COMPILED_ENTRIES):
+    def __init__(self, table: DataFrame, max_entries: int = 200_000):
         self.table = table.select("entry_id", "kind", "label", "term", fold_accents(F.lower("term")).alias("folded"))
-        entries = self.table.take(max_compiled_entries + 1)
-        self.entries = sorted(entries) if len(entries) <= max_compiled_entries else None
+        self.entries = sorted(self.table.take(max_entries + 1))
+        if len(self.entries) > max_entries:
+            raise ValueError(f"the lexicon has more than {max_entries} entries; raise max_entries if memory allows")
 
     @classmethod
     def of(cls, spark: SparkSession, **kinds: Mapping[str, Sequence[str]]) -> Lexicon:
@@ -83,14 +84,9 @@ def with_term_hits(
     """Add the entries of the given kinds that occur in a text column, each once, by ``entry_id``.
 
     A hit is ``struct<entry_id, kind, label, term, label_order>``, where ``label_order`` is the
-    label's first ``entry_id``. The array is never null. With a lexicon too large to compile, a
-    stream has to call this per micro-batch.
+    label's first ``entry_id``. The array is never null.
     """
-    if lexicon.entries is None:
-        rows = _join_hits(rows, text, lexicon.table.where(F.col("kind").isin(*kinds)), rule, name)
-        hits = F.col(name)
-    else:
-        hits = _compiled_hits(text, [entry for entry in lexicon.entries if entry.kind in kinds], rule)
+    hits = _compiled_hits(text, [entry for entry in lexicon.entries if entry.kind in kinds], rule)
     return rows.withColumn(name, F.coalesce(hits, F.expr(f"CAST(array() AS {_HITS_TYPE})")))
 
 
@@ -116,9 +112,9 @@ def _compiled_hits(text: str, entries: Sequence[Row], rule: MatchRule) -> Column
         ]
         for form in hits_by_form
     }
-    hits_of = constant(implied, f"map<string, {_HITS_TYPE}>")
+    hits_of = constant_lookup(implied, _HITS_TYPE)
     forms = rule.occurrences(text, _longest_of(implied))
-    return F.sort_array(F.array_distinct(F.flatten(F.transform(forms, lambda form: hits_of[form]))))
+    return F.sort_array(F.array_distinct(F.flatten(F.transform(forms, hits_of))))
 
 
 def _longest_of(forms: Iterable[str]) -> str:
@@ -132,24 +128,3 @@ def _longest_of(forms: Iterable[str]) -> str:
         return literal
     branches = groupby((form[len(start) :] for form in forms), key=lambda rest: rest[:1])
     return f"{literal}(?:{'|'.join(_longest_of(branch) for _, branch in branches)})"
-
-
-def _join_hits(rows: DataFrame, text: str, entries: DataFrame, rule: MatchRule, name: str) -> DataFrame:
-    stem = F.col("folded" if rule.fold_terms else "term")
-    label_orders = entries.groupBy("kind", "label").agg(F.min("entry_id").alias("label_order"))
-    forms = (
-        lookup_join(entries, label_orders, ["kind", "label"])
-        .where(stem != "")
-        .select(
-            F.explode(F.array(*(F.concat(stem, F.lit(ending)) for ending in rule.endings))).alias("form"),
-            F.struct(*_HIT_FIELDS).alias("hit"),
-        )
-    )
-    lengths = forms.select(F.collect_set(F.length("form"))).first()[0] or [1]
-    pieces = F.concat(*(rule.occurrences(text, f".{{{length}}}") for length in lengths))
-    keyed = rows.withColumn("_text_key", F.sha2(text, 256))
-    distinct_texts = keyed.select("_text_key", text).distinct()
-    candidates = distinct_texts.select("_text_key", F.explode(F.array_distinct(pieces)).alias("form"))
-    hits = lookup_join(candidates, forms, ["form"]).groupBy("_text_key")
-    found = hits.agg(F.sort_array(F.collect_set("hit")).alias(name))
-    return salted_join(keyed, found, ["_text_key"], "left").select(*rows.columns, name)

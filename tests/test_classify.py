@@ -11,7 +11,7 @@ from atalaya.operators.classify import FLAT_VERDICTS, classify, party_mention_de
 from atalaya.operators.matching import Lexicon, with_term_hits
 from atalaya.plans.text_analysis import classify_posts
 from atalaya.plans.text_analysis_sql import CLASSIFY_POSTS_SQL
-from atalaya.sources.tables import load_lexicon, read_table, stream_table
+from atalaya.sources.tables import read_table, stream_table
 from tests.support import assert_matches_sql, records
 
 
@@ -87,7 +87,6 @@ def test_party_terms_match_inside_words_but_not_across_accents(spark, lexicon):
     assert mentions.select("number", "party", "whole_word").collect() == [(0, "Alianza", False), (1, "Alianza", True)]
 
 
-@pytest.mark.parametrize("max_compiled", [1000, 0], ids=["compiled", "joined"])
 @pytest.mark.parametrize(
     ("rule", "pattern"),
     [
@@ -97,13 +96,13 @@ def test_party_terms_match_inside_words_but_not_across_accents(spark, lexicon):
     ],
     ids=["plural words", "words", "substrings"],
 )
-def test_overlapping_terms_all_match(spark, rule, pattern, max_compiled):
+def test_overlapping_terms_all_match(spark, rule, pattern):
     rng = random.Random(3)
     alphabet = "aaess  .😂\\\n"
     terms = ["".join(rng.choices(alphabet, k=rng.randint(1, 4))) for _ in range(80)]
     texts = [None, *("".join(rng.choices(alphabet, k=rng.randrange(14))) for _ in range(400))]
     table = spark.createDataFrame([(n, "kind", "label", term) for n, term in enumerate(terms)], matching.LEXICON)
-    found = with_term_hits(posts(spark, *texts), "text", Lexicon(table, max_compiled), ["kind"], rule, "hits")
+    found = with_term_hits(posts(spark, *texts), "text", Lexicon(table), ["kind"], rule, "hits")
     expected = {
         number: [n for n, term in enumerate(terms) if re.search(pattern.format(re.escape(term)), text or "")]
         for number, text in enumerate(texts)
@@ -111,14 +110,22 @@ def test_overlapping_terms_all_match(spark, rule, pattern, max_compiled):
     assert dict(found.select("number", "hits.entry_id").collect()) == expected
 
 
-def test_a_lexicon_too_large_to_compile_gives_the_same_verdicts(spark, awkward_dir):
-    joined = Lexicon(read_table(spark, awkward_dir, "lexicon"), max_compiled_entries=5)
-    assert joined.entries is None
-    assert_matches_sql(classify_posts(spark, awkward_dir, joined), CLASSIFY_POSTS_SQL, awkward_dir)
-
-
-def test_a_stream_gets_the_same_verdicts(spark, awkward_dir, tmp_path):
-    classified = classify(stream_table(spark, awkward_dir, "raw_posts"), load_lexicon(spark, awkward_dir))
+@pytest.mark.parametrize("entries", [0, 2000, 2001, 20_000])
+def test_tables_and_streams_get_the_same_verdicts_from_a_lexicon_of_any_size(spark, awkward_dir, tmp_path, entries):
+    table = read_table(spark, awkward_dir, "lexicon")
+    unused = spark.range(max(entries - table.count(), 0)).selectExpr("id + 100000", "'hate'", "'hate'", "md5(string(id))")
+    lexicon = Lexicon(table.union(unused))
+    assert_matches_sql(classify_posts(spark, awkward_dir, lexicon), CLASSIFY_POSTS_SQL, awkward_dir)
+    classified = classify(stream_table(spark, awkward_dir, "raw_posts"), lexicon)
     writer = classified.selectExpr("msg_id", "post_id", *FLAT_VERDICTS).writeStream.trigger(availableNow=True)
     writer.start(str(tmp_path / "out"), checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert_matches_sql(spark.read.parquet(str(tmp_path / "out")), CLASSIFY_POSTS_SQL, awkward_dir)
+
+
+def test_terms_of_other_kinds_are_no_part_of_a_search(spark, capsys):
+    lexicon = Lexicon.of(spark, hate={"hate": [f"unrelated{n}" for n in range(3000)]}, party={"Alianza": ["app"]})
+    party_mention_details(posts(spark, "la app"), lexicon).explain()
+    plan = capsys.readouterr().out
+    assert "unrelated" not in plan and "Join" not in plan
+    with pytest.raises(ValueError, match="max_entries"):
+        Lexicon(lexicon.table, max_entries=3000)
