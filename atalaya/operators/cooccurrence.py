@@ -16,22 +16,41 @@ def _distinct_sets(posts: DataFrame) -> DataFrame:
     return sets.agg(F.count("*").alias("copies"))
 
 
-def _count_pairs(sets: DataFrame) -> DataFrame:
+def _pairs(sets: DataFrame) -> DataFrame:
     # Two generators in a row hand the pairs to the partial sum one by one; no list of them is built.
+    firsts = sets.selectExpr("copies", "words", "posexplode_outer(words) AS (at, word1)")
+    return firsts.selectExpr("copies", "word1", "explode(slice(words, at + 2, size(words))) AS word2")
+
+
+def tiled_pairs(sets: DataFrame, side: int) -> DataFrame:
+    """The pairs of large sorted sets of ``words``, dealt out over the cluster in tiles of ``side`` by ``side``."""
+    tasks = int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        sets.selectExpr("copies", "words", "posexplode_outer(words) AS (at, word1)")
-        .selectExpr("copies", "word1", "explode(slice(words, at + 2, size(words))) AS word2")
-        .groupBy("word1", "word2")
-        .agg(F.sum("copies").alias("weight"))
+        sets.selectExpr("*", f"explode(sequence(1, size(words), {side})) AS y")
+        .selectExpr("*", f"explode(sequence(y, size(words), {side})) AS x")
+        .selectExpr("copies", f"slice(words, y, {side}) AS firsts", f"slice(words, x, {side}) AS seconds")
+        .repartition(tasks, "firsts", "seconds")
+        .selectExpr("copies", "seconds", "explode(firsts) AS word1")
+        .selectExpr("copies", "word1", "explode(seconds) AS word2")
+        .where("word1 < word2")
     )
 
 
+def _weigh(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("word1", "word2").agg(F.sum("copies").alias("weight"))
+
+
+def _count_pairs(sets: DataFrame, long_post_words: int) -> DataFrame:
+    is_long = F.size("words") > long_post_words
+    return _weigh(_pairs(sets.where(~is_long)).unionByName(tiled_pairs(sets.where(is_long), long_post_words)))
+
+
 def shared_posts(posts: DataFrame) -> DataFrame:
     """``word1 < word2`` and as ``weight`` the number of rows whose ``words`` hold both.
 
     Meant for words from a watch list, which bounds the pairs of a post and of the result.
     """
-    return _count_pairs(_distinct_sets(posts))
+    return _weigh(_pairs(_distinct_sets(posts)))
 
 
 def repeated_pairs(posts: DataFrame, long_post_words: int = LONG_POST_WORDS) -> DataFrame:
@@ -46,7 +65,7 @@ def repeated_pairs(posts: DataFrame, long_post_words: int = LONG_POST_WORDS) ->
     # All pairs of a post that has a copy are repeated, so nothing can be saved there.
     is_long = F.expr(f"size(words) > {long_post_words} AND copies = 1")
     if sets.where(is_long).isEmpty():
-        return _count_pairs(sets).where("weight >= 2")
+        return _count_pairs(sets, long_post_words).where("weight >= 2")
 
     post = "struct(size(words) AS size, sha2(to_json(words), 256) AS digest) AS post"
     uses = materialize(sets.where(is_long).selectExpr(post, "words").selectExpr("post", "explode(words) AS word"))
@@ -54,7 +73,7 @@ def repeated_pairs(posts: DataFrame, long_post_words: int = LONG_POST_WORDS) ->
     longest = uses.groupBy("word").agg(F.max("post").alias("longest"))
     taking_part = join(uses, longest, ["word"]).where("post != longest").groupBy("post")
     shortened = taking_part.agg(F.sort_array(F.collect_list("word")).alias("words"), F.lit(1).alias("copies"))
-    pairs = _count_pairs(sets.where(~is_long).unionByName(shortened.drop("post")))
+    pairs = _count_pairs(sets.where(~is_long).unionByName(shortened.drop("post")), long_post_words)
 
     for end in "12":
         pairs = join(pairs, longest.toDF(f"word{end}", f"longest{end}"), [f"word{end}"], "left")

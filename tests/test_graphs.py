@@ -6,7 +6,7 @@ from itertools import combinations
 
 import pytest
 
-from atalaya.operators.cooccurrence import repeated_pairs, shared_posts
+from atalaya.operators.cooccurrence import repeated_pairs, shared_posts, tiled_pairs
 from atalaya.operators.graph import connected_components, degrees, page_rank
 from atalaya.operators.joins import BROADCAST_BYTES
 
@@ -27,6 +27,15 @@ def test_a_post_counts_once_for_each_pair(spark):
     assert sorted(degrees(edges).collect()) == [("a", 4, 2), ("b", 4, 2), ("c", 2, 2)]
 
 
+def test_copies_of_a_very_long_post_are_expanded_by_many_tasks(spark):
+    words = [f"w{number:04d}" for number in range(3000)]
+    edges = repeated_pairs(word_sets(spark, [words, words[::-1]]))
+    assert edges.groupBy("weight").count().collect() == [(2, 3000 * 2999 // 2)]
+    pairs = tiled_pairs(word_sets(spark, [words]).selectExpr("*", "2 AS copies"), 256)
+    per_task = pairs.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in per_task) < 3000 * 2999 // 2 / 4
+
+
 @pytest.mark.parametrize(("long_post_words", "broadcast_bytes"), [(0, 2**20), (6, 2**20), (6, -1), (100, 2**20)])
 def test_repeated_pairs_are_exact_whichever_posts_count_as_long(spark, configure, long_post_words, broadcast_bytes):
     configure(BROADCAST_BYTES, broadcast_bytes)
