@@ -8,28 +8,34 @@ import logging
 import pkgutil
 import signal
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from threading import Event
 
 from pyspark.sql import DataFrame, SparkSession
 
 from atalaya import plans, streaming
 from atalaya.functions.records import to_json_line
-from atalaya.plans.batch import job_outcomes, write_reports
+from atalaya.operators.matching import Lexicon
+from atalaya.plans import batch
+from atalaya.plans.compaction import compact_archive
 from atalaya.session import build_session
-from atalaya.sources.classified import MODES, choose_history, decode_log, read_archive
+from atalaya.sources.classified import MODES, History, choose_history, decode_log
 from atalaya.sources.tables import load_lexicon, stream_table
-from atalaya.sources.topics import CLASSIFIED, RAW_TOPICS, KafkaTopics
-from atalaya.streaming.detector import ARCHIVE_FOLDER
+from atalaya.sources.topics import CLASSIFIED, RAW_TOPICS, STARTS, KafkaTopics
 from atalaya.streaming.job import Workspace
 from atalaya.streaming.panels import LivePanels
 from atalaya.streaming.suite import MonitoringSuite
 
+BATCH_PANELS = {"batch_status": batch.run_panel, "batch_summary": batch.summarize_reports}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``(spark, data_dir, ...)`` in the job packages, by name."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            if found.name.endswith("_sql"):
+                continue
             for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
                 is_own = function.__module__ == found.name and not name.startswith("_")
                 if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
@@ -67,14 +73,22 @@ def _parser() -> argparse.ArgumentParser:
     monitor = commands.add_parser("monitor", parents=[workspace], help="run the five streaming jobs")
     monitor.add_argument("--interval", help="keep running with this trigger, e.g. '1 second'; else catch up and end")
     monitor.add_argument("--replay", action="store_true", help="read the table raw_messages, not the raw topics")
+    monitor.add_argument("--start", choices=STARTS, default="latest", help="where a first start attaches to the topics")
     monitor.set_defaults(action=_monitor)
 
     reports = commands.add_parser("reports", parents=[workspace], help="write the five reports on what was monitored")
     reports.add_argument("--mode", choices=MODES, default="auto", help="read the classified topic or the archive")
+    reports.add_argument(
+        "--every", type=float, nargs="?", const=batch.INTERVAL_SECONDS, metavar="SECONDS", help="keep rerunning them"
+    )
     reports.set_defaults(action=_reports)
 
-    panel = commands.add_parser("panel", parents=[workspace], help="print a live dashboard panel as JSON")
-    panel.add_argument("name", choices=LivePanels.NAMES)
+    compact = commands.add_parser("compact", parents=[workspace], help="merge new archive files into the daily history")
+    compact.set_defaults(action=_compact)
+
+    panel = commands.add_parser("panel", parents=[workspace], help="print a dashboard panel as JSON")
+    panel.add_argument("name", choices=[*LivePanels.NAMES, *BATCH_PANELS])
+    panel.add_argument("--now", type=datetime.fromisoformat, help="the clock by which figures go stale, with its zone")
     panel.set_defaults(action=_panel)
     return parser
 
@@ -102,39 +116,63 @@ def _run(spark: SparkSession, arguments: argparse.Namespace) -> int:
     return 0
 
 
+def _stop_signal() -> Event:
+    stop = Event()
+    for signal_number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(signal_number, lambda *_: stop.set())
+    return stop
+
+
 def _monitor(spark: SparkSession, arguments: argparse.Namespace) -> int:
     workspace = _workspace(spark, arguments, arguments.interval)
     if arguments.replay:
-        raw_messages = stream_table(spark, arguments.data, "raw_messages", in_log_order=True)
+        raw_messages = stream_table(spark, arguments.data, "raw_messages")
     else:
-        raw_messages = workspace.topics.stream(*RAW_TOPICS)
-    stop = Event()
-    if arguments.interval:
-        for signal_number in (signal.SIGINT, signal.SIGTERM):
-            signal.signal(signal_number, lambda *_: stop.set())
+        raw_messages = workspace.follow(*RAW_TOPICS, start=arguments.start)
     is_live = bool(arguments.interval) and not arguments.replay
-    MonitoringSuite(workspace, load_lexicon(spark, arguments.data), wall_clock=is_live).run(raw_messages, stop)
+    suite = MonitoringSuite(workspace, load_lexicon(spark, arguments.data), wall_clock=is_live)
+    suite.run(raw_messages, _stop_signal() if arguments.interval else None, arguments.start)
     return 0
 
 
 def _reports(spark: SparkSession, arguments: argparse.Namespace) -> int:
     workspace = _workspace(spark, arguments)
-    history = choose_history(
-        spark,
-        arguments.mode,
-        log=lambda: decode_log(workspace.topics.read(CLASSIFIED)),
-        files=lambda: read_archive(spark, workspace.folder / ARCHIVE_FOLDER),
-    )
     folder = workspace.folder / "reports"
-    write_reports(history, load_lexicon(spark, arguments.data), folder)
-    outcomes = job_outcomes(folder)
+
+    def inputs() -> tuple[History, Lexicon]:
+        history = choose_history(
+            spark,
+            arguments.mode,
+            log=lambda: decode_log(workspace.topics.read(CLASSIFIED)),
+            files=lambda: compact_archive(spark, workspace.folder).table.read(),
+        )
+        return history, load_lexicon(spark, arguments.data)
+
+    if arguments.every:
+        batch.write_reports_periodically(inputs, folder, _stop_signal(), arguments.every)
+        return 0
+    try:
+        batch.write_reports(*inputs(), folder)
+    except batch.RunInProgress as refusal:
+        logging.error("%s", refusal)
+        return 1
+    outcomes = batch.job_outcomes(folder)
     _print(outcomes)
     return 0 if outcomes.where("NOT ok").isEmpty() else 1
 
 
+def _compact(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    _print(compact_archive(spark, arguments.out).summary().orderBy("archive_date"))
+    return 0
+
+
 def _panel(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    suite = MonitoringSuite(_workspace(spark, arguments), load_lexicon(spark, arguments.data))
-    _print(getattr(LivePanels(suite), arguments.name)())
+    workspace = _workspace(spark, arguments)
+    if arguments.name in BATCH_PANELS:
+        _print(BATCH_PANELS[arguments.name](workspace.folder / "reports"))
+    else:
+        suite = MonitoringSuite(workspace, load_lexicon(spark, arguments.data))
+        _print(getattr(LivePanels(suite, arguments.now), arguments.name)())
     return 0
 
 

@@ -1,7 +1,9 @@
 """Running independent Spark actions side by side."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Event
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,3 +19,21 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+@contextmanager
+def repeating(spark: SparkSession, action: Callable[[], Any], pause_seconds: float) -> Iterator[None]:
+    """Run an action in the background, after every pause, until the context is left."""
+    stop = Event()
+
+    def repeat() -> None:
+        while not stop.wait(pause_seconds):
+            action()
+
+    with ThreadPoolExecutor(1) as pool:
+        future = pool.submit(inheritable_thread_target(spark)(repeat))
+        try:
+            yield
+        finally:
+            stop.set()
+    future.result()

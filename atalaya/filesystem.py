@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,14 +62,30 @@ class Location:
         if target.exists() or not self._file_system.rename(self._path, target._path):
             raise OSError(f"can't move {self} to {target}")
 
-    def write_text(self, text: str) -> None:
-        """Give a small file new content in one step."""
-        draft = Location(self.spark, self._path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
-        stream = self._file_system.create(draft._path)
+    def set_modified(self, epoch_millis: int) -> None:
+        self._file_system.setTimes(self._path, epoch_millis, -1)
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._file_system.open(self._path)
         try:
-            stream.write(bytearray(text, "utf-8"))
+            return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def create_text(self, pieces: str | Iterable[str]) -> None:
+        """Write a new file piece by piece. Readers can see it unfinished."""
+        stream = self._file_system.create(self._path, False)
+        try:
+            for piece in [pieces] if isinstance(pieces, str) else pieces:
+                stream.write(bytearray(piece, "utf-8"))
+        finally:
+            stream.close()
+
+    def write_text(self, pieces: str | Iterable[str]) -> None:
+        """Give a file new content in one step."""
+        draft = Location(self.spark, self._path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
+        draft.create_text(pieces)
         rename = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
@@ -102,13 +119,17 @@ class OwnFolder(Location):
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
+    """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset.
+
+    That session gets a new temporary folder, which lasts as long as the application.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = "file://" + tempfile.mkdtemp(prefix="atalaya-")
+        OwnFolder(spark, folder).remove_at_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return Location(spark, folder)

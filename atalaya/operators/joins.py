@@ -39,6 +39,11 @@ def choose_join(lookup: DataFrame) -> Join:
     return broadcast_join if size <= broadcast_limit(lookup.sparkSession) else salted_join
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Measure a stored lookup, and mark it for a broadcast if it is within the limit."""
+    return F.broadcast(lookup) if choose_join(lookup) is broadcast_join else lookup
+
+
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join by the way that suits the lookup's size. The lookup is read twice, so store a costly one first."""
     return choose_join(lookup)(rows, lookup, keys, how)

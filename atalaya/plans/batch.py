@@ -3,14 +3,17 @@
 import json
 import logging
 import time
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from functools import partial, reduce
+from threading import Event
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from atalaya.concurrency import run_together
+from atalaya.concurrency import repeating, run_together
 from atalaya.filesystem import Location, materialize, output_folder
 from atalaya.functions.numbers import round_score
 from atalaya.functions.records import parse_json_object
@@ -19,11 +22,15 @@ from atalaya.operators.matching import Lexicon
 from atalaya.plans import reports
 from atalaya.plans.reports import ALL_REPORTS, Report
 from atalaya.sources.classified import History, load_history
+from atalaya.sources.ledger import Ledger
 from atalaya.sources.tables import empty_table, load_lexicon
 
 logger = logging.getLogger(__name__)
 
 STATUS_FILE = "batch_status.json"
+INTERVAL_SECONDS = 600
+# A run that has given no sign of life for this long has died, and no longer holds up the next one.
+LEASE_SECONDS = 900
 JOB_OUTCOME = """
     report string, run_order int, report_file string, ok boolean, input_posts bigint, result_rows bigint,
     seconds double"""
@@ -34,37 +41,99 @@ PANEL_EDGES = 8
 PANEL_AUTHORS = 10
 
 
-def write_reports(history: History, lexicon: Lexicon, folder: Location, jobs: Sequence[Report] = ALL_REPORTS) -> None:
-    """Write the reports and keep the folder's status file current. One failing report stops no other.
+class RunInProgress(RuntimeError):
+    """Another run is writing the same folder's reports."""
 
-    The texts are searched and the repeats dropped once; the reports then share that narrow table.
-    """
-    started = datetime.now(timezone.utc)
-    status = {"running": True, "source_mode": history.provenance, "last_run_started": started.isoformat(), "jobs": []}
-    (folder / STATUS_FILE).write_text(json.dumps(status))
+
+@contextmanager
+def _only_run(folder: Location) -> Iterator[None]:
+    """Hold the folder's lease, or raise :class:`RunInProgress`."""
+    leases, run = Ledger(folder / "_runs"), uuid.uuid4().hex
+
+    def hold(seconds: float) -> None:
+        def following(lease: dict) -> dict:
+            if lease.get("run", run) != run and lease["until"] > time.time():
+                raise RunInProgress(f"the reports in {folder} are being written by another run")
+            return {"run": run, "until": time.time() + seconds if seconds else 0}
+
+        leases.append(following)
+
+    hold(LEASE_SECONDS)
     try:
-        posts = materialize(reports.prepared_posts(history, lexicon, *jobs))
-        attempts = (partial(_attempt, job, posts, history.provenance, folder) for job in jobs)
-        input_posts, *outcomes = run_together(folder.spark, posts.count, *attempts)
-        status["jobs"] = [
-            {"report": job.name, "run_order": order, "report_file": job.file_name, "input_posts": input_posts} | outcome
-            for order, (job, outcome) in enumerate(zip(jobs, outcomes), 1)
-        ]
+        with repeating(folder.spark, partial(hold, LEASE_SECONDS), LEASE_SECONDS / 3):
+            yield
     finally:
-        finished = datetime.now(timezone.utc)
-        duration = (finished - started).total_seconds()
-        status |= {"running": False, "last_run_finished": finished.isoformat(), "duration_s": duration}
+        hold(0)
+
+
+def write_reports(
+    history: History,
+    lexicon: Lexicon,
+    folder: Location,
+    jobs: Sequence[Report] = ALL_REPORTS,
+    interval_seconds: float = INTERVAL_SECONDS,
+) -> None:
+    """Write the reports and keep the folder's status file current.
+
+    A report that fails stops no other and keeps its earlier file. While another run is under way in
+    the folder, this raises :class:`RunInProgress` and changes nothing.
+    """
+    with _only_run(folder):
+        started = datetime.now(timezone.utc)
+        status = {
+            "running": True,
+            "input_mode": history.mode or history.provenance,
+            "source_mode": history.provenance,
+            "interval_s": interval_seconds,
+            "last_run_started": started.isoformat(),
+            "jobs": [],
+        }
         (folder / STATUS_FILE).write_text(json.dumps(status))
+        try:
+            status["jobs"] = _attempt_all(history, lexicon, folder, jobs)
+        finally:
+            finished = datetime.now(timezone.utc)
+            duration = (finished - started).total_seconds()
+            status |= {"running": False, "last_run_finished": finished.isoformat(), "duration_s": duration}
+            (folder / STATUS_FILE).write_text(json.dumps(status))
 
 
-def _attempt(report: Report, posts: DataFrame, provenance: str, folder: Location) -> dict:
+def _attempt_all(history: History, lexicon: Lexicon, folder: Location, jobs: Sequence[Report]) -> list[dict]:
+    """Search the texts and drop the repeats once for all reports; should that fail, each tries on its own."""
     started = time.monotonic()
     try:
-        outcome = {"ok": True, "result_rows": report.write(posts, provenance, folder).count()}
-    except Exception as error:
-        logger.exception("Report %s failed", report.name)
-        outcome = {"ok": False, "result_rows": None, "error": str(error)}
-    return outcome | {"seconds": round(time.monotonic() - started, 3)}
+        shared = materialize(reports.prepared_posts(history, lexicon, *jobs))
+    except Exception:
+        logger.exception("The shared pass failed, so each report prepares its own posts")
+        shared = None
+
+    def attempt(order: int, report: Report) -> dict:
+        outcome = {"report": report.name, "run_order": order, "report_file": report.file_name}
+        try:
+            posts = materialize(reports.prepared_posts(history, lexicon, report)) if shared is None else shared
+            outcome["input_posts"] = posts.count()
+            outcome |= {"ok": True, "result_rows": report.write(posts, history.provenance, folder).count()}
+        except Exception as error:
+            logger.exception("Report %s failed", report.name)
+            outcome |= {"ok": False, "result_rows": None, "error": str(error)}
+        return outcome | {"seconds": round(time.monotonic() - started, 3)}
+
+    return run_together(folder.spark, *(partial(attempt, *numbered) for numbered in enumerate(jobs, 1)))
+
+
+def write_reports_periodically(
+    inputs: Callable[[], tuple[History, Lexicon]], folder: Location, stop: Event, interval_seconds: float = INTERVAL_SECONDS
+) -> None:
+    """Start a run on fresh ``inputs`` now and after every interval, until ``stop`` is set. No failure ends this."""
+    while not stop.is_set():
+        started = time.monotonic()
+        try:
+            write_reports(*inputs(), folder, interval_seconds=interval_seconds)
+        except RunInProgress as refusal:
+            logger.warning("This run is left out: %s", refusal)
+        except Exception:
+            logger.exception("This run failed")
+        stop.wait(max(0.0, started + interval_seconds - time.monotonic()))
 
 
 def job_outcomes(folder: Location) -> DataFrame:
@@ -82,14 +151,53 @@ def run_batch_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def read_report(folder: Location, report: Report, schema: str) -> DataFrame:
     """A report's document as one row, or no row if its file is missing or unreadable."""
-    file = folder / report.file_name
+    return _read_document(folder / report.file_name, schema)
+
+
+def _read_document(file: Location, schema: str) -> DataFrame:
     if not file.is_file():
-        return empty_table(folder.spark, schema)
-    text = folder.spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True).text(str(file), wholetext=True)
+        return empty_table(file.spark, schema)
+    text = file.spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True).text(str(file), wholetext=True)
     decoded = with_computed(text, "document", parse_json_object("value", schema))
     return decoded.where("document IS NOT NULL").select("document.*")
 
 
+def run_panel(folder: Location) -> DataFrame:
+    """The state of the batch reports, one row each, from their files and the status file alone.
+
+    ``provenance`` and the main figure ``amount`` are null unless the stored report is readable, and
+    ``reports_ran`` counts the readable ones. ``ok`` is the report's outcome in the latest run, null while
+    that is ``running`` or if there was none.
+    """
+    amounts = {
+        reports.HISTORICAL: ("total_records bigint", "total_records"),
+        reports.KEYWORDS: ("hate_docs bigint", "hate_docs"),
+        reports.COOCCURRENCE: ("edges array<struct<count bigint>>", "bigint(array_size(edges))"),
+        reports.PARTY_SENTIMENT: ("total_mentions bigint", "total_mentions"),
+        reports.AUTHOR_RISK: ("total_users_analyzed bigint", "total_users_analyzed"),
+    }
+    status = _read_document(folder / STATUS_FILE, "running boolean, jobs array<struct<report string, ok boolean>>")
+    facts = [
+        folder.spark.range(1).select(F.explode(F.lit([report.name for report in amounts])).alias("report")),
+        status.selectExpr("inline(jobs)"),
+        *(
+            read_report(folder, report, f"data_source string, {field}").selectExpr(
+                f"'{report.name}' AS report", "data_source AS provenance", f"zeroifnull({amount}) AS amount"
+            )
+            for report, (field, amount) in amounts.items()
+        ),
+    ]
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts).groupBy("report")
+    return rows.agg(*(F.max(name).alias(name) for name in ("provenance", "amount", "ok"))).select(
+        "report",
+        "provenance",
+        "amount",
+        F.count("amount").over(Window.partitionBy()).cast("int").alias("reports_ran"),
+        status.selectExpr("coalesce(max(running), false)").scalar().alias("running"),
+        "ok",
+    )
+
+
 def _figure(metric: str, amount: str) -> str:
     return f"array(struct('{metric}' AS metric, '' AS item, double(coalesce({amount}, 0)) AS amount))"
 

@@ -11,7 +11,7 @@ from atalaya.operators.layout import spread
 from atalaya.schemas import TABLES
 from atalaya.sources.corpus_files import annotated_records
 from atalaya.sources.stores import BatchLog, StoredTable, new_batch_name
-from atalaya.sources.tables import read_numbered_lines, read_table
+from atalaya.sources.tables import empty_table, read_numbered_lines, read_table
 
 TRIAL_CAP = 100
 
@@ -50,17 +50,29 @@ def reddit_corpus_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.select(*corpus.CORPUS_FIELDS).withColumnRenamed("id", "corpus_id")
 
 
-def build_corpus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def corpus_table(folder: Location) -> StoredTable:
+    """The corpus that :func:`build_corpus` keeps in a folder."""
+    return StoredTable(folder / "corpus", corpus.CORPUS_RECORD, file_format="json")
+
+
+def build_corpus(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, cap: int = 0, with_comments: bool = True
+) -> DataFrame:
     """Merge datasets and comments into one Spanish corpus in which no text occurs twice.
 
     Replaces the JSON-lines table ``corpus``, and reports ``skipped_specs`` and ``kept_per_origin``.
+    Each dataset spec contributes at most ``cap`` texts; 0 means no cap.
     """
     folder = output_folder(spark, out_dir)
-    table = StoredTable(folder / "corpus", corpus.CORPUS_RECORD, file_format="json")
+    table = corpus_table(folder)
 
     def write_corpus() -> None:
-        from_datasets = corpus.dataset_records(corpus.dataset_candidates(_unified(spark, data_dir)))
-        records = corpus.first_of_each_text(from_datasets, _comment_records(spark, data_dir))
+        candidates = corpus.dataset_candidates(_unified(spark, data_dir))
+        if cap:
+            candidates = corpus.cap_per_spec(candidates, cap, read_table(spark, data_dir, "dataset_specs").count())
+        no_comments = empty_table(spark, TABLES["reddit_comments"])
+        comments = _comment_records(spark, data_dir) if with_comments else corpus.comment_records(no_comments)
+        records = corpus.first_of_each_text(corpus.dataset_records(candidates), comments)
         table.replace(records.select(*corpus.CORPUS_FIELDS))
         kept = table.read().groupBy("origin").agg(F.count("*").alias("kept"))
         StoredTable(folder / "kept_per_origin", KEPT_PER_ORIGIN, file_format="json").replace(kept)

@@ -1,23 +1,25 @@
 """Stored aggregates of the classified log that each periodic run brings up to date.
 
-A run hands over the log, or any stretch of it that follows on what was merged before. Only the
-records beyond the table's position are read, and only the rows that they touch are written.
+A run hands over any stretch of the log. Stretches may repeat, overlap and come in any order, because
+posts are recognised by their ids. Only the rows that the new posts touch are regrouped and written.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.filesystem import Location
-from atalaya.functions.numbers import EXACT_SUM_TYPE, exact_sum, mean_of
+from atalaya.functions.numbers import EXACT_SUM_TYPE, exact_count, exact_sum, mean_of
 from atalaya.functions.times import utc_date
 from atalaya.operators.authors import PROFILE_FIELDS, tally_authors, with_risk
-from atalaya.operators.joins import broadcast_join, broadcast_limit
+from atalaya.operators.joins import broadcast_if_small
 from atalaya.operators.windows import timed
+from atalaya.schemas import CLASSIFIED_POST
+from atalaya.sources.arrivals import InputFile, new_rows
 from atalaya.sources.classified import one_per_post
-from atalaya.sources.stores import BatchLog, StoredTable, new_batch_name
-from atalaya.sources.tables import read_table
+from atalaya.sources.stores import BatchLog, StoredTable
 
 _COUNTED_FIELDS = {
     "post_id": "string",
@@ -34,8 +36,10 @@ _COUNTED_FIELDS = {
 class IncrementalTable(ABC):
     """A table of mergeable figures per ``key``, in which every post counts exactly once.
 
-    The new rows and the new position are committed in one step. So a repeated delivery changes
-    nothing, and a failed merge leaves the table as it was and can simply be run again.
+    A delivery's new posts are logged as a numbered batch first. The table then takes that batch in and
+    records its number in one step. So a repeated delivery changes nothing, and a failed merge leaves the
+    table as it was until the next merge completes it. A post counts by its first record in the first
+    delivery that holds it.
     """
 
     key: str
@@ -58,28 +62,34 @@ class IncrementalTable(ABC):
     def finish(self, tallies: DataFrame) -> DataFrame:
         """Add the figures that follow from the mergeable ones."""
 
-    def merge(self, delivery: DataFrame) -> None:
+    def merge(self, delivery: DataFrame, sources: Sequence[InputFile] = ()) -> None:
         """Count the posts of a delivery that no earlier one held."""
-        position = self.table.position()
-        unread = delivery if position is None else delivery.where(F.col("record_id") > position)
-        end, id_bytes = unread.selectExpr("max(record_id)", "coalesce(sum(octet_length(post_id) + 16), 0)").first()
-        if end is None:
-            return
-        posts = one_per_post(unread.select(*_COUNTED_FIELDS))
-        if position is not None:
-            # Rows beyond the position were left by a failed merge and were never counted.
-            known = self.counted.read().where(F.col("record_id") <= position).select("post_id")
-            if id_bytes <= broadcast_limit(delivery.sparkSession):
-                # A small delivery picks its ids out of the history, which is then never shuffled.
-                known = broadcast_join(known, unread.select("post_id"), ["post_id"], "left_semi")
+        posts = one_per_post(delivery.select(*_COUNTED_FIELDS))
+        if earlier := len(self.counted.batch_names()):
+            # A small delivery picks its ids out of the history, which is then never shuffled.
+            known = self.counted.read().join(broadcast_if_small(delivery.select("post_id")), "post_id", "left_semi")
             posts = posts.join(known, "post_id", "left_anti")
-        batch = new_batch_name(f"until-{end}")
-        self.counted.append(posts, batch)
-
-        added = self.tally(self.counted.read([batch])).withColumn("touched", F.lit(True))
-        rows = added.unionByName(self.table.read(), allowMissingColumns=True)
-        merged = rows.groupBy(self.key).agg(*self.combined(), F.bool_or("touched").alias("touched"))
-        self.table.upsert(self.finish(merged.where("touched").drop("touched")), position=end)
+        self.counted.append(posts, f"{earlier + 1:010d}", sources)
+        self._take_in_counted()
+
+    def merge_new_files(self, data_dir: str) -> None:
+        """Merge the files that the classified log has gained since the last call. No other file is read."""
+        log = Location(self.counted.folder.spark, f"{data_dir}/classified_posts.parquet")
+        files, delivery = new_rows(log, CLASSIFIED_POST, self.counted.sources())
+        if files:
+            self.merge(delivery, files)
+        else:
+            self._take_in_counted()
+
+    def _take_in_counted(self) -> None:
+        batches, position = self.counted.batch_names(), self.table.position() or 0
+        if position == len(batches):
+            return
+        rows = self.tally(self.counted.read(batches[position:]))
+        if position:
+            touched = self.table.read(broadcast_if_small(rows.select(self.key)))
+            rows = rows.unionByName(touched, allowMissingColumns=True)
+        self.table.upsert(self.finish(rows.groupBy(self.key).agg(*self.combined())), position=len(batches))
 
 
 def _sums(*columns: str) -> list[Column]:
@@ -128,7 +138,7 @@ class DailyTrendTable(IncrementalTable):
             F.count("*").alias("total"),
             F.count_if("is_hate_speech").alias("hate_count"),
             exact_sum("toxicity_score").alias("toxicity_sum"),
-            F.count("toxicity_score").alias("scored_posts"),
+            exact_count("toxicity_score").alias("scored_posts"),
         )
 
     def combined(self) -> list[Column]:
@@ -144,12 +154,12 @@ class DailyTrendTable(IncrementalTable):
 def refresh_author_profiles(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Merge what the classified log has gained since the last run into the stored author profiles."""
     profiles = AuthorProfileTable(Location(spark, out_dir) / "author_profiles")
-    profiles.merge(read_table(spark, data_dir, "classified_posts"))
+    profiles.merge_new_files(data_dir)
     return profiles.read()
 
 
 def refresh_daily_trend(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Merge what the classified log has gained since the last run into the stored daily trend."""
     trend = DailyTrendTable(Location(spark, out_dir) / "daily_trend")
-    trend.merge(read_table(spark, data_dir, "classified_posts"))
+    trend.merge_new_files(data_dir)
     return trend.read()

@@ -83,6 +83,21 @@ def corpus_posts(records: DataFrame, replay_id: str) -> DataFrame:
     ).withColumn("topic", raw_topic())
 
 
+def replay_records(records: DataFrame, topics: Topics) -> DataFrame:
+    """Send numbered corpus records to the raw topics as new posts, and return those."""
+    posts = corpus_posts(records, uuid.uuid4().hex)
+    messages = as_messages(
+        posts,
+        F.col("topic"),
+        key=F.col("post_id"),
+        payload=post_payload(),
+        sequence=F.col("line_id"),
+        sent_at=F.col("timestamp"),
+    )
+    topics.publish(messages, new_batch_name("corpus"))
+    return posts
+
+
 def publish_corpus(
     spark: SparkSession,
     data_dir: str,
@@ -96,15 +111,6 @@ def publish_corpus(
     The candidates lie in the folder ``files``, or else in the table of corpus lines.
     """
     lines = best_corpus(read_numbered_lines(spark, data_dir, "corpus_lines", files), file_names)
-    posts = corpus_posts(corpus_records(spread(lines, "line_id")), uuid.uuid4().hex)
-    messages = as_messages(
-        posts,
-        F.col("topic"),
-        key=F.col("post_id"),
-        payload=post_payload(),
-        sequence=F.col("line_id"),
-        sent_at=F.col("timestamp"),
-    )
     topics = topics or FolderTopics(output_folder(spark, out_dir) / "topics")
-    topics.publish(messages, new_batch_name("corpus"))
+    posts = replay_records(corpus_records(spread(lines, "line_id")), topics)
     return posts.selectExpr("* EXCEPT (timestamp, metadata, topic)", "metadata.*", "topic")

@@ -1,7 +1,7 @@
 """The history of classified posts, from the log or from the file archive."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -17,6 +17,7 @@ from atalaya.sources.tables import empty_table, read_lines, read_table
 
 logger = logging.getLogger(__name__)
 
+ARCHIVE_FOLDER = "archive"
 MODES = ("log", "files", "auto")
 
 Step = Callable[[DataFrame], DataFrame]
@@ -27,10 +28,12 @@ def one_per_post(log: DataFrame) -> DataFrame:
     return first_per_key(log.where("post_id IS NOT NULL"), ["post_id"], "record_id")
 
 
-def decode_records(rows: DataFrame, json_column: str, record_id: str = "CAST(NULL AS bigint)") -> DataFrame:
+def decode_records(
+    rows: DataFrame, json_column: str, record_id: str = "CAST(NULL AS bigint)", carried: Sequence[str] = ()
+) -> DataFrame:
     """Classified posts from a column of JSON texts, leaving out all but complete objects."""
     decoded = with_computed(rows, "record", parse_json_object(json_column, CLASSIFIED_RECORD))
-    records = decoded.where("record IS NOT NULL").selectExpr(f"{record_id} AS record_id", "record.*")
+    records = decoded.where("record IS NOT NULL").selectExpr(f"{record_id} AS record_id", "record.*", *carried)
     return records.withColumnRenamed("timestamp", "sent_at")
 
 
@@ -53,10 +56,11 @@ def read_archive(spark: SparkSession, folder: object) -> DataFrame:
 
 
 class History(NamedTuple):
-    """Classified records and where they came from: 'log', 'files' or 'none'."""
+    """Classified records and where they came from: 'log', 'files' or 'none'. ``mode`` is what was asked for."""
 
     provenance: str
     records: DataFrame
+    mode: str | None = None
 
     def posts(self, *steps: Step) -> DataFrame:
         """The posts: those of the log once each, those of the archive as they were written.
@@ -86,14 +90,14 @@ def choose_history(
         try:
             history = choose_history(spark, "log", log, files)
             if history.provenance == "log":
-                return history
+                return history._replace(mode=mode)
         except (PySparkException, Py4JJavaError, OSError) as error:
             logger.warning("The classified log can't be read, so the archive is used: %s", error)
-        mode = "files"
+        return choose_history(spark, "files", log, files)._replace(mode=mode)
     records = log() if mode == "log" else files()
     if records.where("post_id IS NOT NULL").isEmpty():
-        return History("none", empty_table(spark, CLASSIFIED_POST))
-    return History(mode, records)
+        return History("none", empty_table(spark, CLASSIFIED_POST), mode)
+    return History(mode, records, mode)
 
 
 def load_history(spark: SparkSession, data_dir: str, mode: str = "auto") -> History:

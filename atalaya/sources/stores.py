@@ -1,13 +1,14 @@
 """Outputs that stay consistent when a job fails or repeats a write.
 
-Both kinds write into a hidden folder and then rename it, so they need a file system with atomic
+All kinds write into a hidden folder and then rename it, so they need a file system with atomic
 renames, as streaming checkpoints do. Each output has one writer at a time.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from atalaya.filesystem import Location, OwnFolder
 from atalaya.functions.records import JSON_WRITE_OPTIONS
 from atalaya.operators.groups import last_per_key
-from atalaya.sources.tables import empty_table
+from atalaya.sources.tables import batch_bytes, empty_table
 
 
 def new_batch_name(producer: str) -> str:
@@ -23,6 +24,18 @@ def new_batch_name(producer: str) -> str:
     return f"{producer}-{uuid.uuid4().hex}"
 
 
+def write_sources(folder: Location, files: Sequence[tuple]) -> None:
+    """Note in a folder that is about to be committed which input files it was made from."""
+    if files:
+        (folder / "_sources.json").create_text(json.dumps(files))
+
+
+def read_sources(parent: Location) -> list[list]:
+    """The input files that the committed folders in ``parent`` were made from."""
+    notes = (parent / name / "_sources.json" for name in parent.names())
+    return [file for note in notes if note.exists() for file in json.loads(note.read_text())]
+
+
 class _Output:
     def __init__(self, folder: Location, schema: str, file_format: str = "parquet"):
         self.folder = folder
@@ -43,36 +56,51 @@ class _Output:
 class BatchLog(_Output):
     """An append-only folder of named batches. Appending a name again changes nothing."""
 
-    def append(self, rows: DataFrame, batch_name: str) -> None:
+    def append(self, rows: DataFrame, batch_name: str, sources: Sequence[tuple] = ()) -> None:
         # A repeated batch is still computed, because that is what advances a stream's state.
         with OwnFolder.inside(self.folder) as staging:
             self._save(rows, staging)
+            write_sources(staging, sources)
             if not (self.folder / batch_name).exists():
                 staging.commit_as(self.folder / batch_name)
 
     def batch_names(self) -> list[str]:
         return self.folder.names()
 
+    def sources(self) -> list[list]:
+        return read_sources(self.folder)
+
     def read(self, batch_names: Sequence[str] | None = None) -> DataFrame:
         """The rows of all batches, or of those named batches that exist."""
         folders = [self.folder] if batch_names is None else [self.folder / name for name in batch_names]
         return self._load([folder for folder in folders if folder.exists()])
 
     def stream(self) -> DataFrame:
-        """The rows of all present and future batches."""
+        """The rows of all present and future batches, in micro-batches of bounded size."""
         self.folder.create_folder()
         reader = self.folder.spark.readStream.schema(self.schema).format(self.file_format)
-        return reader.option("recursiveFileLookup", "true").load(str(self.folder))
+        limit = batch_bytes(self.folder.spark)
+        return reader.options(recursiveFileLookup="true", maxBytesPerTrigger=limit).load(str(self.folder))
+
 
+def append_routed(
+    rows: DataFrame, route: str, parent: Location, batch_name: str, label: Callable[[Location], str] | None = None
+) -> None:
+    """In one pass, append each row to the Parquet :class:`BatchLog` that its ``route`` column names.
 
-def append_routed(rows: DataFrame, route: str, parent: Location, batch_name: str) -> None:
-    """In one pass, append each row to the Parquet :class:`BatchLog` that its ``route`` column names."""
+    ``label`` sees the written rows before anyone else, and names a subfolder of the batch to hold them.
+    """
     with OwnFolder.inside(parent) as staging:
         rows.write.partitionBy(route).parquet(str(staging))
-        for partition in staging.names():
-            target = parent / partition.removeprefix(f"{route}=") / batch_name
-            if not target.exists():
-                (staging / partition).move_to(target)
+        targets = {name: parent / name.removeprefix(f"{route}=") / batch_name for name in staging.names()}
+        missing = {name: target for name, target in targets.items() if not target.exists()}
+        subfolder = label(staging) if label and missing else None
+        for name, target in missing.items():
+            batch = staging / name
+            if subfolder:
+                batch = staging / f"_{name}"
+                (staging / name).move_to(batch / subfolder)
+            batch.move_to(target)
 
 
 class Version(NamedTuple):
@@ -122,13 +150,15 @@ class StoredTable(_Output):
         reached = self.position()
         return reached is not None and reached >= position
 
-    def read(self) -> DataFrame:
-        """The current rows."""
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those with one of the ``keys``."""
         live = _since_last_full(self.versions())
         rows = self._load([self.folder / version.name for version in live])
-        if len(live) < 2:
-            return rows
-        return last_per_key(rows.selectExpr("*", "_metadata.file_path AS _file"), self.key, "_file").drop("_file")
+        if len(live) > 1:
+            rows = rows.selectExpr("*", "_metadata.file_path AS _file")
+        if keys is not None:
+            rows = rows.join(keys, self.key, "left_semi")
+        return last_per_key(rows, self.key, "_file").drop("_file") if len(live) > 1 else rows
 
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Make ``rows`` the table's whole content. They may be derived from :meth:`read`."""

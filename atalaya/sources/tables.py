@@ -1,5 +1,7 @@
 """The input tables. Each is ``<data_dir>/<name>.parquet``, a single file or a folder of files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +23,26 @@ def load_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
     return Lexicon(read_table(spark, data_dir, "lexicon"))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, in_log_order: bool = False) -> DataFrame:
-    """Follow a table as a stream; files that are added later continue its log.
+def batch_bytes(spark: SparkSession) -> int:
+    """How much input a micro-batch takes at most, unless a single file is larger."""
+    return int(spark.conf.get(MAX_BYTES_PER_BATCH, None) or _BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
+def literal_path(path: str) -> str:
+    """A path as a pattern that matches nothing else. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Follow a table as a stream, oldest file first, in micro-batches of bounded size.
 
-    A backlog is worked through oldest file first, in micro-batches of ``spark.atalaya.maxBytesPerBatch``.
-    Nothing says that those files follow the order of the log, so a job that needs its rows
-    ``in_log_order`` gets all new files at once, unless that setting is given explicitly.
+    Files needn't follow the order of the log. A job that depends on it uses ``arrivals.stream_in_log_order``.
     """
     path = f"{data_dir}/{name}.parquet"
     if Location(spark, path).is_file():
         # A file stream starts from a folder or a pattern, never from a plain file.
         path = f"{data_dir}/{{{name}}}.parquet"
-    reader = spark.readStream.schema(TABLES[name])
-    limit = spark.conf.get(MAX_BYTES_PER_BATCH, None)
-    if limit or not in_log_order:
-        reader = reader.option("maxBytesPerTrigger", limit or _BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-    return reader.parquet(path)
+    return spark.readStream.schema(TABLES[name]).option("maxBytesPerTrigger", batch_bytes(spark)).parquet(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Message topics, kept in Kafka or in folders. Messages have the schema ``schemas.MESSAGE``."""
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Protocol
@@ -8,8 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from atalaya.filesystem import Location
+from atalaya.functions.expressions import sql_strings
 from atalaya.schemas import MESSAGE
+from atalaya.sources.ledger import Ledger
 from atalaya.sources.stores import BatchLog, append_routed
+from atalaya.sources.tables import batch_bytes
 
 RAW_TWEETS = "raw-tweets"
 RAW_COMMENTS = "raw-comments"
@@ -22,6 +26,8 @@ TOPIC_METRICS = "metrics-topics"
 SLA_ALERTS = "alerts-sla"
 BURST_ALERTS = "alerts-bursts"
 
+STARTS = ("latest", "earliest")
+
 
 def as_messages(
     rows: DataFrame,
@@ -35,7 +41,7 @@ def as_messages(
 ) -> DataFrame:
     """Shape rows for :meth:`Topics.publish`.
 
-    ``sequence``, ``sent_at`` and ``partition`` are what a broker would assign; folders store them as given.
+    ``sequence``, ``sent_at`` and ``partition`` are what a broker would assign. ``sequence`` orders the batch.
     """
     return rows.select(
         sequence.alias("message_id"),
@@ -56,8 +62,11 @@ class Topics(Protocol):
     def read(self, *names: str) -> DataFrame:
         """All that the topics hold now."""
 
-    def stream(self, *names: str) -> DataFrame:
-        """The topics as one stream."""
+    def bookmark(self, start: str, *names: str) -> str:
+        """Where a new reader that starts at the 'earliest' or the 'latest' position begins."""
+
+    def stream(self, *names: str, bookmark: str | None = None) -> DataFrame:
+        """The topics as one stream of bounded micro-batches, from a bookmark or else from their beginning."""
 
 
 def read_payloads(topics: Topics, name: str, schema: str, *envelope: str) -> DataFrame:
@@ -66,40 +75,74 @@ def read_payloads(topics: Topics, name: str, schema: str, *envelope: str) -> Dat
 
 
 class FolderTopics:
-    """Topics as folders of Parquet batches. A batch that is published again isn't duplicated."""
+    """Topics as folders of Parquet batches. A batch that is published again isn't duplicated.
+
+    The raw topics have many producers, each with its own numbering. A batch for them reserves a range of
+    ids after all earlier ones, and its folder's name says by how much its sequence numbers are shifted.
+    """
 
     def __init__(self, folder: Location):
         self.folder = folder
 
+    def _log(self, name: str) -> BatchLog:
+        return BatchLog(self.folder / name, MESSAGE)
+
     def publish(self, messages: DataFrame, batch_name: str) -> None:
-        append_routed(messages, "topic", self.folder, batch_name)
+        append_routed(messages, "topic", self.folder, batch_name, self._reserve_ids)
+
+    def _reserve_ids(self, written: Location) -> str:
+        if not {f"topic={name}" for name in RAW_TOPICS} & set(written.names()):
+            return ""
+        sequence = written.spark.read.schema("message_id bigint").parquet(str(written / "topic=*"))
+        first, last = sequence.selectExpr("min(message_id)", "max(message_id)").first()
+
+        def following(earlier: dict) -> dict:
+            shift = earlier.get("next_id", 0) - first
+            return {"shift": shift, "next_id": last + shift + 1}
+
+        return f"shift_{Ledger(self.folder / '_ids').append(following)['shift']}"
 
     def read(self, *names: str) -> DataFrame:
-        return self._unite({name: BatchLog(self.folder / name, MESSAGE).read() for name in names})
+        return self._unite({name: self._log(name).read() for name in names})
 
-    def stream(self, *names: str) -> DataFrame:
-        return self._unite({name: BatchLog(self.folder / name, MESSAGE).stream() for name in names})
+    def sent_by(self, producer: str, name: str) -> DataFrame:
+        """The messages that one producer's batches brought to a topic, under that producer's own numbers."""
+        log = self._log(name)
+        return log.read([batch for batch in log.batch_names() if batch.rpartition("-")[0] == producer])
 
-    @staticmethod
-    def _unite(topics: Mapping[str, DataFrame]) -> DataFrame:
-        named = [messages.withColumn("topic", F.lit(name)) for name, messages in topics.items()]
-        return reduce(DataFrame.unionByName, named)
+    def bookmark(self, start: str, *names: str) -> str:
+        """The batches to pass over."""
+        present = (f"{name}/{batch}" for name in names for batch in self._log(name).batch_names())
+        return json.dumps(list(present) if start == "latest" else [])
+
+    def stream(self, *names: str, bookmark: str | None = None) -> DataFrame:
+        streams = {name: self._log(name).stream() for name in names}
+        if passed := json.loads(bookmark or "[]"):
+            batch = "regexp_extract(_metadata.file_path, '([^/]+/[^/]+)(/shift_[^/]+)?/[^/]+$', 1)"
+            is_new = f"{batch} NOT IN ({', '.join(sql_strings(passed))})"
+            streams = {name: messages.where(is_new) for name, messages in streams.items()}
+        return self._unite(streams)
+
+    def _unite(self, topics: Mapping[str, DataFrame]) -> DataFrame:
+        def labelled(name: str, messages: DataFrame) -> DataFrame:
+            if name in RAW_TOPICS and (self.folder / name).exists():
+                folder = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+                shift = F.expr(f"zeroifnull(try_cast(substring_index({folder}, 'shift_', -1) AS bigint))")
+                messages = messages.withColumn("message_id", F.col("message_id") + shift)
+            return messages.withColumn("topic", F.lit(name))
+
+        return reduce(DataFrame.unionByName, (labelled(*topic) for topic in topics.items()))
 
 
 class KafkaTopics:
     """Topics on a Kafka cluster. Needs the ``spark-sql-kafka-0-10`` package on the class path."""
 
     MAX_PARTITIONS = 4096
+    # Kafka limits a micro-batch by its number of records, so the limit in bytes is divided by this.
+    TYPICAL_MESSAGE_BYTES = 1024
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        servers: str,
-        starting_offsets: str = "earliest",
-        options: Mapping[str, str] | None = None,
-    ):
+    def __init__(self, spark: SparkSession, servers: str, options: Mapping[str, str] | None = None):
         self.spark = spark
-        self.starting_offsets = starting_offsets
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
     def publish(self, messages: DataFrame, batch_name: str) -> None:
@@ -109,9 +152,15 @@ class KafkaTopics:
         reader = self.spark.read.format("kafka").options(**self.options, subscribe=",".join(names))
         return self.from_records(reader.options(startingOffsets="earliest", endingOffsets="latest").load(), names)
 
-    def stream(self, *names: str) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.options, subscribe=",".join(names))
-        return self.from_records(reader.options(startingOffsets=self.starting_offsets).load(), names)
+    def bookmark(self, start: str, *names: str) -> str:
+        """Kafka resolves the position at a query's first start, and the checkpoint keeps it."""
+        return start
+
+    def stream(self, *names: str, bookmark: str | None = None) -> DataFrame:
+        limit = max(1, batch_bytes(self.spark) // self.TYPICAL_MESSAGE_BYTES)
+        options = {"startingOffsets": bookmark or "earliest", "maxOffsetsPerTrigger": limit, **self.options}
+        reader = self.spark.readStream.format("kafka").options(**options, subscribe=",".join(names))
+        return self.from_records(reader.load(), names)
 
     @staticmethod
     def to_records(messages: DataFrame) -> DataFrame:
@@ -121,7 +170,9 @@ class KafkaTopics:
     @classmethod
     def from_records(cls, records: DataFrame, names: Sequence[str]) -> DataFrame:
         """Messages whose ids are unique across ``names`` and ascend within each partition."""
-        lane = (F.array_position(F.lit(sorted(names)), F.col("topic")) - 1) * cls.MAX_PARTITIONS + F.col("partition")
+        too_many = F.raise_error(f"message ids have room for {cls.MAX_PARTITIONS} partitions of a topic")
+        partition = F.when(F.col("partition") < cls.MAX_PARTITIONS, F.col("partition")).otherwise(too_many)
+        lane = (F.array_position(F.lit(sorted(names)), F.col("topic")) - 1) * cls.MAX_PARTITIONS + partition
         return as_messages(
             records,
             F.col("topic"),

@@ -1,7 +1,7 @@
 """The dashboard's counters and live feed, kept from the stream of classified posts.
 
-Every record counts, however late it comes. The counts live in Spark's state, and the groups that a
-micro-batch changed are upserted into a serving table.
+Every record counts, however late it comes. Totals live in Spark's state and are upserted into a serving
+table. Series over time are added up in a table that is partitioned by day.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +13,7 @@ from atalaya.functions.verdicts import is_toxic
 from atalaya.operators import windows
 from atalaya.sources.stores import StoredTable
 from atalaya.sources.tables import stream_table
-from atalaya.streaming.job import CountingJob, StreamJob, Workspace, keep_newest
+from atalaya.streaming.job import CountingJob, StreamJob, TimeSeriesJob, Workspace, keep_newest
 
 FEED_LENGTH = 100
 FEED_SHOWN = 20
@@ -37,11 +37,6 @@ def feed_entries(records: DataFrame) -> DataFrame:
     return records.where(is_toxic()).select("record_id", "text_preview", *verdict, "source", "origin", "processed_at")
 
 
-def update_feed(feed: StoredTable, entries: DataFrame, batch_id: int) -> None:
-    """Merge a batch of :func:`feed_entries` into the feed of the newest hundred."""
-    keep_newest(feed, entries, batch_id, [F.desc("record_id")], FEED_LENGTH)
-
-
 class ServedCounts(CountingJob):
     """A streaming aggregation whose current values are served from the table with the job's name."""
 
@@ -86,27 +81,27 @@ class SourceVolume(ServedCounts):
         )
 
 
-class ThroughputPerMinute(ServedCounts):
+class ThroughputPerMinute(TimeSeriesJob):
     """Posts per minute of processing time."""
 
     name = "throughput_per_minute"
     schema = "minute_start timestamp, posts bigint"
-    key = ("minute_start",)
+    period = ("minute_start",)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        minutes = windows.timed(stream).groupBy(period_start("processed_at", MINUTE).alias("minute_start"))
+    def count(self, records: DataFrame) -> DataFrame:
+        minutes = windows.timed(records).groupBy(period_start("processed_at", MINUTE).alias("minute_start"))
         return minutes.agg(F.count("*").alias("posts"))
 
 
-class RatePerSecond(ServedCounts):
+class RatePerSecond(TimeSeriesJob):
     """Posts and detections per second of processing time."""
 
     name = "rate_per_second"
     schema = "second_start timestamp, " + ", ".join(f"{series} bigint" for series in windows.RATE_SERIES)
-    key = ("second_start",)
+    period = ("second_start",)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return windows.per_second(windows.timed(stream))
+    def count(self, records: DataFrame) -> DataFrame:
+        return windows.per_second(windows.timed(records))
 
 
 class ExpiringCounters(ServedCounts):
@@ -170,10 +165,12 @@ class LiveFeed(StreamJob):
         return feed_entries(stream)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        update_feed(self.table, batch, batch_id)
+        keep_newest(self.table, batch, batch_id, [F.desc("record_id")], FEED_LENGTH)
 
 
-def _served(job: type[ServedCounts | LiveFeed], spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
+def _served(
+    job: type[ServedCounts | TimeSeriesJob | LiveFeed], spark: SparkSession, data_dir: str, out_dir: str | None
+) -> DataFrame:
     return job(Workspace(spark, out_dir)).catch_up(stream_table(spark, data_dir, "classified_posts")).table.read()
 
 

@@ -1,13 +1,16 @@
-"""The hate detector: every raw post is classified as it arrives and goes to all outputs at once."""
+"""The hate detector: every raw post is classified as it arrives and goes to all outputs."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from functools import partial, reduce
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from atalaya.concurrency import run_together
+from atalaya.concurrency import repeating, run_together
 from atalaya.functions.records import time_text, to_json_line
 from atalaya.functions.text import non_empty, or_unknown
 from atalaya.functions.times import MINUTE, delivery_latency_ms, period_start, utc_date
@@ -18,16 +21,17 @@ from atalaya.operators.layout import spread
 from atalaya.operators.matching import Lexicon
 from atalaya.operators.windows import RATE_SERIES
 from atalaya.schemas import VERDICTS
+from atalaya.sources.classified import ARCHIVE_FOLDER
 from atalaya.sources.posts import QUARANTINED_MESSAGE, rejected_message, with_post
 from atalaya.sources.stores import StoredTable
 from atalaya.sources.tables import load_lexicon, stream_table
 from atalaya.sources.topics import CLASSIFIED, as_messages, read_payloads
-from atalaya.streaming.counters import FEED_ENTRY, expires_at, feed_entries, update_feed
-from atalaya.streaming.job import StreamJob, Workspace, cached
+from atalaya.streaming.counters import FEED_ENTRY, FEED_LENGTH, expires_at, feed_entries
+from atalaya.streaming.job import StreamJob, Workspace, cached, keep_newest
 
 logger = logging.getLogger(__name__)
 
-ARCHIVE_FOLDER = "archive"
+SERVING_PAUSE_SECONDS = 2.0
 
 _EMPTY_IF_ABSENT = ("post_id", "origin", "author", "text", "timestamp")
 _DECODED = ", ".join(f"{field} string" for field in ("source", *_EMPTY_IF_ABSENT))
@@ -56,6 +60,9 @@ class HateDetector(StreamJob):
 
     Unreadable messages go to a quarantine log. ``processed_at`` is a message's arrival at the broker,
     so a replay gives the same records; with ``wall_clock`` it is the time of its micro-batch.
+
+    While the detector runs continuously, no message waits for the counters and the feed: they follow
+    the archive at their own pace. They also catch up with it whenever the detector stops.
     """
 
     name = "hate_detector"
@@ -70,20 +77,34 @@ class HateDetector(StreamJob):
         self.counters = workspace.table("detector_counters", COUNTER)
         self.feed = workspace.table("detector_feed", FEED_ENTRY)
 
+    @contextmanager
+    def running(self, stream: DataFrame) -> Iterator[StreamingQuery]:
+        serving = repeating(self.workspace.spark, self.serve_archived, SERVING_PAUSE_SECONDS)
+        with serving if self.workspace.interval else nullcontext(), super().running(stream) as query:
+            yield query
+        self.serve_archived()
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        # Small, frequent batches share one plan. A backlog is planned per batch, so that it can be spread first.
+        return self._classify(stream) if self.workspace.interval else stream
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        classified = self._classify(spread(batch, "message_id"))
+        classified = batch if self.workspace.interval else self._classify(spread(batch, "message_id"))
         with cached(classified):
             records = classified.where("rejected IS NULL").drop("rejected")
-            # Other jobs wait for the topic, so it is written first. That also fills the cache.
-            self.publish(records, batch_id)
-            rejected = classified.where("rejected IS NOT NULL").select("rejected.*")
-            run_together(
-                self.workspace.spark,
+            outputs = [
+                partial(self.publish, records, batch_id),
                 partial(self.archive.append, records, self.batch_name(batch_id)),
-                partial(self.quarantine.append, rejected, self.batch_name(batch_id)),
-                partial(self._serve, self.counters, _add_to_counters, records, batch_id),
-                partial(self._serve, self.feed, _add_to_feed, records, batch_id),
-            )
+                partial(self._set_aside, classified, batch_id),
+            ]
+            if not self.workspace.interval:
+                outputs += [partial(self._serve, *served, records, batch_id) for served in self._served()]
+            run_together(self.workspace.spark, *outputs)
+
+    def _set_aside(self, classified: DataFrame, batch_id: int) -> None:
+        rejected = classified.where("rejected IS NOT NULL").select("rejected.*")
+        if not rejected.isEmpty():
+            self.quarantine.append(rejected, self.batch_name(batch_id))
 
     def _classify(self, messages: DataFrame) -> DataFrame:
         posts = with_post(messages, _DECODED).withColumn("rejected", rejected_message())
@@ -110,21 +131,28 @@ class HateDetector(StreamJob):
         )
         self.topics.publish(messages, self.batch_name(batch_id))
 
-    def _serve(self, table: StoredTable, update: _Update, records: DataFrame, batch_id: int) -> None:
-        """Update a serving table without ever stopping the detector.
+    def _served(self) -> list[tuple[StoredTable, _Update]]:
+        return [(self.counters, _add_to_counters), (self.feed, _add_to_feed)]
+
+    def serve_archived(self) -> None:
+        """Bring the counters and the feed up to the last archived batch."""
+        for served in self._served():
+            self._serve(*served)
 
-        A table that was unreachable for some batches takes them from the archive when it is back.
-        """
+    def _serve(self, table: StoredTable, update: _Update, records: DataFrame | None = None, batch_id: int = 0) -> None:
+        """Add the archived batches that a table lacks, and the ``records`` of a running one, without ever failing."""
         try:
             position = table.position()
-            first_missing = 0 if position is None else position + 1
-            if first_missing < batch_id:
-                missed = self.archive.read([self.batch_name(number) for number in range(first_missing, batch_id)])
-                records = missed.unionByName(records)
-            if first_missing <= batch_id:
-                update(table, records, batch_id)
+            first = 0 if position is None else position + 1
+            if records is None:
+                names = map(self.batch_name, count(first))
+                if missed := list(takewhile(lambda name: (self.archive.folder / name).exists(), names)):
+                    update(table, self.archive.read(missed), first + len(missed) - 1)
+            elif first <= batch_id:
+                missed = [self.batch_name(number) for number in range(first, batch_id)]
+                update(table, self.archive.read(missed).unionByName(records) if missed else records, batch_id)
         except Exception:
-            logger.exception("%s wasn't updated with batch %d and will catch up later", table.folder, batch_id)
+            logger.exception("%s wasn't updated and will catch up later", table.folder)
 
     def reconcile(self) -> DataFrame:
         """Per raw partition, what each output holds; in a sound run the first three counts agree."""
@@ -139,7 +167,7 @@ class HateDetector(StreamJob):
         )
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)
         counts = rows.drop(*partition).columns
-        return rows.groupBy(*partition).agg(*(F.expr(f"coalesce(sum({count}), 0) AS {count}") for count in counts))
+        return rows.groupBy(*partition).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
 
 
 def _add_to_counters(counters: StoredTable, records: DataFrame, batch_id: int) -> None:
@@ -169,7 +197,8 @@ def _add_to_counters(counters: StoredTable, records: DataFrame, batch_id: int) -
 
 def _add_to_feed(feed: StoredTable, records: DataFrame, batch_id: int) -> None:
     as_logged = records.withColumns({"record_id": F.col("message_id"), "processed_at": time_text("processed_at")})
-    update_feed(feed, feed_entries(as_logged), batch_id)
+    # Ids ascend only within a partition of a broker, so the time of arrival comes first.
+    keep_newest(feed, feed_entries(as_logged), batch_id, [F.desc("processed_at"), F.desc("record_id")], FEED_LENGTH)
 
 
 def _detected_posts(workspace: Workspace, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.functions.text import non_empty
 from atalaya.functions.times import utc_date
 from atalaya.functions.verdicts import detection_counts
 from atalaya.operators.classify import classify
@@ -13,7 +14,7 @@ from atalaya.schemas import VERDICTS
 from atalaya.sources.platforms import PLATFORM_POST, chat_posts, mastodon_posts, reddit_posts
 from atalaya.sources.posts import post_payload, raw_topic
 from atalaya.sources.tables import load_lexicon, stream_table
-from atalaya.sources.topics import RAW_COMMENTS, RAW_TWEETS, as_messages, read_payloads
+from atalaya.sources.topics import RAW_COMMENTS, RAW_TWEETS, as_messages
 from atalaya.streaming.first_seen import FirstSeenJob, first_sightings
 from atalaya.streaming.job import StreamJob, Workspace
 
@@ -32,7 +33,7 @@ class PollIngestion(FirstSeenJob):
         self.name = f"ingest_{platform}"
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.topics.publish(_post_messages(first_sightings(batch), F.col("post_id")), self.batch_name(batch_id))
+        self.topics.publish(_post_messages(first_sightings(batch), non_empty("post_id")), self.batch_name(batch_id))
 
 
 class ChatIngestion(StreamJob):
@@ -80,52 +81,56 @@ class LiveVerdicts(FirstSeenJob):
         self.verdicts.append(classify(posts, self.lexicon), self.batch_name(batch_id))
 
 
-def _sent_posts(job: StreamJob, topic: str, source: str) -> DataFrame:
-    posts = read_payloads(job.topics, topic, PLATFORM_POST, "message_id").where(F.col("source") == source)
+def _sent_posts(job: StreamJob, topic: str) -> DataFrame:
+    decoded = F.inline(F.array(F.from_json("payload", PLATFORM_POST)))
+    posts = job.topics.sent_by(job.name, topic).select("message_id", decoded)
     return posts.selectExpr("*", "metadata.*", "timestamp AS sent_at")
 
 
 def ingest_mastodon(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send each Spanish status of the hashtag polls to raw-tweets once, as plain text; returns all sent."""
-    statuses = stream_table(spark, data_dir, "mastodon_statuses", in_log_order=True)
-    job = PollIngestion(Workspace(spark, out_dir), "mastodon").catch_up(mastodon_posts(statuses))
+    workspace = Workspace(spark, out_dir)
+    statuses = workspace.in_log_order(data_dir, "mastodon_statuses")
+    job = PollIngestion(workspace, "mastodon").catch_up(mastodon_posts(statuses))
     details = "hashtag", "url", "created_at", "favourites", "reblogs"
-    posts = _sent_posts(job, RAW_TWEETS, "mastodon")
+    posts = _sent_posts(job, RAW_TWEETS)
     return posts.select("post_id", "text", "source", "author", "lang", "sent_at", *details)
 
 
 def ingest_reddit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send each searched comment that has enough text to raw-comments once; returns all sent."""
-    comments = stream_table(spark, data_dir, "reddit_comments", in_log_order=True)
-    job = PollIngestion(Workspace(spark, out_dir), "reddit").catch_up(reddit_posts(comments))
+    workspace = Workspace(spark, out_dir)
+    comments = workspace.in_log_order(data_dir, "reddit_comments")
+    job = PollIngestion(workspace, "reddit").catch_up(reddit_posts(comments))
     ids = "message_id AS fetch_id", "original_id AS comment_id", "post_id"
     details = "subreddit", "permalink", "parent_id", "created_utc", "score"
-    posts = _sent_posts(job, RAW_COMMENTS, "reddit")
+    posts = _sent_posts(job, RAW_COMMENTS)
     return posts.selectExpr(*ids, "text", "source", "author", "lang", "sent_at", *details)
 
 
 def ingest_chat(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Send the channel messages among raw chat lines to raw-comments; returns all sent."""
     job = ChatIngestion(Workspace(spark, out_dir)).catch_up(chat_posts(stream_table(spark, data_dir, "chat_lines")))
-    return _sent_posts(job, RAW_COMMENTS, "twitch").selectExpr(
+    return _sent_posts(job, RAW_COMMENTS).selectExpr(
         "message_id AS line_id", "post_id", "author", "channel", "text", "source", "lang", "sent_at"
     )
 
 
 def stream_dedup_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The first delivery of each post id, however late its repeats come, and every post without an id."""
-    posts = stream_table(spark, data_dir, "raw_posts", in_log_order=True)
-    return PostDeduplication(Workspace(spark, out_dir)).catch_up(posts).posts.read()
+    workspace = Workspace(spark, out_dir)
+    return PostDeduplication(workspace).catch_up(workspace.in_log_order(data_dir, "raw_posts")).posts.read()
 
 
 def live_sources_to_verdicts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unite the three platforms into one classified stream, and compare them by UTC day."""
+    workspace = Workspace(spark, out_dir)
     platforms = (
-        mastodon_posts(stream_table(spark, data_dir, "mastodon_statuses", in_log_order=True)),
-        reddit_posts(stream_table(spark, data_dir, "reddit_comments", in_log_order=True)),
+        mastodon_posts(workspace.in_log_order(data_dir, "mastodon_statuses")),
+        reddit_posts(workspace.in_log_order(data_dir, "reddit_comments")),
         chat_posts(stream_table(spark, data_dir, "chat_lines")),
     )
-    job = LiveVerdicts(Workspace(spark, out_dir), load_lexicon(spark, data_dir))
+    job = LiveVerdicts(workspace, load_lexicon(spark, data_dir))
     return (
         job.catch_up(reduce(DataFrame.unionByName, platforms))
         .verdicts.read()

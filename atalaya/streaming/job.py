@@ -14,14 +14,17 @@ from functools import partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from atalaya.concurrency import run_together
 from atalaya.filesystem import Location, output_folder
 from atalaya.operators.groups import top_per_group, top_rows
 from atalaya.session import temporary_settings, unless_set
+from atalaya.sources.arrivals import stream_in_log_order
+from atalaya.sources.daily_table import DailyTable
 from atalaya.sources.stores import BatchLog, StoredTable
-from atalaya.sources.topics import FolderTopics, Topics
+from atalaya.sources.topics import STARTS, FolderTopics, Topics
 
 Writer = Callable[[DataFrame, int], None]
 
@@ -60,6 +63,22 @@ class Workspace:
     def log(self, name: str, schema: str, file_format: str = "parquet") -> BatchLog:
         return BatchLog(self.folder / name, schema, file_format)
 
+    def daily_table(self, name: str, schema: str, instant: str) -> DailyTable:
+        return DailyTable(self.folder / "serving" / name, schema, instant)
+
+    def in_log_order(self, data_dir: str, table: str) -> DataFrame:
+        """A table as a stream for the jobs whose results depend on the order of its rows."""
+        return stream_in_log_order(data_dir, table, self.folder / "ordered")
+
+    def follow(self, *topics: str, start: str = "latest") -> DataFrame:
+        """Topics as one stream. ``start`` counts only the first time; after that, the jobs miss nothing."""
+        if start not in STARTS:
+            raise ValueError(f"start must be one of {STARTS}, not {start!r}")
+        bookmark = self.folder / "bookmarks" / "+".join(topics)
+        if not bookmark.exists():
+            bookmark.write_text(self.topics.bookmark(start, *topics))
+        return self.topics.stream(*topics, bookmark=bookmark.read_text())
+
 
 class StreamJob(ABC):
     """A streaming query with its own checkpoint, from which it resumes whenever it is started again."""
@@ -102,16 +121,22 @@ class StreamJob(ABC):
         with temporary_settings(self.workspace.spark, self.query_settings):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> Self:
-        """Process all that the stream holds now, then stop."""
+    @contextmanager
+    def running(self, stream: DataFrame) -> Iterator[StreamingQuery]:
+        """The job's query, which is stopped on leaving the context."""
         query = self.start(stream)
         try:
+            yield query
+        finally:
+            query.stop()
+
+    def catch_up(self, stream: DataFrame) -> Self:
+        """Process all that the stream holds now, then stop."""
+        with self.running(stream) as query:
             if self.workspace.interval:
                 query.processAllAvailable()
             else:
                 query.awaitTermination()
-        finally:
-            query.stop()
         return self
 
     def batch_name(self, batch_id: int) -> str:
@@ -125,7 +150,7 @@ class StreamJob(ABC):
 
 
 class CountingJob(StreamJob):
-    """A streaming aggregation by time or by platform, whose state is small whatever the volume of posts.
+    """A streaming aggregation whose state stays small, whatever the volume of posts and however long it runs.
 
     Rows are summed where they are read. Every state partition costs a commit and an output file in
     each batch, so there are only a few of them, also on a large cluster.
@@ -139,6 +164,43 @@ class CountingJob(StreamJob):
         return super().query_settings() | {"spark.sql.shuffle.partitions": str(partitions)}
 
 
+class TimeSeriesJob(StreamJob):
+    """Counts per period, to which a record adds however late it comes.
+
+    Spark's state would have to hold every period for ever. Instead each batch is summed on its own and
+    added to just the stored days that it touches.
+    """
+
+    schema: str
+    # The columns that name a period. The last one dates it; all columns after it are counts.
+    period: tuple[str, ...]
+
+    def __init__(self, workspace: Workspace):
+        super().__init__(workspace)
+        self.table = workspace.daily_table(self.name, self.schema, self.period[-1])
+
+    @abstractmethod
+    def count(self, records: DataFrame) -> DataFrame:
+        """The counts of some records."""
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        added = self.by_day(self.count(batch))
+        with cached(added):
+            if days := self.table.days_in(added):
+                if not self.table.has_reached(batch_id):
+                    sums = (F.sum(name).alias(name) for name in added.drop(*self.period).columns)
+                    merged = self.table.read(days).unionByName(added).groupBy(*self.period).agg(*sums)
+                    self.table.rewrite(days, self.by_day(merged), position=batch_id)
+                self.follow_up(added.select(*self.period), days, batch_id)
+
+    def by_day(self, rows: DataFrame) -> DataFrame:
+        """A day has a bounded number of periods, so one task can write it as one file."""
+        return rows.repartition(min(self.workspace.spark.sparkContext.defaultParallelism, 32), self.table.day)
+
+    def follow_up(self, periods: DataFrame, days: Sequence[str], batch_id: int) -> None:
+        """Update whatever depends on the periods whose stored counts have just changed."""
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[None]:
     batch.persist()

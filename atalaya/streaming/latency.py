@@ -20,6 +20,9 @@ LATENCY_STATISTICS = """
     processed bigint, sla_violations bigint, sla_violation_rate double"""
 
 _PARTITION = ("topic", "partition_no")
+_PARTITION_STATE = """
+    history array<struct<message_id bigint, latency_ms double>>, slow bigint,
+    updated struct<received_at timestamp, message_id bigint>"""
 
 
 class SlaAlerts(StreamJob):
@@ -59,14 +62,15 @@ class LatencyMonitor(SlaAlerts):
     """Raises SLA alerts and also keeps latency statistics for each partition of the raw topics.
 
     A partition's row holds its last thousand latencies beside its statistics, so both are committed
-    together. Of a batch, only counts and those newest latencies are shuffled.
+    together. They are merged by message id, so batches may come in any order. Of a batch, only counts
+    and those newest latencies are shuffled.
     """
 
     name = "latency_monitor"
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.table = workspace.table("latency_statistics", f"{LATENCY_STATISTICS}, history array<double>, slow bigint")
+        self.table = workspace.table("latency_statistics", f"{LATENCY_STATISTICS}, {_PARTITION_STATE}")
 
     def _writers(self) -> list[Writer]:
         return [*super()._writers(), self._update_statistics]
@@ -75,10 +79,12 @@ class LatencyMonitor(SlaAlerts):
         if self.table.has_reached(batch_id):
             return
         counts = latencies.groupBy(*_PARTITION).agg(
-            F.count("*").alias("processed"), F.expr(f"count_if(latency_ms > {SLA_MS}) AS slow")
+            F.count("*").alias("processed"),
+            F.expr(f"count_if(latency_ms > {SLA_MS}) AS slow"),
+            F.expr("max(struct(received_at, message_id)) AS updated"),
         )
         newest = top_per_group(latencies, _PARTITION, [F.desc("message_id")], HISTORY, "age").groupBy(*_PARTITION)
-        arrivals = newest.agg(F.expr("sort_array(collect_list(struct(message_id, latency_ms))).latency_ms AS arrivals"))
+        arrivals = newest.agg(F.expr("collect_list(struct(message_id, latency_ms)) AS history"))
         merged = (
             self.table.read()
             .unionByName(counts, allowMissingColumns=True)
@@ -87,20 +93,21 @@ class LatencyMonitor(SlaAlerts):
             .agg(
                 F.sum("processed").alias("processed"),
                 F.sum("slow").alias("slow"),
-                F.expr("concat(flatten(collect_list(history)), flatten(collect_list(arrivals))) AS history"),
+                F.max("updated").alias("updated"),
+                F.expr("sort_array(flatten(collect_list(history))) AS history"),
             )
             .withColumn("history", F.expr(f"slice(history, -least(size(history), {HISTORY}), {HISTORY})"))
         )
         # The statistics are those at the newest message's arrival, before it can count as a violation itself.
         statistics = (
-            merged.select("*", *history_statistics("history"))
+            merged.select("*", *history_statistics("history.latency_ms"))
             .withColumn("sla_violations", F.expr(f"slow - int(last_latency_ms > {SLA_MS})"))
             .withColumn("sla_violation_rate", percent("sla_violations", "processed"))
         )
         self.table.replace(statistics, position=batch_id)
 
     def statistics(self) -> DataFrame:
-        return self.table.read().drop("history", "slow")
+        return self.table.read().drop("history", "slow", "updated")
 
 
 def stream_sla_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,4 +118,4 @@ def stream_sla_alerts(spark: SparkSession, data_dir: str, out_dir: str | None =
 def stream_latency_monitor(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean and p95 latency and the SLA violations of each raw partition, as of its last message."""
     monitor = LatencyMonitor(Workspace(spark, out_dir))
-    return monitor.catch_up(stream_table(spark, data_dir, "raw_messages", in_log_order=True)).statistics()
+    return monitor.catch_up(stream_table(spark, data_dir, "raw_messages")).statistics()

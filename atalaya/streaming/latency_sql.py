@@ -3,12 +3,12 @@
 from atalaya.plans.common_sql import MESSAGES, field, latency, rounded, utc
 from atalaya.plans.latency_sql import HISTORY_P95
 
-_LATENCIES = f"(SELECT *, {latency(field('post', 'timestamp'))}::double AS latency_ms FROM {MESSAGES})"
+MESSAGE_LATENCIES = f"(SELECT *, {latency(field('post', 'timestamp'))}::double AS latency_ms FROM {MESSAGES})"
 
 STREAM_SLA_ALERTS_SQL = f"""
 SELECT message_id, 'SLA_VIOLATION' AS alert_type, coalesce({field("post", "post_id")}, '') AS post_id, latency_ms,
     2000 AS sla_ms, {utc("received_at")} AS alerted_at
-FROM {_LATENCIES}
+FROM {MESSAGE_LATENCIES}
 WHERE latency_ms > 2000
 """
 
@@ -19,5 +19,5 @@ SELECT topic, partition_no, {rounded("list_sum(history)", "len(history)", 2)} AS
     {rounded("100 * sla_violations", "processed", 2)} AS sla_violation_rate
 FROM (SELECT *, latencies[greatest(len(latencies) - 999, 1):] AS history
       FROM (SELECT topic, partition_no, list(latency_ms ORDER BY message_id) AS latencies
-            FROM {_LATENCIES} GROUP BY ALL))
+            FROM {MESSAGE_LATENCIES} GROUP BY ALL))
 """

@@ -1,5 +1,6 @@
 """The dashboard's live panels. They read only the small serving tables, so they are cheap to poll."""
 
+from datetime import datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,17 +13,22 @@ from atalaya.operators.timeline import DEFAULT_LOOK_BACK, rate_series, rate_tren
 from atalaya.operators.windows import RATE_SERIES
 from atalaya.sources.tables import load_lexicon, stream_table
 from atalaya.streaming.counters import FEED_SHOWN
+from atalaya.streaming.headline import current_headline
 from atalaya.streaming.job import Workspace
 from atalaya.streaming.suite import MonitoringSuite
 
 
 class LivePanels:
-    """Views of a monitoring suite's workspace; the suite may be running in another application."""
+    """Views of a monitoring suite's workspace; the suite may be running in another application.
+
+    ``now`` is the clock by which figures go stale; without it, that is the time of each call.
+    """
 
     NAMES = ("metrics", "live_feed", "topics", "sources", "alerts", "timeline", "timeline_trend")
 
-    def __init__(self, suite: MonitoringSuite):
+    def __init__(self, suite: MonitoringSuite, now: datetime | None = None):
         self.suite = suite
+        self.now = now
 
     def _counters(self, *scopes: str) -> DataFrame:
         return self.suite.detector.counters.read().where(F.col("scope").isin(*scopes))
@@ -31,28 +37,21 @@ class LivePanels:
         return self._counters("second").selectExpr("bucket_start AS second_start", *RATE_SERIES)
 
     def metrics(self) -> DataFrame:
-        """One row: totals and rates, the latency of the slowest partition, and the last full trend window."""
+        """One row: totals and rates, and the latest latency, trend window and peak unless they are stale."""
         totals = self._counters("all").selectExpr(
             "coalesce(sum(total), 0) AS total_processed",
             "coalesce(sum(hate), 0) AS hate_count",
             "coalesce(sum(terruco), 0) AS terruco_count",
             "coalesce(sum(discrim), 0) AS discrimination_count",
         )
-        latency = self.suite.latency.statistics().selectExpr(
-            """struct(max(avg_latency_ms) AS avg_latency_ms, max(p95_latency_ms) AS p95_latency_ms,
-                      coalesce(sum(sla_violations), 0) AS sla_violations)"""
-        )
-        now = self._counters("all").selectExpr("max(updated_at)").scalar()
-        ended = self.suite.trends.windows.read().where(F.col("window_end") <= now)
-        window = ended.select(F.max_by(F.struct("*"), "window_end"))
+        headline = current_headline(self.suite, self.now or datetime.now(timezone.utc))
         return totals.withColumns(
             {
                 "hate_rate": percent("hate_count", "total_processed"),
                 "terruco_rate": percent("terruco_count", "total_processed"),
-                "latency": latency.scalar(),
-                "window_trends": window.scalar(),
+                "headline": headline.select(F.struct("*")).scalar(),
             }
-        )
+        ).selectExpr("* EXCEPT (headline)", "inline(array(headline))")
 
     def live_feed(self) -> DataFrame:
         """The twenty newest toxic posts."""
@@ -80,10 +79,14 @@ class LivePanels:
 
 
 def live_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the five streaming jobs, then return each ``entry`` of each live ``panel`` as JSON."""
+    """Run the five streaming jobs, then return each ``entry`` of each live ``panel`` as JSON.
+
+    The clock stands at the arrival of the last message.
+    """
     suite = MonitoringSuite(Workspace(spark, out_dir), load_lexicon(spark, data_dir))
-    suite.run(stream_table(spark, data_dir, "raw_messages", in_log_order=True))
-    panels = LivePanels(suite)
+    suite.run(stream_table(spark, data_dir, "raw_messages"))
+    last_arrival = suite.latency.table.read().selectExpr("unix_micros(max(updated.received_at))").first()[0]
+    panels = LivePanels(suite, datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=last_arrival or 0))
     entries = (
         getattr(panels, name)().select(F.lit(name).alias("panel"), to_json_line("*").alias("entry"))
         for name in LivePanels.NAMES

@@ -29,25 +29,23 @@ class MonitoringSuite:
         self.trends = TrendCounter(workspace)
         self.bursts = BurstAlerts(workspace)
 
-    def run(self, raw_messages: DataFrame, stop: Event | None = None) -> None:
+    def run(self, raw_messages: DataFrame, stop: Event | None = None, start_at: str = "earliest") -> None:
         """Start all five jobs and stop them all, also if one fails.
 
         In a workspace with an interval they run until ``stop`` is set. Otherwise they catch up with
-        their input, and the window jobs start when the detector has published everything.
+        their input, and the window jobs start when the detector has published everything. ``start_at``
+        is where those first attach to the classified topic.
         """
+        classified = decode_log(self.workspace.follow(CLASSIFIED, start=start_at))
         with ExitStack() as running:
 
             def start(stream: DataFrame, *jobs: StreamJob) -> list[StreamingQuery]:
-                queries = []
-                for job in jobs:
-                    queries.append(job.start(stream))
-                    running.callback(queries[-1].stop)
-                return queries
+                return [running.enter_context(job.running(stream)) for job in jobs]
 
             queries = start(raw_messages, self.detector, self.latency, self.subjects)
             if not self.workspace.interval:
                 queries[0].awaitTermination()
-            queries += start(decode_log(self.workspace.topics.stream(CLASSIFIED)), self.trends, self.bursts)
+            queries += start(classified, self.trends, self.bursts)
             while queries and not (stop and stop.is_set()):
                 # Waiting raises the error of a job that has failed.
                 queries = [query for query in queries if not query.awaitTermination(1)]
@@ -71,5 +69,5 @@ class MonitoringSuite:
 def run_streaming_jobs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the five streaming jobs over the raw topics and return the size of each one's output."""
     suite = MonitoringSuite(Workspace(spark, out_dir), load_lexicon(spark, data_dir))
-    suite.run(stream_table(spark, data_dir, "raw_messages", in_log_order=True))
+    suite.run(stream_table(spark, data_dir, "raw_messages"))
     return suite.output_totals()

@@ -1,19 +1,21 @@
 """Window jobs on the classified stream: sliding trends with their peaks, and bursts of toxic posts.
 
 Trends and bursts count every record, however late. A window is therefore published whenever it
-changes, keyed by its end, and the newest message of a key holds its current counts. Their state has
-one small entry per window, whatever the volume of posts.
+changes, keyed by its end, and the newest message of a key holds its current counts.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from atalaya.concurrency import run_together
 from atalaya.functions.records import time_text, to_json_line
-from atalaya.functions.verdicts import toxic_counts
 from atalaya.operators import windows
 from atalaya.sources.tables import stream_table
 from atalaya.sources.topics import BURST_ALERTS, EVENT_TIME_METRICS, TREND_METRICS, as_messages, read_payloads
-from atalaya.streaming.job import CountingJob, Workspace, keep_newest
+from atalaya.streaming.job import CountingJob, StreamJob, TimeSeriesJob, Workspace, keep_newest
 
 ALERTS_KEPT = 50
 
@@ -24,11 +26,17 @@ PEAK = "window_end timestamp, current_count bigint, average double, multiplier d
 BURST_ALERT = """
     window_end timestamp, alert_type string, hate_count bigint, terruco_count bigint, total_toxic bigint,
     threshold int, window_seconds int"""
-_EVENT_TIME_COUNTS = "posts bigint, hate_count bigint, terruco_count bigint"
+# Spark's state holds these in this order, without their names.
+_EVENT_TIME_AGGREGATES = {
+    "posts": "count(*)",
+    "hate_count": "count_if(is_hate_speech)",
+    "terruco_count": "count_if(is_terruco)",
+}
+_EVENT_TIME_COUNTS = ", ".join(f"{name} bigint" for name in _EVENT_TIME_AGGREGATES)
 EVENT_TIME_WINDOW = f"window_start timestamp, window_end timestamp, {_EVENT_TIME_COUNTS}"
 
 
-class WindowJob(CountingJob):
+class WindowJob(StreamJob):
     """A job that publishes its windows as JSON to one topic."""
 
     topic: str
@@ -45,41 +53,56 @@ class WindowJob(CountingJob):
         self.topics.publish(messages, self.batch_name(batch_id))
 
 
-class TrendCounter(WindowJob):
+class TrendCounter(WindowJob, TimeSeriesJob):
     """Counts detections in a sliding minute, and flags the windows that jump above the recent average."""
 
     name = "trend_counter"
     topic = TREND_METRICS
+    schema = TREND_WINDOW
+    period = ("window_start", "window_end")
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace)
-        self.windows = workspace.table("trend_windows", TREND_WINDOW, ["window_end"])
-        self.peaks = workspace.table("trend_peaks", PEAK)
+        self.windows = self.table
+        self.peaks = workspace.daily_table("trend_peaks", PEAK, "window_end")
         self.newest_window = workspace.table("newest_trend_window", TREND_WINDOW, ["window_end"])
         self.newest_peak = workspace.table("newest_trend_peak", PEAK)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return windows.trend_windows(windows.timed(stream))
-
-    def write(self, batch: DataFrame, batch_id: int) -> None:
-        self.fan_out(batch, batch_id, self.publish, self._keep_newest_window, self._update_peaks)
-
-    def _keep_newest_window(self, changed: DataFrame, batch_id: int) -> None:
-        keep_newest(self.newest_window, changed, batch_id, [F.desc("window_end")], 1)
-
-    def _update_peaks(self, changed: DataFrame, batch_id: int) -> None:
-        """Look for peaks anew from the oldest changed window on; a late record can make or unmake one."""
-        self.windows.upsert(changed)
-        oldest = changed.selectExpr("unix_seconds(min(window_end))").first()[0]
-        affected = F.expr(f"window_end >= timestamp_seconds({oldest})")
-        history = self.windows.read()
-        lead_in = history.where(~affected).orderBy(F.desc("window_end")).limit(windows.PEAK_HISTORY - 1)
-        found = windows.peaks(history.where(affected).unionByName(lead_in)).where(affected)
-        self.peaks.replace(self.peaks.read().where(~affected).unionByName(found))
-        self.newest_peak.replace(self.peaks.read().orderBy(F.desc("window_end")).limit(1))
+    def count(self, records: DataFrame) -> DataFrame:
+        return windows.trend_windows(windows.timed(records))
 
+    def follow_up(self, periods: DataFrame, days: Sequence[str], batch_id: int) -> None:
+        stored = self.windows.read(days)
+        run_together(
+            self.workspace.spark,
+            partial(self.publish, stored.join(periods, list(self.period), "left_semi"), batch_id),
+            partial(keep_newest, self.newest_window, self.windows.read(days[-1:]), batch_id, [F.desc("window_end")], 1),
+            partial(self._update_peaks, periods, days),
+        )
 
-class BurstAlerts(WindowJob):
+    def _update_peaks(self, periods: DataFrame, days: Sequence[str]) -> None:
+        """Look for peaks anew around the changed windows; a late record can make or unmake one.
+
+        A peak depends on the eleven windows before it. Every stored day has a window, so a change
+        reaches no further than eleven stored days.
+        """
+        reach, stored_days = windows.PEAK_HISTORY - 1, self.windows.days()
+        places = [place for place, day in enumerate(stored_days) if day in days]
+        affected_days = {day for place in places for day in stored_days[place : place + reach + 1]}
+        earlier_days = {day for place in places for day in stored_days[max(place - reach, 0) : place]}
+        oldest = periods.selectExpr("unix_seconds(min(window_end))").first()[0]
+        since_oldest = F.expr(f"window_end >= timestamp_seconds({oldest})")
+
+        nearby = self.windows.read(affected_days | earlier_days)
+        lead_in = nearby.where(~since_oldest).orderBy(F.desc("window_end")).limit(reach)
+        found = windows.peaks(nearby.where(since_oldest).unionByName(lead_in))
+        found = found.where(since_oldest & self.peaks.day.isin(*affected_days))
+        unchanged = self.peaks.read(days[:1]).where(~since_oldest)
+        self.peaks.rewrite(affected_days, self.by_day(unchanged.unionByName(found)))
+        self.newest_peak.replace(self.peaks.read(self.peaks.days()[-1:]).orderBy(F.desc("window_end")).limit(1))
+
+
+class BurstAlerts(WindowJob, CountingJob):
     """Raises an alert as soon as a half-minute holds a burst of toxic posts, and keeps the newest fifty."""
 
     name = "burst_alerts"
@@ -103,7 +126,7 @@ class BurstAlerts(WindowJob):
         keep_newest(self.newest, changed, batch_id, [F.desc("window_end")], ALERTS_KEPT)
 
 
-class EventTimeTrends(WindowJob):
+class EventTimeTrends(WindowJob, CountingJob):
     """Counts posts in sliding windows of send time, with state that stays bounded.
 
     A window is published once, when a post sent five seconds after its end has been seen, and is
@@ -119,7 +142,7 @@ class EventTimeTrends(WindowJob):
             windows.timed(stream, "sent_at")
             .withWatermark("sent_at", f"{windows.DISORDER_SECONDS} seconds")
             .groupBy(F.window("sent_at", f"{windows.TREND_SECONDS} seconds", f"{windows.TREND_SLIDE_SECONDS} seconds"))
-            .agg(F.count("*").alias("posts"), *toxic_counts())
+            .agg(*(F.expr(aggregate).alias(name) for name, aggregate in _EVENT_TIME_AGGREGATES.items()))
             .selectExpr("window.start AS window_start", "window.end AS window_end", "* EXCEPT (window)")
         )
 
@@ -157,6 +180,6 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def stream_event_time_trends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Posts and detections per sliding minute of send time: the published windows and those still open."""
-    records = stream_table(spark, data_dir, "classified_posts", in_log_order=True)
-    job = EventTimeTrends(Workspace(spark, out_dir)).catch_up(records)
+    workspace = Workspace(spark, out_dir)
+    job = EventTimeTrends(workspace).catch_up(workspace.in_log_order(data_dir, "classified_posts"))
     return job.closed_windows().unionByName(job.open_windows())

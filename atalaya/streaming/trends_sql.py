@@ -39,12 +39,14 @@ def burst_alerts(records: str) -> str:
         HAVING total_toxic >= 5"""
 
 
+def peaks(windows: str) -> str:
+    return f"""
+        SELECT window_end, total AS current_count, {rounded("list_sum(recent)", "len(recent)", 1)} AS average,
+            {rounded("total * len(recent)", "greatest(list_sum(recent), len(recent))", 1)} AS multiplier
+        FROM (SELECT *, list(total) OVER (ORDER BY window_end ROWS 11 PRECEDING) AS recent FROM {windows})
+        WHERE total > 5 AND total > 2 * list_avg(recent)"""
+
+
 STREAM_TREND_COUNTER_SQL = trend_windows(TIMED_RECORDS)
 STREAM_BURST_ALERTS_SQL = burst_alerts(TIMED_RECORDS)
-
-STREAM_PEAK_DETECTOR_SQL = f"""
-SELECT window_end, total AS current_count, {rounded("list_sum(recent)", "len(recent)", 1)} AS average,
-    {rounded("total * len(recent)", "greatest(list_sum(recent), len(recent))", 1)} AS multiplier
-FROM (SELECT *, list(total) OVER (ORDER BY window_end ROWS 11 PRECEDING) AS recent FROM ({STREAM_TREND_COUNTER_SQL}))
-WHERE total > 5 AND total > 2 * list_avg(recent)
-"""
+STREAM_PEAK_DETECTOR_SQL = peaks(f"({STREAM_TREND_COUNTER_SQL})")

@@ -35,7 +35,7 @@ def _clock(times: dict[str, float], name: Column) -> Column:
 
 
 def stream_wall_clock_latency(
-    spark: SparkSession, data_dir: str, deliveries: int = 4, pause_seconds: float = 1.0
+    spark: SparkSession, data_dir: str, deliveries: int = 40, pause_seconds: float = 0.19
 ) -> DataFrame:
     """Feed all raw messages to a running detector and report in one row how it kept up with its targets.
 
@@ -51,8 +51,7 @@ def stream_wall_clock_latency(
     delivered_at: dict[str, float] = {}
     with OwnFolder.inside(workspace.folder) as waiting:
         messages.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(str(waiting))
-        query = detector.start(inbox.stream())
-        try:
+        with detector.running(inbox.stream()) as query:
             query.processAllAvailable()
             for number in sorted(int(name.removeprefix("delivery=")) for name in waiting.names()):
                 if delivered_at:
@@ -60,8 +59,6 @@ def stream_wall_clock_latency(
                 delivered_at[str(number)] = time.monotonic()
                 (waiting / f"delivery={number}").move_to(inbox.folder / f"delivery-{number}")
             query.processAllAvailable()
-        finally:
-            query.stop()
 
     timings = detector.archive.read().select(
         _clock(delivered_at, delivery.cast("string")).alias("delivered"),

@@ -38,5 +38,10 @@ def test_from_a_corpus_to_reports_and_panels(command, awkward_dir, tmp_path):
     folders = "--data", awkward_dir, "--out", tmp_path
     sent = len(command("run", "publish_corpus", *folders, "--rows", 1000))
     command("monitor", *folders)
+    assert command("panel", "metrics", *folders)[0]["total_processed"] == 0
+    command("run", "publish_corpus", *folders)
+    command("monitor", *folders)
     assert command("panel", "metrics", *folders)[0]["total_processed"] == sent
     assert [(outcome["ok"], outcome["input_posts"]) for outcome in command("reports", *folders)] == [(True, sent)] * 5
+    assert sum(day["records"] for day in command("compact", *folders)) == sent
+    assert {report["reports_ran"] for report in command("panel", "batch_status", *folders)} == {5}

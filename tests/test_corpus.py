@@ -39,6 +39,15 @@ def test_specs_that_compete_for_the_same_texts(spark, cap, texts, rows):
     assert set(cap_per_spec(table, cap, 4).select("spec_id", "row_id").collect()) == kept_in_turn(candidates, cap)
 
 
+def test_the_written_corpus_can_be_capped_and_do_without_comments(spark, sample_dir):
+    def ids(built):
+        return sorted(row.corpus_id for row in built.collect())
+
+    trial = ids(corpus.build_corpus(spark, sample_dir, cap=7, with_comments=False))
+    assert trial == ids(corpus.capped_corpus(spark, sample_dir, cap=7))
+    assert set(trial) < set(ids(corpus.build_corpus(spark, sample_dir, cap=7)))
+
+
 def test_build_corpus_replaces_the_corpus_and_reports_on_it(spark, sample_dir, awkward_dir, tmp_path):
     corpus.build_corpus(spark, sample_dir, tmp_path)
     built = records(corpus.build_corpus(spark, awkward_dir, tmp_path))

@@ -8,10 +8,11 @@ from atalaya.functions.verdicts import Rules
 from atalaya.operators.joins import BROADCAST_BYTES
 from atalaya.plans import incremental
 from atalaya.plans.authors_sql import UNRANKED_PROFILES_SQL
+from atalaya.plans.compaction import compact_archive
 from atalaya.plans.history import describe_history, load_archive_folder, reclassify_archive
 from atalaya.plans.history_sql import ARCHIVED_POSTS_SQL, LOAD_CLASSIFIED_LOG_SQL
 from atalaya.plans.incremental_sql import DAILY_TREND_SQL
-from atalaya.sources.classified import choose_history, decode_archive, load_history, one_per_post
+from atalaya.sources.classified import choose_history, decode_archive, load_history, one_per_post, one_per_post
 from atalaya.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, records, sql_result, table_records, write_table
 
@@ -102,6 +103,37 @@ def test_deliveries_may_repeat_overlap_and_fail(
     assert_matches_sql(kind(folder).read(), sql, awkward_dir)
 
 
+def test_deliveries_in_reverse_lose_no_post(spark, awkward_dir, tmp_path):
+    log = one_per_post(read_table(spark, awkward_dir, "classified_posts"))
+    trend = incremental.DailyTrendTable(Location(spark, tmp_path))
+    trend.merge(log.where("record_id >= 600"))
+    trend.merge(log.where("record_id < 600"))
+    assert_matches_sql(trend.read(), DAILY_TREND_SQL, awkward_dir)
+
+
+def test_compaction_reads_each_finished_file_once_and_survives_a_failure(spark, tmp_path, monkeypatch):
+    def archive(name, *days):
+        file = tmp_path / "archive" / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text("".join(f'{{"post_id": "p", "processed_at": "2025-03-{day}T10:00:00Z"}}\n' for day in days))
+
+    def compact():
+        summary = compact_archive(spark, tmp_path).summary().collect()
+        return {row.archive_date and row.archive_date.day: (row.records, row.source_files) for row in summary}
+
+    assert compact() == {}
+    archive("b/one [1].json", "01", "02", "02", "no such day")
+    archive("b/two.inprogress.json", "01")
+    assert compact() == {1: (1, 1), 2: (2, 1), None: (1, 1)}
+    archive("a/late.json", "02")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Location, "move_to", lambda *_: 1 / 0)
+        compact()
+    assert compact() == compact() == {1: (1, 1), 2: (3, 2), None: (1, 1)}
+    _, second = sorted((tmp_path / "compacted_history").iterdir())
+    assert [file.parent.name for file in second.rglob("*.parquet")] == ["day=2025-03-02"]
+
+
 def test_a_periodic_run_writes_only_the_days_that_it_touches(spark, tmp_path):
     def deliver(*posts):
         rows = [

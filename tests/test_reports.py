@@ -2,14 +2,16 @@
 
 import json
 from dataclasses import replace
+from threading import Event
 
 import pytest
 
 from atalaya.filesystem import Location
-from atalaya.plans import reports, reports_sql
+from atalaya.plans import batch, reports, reports_sql
 from atalaya.plans.batch import STATUS_FILE, job_outcomes, run_batch_reports, summarize_reports, write_reports
 from atalaya.plans.history_sql import ARCHIVED_POSTS_SQL, LOAD_CLASSIFIED_LOG_SQL
 from atalaya.sources.classified import load_history
+from atalaya.sources.ledger import Ledger
 from atalaya.sources.tables import load_lexicon
 from tests.support import records, sql_result
 
@@ -94,6 +96,32 @@ def test_a_failing_report_stops_no_other(spark, awkward_dir, tmp_path):
     assert job_outcomes(folder).select("report", "ok").collect() == [("historical", False), ("sentiment", True)]
 
 
+def test_a_failing_preparation_stops_no_other_report_and_an_overlapping_run_is_refused(spark, awkward_dir, tmp_path):
+    folder, inputs = Location(spark, tmp_path), (load_history(spark, awkward_dir), load_lexicon(spark, awkward_dir))
+    intruder = replace(reports.COOCCURRENCE, prepare=lambda *_: write_reports(*inputs, folder))
+    write_reports(*inputs, folder, [intruder if job.name == "graph" else job for job in reports.ALL_REPORTS])
+    status = json.loads((tmp_path / STATUS_FILE).read_text())
+    assert [job["ok"] for job in status["jobs"]] == [True, True, False, True, True]
+    assert "another run" in status["jobs"][2]["error"] and (status["input_mode"], status["interval_s"]) == ("auto", 600)
+    panel = {row.report: (row.provenance, row.reports_ran, row.running, row.ok) for row in batch.run_panel(folder).collect()}
+    assert panel.pop("graph") == (None, 4, False, False) and set(panel.values()) == {("log", 4, False, True)}
+
+
+def test_periodic_runs_outlast_a_failure_and_the_lease_of_a_dead_run(spark, empty_dir, tmp_path):
+    folder, stop, calls = Location(spark, tmp_path), Event(), []
+    Ledger(folder / "_runs").append(lambda _: {"run": "dead", "until": 1})
+
+    def inputs():
+        calls.append(None)
+        if len(calls) == 1:
+            raise OSError("outage made up for the test")
+        stop.set()
+        return load_history(spark, empty_dir), load_lexicon(spark, empty_dir)
+
+    batch.write_reports_periodically(inputs, folder, stop, interval_seconds=0.1)
+    assert [outcome.ok for outcome in job_outcomes(folder).collect()] == [True] * 5
+
+
 def test_missing_and_unreadable_reports_are_left_out_of_the_summary(spark, written, tmp_path):
     folder = Location(spark, tmp_path)
     assert summarize_reports(folder).collect() == []

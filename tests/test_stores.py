@@ -6,8 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from atalaya.concurrency import run_together
 from atalaya.filesystem import Location, materialize, output_folder, shared_folder
 from atalaya.schemas import MESSAGE
+from atalaya.sources.daily_table import DailyTable
+from atalaya.sources.ledger import Ledger
 from atalaya.sources.stores import BatchLog, StoredTable
 from atalaya.sources.topics import FolderTopics, KafkaTopics
 
@@ -89,6 +92,35 @@ def test_kafka_records_become_messages_with_unique_ordered_ids(spark):
     assert KafkaTopics.to_records(messages).first().asDict() == {"topic": "a", "key": None, "value": "ñ"}
 
 
+def test_a_kafka_partition_beyond_the_room_in_the_ids_is_an_error(spark):
+    fetched = spark.sql("SELECT '' AS key, '' AS value, 'a' AS topic, 4096 AS partition, 0L AS offset, now() AS timestamp")
+    with pytest.raises(PySparkException, match="4096 partitions"):
+        KafkaTopics.from_records(fetched, ["a"]).collect()
+
+
+def test_writers_of_a_ledger_never_follow_on_the_same_note(spark, folder):
+    def count_up():
+        return [Ledger(folder).append(lambda last: {"n": last.get("n", 0) + 1})["n"] for _ in range(5)]
+
+    assert sorted(sum(run_together(spark, *[count_up] * 4), [])) == list(range(1, 21))
+
+
+def test_a_daily_table_replaces_whole_days_in_one_step(spark, folder):
+    def on_days(value, *days):
+        numbers = spark.range(days[0], days[-1] + 1, numPartitions=1)
+        return numbers.selectExpr("timestamp_seconds(id * 86400) AS at", f"{value} AS value")
+
+    table = DailyTable(folder, "at timestamp, value int", "at")
+    table.GRACE_WRITES = 1
+    table.rewrite(["1970-01-01", "1970-01-02", "1970-01-03"], on_days(0, 0, 1, 2))
+    for step in range(1, 5):
+        table.rewrite(["1970-01-02", "1970-01-03"], on_days(step, 1), position=step)
+    with pytest.raises(PySparkException):
+        table.rewrite(["1970-01-01"], on_days("int(raise_error('broken'))", 0), position=5)
+    assert sorted(row.value for row in table.read().collect()) == [0, 4]
+    assert table.has_reached(4) and not table.has_reached(5) and len(folder.names()) == 3
+
+
 def test_write_text_replaces_a_file(spark, tmp_path):
     file = Location(spark, tmp_path) / "reports" / "report.json"
     file.write_text("older and longer")

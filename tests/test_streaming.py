@@ -1,8 +1,10 @@
 """Streaming jobs give the same results and outputs however their input is cut, stopped or replayed."""
 
 import json
+import os
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
+from pathlib import Path
 from threading import Event, Thread
 
 import pytest
@@ -15,9 +17,11 @@ from atalaya.plans.text_analysis_sql import with_verdicts
 from atalaya.schemas import MESSAGE
 from atalaya.sources.classified import read_archive
 from atalaya.sources.tables import MAX_BYTES_PER_BATCH, load_lexicon, read_table, stream_table
+from atalaya.sources.topics import RAW_TOPICS
 from atalaya.streaming import counters_sql, detector_sql, ingest, ingest_sql, latency_sql, suite_sql, trends_sql
 from atalaya.streaming.counters import stream_running_totals
 from atalaya.streaming.detector import HateDetector
+from atalaya.streaming.headline import current_headline
 from atalaya.streaming.job import StreamJob, Workspace
 from atalaya.streaming.keywords import FrequentKeywords
 from atalaya.streaming.panels import live_dashboard
@@ -277,8 +281,39 @@ def test_detector_outputs_agree_after_a_crash_and_a_serving_outage(spark, awkwar
     assert_matches_sql(detector.reconcile(), detector_sql.RECONCILED_OUTPUTS_SQL, awkward_dir)
     archived = detector.archive.read().collect()
     assert read_archive(spark, detector.archive.folder).count() == len(archived)
-    toxic = sorted(row.message_id for row in archived if row.is_hate_speech or row.is_terruco)
-    assert sorted(row.record_id for row in detector.feed.read().collect()) == toxic[-100:]
+    assert_feed_has_the_newest(detector)
+
+
+def assert_feed_has_the_newest(detector):
+    toxic = detector.archive.read().where("is_hate_speech OR is_terruco").orderBy("processed_at", "message_id").collect()
+    shown = detector.feed.read().orderBy("recency", ascending=False).collect()
+    assert shown and [row.record_id for row in shown] == [row.message_id for row in toxic[-100:]]
+
+
+def test_a_restart_without_new_input_repairs_the_serving_tables(spark, awkward_dir, tmp_path):
+    workspace, lexicon = Workspace(spark, tmp_path), load_lexicon(spark, awkward_dir)
+    unserved = HateDetector(workspace, lexicon)
+    unserved.counters.replace = unserved.feed.replace = fail
+    assert unserved.catch_up(stream_table(spark, awkward_dir, "raw_messages")).counters.read().isEmpty()
+    detector = HateDetector(workspace, lexicon).catch_up(stream_table(spark, awkward_dir, "raw_messages"))
+    assert_matches_sql(detector.reconcile(), detector_sql.RECONCILED_OUTPUTS_SQL, awkward_dir)
+    assert_feed_has_the_newest(detector)
+
+
+def test_producers_can_share_the_raw_topics(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        all_jobs()["publish_corpus"](spark, awkward_dir, tmp_path)
+    assert_matches_sql(ingest.ingest_reddit(spark, awkward_dir, tmp_path), ingest_sql.INGEST_REDDIT_SQL, awkward_dir)
+    assert_matches_sql(ingest.ingest_chat(spark, awkward_dir, tmp_path), ingest_sql.INGEST_CHAT_SQL, awkward_dir)
+    assert_same_rows(ingest.ingest_mastodon(spark, awkward_dir, tmp_path), sent_statuses(awkward_dir))
+    ids = [message["message_id"] for message in topic_messages(spark, tmp_path, *RAW_TOPICS)]
+    assert len(set(ids)) == len(ids)
+    workspace = Workspace(spark, tmp_path)
+    detector = HateDetector(workspace, load_lexicon(spark, awkward_dir))
+    partitions = detector.catch_up(workspace.follow(*RAW_TOPICS, start="earliest")).reconcile().collect()
+    assert all(row.archived == row.published == row.counted for row in partitions)
+    assert sum(row.archived for row in partitions) == len(ids)
+    assert_feed_has_the_newest(detector)
 
 
 def test_the_suite_runs_until_it_is_stopped(spark, awkward_dir, tmp_path):
@@ -307,7 +342,7 @@ def test_live_panels_show_what_the_detector_found(spark, awkward_dir):
     assert {alert["alert_type"] for alert in panels["alerts"]} == {"BURST_DETECTED", "SLA_VIOLATION"}
     (metrics,) = panels["metrics"]
     assert (metrics["total_processed"], metrics["hate_count"]) == (len(posts), sum(p["is_hate_speech"] for p in posts))
-    last_window_end = datetime.fromisoformat(metrics["window_trends"]["window_end"]).replace(tzinfo=None)
+    last_window_end = datetime.fromisoformat(metrics["window_end"]).replace(tzinfo=None)
     assert timedelta(0) <= max(post["processed_at"] for post in posts) - last_window_end < timedelta(seconds=10)
     volumes = Counter(("source", post["source"] or "unknown") for post in posts)
     volumes += Counter(("origin", post["origin"]) for post in posts if post["origin"])
@@ -327,6 +362,69 @@ def test_a_backlog_can_be_worked_through_in_steps(spark, awkward_dir, tmp_path,
     assert len(list((tmp_path / "out" / "serving" / "running_totals").iterdir())) == PIECES
 
 
+@pytest.fixture(scope="module")
+def scrambled_dir(spark, awkward_dir, tmp_path_factory):
+    """The logs with their ids interleaved across files, and the file with the first id dated last."""
+    folder = tmp_path_factory.mktemp("scrambled")
+    write_table(folder, "lexicon", table_records(awkward_dir, "lexicon"))
+    for name in ("raw_posts", "raw_messages", "classified_posts", "reddit_comments", "mastodon_statuses", "chat_lines"):
+        log = sorted(table_records(awkward_dir, name), key=lambda row: next(iter(row.values())))
+        for piece in range(PIECES):
+            write_table(folder, name, log[piece::PIECES], f"part-{piece}")
+            os.utime(folder / f"{name}.parquet" / f"part-{piece}.parquet", (1e9 - piece, 1e9 - piece))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_dedup_posts",
+        "ingest_reddit",
+        "ingest_mastodon",
+        "live_sources_to_verdicts",
+        "stream_event_time_trends",
+        "stream_latency_monitor",
+        "stream_headline_expiry",
+    ],
+)
+def test_neither_file_order_nor_batch_size_changes_a_result(spark, awkward_dir, scrambled_dir, tmp_path, configure, name):
+    job = all_jobs()[name]
+    expected = records(sql_result(stated_sql(job), awkward_dir) if stated_sql(job) else job(spark, awkward_dir))
+    sizes = [file.stat().st_size for file in Path(scrambled_dir).glob("raw_messages.parquet/*")]
+    configure(MAX_BYTES_PER_BATCH, sum(sizes) - 1 if name == "stream_headline_expiry" else 1)
+    result = job(spark, scrambled_dir, tmp_path)
+    if name == "stream_event_time_trends":
+        assert_event_time_bounds(result, awkward_dir)
+    else:
+        assert_same_rows(result, expected)
+    assert list(tmp_path.glob("checkpoints/*/commits/1"))
+
+
+def test_a_batch_rewrites_only_the_days_that_it_touches(spark, tmp_path):
+    def deliver(first_id, *days):
+        times = (f"2025-03-{day:02d}T23:59:30" for day in days)
+        rows = [{"record_id": n, "processed_at": time, "is_hate_speech": True} for n, time in enumerate(times, first_id)]
+        data_dir = write_table(tmp_path, "classified_posts", rows, f"part-{first_id}")
+        peaks = all_jobs()["stream_peak_detector"](spark, data_dir, tmp_path / "out")
+        assert_matches_sql(peaks, trends_sql.STREAM_PEAK_DETECTOR_SQL, data_dir)
+
+    deliver(0, *range(1, 31), *[3] * 9, *[16] * 9)
+    deliver(100, *[2] * 20, *[29] * 9)
+    written = {day.name[-2:] for day in max((tmp_path / "out" / "serving" / "trend_counter").iterdir()).glob("day=*")}
+    assert written == {"02", "03", "29", "30"}
+
+
+def test_a_silent_partition_leaves_the_headline_after_a_minute(spark, awkward_dir, tmp_path):
+    suite = MonitoringSuite(Workspace(spark, tmp_path), load_lexicon(spark, awkward_dir))
+    suite.run(stream_table(spark, awkward_dir, "raw_messages"))
+    history = records(sql_result(stated_sql(all_jobs()["stream_headline_expiry"]) + " ORDER BY as_of", awkward_dir))
+    for shown in history[-3:]:
+        assert_same_rows(current_headline(suite, shown.pop("as_of").replace(tzinfo=timezone.utc)), [shown])
+    last = max(row["received_at"] for row in table_records(awkward_dir, "raw_messages")).replace(tzinfo=timezone.utc)
+    fresh, stale, dead = (current_headline(suite, last + timedelta(seconds=age)).first() for age in (59, 60, 400))
+    assert fresh.topic and stale[:5] == (None, None, 0, 0, 0) and stale.window_end and not any(dead)
+
+
 @pytest.mark.parametrize("name", ["stream_source_volume", "stream_dedup_posts"])
 def test_a_job_leaves_the_sessions_settings_as_they_were(spark, awkward_dir, configure, name):
     configure("spark.sql.shuffle.partitions", 3)
