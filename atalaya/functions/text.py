@@ -2,14 +2,16 @@
 
 import html
 import re
+import unicodedata
 from collections.abc import Sequence
+from functools import cache
 from html.entities import html5
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from atalaya.functions.expressions import sql_strings
+from atalaya.functions.expressions import bind, constant, constant_lookup, sql_strings
 from atalaya.wordlists import ENGLISH_MARKERS, SPANISH_MARKERS
 
 # For use inside a character class. Java's \w would also take combining marks; a-z is a fast path.
@@ -62,13 +64,40 @@ def clean(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(without_markup, f"[^{WORD_CHARACTERS}]+", " "))
 
 
+@cache
+def _decompositions() -> dict[str, str]:
+    """Every character with a canonical decomposition in Unicode's table, and what it decomposes into."""
+    listed = (letter for letter in map(chr, range(0x80, 0x30000)) if unicodedata.decomposition(letter))
+    return {letter: parts for letter in listed if (parts := unicodedata.normalize("NFD", letter)) != letter}
+
+
+def _hangul_letters(syllable: Column) -> Column:
+    """The two or three letters of a Hangul syllable, which Unicode gives by a formula; null for other characters."""
+
+    def letter(first: int, count: int, number: Column) -> Column:
+        return F.get(constant([chr(first + step) for step in range(count)], "array<string>"), number.cast("int"))
+
+    number = F.ascii(syllable) - 0xAC00
+    lead, vowel = letter(0x1100, 19, number / 588), letter(0x1161, 21, number % 588 / 28)
+    return F.when(number.between(0, 19 * 588 - 1), F.concat_ws("", lead, vowel, letter(0x11A8, 27, number % 28 - 1)))
+
+
 def fold_accents(text: Column | str) -> Column:
     """Decompose canonically and drop nonspacing marks, so ñ becomes n and ß stays. Null becomes empty.
 
-    Spark SQL has no normalisation function, so this calls the ICU library that Spark ships with.
+    Spark SQL has no normalisation function, and a call into Java would keep filters from being pushed
+    past it. So each of a text's few distinct non-ASCII characters is looked up and replaced.
     """
-    decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), or_empty(text), F.lit(False))
-    return F.regexp_replace(decomposed, r"\p{Mn}+", "")
+    decomposition = constant_lookup(_decompositions(), "string")
+
+    def decompose(so_far: Column, letter: Column) -> Column:
+        return F.replace(so_far, letter, F.coalesce(decomposition(letter), _hangul_letters(letter), letter))
+
+    def decomposed(whole: Column) -> Column:
+        letters = F.array_distinct(F.split(F.regexp_replace(whole, r"[\x00-\x7F]+", ""), ""))
+        return F.aggregate(letters, whole, decompose)
+
+    return F.regexp_replace(bind(or_empty(text), decomposed), r"\p{Mn}+", "")
 
 
 def preview(text: Column | str, length: int) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from atalaya.functions import verdicts
 from atalaya.functions.text import clean, fold_accents, preview
 from atalaya.functions.verdicts import DEFAULT_RULES, Rules
+from atalaya.operators.layout import with_computed
 from atalaya.operators.matching import CLEANED_WORDS, EXACT_WORDS, FOLDED_WORDS, SUBSTRINGS, Lexicon, with_term_hits
 
 VERDICT_KINDS = ("hate", "category", "side")
@@ -30,7 +31,7 @@ FLAT_VERDICTS = (
 
 def with_cleaned_text(posts: DataFrame) -> DataFrame:
     """Add the ``cleaned`` text, its ``words``, and its ``folded`` form without accents."""
-    return posts.withColumn("cleaned", clean("text")).withColumns(
+    return with_computed(posts, "cleaned", clean("text")).withColumns(
         {"words": F.split("cleaned", " "), "folded": fold_accents("cleaned")}
     )
 

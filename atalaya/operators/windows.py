@@ -1,6 +1,6 @@
 """Counts of classified posts over time. The aggregations work on tables and on streams."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atalaya.functions.numbers import percent
@@ -31,9 +31,14 @@ def timed(records: DataFrame, column: str = "processed_at") -> DataFrame:
     return with_computed(records, column, parse_instant(column)).where(f"{column} IS NOT NULL")
 
 
-def running_totals(records: DataFrame, *more: Column) -> DataFrame:
-    """One row: the number of records and of detections, any ``more`` aggregates, and the toxic shares."""
-    totals = records.agg(F.count("*").alias("total_processed"), *detection_counts(), *more).drop("political_count")
+def running_totals(records: DataFrame) -> DataFrame:
+    """One row: the number of records and of detections, and the toxic shares."""
+    totals = records.agg(F.count("*").alias("total_processed"), *detection_counts())
+    return with_toxic_rates(totals.drop("political_count"))
+
+
+def with_toxic_rates(totals: DataFrame) -> DataFrame:
+    """Add the shares of hateful and of branding posts, in percent."""
     return totals.withColumns(
         {f"{kind}_rate": percent(f"{kind}_count", "total_processed") for kind in ("hate", "terruco")}
     )

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from atalaya.functions.times import period_number
+from atalaya.filesystem import checkpoint
+from atalaya.functions.times import parse_instant, period_number
 from atalaya.functions.verdicts import detection_counts
 from atalaya.operators import boards, windows
 from atalaya.operators.classify import with_topics
@@ -15,23 +16,38 @@ from atalaya.operators.timeline import LOOK_BACKS, rate_series, rate_trends
 from atalaya.sources.posts import message_latencies
 from atalaya.sources.tables import load_lexicon, read_table
 
+_IDS_PER_BLOCK = 4096
 
-def _current_latency(records: DataFrame) -> DataFrame:
-    # Every task hands on a full history of candidates, so there are no more tasks than cores.
-    cores = records.sparkSession.sparkContext.defaultParallelism
-    newest = records.where("latency_ms IS NOT NULL").coalesce(cores).orderBy(F.desc("record_id")).limit(HISTORY)
-    history = newest.selectExpr("sort_array(collect_list(struct(record_id, latency_ms))).latency_ms AS history")
-    return history.select(*history_statistics("history")).fillna(0.0)
 
+def _cells(records: DataFrame) -> DataFrame:
+    """All counts of the snapshot from one scan, per trend ``slide`` and ``block`` of consecutive record ids."""
+    slide = period_number(parse_instant("processed_at"), windows.TREND_SLIDE_SECONDS).alias("slide")
+    block = F.expr(f"record_id - pmod(record_id, {_IDS_PER_BLOCK}) AS block")
+    latencies = F.count("latency_ms").alias("measured"), F.expr(f"count_if(latency_ms > {SLA_MS}) AS slow")
+    counts = F.count("*").alias("total_processed"), *detection_counts(), *latencies
+    return checkpoint(records.groupBy(slide, block).agg(*counts))
 
-def _latest_closed_window(records: DataFrame) -> DataFrame:
+
+def _current_latency(records: DataFrame, cells: DataFrame) -> DataFrame:
+    """The statistics of the newest latencies. Only the last blocks of the log, which hold them, are read again."""
+    blocks = cells.where("measured > 0").groupBy("block").agg(F.sum("measured"))
+    first_id = found = 0
+    for first_id, measured in blocks.orderBy(F.desc("block")).take(HISTORY):
+        if (found := found + measured) >= HISTORY:
+            break
+    newest = records.where(f"latency_ms IS NOT NULL AND record_id >= {first_id}").orderBy(F.desc("record_id"))
+    in_order = "sort_array(collect_list(struct(record_id, latency_ms))).latency_ms AS history"
+    return newest.limit(HISTORY).selectExpr(in_order).select(*history_statistics("history")).fillna(0.0)
+
+
+def _latest_closed_window(cells: DataFrame) -> DataFrame:
     """The newest trend window that has ended, from the last few slides instead of from all windows."""
     slide = windows.TREND_SLIDE_SECONDS
     per_window = windows.TREND_SECONDS // slide
-    slides = windows.timed(records).groupBy(period_number("processed_at", slide).alias("slide"))
-    newest = slides.agg(*detection_counts()).orderBy(F.desc("slide")).limit(per_window + 1)
+    slides = cells.where("slide IS NOT NULL").groupBy("slide").agg(F.expr(f"sum({windows.DETECTIONS}) AS total"))
+    newest = slides.orderBy(F.desc("slide")).limit(per_window + 1)
     return (
-        newest.selectExpr("slide", f"{windows.DETECTIONS} AS total", "max(slide) OVER () AS running")
+        newest.selectExpr("slide", "total", "max(slide) OVER () AS running")
         .where("slide < running")
         .selectExpr("*", f"least(running, max(slide) OVER () + {per_window}) AS end_slide")
         .where(f"slide >= end_slide - {per_window}")
@@ -42,11 +58,13 @@ def _latest_closed_window(records: DataFrame) -> DataFrame:
 def metrics_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures in one row: totals and rates, current latency, and the latest trend window."""
     records = read_table(spark, data_dir, "classified_posts")
-    totals = windows.running_totals(records, F.expr(f"count_if(latency_ms > {SLA_MS}) AS slow"))
+    cells = _cells(records)
+    counts = "total_processed", "hate_count", "terruco_count", "discrimination_count", "slow"
+    totals = windows.with_toxic_rates(cells.select(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts)))
     return totals.select(
         "*",
-        _current_latency(records).select(F.struct("*")).scalar().alias("latency"),
-        _latest_closed_window(records).select(F.struct("*")).scalar().alias("trend"),
+        _current_latency(records, cells).select(F.struct("*")).scalar().alias("latency"),
+        _latest_closed_window(cells).select(F.struct("*")).scalar().alias("trend"),
     ).selectExpr(
         "* EXCEPT (slow, latency, trend)",
         "latency.avg_latency_ms",

@@ -5,7 +5,9 @@ import re
 import pytest
 
 from atalaya.cli import all_jobs
+from atalaya.operators.classify import classify
 from atalaya.operators.layout import spread
+from atalaya.sources.tables import load_lexicon, read_table
 
 
 @pytest.fixture
@@ -39,6 +41,18 @@ def test_only_the_needed_columns_are_read(plan, name, columns):
     assert f"ReadSchema: struct<{columns}>" in plan(name)
 
 
+def test_a_filter_after_classification_reaches_the_scan(spark, sample_dir, capsys):
+    classified = classify(read_table(spark, sample_dir, "raw_posts"), load_lexicon(spark, sample_dir))
+    classified.where("source = 'news' AND is_terruco").explain("formatted")
+    explained = capsys.readouterr().out
+    assert "EqualTo(source,news)" in explained and explained.count("lower(") == 1
+
+
+def test_the_snapshot_rereads_only_the_end_of_the_log(plan):
+    snapshot = plan("metrics_snapshot")
+    assert snapshot.count("PushedFilters") == snapshot.count("GreaterThanOrEqual(record_id") >= 1
+
+
 def test_repeats_of_a_post_are_dropped_before_the_shuffle(plan):
     loading = plan("load_classified_log")
     steps = operators(loading)

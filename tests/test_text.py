@@ -3,6 +3,7 @@
 import random
 import re
 import unicodedata
+from itertools import batched
 
 import pytest
 
@@ -46,8 +47,9 @@ def test_clean_equals_its_steps_one_by_one(spark, messy_texts):
 
 
 def test_fold_accents_is_canonical_decomposition_without_marks(spark, messy_texts):
-    values = [*messy_texts, "".join(map(chr, range(0xC0, 0x500))), "ﬁ ø Ł"]
-    marks = {code: None for code in range(0x3000) if unicodedata.category(chr(code)) == "Mn"}
+    composed = [letter for letter in map(chr, range(0x30000)) if not unicodedata.is_normalized("NFD", letter)]
+    values = [*messy_texts, *map(" ".join, batched(composed, 50)), "".join(map(chr, range(0xC0, 0x500))), "ﬁ ø Ł"]
+    marks = {code: None for code in range(0x30000) if unicodedata.category(chr(code)) == "Mn"}
     expected = [unicodedata.normalize("NFD", value).translate(marks) for value in values]
     assert evaluate(spark, values, text.fold_accents("value")) == expected
     assert evaluate(spark, expected, text.fold_accents("value")) == expected
