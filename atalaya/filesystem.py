@@ -84,13 +84,13 @@ class Location:
 
     def write_text(self, pieces: str | Iterable[str]) -> None:
         """Give a file new content in one step."""
-        draft = Location(self.spark, self._path.getParent().toString()) / f"_draft-{uuid.uuid4().hex}"
-        draft.create_text(pieces)
         rename = self._hadoop("Options$Rename")
         options = self.spark.sparkContext._gateway.new_array(rename, 1)
         options[0] = rename.OVERWRITE
         context = self._hadoop("FileContext").getFileContext(self._file_system.getUri(), self._file_system.getConf())
-        context.rename(draft._path, self._path, options)
+        with OwnFolder.inside(Location(self.spark, self._path.getParent().toString()), "_draft") as draft:
+            draft.create_text(pieces)
+            context.rename(draft._path, self._path, options)
 
 
 class OwnFolder(Location):

@@ -1,11 +1,12 @@
 """The five reports on the classified history. Each is a table of figures and one JSON document.
 
-A document holds only aggregates whose number doesn't grow with the posts: a row per platform, day,
-hour, party or pair of watched terms, or a top list.
+A document's short lists, per day, hour or party and the top lists, are gathered in one row. Those that
+have no such bound, per source and per pair of watched terms, are streamed into the file in order.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,10 +33,26 @@ HIGH_RISK_ABOVE = 0.4
 
 
 class Figures(NamedTuple):
-    """What a report found: its rows, and its document as a single row."""
+    """What a report found: its rows, and its document as a single row plus any named list of sorted entries."""
 
     rows: DataFrame
     document: DataFrame
+    long_list: tuple[str, DataFrame] | None = None
+
+    def json_pieces(self, provenance: str) -> Iterator[str]:
+        """The document's text. Of the long list, one partition is held at a time."""
+
+        def as_json(rows: DataFrame, *first: Column) -> DataFrame:
+            return rows.select(F.to_json(F.struct(*first, "*"), {**JSON_WRITE_OPTIONS, "ignoreNullFields": "false"}))
+
+        yield as_json(self.document, F.lit(provenance).alias("data_source")).first()[0].removesuffix("}")
+        if self.long_list:
+            name, entries = self.long_list
+            yield f',"{name}":['
+            for number, some in enumerate(batched(as_json(entries).toLocalIterator(), 10_000)):
+                yield ("," if number else "") + ",".join(entry for (entry,) in some)
+            yield "]"
+        yield "}\n"
 
 
 @dataclass(frozen=True)
@@ -53,9 +70,7 @@ class Report:
     def write(self, posts: DataFrame, provenance: str, folder: Location) -> DataFrame:
         """Compute the report from prepared posts, replace its file in one step, and return its rows."""
         figures = self.compute(posts)
-        content = F.struct(F.lit(provenance).alias("data_source"), "*")
-        text = figures.document.select(F.to_json(content, {**JSON_WRITE_OPTIONS, "ignoreNullFields": "false"}))
-        (folder / self.file_name).write_text(text.first()[0] + "\n")
+        (folder / self.file_name).write_text(figures.json_pieces(provenance))
         return figures.rows
 
 
@@ -98,11 +113,11 @@ def _historical(posts: DataFrame) -> Figures:
         F.expr("max(hate_count) FILTER (WHERE section = 'overall') AS hate_speech_total"),
         F.expr("max(terruco_count) FILTER (WHERE section = 'overall') AS terruco_total"),
         F.expr("max(avg_toxicity) FILTER (WHERE section = 'overall') AS avg_toxicity_global"),
-        _listed("by_source", f"bucket AS source, {figures}", "bucket", "section = 'source'"),
         _listed("daily_trend", f"bucket AS date, {figures}", "bucket", "section = 'day'"),
         _listed("hourly_distribution", f"try_cast(bucket AS int) AS hour, {figures}", "bucket", "section = 'hour'"),
     )
-    return Figures(rows, document)
+    sources = rows.where("section = 'source'").drop("section").withColumnRenamed("bucket", "source")
+    return Figures(rows, document, ("by_source", sources.orderBy("source")))
 
 
 def _with_hate_text(posts: DataFrame, _: Lexicon | None) -> DataFrame:
@@ -133,11 +148,9 @@ def _cooccurrence(posts: DataFrame) -> Figures:
     edges = checkpoint(shared_posts(posts.selectExpr("targets AS words")))
     nodes = degrees(edges).selectExpr("'node' AS element", "word AS word1", "'' AS word2", "degree AS weight")
     rows = edges.selectExpr("'edge' AS element", "*").unionByName(nodes)
-    document = rows.select(
-        _listed("nodes", "word1 AS id, word1 AS label, weight AS degree", "-weight, word1", "element = 'node'"),
-        _listed("edges", "word1, word2, weight AS count", "-weight, word1, word2", "element = 'edge'"),
-    )
-    return Figures(rows, document)
+    document = nodes.select(_listed("nodes", "word1 AS id, word1 AS label, weight AS degree", "-weight, word1"))
+    heaviest_first = edges.withColumnRenamed("weight", "count").orderBy(F.desc("count"), "word1", "word2")
+    return Figures(rows, document, ("edges", heaviest_first))
 
 
 def _party_sentiment(posts: DataFrame) -> Figures:
