@@ -122,7 +122,10 @@ def _attempt_all(history: History, lexicon: Lexicon, folder: Location, jobs: Seq
 
 
 def write_reports_periodically(
-    inputs: Callable[[], tuple[History, Lexicon]], folder: Location, stop: Event, interval_seconds: float = INTERVAL_SECONDS
+    inputs: Callable[[], tuple[History, Lexicon]],
+    folder: Location,
+    stop: Event,
+    interval_seconds: float = INTERVAL_SECONDS,
 ) -> None:
     """Start a run on fresh ``inputs`` now and after every interval, until ``stop`` is set. No failure ends this."""
     while not stop.is_set():

@@ -14,6 +14,10 @@ from atalaya.sources.tables import literal_path
 HISTORY_FOLDER = "compacted_history"
 
 
+def _is_finished(path: str) -> bool:
+    return path.endswith(".json") and ".inprogress" not in path
+
+
 class CompactedHistory:
     """Every archived record, with the ``file_path`` that it came from, by the UTC day of ``processed_at``.
 
@@ -26,12 +30,12 @@ class CompactedHistory:
 
     def take_in(self, archive: Location) -> None:
         """Read the finished files that no earlier run has read, and rewrite only the days that they touch."""
-        root = archive.qualified()
         arrived = new_files(archive, self.table.sources()) if archive.exists() else []
-        files = [file for file in arrived if file.path.endswith(".json") and ".inprogress" not in file.path[len(root) :]]
+        root = archive.qualified()
+        files = [file for file in arrived if _is_finished(file.path.removeprefix(root))]
         if not files:
             return
-        lines = archive.spark.read.text([literal_path(file.path) for file in files]).select("value", "_metadata.file_path")
+        lines = archive.spark.read.text([literal_path(file.path) for file in files]).select("*", "_metadata.file_path")
         records = decode_records(lines, "value", carried=["file_path"]).where("post_id IS NOT NULL")
         days = self.table.days_in(records)
         # Rebalancing gathers a small day into one file, and splits a large one among several tasks.

@@ -4,7 +4,8 @@ from atalaya.plans.common_sql import count_where, field, instant, json_object
 
 HISTORY_SUMMARY_SQL = f"""
 SELECT processed::date AS archive_date, count(*) AS records, count(DISTINCT post_id) AS distinct_posts,
-    count(DISTINCT file_path) AS source_files, {count_where(field("post", "is_hate_speech") + " = 'true'")} AS hate_count,
+    count(DISTINCT file_path) AS source_files,
+    {count_where(field("post", "is_hate_speech") + " = 'true'")} AS hate_count,
     min(processed) AS first_processed, max(processed) AS last_processed
 FROM (SELECT *, {field("post", "post_id")} AS post_id, {instant(field("post", "processed_at"))} AS processed
       FROM (SELECT file_path, {json_object("line")} AS post FROM archive_lines))

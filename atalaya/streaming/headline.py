@@ -63,8 +63,8 @@ def headline_history(latencies: DataFrame, windows: DataFrame, peaks: DataFrame)
     rolling = rolling_statistics(keyed, "lane", "message_id").drop("lane", "latency_ms")
     statistics = with_running_violations(keyed, "lane", "message_id").join(rolling, "message_id")
     minutes = "sequence(since - pmod(since, 60000000), until - 1, 60000000)"
-    shown = _updates(statistics, windows, peaks).selectExpr("*", f"explode({minutes}) AS minute").where("minute >= since")
-    latest = shown.groupBy("minute").agg(*(F.max(name).alias(name) for name in FRESH_FOR))
+    shown = _updates(statistics, windows, peaks).selectExpr("*", f"explode({minutes}) AS minute")
+    latest = shown.where("minute >= since").groupBy("minute").agg(*(F.max(name).alias(name) for name in FRESH_FOR))
     return latest.selectExpr("timestamp_micros(minute) AS as_of", *_SHOWN)
 
 

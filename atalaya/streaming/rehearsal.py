@@ -23,7 +23,7 @@ def datasets_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     is what the written historical report says about the source.
     """
     workspace, lexicon = Workspace(spark, out_dir), load_lexicon(spark, data_dir)
-    corpus = corpus_table(workspace.folder)
+    corpus, reports = corpus_table(workspace.folder), workspace.folder / "reports"
     for with_comments in (False, True):
         build_corpus(spark, data_dir, str(workspace.folder), cap, with_comments)
         # A file scan gives the same rows in the same order when it is retried, so these ids are stable.
@@ -31,12 +31,12 @@ def datasets_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None
         replay_records(records, workspace.topics)
     HateDetector(workspace, lexicon).catch_up(workspace.follow(*RAW_TOPICS, start="earliest"))
     history = History("log", decode_log(workspace.topics.read(CLASSIFIED)))
-    write_reports(history, lexicon, workspace.folder / "reports")
+    write_reports(history, lexicon, reports)
 
     key = ["origin", "source"]
     texts = corpus.read().groupBy(*key).agg(F.count("*").alias("corpus_texts"))
     figures = F.count("*").alias("posts"), *toxic_counts(), F.avg("toxicity_score").alias("avg_toxicity")
-    report = read_report(workspace.folder / "reports", HISTORICAL, "by_source array<struct<source string, total bigint>>")
+    report = read_report(reports, HISTORICAL, "by_source array<struct<source string, total bigint>>")
     reported = report.selectExpr("inline(by_source)").withColumnRenamed("total", "source_total")
     reconciled = texts.join(history.posts().groupBy(*key).agg(*figures), key, "left")
     return reconciled.join(reported, "source", "left").select(*reconciled.columns, "source_total")

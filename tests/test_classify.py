@@ -113,8 +113,8 @@ def test_overlapping_terms_all_match(spark, rule, pattern):
 @pytest.mark.parametrize("entries", [0, 2000, 2001, 20_000])
 def test_tables_and_streams_get_the_same_verdicts_from_a_lexicon_of_any_size(spark, awkward_dir, tmp_path, entries):
     table = read_table(spark, awkward_dir, "lexicon")
-    unused = spark.range(max(entries - table.count(), 0)).selectExpr("id + 100000", "'hate'", "'hate'", "md5(string(id))")
-    lexicon = Lexicon(table.union(unused))
+    unused = spark.range(max(entries - table.count(), 0))
+    lexicon = Lexicon(table.union(unused.selectExpr("id + 100000", "'hate'", "'hate'", "md5(string(id))")))
     assert_matches_sql(classify_posts(spark, awkward_dir, lexicon), CLASSIFY_POSTS_SQL, awkward_dir)
     classified = classify(stream_table(spark, awkward_dir, "raw_posts"), lexicon)
     writer = classified.selectExpr("msg_id", "post_id", *FLAT_VERDICTS).writeStream.trigger(availableNow=True)

@@ -103,7 +103,7 @@ def test_a_failing_preparation_stops_no_other_report_and_an_overlapping_run_is_r
     status = json.loads((tmp_path / STATUS_FILE).read_text())
     assert [job["ok"] for job in status["jobs"]] == [True, True, False, True, True]
     assert "another run" in status["jobs"][2]["error"] and (status["input_mode"], status["interval_s"]) == ("auto", 600)
-    panel = {row.report: (row.provenance, row.reports_ran, row.running, row.ok) for row in batch.run_panel(folder).collect()}
+    panel = {row.report: row[1:] for row in batch.run_panel(folder).drop("amount").collect()}
     assert panel.pop("graph") == (None, 4, False, False) and set(panel.values()) == {("log", 4, False, True)}
 
 

@@ -93,7 +93,7 @@ def test_kafka_records_become_messages_with_unique_ordered_ids(spark):
 
 
 def test_a_kafka_partition_beyond_the_room_in_the_ids_is_an_error(spark):
-    fetched = spark.sql("SELECT '' AS key, '' AS value, 'a' AS topic, 4096 AS partition, 0L AS offset, now() AS timestamp")
+    fetched = spark.sql("SELECT '' key, '' value, 'a' topic, 4096 AS partition, 0L AS offset, now() AS timestamp")
     with pytest.raises(PySparkException, match="4096 partitions"):
         KafkaTopics.from_records(fetched, ["a"]).collect()
 

@@ -285,9 +285,9 @@ def test_detector_outputs_agree_after_a_crash_and_a_serving_outage(spark, awkwar
 
 
 def assert_feed_has_the_newest(detector):
-    toxic = detector.archive.read().where("is_hate_speech OR is_terruco").orderBy("processed_at", "message_id").collect()
+    toxic = detector.archive.read().where("is_hate_speech OR is_terruco").orderBy("processed_at", "message_id")
     shown = detector.feed.read().orderBy("recency", ascending=False).collect()
-    assert shown and [row.record_id for row in shown] == [row.message_id for row in toxic[-100:]]
+    assert shown and [row.record_id for row in shown] == [row.message_id for row in toxic.collect()[-100:]]
 
 
 def test_a_restart_without_new_input_repairs_the_serving_tables(spark, awkward_dir, tmp_path):
@@ -387,7 +387,7 @@ def scrambled_dir(spark, awkward_dir, tmp_path_factory):
         "stream_headline_expiry",
     ],
 )
-def test_neither_file_order_nor_batch_size_changes_a_result(spark, awkward_dir, scrambled_dir, tmp_path, configure, name):
+def test_file_order_and_batch_size_change_no_result(spark, awkward_dir, scrambled_dir, tmp_path, configure, name):
     job = all_jobs()[name]
     expected = records(sql_result(stated_sql(job), awkward_dir) if stated_sql(job) else job(spark, awkward_dir))
     sizes = [file.stat().st_size for file in Path(scrambled_dir).glob("raw_messages.parquet/*")]
@@ -403,7 +403,7 @@ def test_neither_file_order_nor_batch_size_changes_a_result(spark, awkward_dir,
 def test_a_batch_rewrites_only_the_days_that_it_touches(spark, tmp_path):
     def deliver(first_id, *days):
         times = (f"2025-03-{day:02d}T23:59:30" for day in days)
-        rows = [{"record_id": n, "processed_at": time, "is_hate_speech": True} for n, time in enumerate(times, first_id)]
+        rows = [{"record_id": n, "processed_at": at, "is_hate_speech": True} for n, at in enumerate(times, first_id)]
         data_dir = write_table(tmp_path, "classified_posts", rows, f"part-{first_id}")
         peaks = all_jobs()["stream_peak_detector"](spark, data_dir, tmp_path / "out")
         assert_matches_sql(peaks, trends_sql.STREAM_PEAK_DETECTOR_SQL, data_dir)
