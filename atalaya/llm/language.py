@@ -35,10 +35,10 @@ def _plain(text: bytes) -> bytes:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """One raw-content dictionary per language."""
+    """One raw-content dictionary per language. Levels below 5 pass over the short matches that tell most."""
 
     dictionaries: dict[str, bytes]
-    level: int = 3
+    level: int = 5
 
     @cached_property
     def _compressors(self) -> list[zstandard.ZstdCompressor]:
@@ -109,4 +109,5 @@ def identify_language(docs: DataFrame, model: LanguageModel, least_margin: float
         ranking = F.when(F.col("text").rlike(_LETTER), rank("text")).otherwise(ranking)
     ranked = docs.select("doc_id", ranking.alias("ranking")).select("doc_id", "ranking.*")
     rejected = F.col("margin") < least_margin
-    return ranked.withColumns({"rejected": rejected, "lang": F.when(rejected, UNDETERMINED).otherwise(ranked.best_lang)})
+    lang = F.when(rejected, UNDETERMINED).otherwise(F.col("best_lang"))
+    return ranked.withColumns({"rejected": rejected, "lang": lang})
