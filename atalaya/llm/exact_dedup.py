@@ -2,7 +2,8 @@
 
 Texts are chunked where they are read, and only recipes are stored and grouped. An identifier is a
 shortened digest. Wherever one occurs twice, the chunks behind it are compared byte for byte, so equal
-recipes prove equal texts. Only those chunks are ever shuffled, each once per task that holds it.
+recipes prove equal texts. Only the texts that hold such chunks are read again and their distinct
+chunks shuffled. Picking them out moves no other text while their ids are few enough to be broadcast.
 """
 
 import string

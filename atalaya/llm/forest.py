@@ -56,7 +56,7 @@ class Forest:
 
 def _bootstrap(examples: DataFrame, cuts: dict[str, list[float]], label: str, growth: Growth) -> DataFrame:
     """Per ``tree`` and combination of ``bins``, how many examples were drawn and how many of them are positive."""
-    bins = F.array(*(sum((F.col(name) > cut).eqNullSafe(True).cast("int") for cut in own) for name, own in cuts.items()))
+    bins = F.array(*(F.zeroifnull(sum((F.col(name) > cut).cast("int") for cut in own)) for name, own in cuts.items()))
     binned = examples.select(bins.alias("bins"), F.col(label).alias("label"), F.xxhash64("*").alias("example"))
     chance = f"pmod(xxhash64({growth.seed}, example, tree), {2**30}) / {2**30} AS chance"
     draws = " + ".join(f"int(chance >= {level!r}D)" for level in _BOOTSTRAP_LEVELS)
@@ -103,7 +103,8 @@ def _best_splits(drawn: DataFrame, splits: dict[int, Row], level: int, tried: in
     impurity = F.expr("low * low_share * (1 - low_share) + (total - low) * high_share * (1 - high_share)")
     turn = F.dense_rank().over(node.orderBy(F.xxhash64(F.lit(growth.seed), "node", "feature")))
     rank = F.row_number().over(node.orderBy(impurity, "feature", "bin"))
-    return possible.withColumn("turn", turn).where(f"turn <= {tried}").withColumn("rank", rank).where("rank = 1").collect()
+    tried_splits = possible.withColumn("turn", turn).where(f"turn <= {tried}")
+    return tried_splits.withColumn("rank", rank).where("rank = 1").collect()
 
 
 def grow_forest(examples: DataFrame, features: Sequence[str], label: str, growth: Growth = Growth()) -> Forest:
@@ -133,6 +134,7 @@ def grow_forest(examples: DataFrame, features: Sequence[str], label: str, growth
             return share
         split = splits[node]
         name = features[split.feature]
-        return Split(name, cuts[name][split.bin], subtree(2 * node, split.low_share), subtree(2 * node + 1, split.high_share))
+        branches = subtree(2 * node, split.low_share), subtree(2 * node + 1, split.high_share)
+        return Split(name, cuts[name][split.bin], *branches)
 
     return Forest(tuple(subtree(growth.trees + tree, prior) for tree in range(growth.trees)))

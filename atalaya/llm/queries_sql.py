@@ -16,7 +16,8 @@ NEAR_COPIES_SQL = f"""
     places AS (
         SELECT doc_id, words, unnest(range(1, greatest(len(words) - 2, 2))) AS place
         FROM (SELECT doc_id, {_SPACED_WORDS} AS words FROM documents) WHERE len(words) > 0),
-    shingles AS MATERIALIZED (SELECT DISTINCT doc_id, array_to_string(words[place:place + 3], ' ') AS shingle FROM places),
+    shingles AS MATERIALIZED (
+        SELECT DISTINCT doc_id, array_to_string(words[place:place + 3], ' ') AS shingle FROM places),
     sizes AS (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
     shared AS (
         SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS n
@@ -36,7 +37,8 @@ UNIGRAM_SCORES_SQL = f"""
     counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY ALL)
     SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known,
            (SELECT coalesce(sum(c), 0)::BIGINT FROM counts) AS train_tokens,
-           sum(log10((coalesce(c, 0) + 0.1) / (SELECT coalesce(sum(c), 0) + 0.1 * (count(*) + 1) FROM counts))) AS base_score
+           sum(log10((coalesce(c, 0) + 0.1)
+                     / (SELECT coalesce(sum(c), 0) + 0.1 * (count(*) + 1) FROM counts))) AS base_score
     FROM tokens LEFT JOIN counts USING (token) GROUP BY doc_id, held_out"""
 
 BENCHMARK_OVERLAP_SQL = f"""
@@ -47,7 +49,8 @@ BENCHMARK_OVERLAP_SQL = f"""
         FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS place FROM items WHERE size > 0)),
     passages AS (
         SELECT doc_id, place, size, array_to_string(words[place:place + size - 1], ' ') AS passage
-        FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS place FROM docs, (SELECT DISTINCT size FROM windows))),
+        FROM (SELECT *, unnest(range(1, len(words) - size + 2)) AS place
+              FROM docs, (SELECT DISTINCT size FROM windows))),
     hits AS (
         SELECT doc_id, item_id::VARCHAR AS item, unnest(range(place, place + size)) AS word
         FROM passages JOIN windows USING (size, passage))

@@ -82,6 +82,7 @@ def _features(fragments: tuple[str, ...]) -> dict[str, Column]:
     known = ", ".join(f"'{fragment}'" for fragment in ("", *fragments))
     words_before = F.regexp_extract(before, rf"(?:(?<!\w)\w++\W*+){{1,{_NEIGHBOURS}}}\z", 0)
     words_after = F.regexp_extract(after, rf"\A(?:\W*+\w++){{1,{_NEIGHBOURS}}}", 0)
+    neighbours = F.concat_ws(" ", words_before, words_after)
     in_dictionary = F.size(F.call_function("filter", own_fragments, F.expr(f"fragment -> fragment IN ({known})")))
     return {
         "length": length,
@@ -92,7 +93,7 @@ def _features(fragments: tuple[str, ...]) -> dict[str, Column]:
         "harmless_path": mentions(path, HARMLESS_PATHS),
         "assigned": mentions(before, r"""[:=]\s*["']?\z"""),
         "secret_cue": mentions(words_before, rf"(?:{SECRET_CUES})(?:word|wd|orization|s)?(?![a-z])"),
-        "harmless_cue": mentions(F.concat_ws(" ", words_before, words_after), rf"(?<![a-z])(?:{HARMLESS_CUES})(?![a-z])"),
+        "harmless_cue": mentions(neighbours, rf"(?<![a-z])(?:{HARMLESS_CUES})(?![a-z])"),
     }
 
 
@@ -108,7 +109,9 @@ def train_secret_model(findings: DataFrame, dictionary: list[str], growth: Growt
     return SecretModel(fragments, grow_forest(examples, list(features), "is_secret", growth))
 
 
-def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", least_probability: float = 0.5) -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, model: SecretModel, path: str = "source", least_probability: float = 0.5
+) -> DataFrame:
     """One row per candidate: ``doc_id``, ``path``, ``start``, ``length``, ``preview``, ``probability``, ``is_secret``.
 
     The preview is the first three characters, so the result gives no secret away. A model that had no
@@ -122,5 +125,5 @@ def scan_secrets(docs: DataFrame, model: SecretModel, path: str = "source", leas
     # A generator keeps the optimiser from copying a feature's expression into every node that tests it.
     described = described.select(F.inline(F.array(F.struct("*"))))
     probability = model.forest.probability().alias("probability")
-    scored = described.select("doc_id", "path", "start", "length", F.left("value", F.lit(3)).alias("preview"), probability)
+    scored = described.select("doc_id", "path", "start", "length", F.expr("left(value, 3) AS preview"), probability)
     return scored.withColumn("is_secret", F.col("probability") >= least_probability)

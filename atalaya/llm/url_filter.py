@@ -16,7 +16,7 @@ from atalaya.operators.joins import lookup_join
 
 
 def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The winning ``rule`` and its ``verdict`` for each of the distinct rows of ``url``, ``host`` and ``path`` that has one.
+    """The winning ``rule`` and its ``verdict`` per ``url`` that has one, given its ``host`` and ``path``.
 
     Both joins are on equality: a URL offers its host's suffixes, and then its path's prefixes of just
     the lengths that the rules for that suffix have. So a host may have any number of rules and pages.
@@ -29,7 +29,8 @@ def match_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     suffixes = f"explode(array_distinct(transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n))))"
     lengths = rules.select("suffix", F.length("prefix").alias("chars")).distinct()
     offered = lookup_join(urls.selectExpr("url", "path", f"{suffixes} AS suffix"), lengths, ["suffix"])
-    fitting = lookup_join(offered.selectExpr("url", "suffix", "left(path, chars) AS prefix"), rules, ["suffix", "prefix"])
+    prefixes = offered.selectExpr("url", "suffix", "left(path, chars) AS prefix")
+    fitting = lookup_join(prefixes, rules, ["suffix", "prefix"])
     strongest = "max(struct(length(suffix || prefix), verdict = 'allow', suffix || prefix AS rule, verdict)) AS winner"
     return fitting.groupBy("url").agg(F.expr(strongest)).select("url", "winner.rule", "winner.verdict")
 
@@ -53,7 +54,7 @@ def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None
     pages = materialize(pages.select("page_id", "url", *parts, alias_links(url, F.col("html")).alias("targets")))
     links = pages.select("url", F.explode("targets").alias("target"))
     links = materialize(links if redirects is None else links.union(redirects.select("url", "target")))
-    aliases = components_of(materialize(links.select(address_of(url).alias("a"), address_of(F.col("target")).alias("b"))))
+    aliases = components_of(materialize(links.select(*(address_of(F.col(end)).alias(end) for end in links.columns))))
 
     pages = pages.drop("targets")
     linked_urls = links.selectExpr("explode(array(url, target)) AS url").select("url", *parts)

@@ -2,8 +2,12 @@
 
 Each stage takes all documents that the one before it kept. The cheap filters come first, so that the
 costlier ones see less, and every stage's result is stored as Parquet before the next one reads it.
+
+    spark-submit --py-files atalaya.zip --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA OUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from atalaya.filesystem import output_folder
@@ -15,6 +19,7 @@ from atalaya.llm.queries import pack_documents
 from atalaya.llm.rows import lower_ascii
 from atalaya.llm.similarity import Similarity
 from atalaya.llm.tables import read_table
+from atalaya.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -79,3 +84,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         result.write.parquet(str(folder / name))
         docs = spark.read.schema(result.schema).parquet(str(folder / name))
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new folder for the results of the stages")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data, arguments.out)

@@ -36,12 +36,15 @@ def benchmark_of(spark, items):
     return with_clashing_columns(spark.createDataFrame(items, "item_id long, text string").coalesce(1))
 
 
-@pytest.mark.parametrize(("matching", "broadcast_bytes"), [(Matching(), 2**20), (Matching(percent=60, sieve_bits=8), -1)])
+@pytest.mark.parametrize(
+    ("matching", "broadcast_bytes"), [(Matching(), 2**20), (Matching(percent=60, sieve_bits=8), -1)]
+)
 def test_every_occurrence_is_found_and_nothing_else(spark, configure, matching, broadcast_bytes):
     configure(BROADCAST_BYTES, broadcast_bytes)
     chance, vocabulary = random.Random(0), ["ab", "Cd", "ñu", "Ñu", "7"]
     passages = [chance.choices(vocabulary, k=size) for size in (25, 14, 10, 9, 5)]
-    items = [*enumerate(map(" ".join, passages), 8), (8, "rare"), (30, "two words"), (None, "no id"), (31, "?!"), (32, None)]
+    items = [*enumerate(map(" ".join, passages), 8), (8, "rare"), (30, "two words")]
+    items += [(None, "no id"), (31, "?!"), (32, None)]
     texts = ["RARE", "two", "words two-words", "there is no_id", *map(" ".join, passages)]
     for _ in range(120):
         words = chance.choice(passages)[chance.randrange(4) :][: chance.randrange(7, 25)]

@@ -40,7 +40,8 @@ def sequence_count(rows, capacity):
 
 
 def pieces_of(spark, lengths):
-    return spark.createDataFrame([(n, 0, size) for n, size in enumerate(lengths)], "doc_id long, piece int, length long")
+    rows = [(number, 0, length) for number, length in enumerate(lengths)]
+    return spark.createDataFrame(rows, "doc_id long, piece int, length long")
 
 
 def test_best_fit_takes_the_fullest_bin_with_room():
@@ -53,7 +54,7 @@ def test_best_fit_takes_the_fullest_bin_with_room():
 
 def test_encoding_by_words_gives_the_tokenizers_own_ids():
     chance, tokenizer = random.Random(0), Tokenizer.from_file(tokenizer_file())
-    parts = ["It's", "ΟΔΟΣ", "e", "́", " ", " ", "\n", "\xa0", "\x1c", "12", "<|endoftext|>", "İ", "😀", "?!", "\x01"]
+    parts = ["It's", "ΟΔΟΣ", "12", "?!", "<|endoftext|>", *"e\u0301  \n\xa0\x1cİ😀\x01"]
     encoder = WordEncoder(tokenizer.to_str())
     for usable in (parts[:-1], parts):
         texts = ["".join(chance.choices(usable, k=chance.randrange(12))) for _ in range(500)]
@@ -80,7 +81,7 @@ def test_null_lengths_and_clashing_columns_are_placed_and_misfits_refused(spark)
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "byte_bpe_50k.json"])
 def test_odd_rows_can_be_read_back_from_the_sequences(spark, name):
-    pieces = tokenize_pieces(odd_documents(spark), tokenizer_file(name), 512, 1, drops_white_space=name == TOKENIZER_FILE)
+    pieces = tokenize_pieces(odd_documents(spark), tokenizer_file(name), 512, 1, name == TOKENIZER_FILE)
     packed = pack_pieces(pieces, 512)
     sequences, rows = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}, packed.collect()
     read_back = [(*row[:4], bytes(sequences[row.sequence_id][4 * row.offset :][: 4 * row.length])) for row in rows]

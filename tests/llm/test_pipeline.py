@@ -29,7 +29,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, sample_dir, tmp_path)
     assert all(table.column_names == list(docs[0]) for table in stored[:-1]) and "sequence_id" in packed.columns
     ids = [{row["doc_id"] for row in docs}, *(set(table["doc_id"].to_pylist()) for table in stored)]
     assert all(after <= before for before, after in pairwise(ids))
-    assert [{key for key in before - after if key < 0} for before, after in pairwise(ids)] == [{-7}, {-3}, {-4}, {-6}, set()]
+    removed = [{key for key in before - after if key < 0} for before, after in pairwise(ids)]
+    assert removed == [{-7}, {-3}, {-4}, {-6}, set()]
 
 
 @pytest.mark.parametrize("condition", ["true", "false"])

@@ -66,7 +66,8 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
     chance, words = random.Random(0), ["a", "b", "c", "never-seen"]
     training = [" ".join(chance.choices("abc", [5, 2, 1], k=chance.randrange(6))) for _ in range(60)]
     probes = ["", *words, *(f"{one} {other}" for one in words for other in words)]
-    scored = score_documents(documents(spark, enumerate(probes + training)), F.col("doc_id") >= 21, PitmanYor(samples=2))
+    docs = documents(spark, enumerate(probes + training))
+    scored = score_documents(docs, F.col("doc_id") >= 21, PitmanYor(samples=2))
     chances = 10 ** np.array([row.score for row in sorted(scored.collect())[:21]])
     single, steps = chances[1:5], chances[5:].reshape(4, 4) / chances[1:5, None]
     assert chances[0] + single @ np.linalg.solve(np.eye(4) - steps, np.ones(4)) == pytest.approx(1, abs=1e-5)

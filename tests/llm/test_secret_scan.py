@@ -55,7 +55,8 @@ def test_false_positives_are_removed_from_unseen_documents(spark, model):
 
 def test_candidates_have_their_places_and_neighbours(spark):
     text = f"{'a' * 16} 😀 ñ pwd = 'p@ss.w0rd!' short {'b' * 20}==\n{prose(1, 5000)} {'a' * 16}"
-    found = find_candidates(documents(spark, [(1, text)] * 2).withColumn("source", F.lit("p"))).orderBy("start").collect()
+    docs = documents(spark, [(1, text)] * 2).withColumn("source", F.lit("p"))
+    found = find_candidates(docs).orderBy("start").collect()
     assert [(row.start, row.value) for row in found] == [
         (match.start(), match[0]) for match in re.finditer(CANDIDATE.replace("[:=] ?.", "= ."), text)
     ]
@@ -64,7 +65,7 @@ def test_candidates_have_their_places_and_neighbours(spark):
 
 def test_odd_rows_and_empty_tables_are_scanned(spark, model):
     docs = odd_documents(spark).withColumn("source", F.lit(None))
-    assert [(*row[:5], row.is_secret) for row in scan_secrets(docs, model).collect()] == [(5, None, 0, 50_000, "xxx", False)]
+    assert scan_secrets(docs, model).drop("probability").collect() == [(5, None, 0, 50_000, "xxx", False)]
     assert scan_secrets(docs.limit(0), model).collect() == []
 
 

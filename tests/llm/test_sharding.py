@@ -36,7 +36,8 @@ def test_the_order_is_random_and_depends_on_the_seed_alone(spark):
 def test_the_files_hold_the_rows_in_the_order_of_their_slots(spark, tmp_path):
     sharded = shuffle_into_shards(documents(spark, ((n, f"text {n}") for n in range(500))), 3, bucket_bytes=9000)
     assert_even_and_gapless(write_shards(sharded, tmp_path / "shards").collect(), 3)
-    rows = [row for file in sorted(tmp_path.glob("shards/shard=1/*.parquet")) for row in pq.read_table(file).to_pylist()]
+    files = sorted(tmp_path.glob("shards/shard=1/*.parquet"))
+    rows = [row for file in files for row in pq.read_table(file).to_pylist()]
     assert [row["slot"] for row in rows] == list(range(167))
     assert all(row["text"] == f"text {row['doc_id']}" for row in rows)
 

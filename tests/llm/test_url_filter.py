@@ -46,7 +46,8 @@ def test_links_resolve_as_in_a_browser(spark):
 
 def test_canonical_links_and_refreshes_are_found_anywhere_but_in_comments(spark):
     html = f"""<LINK HREF='/a?x=1&amp;y=2' REL=canonical><link rel="stylesheet" href="/b"><!-- {canonical("/c")} -->
-        {"<p>filler <" * 50_000}<meta content="0; URL=/d" http-equiv="Refresh"><meta http-equiv="refresh" content="5">"""
+        {"<p>filler <" * 50_000}<meta content="0; URL=/d" http-equiv="Refresh">
+        <meta http-equiv="refresh" content="5">"""
     found = evaluate(spark, [html, ""], alias_links(F.lit("http://a.example/"), F.col("value")))
     assert found == [["http://a.example/a?x=1&y=2", "http://a.example/d"], []]
 
