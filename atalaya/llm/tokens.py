@@ -5,20 +5,20 @@ from functools import cached_property
 from itertools import batched, chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from atalaya.llm.batches import from_binary, map_batches, offsets_of, owners_of, text_slices, to_binary
+from atalaya.llm.batches import from_binary, map_batches, offsets_of, owners_of, spans, text_slices, to_binary
+from atalaya.llm.words import Words
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 _ID = "<u4"
-_SLICE_BYTES = 4 * 2**20
-_CACHE_BYTES = 160 * 2**20
-_CACHE_ENTRY_BYTES = 130
+_SLICE_BYTES = 2**20
+_CACHE_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 256
 _WORD_MARK = "\x01"
 
@@ -49,12 +49,19 @@ class TextEncoder:
 
 
 class WordEncoder(TextEncoder):
-    """For tokenizers that drop white space: encodes each distinct word once and remembers it, within a bound."""
+    """For tokenizers that drop white space: encodes each distinct word once and remembers it, within a bound.
+
+    Words are recognised by their 64-bit ``hashes``, kept in ascending order. ``numbers`` says which run of
+    ``ids`` belongs to each.
+    """
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        self.known: dict[str, bytes] = {}
-        self.known_bytes = 0
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes, self.numbers = np.empty(0, np.uint64), np.empty(0, np.int32)
+        self.ids, self.offsets = np.empty(0, _ID), np.zeros(1, np.int64)
 
     @cached_property
     def mark_ids(self) -> list[int]:
@@ -68,23 +75,30 @@ class WordEncoder(TextEncoder):
             return self._encode_each(words)
         return np.delete(ids, marks), np.concatenate([[0], marks - np.arange(len(marks))])
 
-    def _look_up(self, words: list[str]) -> pa.Array:
-        if self.known_bytes > _CACHE_BYTES:
-            self.known, self.known_bytes = {}, 0
-        found = list(map(self.known.get, words))
-        for places in batched((place for place, ids in enumerate(found) if ids is None), _WORDS_PER_CALL):
-            new_words = [words[place] for place in places]
-            for place, word, ids in zip(places, new_words, to_binary(*self._encode_words(new_words)).to_numpy(False)):
-                found[place] = self.known[word] = ids
-                self.known_bytes += _CACHE_ENTRY_BYTES + len(word) + len(ids)
-        return pa.array(found, pa.large_binary())
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        encoded = [self._encode_words(list(some)) for some in batched(words, _WORDS_PER_CALL)]
+        sizes = np.concatenate([np.diff(offsets) for _, offsets in encoded])
+        places = np.searchsorted(self.hashes, hashes)
+        self.numbers = np.insert(self.numbers, places, len(self.hashes) + np.arange(len(hashes)))
+        self.hashes = np.insert(self.hashes, places, hashes)
+        self.offsets = np.concatenate([self.offsets, len(self.ids) + np.cumsum(sizes)])
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in encoded)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts)
-        numbered = words.flatten().dictionary_encode()
-        distinct_words = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, word_offsets = from_binary(self._look_up(distinct_words).take(numbered.indices), _ID)
-        return ids, word_offsets[offsets_of(words.value_lengths().to_numpy())]
+        if sum(part.nbytes for part in (self.hashes, self.numbers, self.ids, self.offsets)) > _CACHE_BYTES:
+            self._forget()
+        words = Words.of(texts, fold_case=False)
+        word, hashes = pd.factorize(words.hashes, sort=True)
+        example = np.empty(len(hashes), np.int64)
+        example[word] = np.arange(len(word))
+        new = np.searchsorted(self.hashes, hashes) == np.searchsorted(self.hashes, hashes, side="right")
+        if new.any():
+            self._learn(hashes[new], words.spelled(example[new]).cast(pa.string()).to_numpy(False).tolist())
+        numbers = self.numbers[np.searchsorted(self.hashes, hashes)]
+        starts, sizes = self.offsets[numbers], self.offsets[numbers + 1] - self.offsets[numbers]
+        distinct_ids = to_binary(self.ids[spans(starts, sizes)], offsets_of(sizes))
+        ids, word_offsets = from_binary(distinct_ids.take(word), _ID)
+        return ids, word_offsets[words.offsets]
 
 
 def tokenize_pieces(

@@ -45,27 +45,30 @@ def _hash_words(data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
 
 @dataclass(frozen=True)
 class Words:
-    """The words of several texts in a row. Text ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``."""
+    """The words of several texts in a row. Text ``i`` has those from ``offsets[i]`` to ``offsets[i + 1]``.
+
+    Words are compared as they stand in ``folded``: the ``data``, by default with A to Z in lower case.
+    """
 
     data: bytes
+    folded: bytes
     starts: np.ndarray
     ends: np.ndarray
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, separators: bytes = WHITE_SPACE) -> "Words":
+    def of(cls, texts: pa.Array, separators: bytes = WHITE_SPACE, fold_case: bool = True) -> "Words":
         """Split texts at runs of ASCII separators, of which the space is one. A null text has no words."""
         spaced = pc.binary_join_element_wise(texts.cast(pa.binary()).fill_null(b""), b"", b" ")
         content, text_offsets = from_binary(spaced, "u1")
         data = b"".join([b" ", content.data, b" " * 7])
         in_word = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
         starts, ends = (np.flatnonzero(in_word[1:] != in_word[:-1]) + 1).reshape(-1, 2).T.copy()
-        return cls(data, starts, ends, np.searchsorted(starts, text_offsets + 1))
+        return cls(data, data.lower() if fold_case else data, starts, ends, np.searchsorted(starts, text_offsets + 1))
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """One hash per word, after lower-casing A to Z."""
-        return _hash_words(self.data.lower(), self.starts, self.ends - self.starts)
+        return _hash_words(self.folded, self.starts, self.ends - self.starts)
 
     @cached_property
     def counts(self) -> np.ndarray:
@@ -81,9 +84,9 @@ class Words:
         return np.repeat(self.offsets[1:], self.counts) - np.arange(len(self.starts))
 
     def spelled(self, indices: np.ndarray) -> pa.Array:
-        """The bytes of the words at these indices, with A to Z in lower case."""
+        """The bytes of the words at these indices."""
         bounds = np.concatenate([[0], np.column_stack([self.starts, self.ends]).ravel()])
-        gaps_and_words = to_binary(np.frombuffer(self.data.lower(), np.uint8), bounds)
+        gaps_and_words = to_binary(np.frombuffer(self.folded, np.uint8), bounds)
         return gaps_and_words.take(2 * indices + 1)
 
     def grams(self, width: int, symbols: np.ndarray | None = None) -> np.ndarray:
