@@ -6,6 +6,7 @@ hinge-loss model is fitted on those vectors by dual coordinate descent (Hsieh et
 """
 
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from atalaya.filesystem import materialize
-from atalaya.llm.batches import bounded_ranges, from_binary, owners_of, run_starts, text_function, to_binary
+from atalaya.llm.batches import (
+    bounded_ranges,
+    from_binary,
+    map_batches,
+    owners_of,
+    run_starts,
+    text_function,
+    to_binary,
+)
 from atalaya.llm.words import Words, mix
 from atalaya.operators.groups import first_per_key
 
@@ -35,7 +44,7 @@ class Training:
     """How a model is fitted.
 
     It learns from a random sample of at most ``max_examples`` labelled documents, each in full, that
-    together have at most ``max_indicators`` indicators. These two bound the memory of the fit.
+    together have at most ``max_indicators`` indicators. These two bound the memory of the fitting task.
     """
 
     max_examples: int = 20_000
@@ -149,15 +158,25 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, training: Training =
         "doc_id", "lowest > 0 AS good", f"xxhash64({training.seed}, doc_id) AS draw"
     )
     present = drawn.join(docs.select("doc_id").distinct(), "doc_id", "semi")
-    sample = docs.select("doc_id", "text").join(F.broadcast(present.orderBy("draw").limit(training.max_examples)), "doc_id")
+    picked = present.orderBy("draw").limit(training.max_examples)
+    texts = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
     encode = text_function(docs.sparkSession, lambda texts: to_binary(*indicators(texts)), "binary")
-    one_text_each = first_per_key(sample, ["draw"], F.xxhash64("text"))
+    one_text_each = first_per_key(texts, ["draw"], F.xxhash64("text"))
     examples = materialize(one_text_each.select("draw", "good", encode("text").alias("features")))
 
     so_far = F.sum(F.octet_length("features") / 4).over(Window.orderBy("draw"))
     affordable = examples.select("draw", so_far.alias("so_far")).where(F.col("so_far") <= training.max_indicators)
-    chosen = examples.join(F.broadcast(affordable), "draw", "semi").toArrow().sort_by("draw")
-    return fit(*from_binary(chosen["features"], "<i4"), chosen["good"].to_numpy(), training)
+    chosen = examples.join(F.broadcast(affordable), "draw", "semi").coalesce(1).sortWithinPartitions("draw")
+
+    def fit_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := list(batches):
+            sample = pa.Table.from_batches(parts)
+            model = fit(*from_binary(sample["features"], "<i4"), sample["good"].to_numpy(), training)
+            yield pa.record_batch({"vectors": [model.ratios.tobytes() + model.weights.tobytes()], "bias": [model.bias]})
+
+    fitted = map_batches(chosen, fit_sample, "vectors binary, bias double").collect()
+    vectors, bias = fitted[0] if fitted else (bytes(8 * 2**_FEATURE_BITS), 0.0)
+    return QualityModel(*np.frombuffer(vectors, np.float32).reshape(2, -1), bias)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
