@@ -97,7 +97,7 @@ class FolderTopics:
         first, last = sequence.selectExpr("min(message_id)", "max(message_id)").first()
 
         def following(earlier: dict) -> dict:
-            shift = earlier.get("next_id", 0) - first
+            shift = max(earlier.get("next_id", first) - first, 0)
             return {"shift": shift, "next_id": last + shift + 1}
 
         return f"shift_{Ledger(self.folder / '_ids').append(following)['shift']}"

@@ -26,9 +26,9 @@ def datasets_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     corpus, reports = corpus_table(workspace.folder), workspace.folder / "reports"
     for with_comments in (False, True):
         build_corpus(spark, data_dir, str(workspace.folder), cap, with_comments)
+        record = F.struct("*", F.col("text").alias("content")).alias("record")
         # A file scan gives the same rows in the same order when it is retried, so these ids are stable.
-        records = corpus.read().select(F.monotonically_increasing_id().alias("line_id"), F.struct("*").alias("record"))
-        replay_records(records, workspace.topics)
+        replay_records(corpus.read().select(F.monotonically_increasing_id().alias("line_id"), record), workspace.topics)
     HateDetector(workspace, lexicon).catch_up(workspace.follow(*RAW_TOPICS, start="earliest"))
     history = History("log", decode_log(workspace.topics.read(CLASSIFIED)))
     write_reports(history, lexicon, reports)
