@@ -19,6 +19,7 @@ RAW_TWEETS = "raw-tweets"
 RAW_COMMENTS = "raw-comments"
 RAW_TOPICS = (RAW_TWEETS, RAW_COMMENTS)
 CLASSIFIED = "classified-hate"
+REJECTED = "rejected-messages"
 # Metrics and alerts have one topic per record shape, so that each can be read with one schema.
 TREND_METRICS = "metrics-trends"
 EVENT_TIME_METRICS = "metrics-event-time"

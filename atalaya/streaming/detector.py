@@ -22,10 +22,10 @@ from atalaya.operators.matching import Lexicon
 from atalaya.operators.windows import RATE_SERIES
 from atalaya.schemas import VERDICTS
 from atalaya.sources.classified import ARCHIVE_FOLDER
-from atalaya.sources.posts import QUARANTINED_MESSAGE, rejected_message, with_post
+from atalaya.sources.posts import rejected_message, with_post
 from atalaya.sources.stores import StoredTable
 from atalaya.sources.tables import load_lexicon, stream_table
-from atalaya.sources.topics import CLASSIFIED, as_messages, read_payloads
+from atalaya.sources.topics import CLASSIFIED, REJECTED, as_messages, read_payloads
 from atalaya.streaming.counters import FEED_ENTRY, FEED_LENGTH, expires_at, feed_entries
 from atalaya.streaming.job import StreamJob, Workspace, cached, keep_newest
 
@@ -58,7 +58,7 @@ _Update = Callable[[StoredTable, DataFrame, int], None]
 class HateDetector(StreamJob):
     """Classifies raw messages and feeds the classified topic, the archive, the counters and the live feed.
 
-    Unreadable messages go to a quarantine log. ``processed_at`` is a message's arrival at the broker,
+    Unreadable messages go to a topic of their own. ``processed_at`` is a message's arrival at the broker,
     so a replay gives the same records; with ``wall_clock`` it is the time of its micro-batch.
 
     While the detector runs continuously, no message waits for the counters and the feed: they follow
@@ -73,7 +73,6 @@ class HateDetector(StreamJob):
         self.rules = rules
         self.clock = "current_timestamp()" if wall_clock else "received_at"
         self.archive = workspace.log(ARCHIVE_FOLDER, DETECTED_POST, "json")
-        self.quarantine = workspace.log(f"quarantine/{self.name}", QUARANTINED_MESSAGE)
         self.counters = workspace.table("detector_counters", COUNTER)
         self.feed = workspace.table("detector_feed", FEED_ENTRY)
 
@@ -93,19 +92,13 @@ class HateDetector(StreamJob):
         with cached(classified):
             records = classified.where("rejected IS NULL").drop("rejected")
             outputs = [
-                partial(self.publish, records, batch_id),
+                partial(self.publish, classified, batch_id),
                 partial(self.archive.append, records, self.batch_name(batch_id)),
-                partial(self._set_aside, classified, batch_id),
             ]
             if not self.workspace.interval:
                 outputs += [partial(self._serve, *served, records, batch_id) for served in self._served()]
             run_together(self.workspace.spark, *outputs)
 
-    def _set_aside(self, classified: DataFrame, batch_id: int) -> None:
-        rejected = classified.where("rejected IS NOT NULL").select("rejected.*")
-        if not rejected.isEmpty():
-            self.quarantine.append(rejected, self.batch_name(batch_id))
-
     def _classify(self, messages: DataFrame) -> DataFrame:
         posts = with_post(messages, _DECODED).withColumn("rejected", rejected_message())
         posts = posts.selectExpr(
@@ -120,12 +113,15 @@ class HateDetector(StreamJob):
         timed = posts.withColumn("latency_ms", delivery_latency_ms("timestamp", "processed_at"))
         return classify(timed, self.lexicon, self.rules)
 
-    def publish(self, records: DataFrame, batch_id: int) -> None:
+    def publish(self, classified: DataFrame, batch_id: int) -> None:
+        """Send the verdicts and the unreadable messages to their topics, in one write."""
+        readable = F.expr("rejected IS NULL")
+        record = to_json_line(F.expr("* EXCEPT (rejected)"))
         messages = as_messages(
-            records,
-            CLASSIFIED,
+            classified,
+            F.when(readable, CLASSIFIED).otherwise(REJECTED),
             key=non_empty("post_id"),
-            payload=to_json_line("*"),
+            payload=F.when(readable, record).otherwise(to_json_line("rejected.*")),
             sequence=F.col("message_id"),
             sent_at=F.col("processed_at"),
         )
@@ -157,13 +153,14 @@ class HateDetector(StreamJob):
     def reconcile(self) -> DataFrame:
         """Per raw partition, what each output holds; in a sound run the first three counts agree."""
         partition = "topic", "partition_no"
-        published = read_payloads(self.topics, CLASSIFIED, "topic string, partition_no int, message_id bigint")
+        origin = "topic string, partition_no int, message_id bigint"
+        published, rejected = (read_payloads(self.topics, topic, origin).distinct() for topic in (CLASSIFIED, REJECTED))
         counters = self.counters.read().where("scope = 'partition'").withColumnRenamed("name", "topic")
         outputs = (
             self.archive.read().selectExpr(*partition, "1L AS archived"),
-            published.distinct().selectExpr(*partition, "1L AS published"),
+            published.selectExpr(*partition, "1L AS published"),
             counters.selectExpr(*partition, "total AS counted", "hate AS hate_count"),
-            self.quarantine.read().selectExpr(*partition, "1L AS rejected"),
+            rejected.selectExpr(*partition, "1L AS rejected"),
         )
         rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)
         counts = rows.drop(*partition).columns

@@ -37,6 +37,14 @@ _LOCAL_CHECKPOINT_SETTINGS = {
     ),
 }
 
+# A running job's batch is usually a few tiny files. One task for them all also writes one file per output.
+_LIVE_SETTINGS = {
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.sql.files.maxPartitionBytes": "4m",
+    "spark.sql.files.openCostInBytes": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 class Workspace:
     """Where a set of streaming jobs keeps its checkpoints, serving tables, logs and topics.
@@ -105,7 +113,8 @@ class StreamJob(ABC):
     def query_settings(self) -> dict[str, str]:
         """Session settings that hold for this job's query alone."""
         on_local_disk = self.checkpoint.qualified().startswith("file:")
-        return unless_set(self.workspace.spark, _LOCAL_CHECKPOINT_SETTINGS) if on_local_disk else {}
+        defaults = _LOCAL_CHECKPOINT_SETTINGS if on_local_disk else {}
+        return unless_set(self.workspace.spark, defaults | _LIVE_SETTINGS if self.workspace.interval else defaults)
 
     def start(self, stream: DataFrame) -> StreamingQuery:
         interval = self.workspace.interval
@@ -150,7 +159,7 @@ class StreamJob(ABC):
 
 
 class CountingJob(StreamJob):
-    """A streaming aggregation whose state stays small, whatever the volume of posts and however long it runs.
+    """A streaming aggregation by window or by platform, whose state is small whatever the volume of posts.
 
     Rows are summed where they are read. Every state partition costs a commit and an output file in
     each batch, so there are only a few of them, also on a large cluster.
