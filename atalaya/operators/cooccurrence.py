@@ -42,7 +42,7 @@ def _weigh(pairs: DataFrame) -> DataFrame:
 
 def _count_pairs(sets: DataFrame, long_post_words: int) -> DataFrame:
     is_long = F.size("words") > long_post_words
-    return _weigh(_pairs(sets.where(~is_long)).unionByName(tiled_pairs(sets.where(is_long), long_post_words)))
+    return _weigh(_pairs(sets.where(~is_long)).unionByName(tiled_pairs(sets.where(is_long), max(long_post_words, 1))))
 
 
 def shared_posts(posts: DataFrame) -> DataFrame:
