@@ -11,7 +11,6 @@ from atalaya.functions.text import or_unknown
 from atalaya.functions.times import MINUTE, period_start, plus_seconds
 from atalaya.functions.verdicts import is_toxic
 from atalaya.operators import windows
-from atalaya.sources.stores import StoredTable
 from atalaya.sources.tables import stream_table
 from atalaya.streaming.job import CountingJob, StreamJob, TimeSeriesJob, Workspace, keep_newest
 
