@@ -1,9 +1,14 @@
 """Connected components of links between documents or addresses, and looking them up."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from atalaya.filesystem import materialize
+from atalaya.llm.batches import map_batches
 from atalaya.operators.graph import connected_components
 from atalaya.operators.joins import lookup_join
 
@@ -14,6 +19,31 @@ def components_of(links: DataFrame) -> DataFrame:
     return materialize(connected_components(edges).toDF("node", "component"))
 
 
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Tie every node of a task's links directly to the smallest one that those links lead to."""
+    ends = [np.column_stack([column.to_numpy() for column in batch.columns]) for batch in batches]
+    nodes, links = np.unique(np.concatenate([np.empty((0, 2), np.int64), *ends]), return_inverse=True)
+    roots = np.arange(len(nodes))
+    while len(links := links[links[:, 0] != links[:, 1]]):
+        np.minimum.at(roots, links.max(axis=1), links.min(axis=1))
+        while not np.array_equal(roots, further := roots[roots]):
+            roots = further
+        links = roots[links]
+    yield pa.record_batch({"node": nodes, "component": nodes[roots]})
+
+
+def numbered_components(links: DataFrame, task_links: int) -> DataFrame:
+    """:func:`components_of` for nodes that are numbers, in fewer passes.
+
+    Each task first contracts its share of at most about ``task_links`` links into stars. Only what then
+    still spans several tasks is left to the passes over the whole graph.
+    """
+    links = materialize(links)
+    tasks = links.count() // task_links + 1
+    stars = materialize(map_batches(links.repartition(tasks), _stars, "node long, component long"))
+    return components_of(stars) if tasks > 1 else stars
+
+
 def with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
     """Set ``component`` to that of the column ``node``. A node without links is its own component."""
     found = lookup_join(rows, components.toDF(node, "smallest"), [node], "left")

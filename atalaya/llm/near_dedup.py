@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from atalaya.filesystem import materialize
 from atalaya.llm.batches import arrow_function, bounded_ranges, from_binary, map_batches, text_slices, to_binary
-from atalaya.llm.components import components_of, with_component
+from atalaya.llm.components import numbered_components, with_component
 from atalaya.llm.parcels import PARCELS, Inbox, deal, deliver, records
-from atalaya.llm.rows import apply_verdicts, broadcast_if_small, id_key, row_key, texts_with_ids
+from atalaya.llm.rows import apply_verdicts, id_key, row_key, texts_with_ids
 from atalaya.llm.similarity import SHINGLE, Similarity, is_among, set_digests, shingle_sets, sketch_rows, spanning_links
 from atalaya.operators.groups import first_per_key
-from atalaya.operators.joins import lookup_join, salted_join
+from atalaya.operators.joins import broadcast_if_small, lookup_join, salted_join
 
 _USE = np.dtype([("shingle", SHINGLE), ("node", "<i8"), ("component", "<i8")])
 _USES_PER_BATCH = 64
@@ -52,7 +52,7 @@ def _sketch_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "row_key struct<doc_id: long, hash: long>, n_shingles long, digest binary, registers binary"
     sketched = map_batches(docs.select(row_key(), "text"), sketch, schema)
     rows = materialize(sketched.select("*", "row_key.doc_id", F.monotonically_increasing_id().alias("row_no")))
-    same_set = rows.where("n_shingles > 0").groupBy("digest").agg(F.min("row_no").alias("node"), F.count("*").alias("n"))
+    same_set = rows.where("n_shingles > 0").groupBy("digest").agg(F.expr("min(row_no) AS node"), F.expr("count(*) n"))
     rows = lookup_join(rows, materialize(same_set.where("n > 1").drop("n")), ["digest"], "left")
     return rows.withColumn("node", F.coalesce("node", "row_no"))
 
@@ -60,8 +60,8 @@ def _sketch_documents(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _bucket_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``bucket``, ``node`` and the bucket's smallest node as ``pivot``, for all buckets with two or more nodes."""
     width = 2 * similarity.band_registers
-    bands = [F.xxhash64(F.lit(band), F.substring("registers", band * width + 1, width)) for band in range(similarity.bands)]
-    members = sets.select("node", F.explode(F.array(*bands)).alias("bucket"))
+    bands = (f"xxhash64({band}, substring(registers, {band * width + 1}, {width}))" for band in range(similarity.bands))
+    members = sets.selectExpr("node", f"explode(array({', '.join(bands)})) AS bucket")
     buckets = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("n"))
     return materialize(lookup_join(members, materialize(buckets.where("n > 1").drop("n")), ["bucket"]))
 
@@ -136,7 +136,8 @@ def _private_counts(sets: DataFrame, shards: int, batch_shingles: int) -> DataFr
         yield pa.table({"node": nodes, "private": private})
 
     parcels = map_batches(sets.select("node", "component", "n_shingles", "shingles"), send, PARCELS)
-    return deliver(parcels, count, "node long, private long").groupBy("node").agg(F.sum("private").alias("private"))
+    counts = deliver(parcels, count, "node long, private long")
+    return counts.groupBy("node").agg(F.sum("private").alias("private"))
 
 
 def _with_first_component(members: DataFrame) -> DataFrame:
@@ -176,9 +177,10 @@ def _remaining_links(members: DataFrame, sets: DataFrame, similarity: Similarity
     sets = sets.join(broadcast_if_small(nodes), "node")
     shards = 1 + (sets.select(F.sum("n_shingles")).first()[0] or 0) // tile_shingles
     counted = sets.join(_private_counts(sets, shards, tile_shingles), "node", "left")
-    hopeful = materialize(counted.where(f"100 * (n_shingles - zeroifnull(private)) >= {similarity.percent} * n_shingles"))
+    may_reach = f"100 * (n_shingles - zeroifnull(private)) >= {similarity.percent} * n_shingles"
+    hopeful = materialize(counted.where(may_reach))
     touching = _with_first_component(undecided.join(hopeful, "node", "semi"))
-    families = components_of(touching.select("component", "first").distinct())
+    families = numbered_components(touching.select("component", "first").distinct(), tile_shingles)
 
     def compare(tile: pa.Table) -> pa.Table:
         links = np.array(list(spanning_links(tile, similarity)), np.int64).reshape(-1, 2)
@@ -194,9 +196,9 @@ def _group_rows(docs: DataFrame, similarity: Similarity, tile_shingles: int) ->
     members = _bucket_members(distinct_sets, similarity)
     candidates = materialize(distinct_sets.join(members.select("node").distinct(), "node", "semi"))
     sets = _with_shingles(docs, candidates, similarity)
-    early = components_of(_pivot_links(members, sets, similarity))
+    early = numbered_components(_pivot_links(members, sets, similarity), tile_shingles)
     placed = with_component(members.drop("pivot"), "node", early)
-    late = components_of(_remaining_links(placed, sets, similarity, tile_shingles))
+    late = numbered_components(_remaining_links(placed, sets, similarity, tile_shingles), tile_shingles)
 
     rows = rows.select("row_key", "doc_id", "row_no", "n_shingles", "node")
     rows = materialize(with_component(with_component(rows, "node", early), "component", late))
@@ -218,7 +220,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity(), til
 
     Words lie between ASCII white space, with A to Z in lower case. Rows that a chain of near copies
     connects form a group, of which exactly one row is kept: the one with the smallest ``doc_id``, which
-    is ``component_id``. A task compares about twice ``tile_shingles`` shingles at a time.
+    is ``component_id``. A task holds about twice ``tile_shingles`` shingles, or as many ends of links.
 
     A text that is null or has no words is a group of its own. Texts of any length count in full. A
     null id comes last. Of rows that tie, repeated rows among them, one is kept; an id that is shared by

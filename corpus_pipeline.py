@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from atalaya.filesystem import output_folder
 from atalaya.llm.decontamination import drop_contaminated
 from atalaya.llm.exact_dedup import drop_exact_copies
+from atalaya.llm.memory import economize
 from atalaya.llm.near_dedup import drop_near_copies
 from atalaya.llm.quality import drop_low_quality, train_quality_model
 from atalaya.llm.queries import pack_documents
@@ -27,6 +28,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Null and empty texts all get the same verdict. Repeated rows and all columns pass unchanged.
     """
+    economize(spark)
     model = train_quality_model(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, model)
 
@@ -36,6 +38,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     A null text equals the empty one, a null id is the smallest, and all columns pass unchanged.
     """
+    economize(spark)
     return drop_exact_copies(docs, lower_ascii)
 
 
@@ -44,6 +47,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     Texts without words all stay, a null id comes last, and all columns pass unchanged.
     """
+    economize(spark)
     return drop_near_copies(docs, Similarity(shingle_words=5, percent=80))
 
 
@@ -52,6 +56,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without words stay. Clean repeated rows and all columns pass unchanged.
     """
+    economize(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -60,6 +65,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
     A null or empty text is a single end token, repeated rows are all placed, and other columns are ignored.
     """
+    economize(spark)
     return pack_documents(docs)
 
 

@@ -2,8 +2,11 @@
 
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 
+import pytest
+
+from atalaya.llm.components import numbered_components
 from atalaya.llm.near_dedup import drop_near_copies, find_near_copies
 from atalaya.llm.queries import near_copies
 from atalaya.llm.queries_sql import NEAR_COPIES_SQL
@@ -61,3 +64,12 @@ def test_an_empty_table_has_no_groups(spark):
 
 def test_the_query_agrees_with_sql(spark, sample_dir):
     assert_matches_sql(near_copies(spark, sample_dir), NEAR_COPIES_SQL, sample_dir)
+
+
+@pytest.mark.parametrize("task_links", [150, 1000])
+def test_components_are_the_same_however_many_tasks_share_the_links(spark, task_links):
+    nodes = random.Random(2).sample(range(10_000), 400)
+    chains = [nodes[:300], nodes[300:398], nodes[398:]]
+    links = spark.createDataFrame([link for chain in chains for link in pairwise(chain)], "one long, other long")
+    expected = [(node, min(chain)) for chain in chains for node in chain]
+    assert sorted(numbered_components(links, task_links).collect()) == sorted(expected)
