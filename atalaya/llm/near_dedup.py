@@ -136,7 +136,7 @@ def _private_counts(sets: DataFrame, shards: int, batch_shingles: int) -> DataFr
         yield pa.table({"node": nodes, "private": private})
 
     parcels = map_batches(sets.select("node", "component", "n_shingles", "shingles"), send, PARCELS)
-    counts = deliver(parcels, count, "node long, private long")
+    counts = deliver(parcels, shards, count, "node long, private long")
     return counts.groupBy("node").agg(F.sum("private").alias("private"))
 
 

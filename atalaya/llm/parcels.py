@@ -32,6 +32,18 @@ def records(dtype: np.dtype, *fields: np.ndarray) -> np.ndarray:
     return result
 
 
+def _fields(values: np.ndarray) -> list[np.ndarray]:
+    """A parcel holds one field after the other, which compresses better than whole records do."""
+    return [values[name] for name in values.dtype.names] if values.dtype.names else [values]
+
+
+def _unpack(content: bytes, values: np.ndarray) -> None:
+    offset = 0
+    for field in _fields(values):
+        field[...] = np.frombuffer(content, field.dtype, field.size, offset).reshape(field.shape)
+        offset += field.nbytes
+
+
 def _by_address(addresses: np.ndarray) -> np.ndarray:
     return np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
 
@@ -42,7 +54,8 @@ def deal(kind: str, values: np.ndarray, targets: np.ndarray, origin: int) -> pa.
     targets = targets[order].astype(np.int64)
     starts = np.flatnonzero(run_starts(targets))
     compressor = zstandard.ZstdCompressor(level=1)
-    payloads = [compressor.compress(part.tobytes()) for part in np.split(values.take(order), starts)[1:]]
+    parts = np.split(values.take(order), starts)[1:]
+    payloads = [compressor.compress(b"".join(field.tobytes() for field in _fields(part))) for part in parts]
     return pa.table(
         {
             "target": targets[starts],
@@ -68,9 +81,12 @@ class Inbox:
         parcels = self.of_kind(kind)
         origins, decompressor = parcels["origin"].to_numpy(), zstandard.ZstdDecompressor()
         order = np.argsort(origins)
-        parts = [decompressor.decompress(parcels["payload"][place].as_buffer()) for place in order.tolist()]
-        sizes = np.array([len(part) // np.dtype(dtype).itemsize for part in parts], np.int64)
-        return np.frombuffer(b"".join(parts), dtype), np.repeat(origins[order], sizes)
+        payloads = [parcels["payload"][place].as_buffer() for place in order.tolist()]
+        sizes = np.array(list(map(zstandard.frame_content_size, payloads)), np.int64) // np.dtype(dtype).itemsize
+        values = np.empty(sizes.sum(), dtype)
+        for payload, part in zip(payloads, np.split(values, np.cumsum(sizes))):
+            _unpack(decompressor.decompress(payload), part)
+        return values, np.repeat(origins[order], sizes)
 
     def values(self, kind: str, dtype: np.dtype | str) -> np.ndarray:
         return self.questions(kind, dtype)[0]
@@ -90,10 +106,20 @@ class Inbox:
         return sent.select(["origin", "target", "payload", "kind"]).rename_columns(sent.column_names)
 
 
-def deliver(parcels: DataFrame, handle: Callable[[Inbox], Iterable[pa.Table]], schema: str = PARCELS) -> DataFrame:
-    """Group parcels by target, and gather the tables that ``handle`` makes of each group."""
-    expose_package(parcels.sparkSession)
-    return parcels.groupBy("target").applyInArrow(lambda group: pa.concat_tables(handle(Inbox(group))), schema)
+def deliver(
+    parcels: DataFrame, targets: int, handle: Callable[[Inbox], Iterable[pa.Table]], schema: str = PARCELS
+) -> DataFrame:
+    """Group parcels by target, and gather the tables that ``handle`` makes of each group.
+
+    Targets are numbered from 0 and of about equal size, so they are dealt to the tasks in turn, not by a hash.
+    """
+    spark = parcels.sparkSession
+    expose_package(spark)
+    tasks = min(targets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt = parcels.withColumn("task", (F.col("target") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "target").applyInArrow(
+        lambda group: pa.concat_tables(handle(Inbox(group.drop_columns("task")))), schema
+    )
 
 
 class Depot:
@@ -110,6 +136,10 @@ class Depot:
     def read(self, *kinds: str) -> DataFrame:
         return self._parcels.where(F.col("kind").isin(*kinds))
 
+    def discard(self, kind: str) -> None:
+        """Free the room of parcels that have served their purpose."""
+        OwnFolder(self._folder.spark, self._folder / f"kind={kind}").remove()
+
     def remove(self) -> None:
         self._folder.remove()
 

@@ -30,7 +30,8 @@ from atalaya.llm.seating import draw_tables
 from atalaya.llm.token_blocks import Block, token_blocks
 from atalaya.llm.words import mix
 
-_SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = """
+    doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"""
 
 _BLOCK_PAIR = np.dtype([("context", "<u8"), ("word", "<u8"), ("count", "<i4")])
 _PAIR = np.dtype([("context", "<u8"), ("word", "<u8"), ("count", "<i8")])
@@ -82,6 +83,10 @@ class _Grid:
     def shard(self, words: np.ndarray) -> np.ndarray:
         return words % self.side**2
 
+    def deliver(self, parcels: DataFrame, handle: Callable[..., Iterator[pa.Table]], *settings: object) -> DataFrame:
+        """Hand each cell or shard its parcels; there are as many of the one as of the other."""
+        return deliver(parcels, self.side**2, partial(handle, *settings))
+
 
 @dataclass(frozen=True)
 class _Parent:
@@ -239,9 +244,14 @@ def _score_block(model: PitmanYor, grid: _Grid, tokens: int, dishes: float, bloc
 
 def _totals(depot: Depot, width: int) -> list[float]:
     """The sums of the few numbers that each shard reports."""
-    parcels = depot.read("totals").toArrow()
-    reported = Inbox(parcels).values("totals", "<f8") if len(parcels) else np.zeros(width)
-    return reported.reshape(-1, width).sum(axis=0).tolist()
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            reported = Inbox(pa.table(batch)).values("totals", "<f8")
+            yield pa.record_batch({"sums": [reported.reshape(-1, width).sum(axis=0)]})
+
+    partial_sums = map_batches(depot.read("totals"), unpack, "sums array<double>")
+    return list(partial_sums.selectExpr(*(f"zeroifnull(sum(sums[{place}]))" for place in range(width))).first())
 
 
 def _sample_answers(model: PitmanYor, grid: _Grid, cells: Depot, shards: Depot, known_words: float) -> Depot:
@@ -251,17 +261,20 @@ def _sample_answers(model: PitmanYor, grid: _Grid, cells: Depot, shards: Depot,
     with ExitStack() as scratch:
         for sweep in range(model.kept_sweeps.stop):
             pairs = cells.read("repeated").union(previous.read("weights")) if previous else cells.read("repeated")
-            seated = deliver(pairs, partial(_seat_contexts, model, grid, sweep, parent))
-            words = deliver(seated.union(shards.read("fixed_tables")), partial(_seat_parent, model, sweep, parent))
+            seated = grid.deliver(pairs, _seat_contexts, model, grid, sweep, parent)
+            words = grid.deliver(seated.union(shards.read("fixed_tables")), _seat_parent, model, sweep, parent)
             state = scratch.enter_context(Depot(words))
-            if previous and not samples:
+            if samples:
+                previous.discard("weights")
+            elif previous:
                 previous.remove()
             parent, previous = _Parent(parent.dishes, *_totals(state, 3)), state
             if sweep in model.kept_sweeps:
                 parents[sweep] = parent
                 samples.append(state.read(f"tables_{sweep}", f"escape_{sweep}", f"mass_{sweep}"))
         parts = [cells.read("repeated", "pair_slots"), shards.read("counts", "word_slots"), *samples]
-        return Depot(deliver(reduce(DataFrame.union, parts), partial(_answer, model, parents)))
+        previous.discard("weights")
+        return Depot(grid.deliver(reduce(DataFrame.union, parts), _answer, model, parents))
 
 
 def score_documents(docs: DataFrame, learn: Column, model: PitmanYor = PitmanYor()) -> DataFrame:
@@ -282,9 +295,10 @@ def score_documents(docs: DataFrame, learn: Column, model: PitmanYor = PitmanYor
     blocks = token_blocks(rows, model.block_tokens)
     size = blocks.select(F.sum("size")).first()[0] or 1
     grid = _Grid(math.ceil(math.sqrt(size / model.block_tokens)))
-    with Depot(deliver(_ask(blocks, partial(_pair_question, grid)), partial(_count_pairs, grid))) as cells:
+    with Depot(grid.deliver(_ask(blocks, partial(_pair_question, grid)), _count_pairs, grid)) as cells:
         questions = _ask(blocks, partial(_word_question, grid))
-        with Depot(deliver(questions.union(cells.read("singles")), _count_words)) as shards:
+        with Depot(grid.deliver(questions.union(cells.read("singles")), _count_words)) as shards:
+            cells.discard("singles")
             tokens, known_words = _totals(shards, 2)
             answers = _sample_answers(model, grid, cells, shards, known_words).read("pair_answers", "word_answers")
 
