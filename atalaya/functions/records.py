@@ -1,5 +1,6 @@
 """Strict JSON decoding and lossless JSON encoding."""
 
+import re
 import secrets
 
 from pyspark.sql import Column
@@ -13,6 +14,8 @@ JSON_WRITE_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "tim
 _STRICT = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "error"}
 # A field name that no payload can know. No result depends on it.
 _SEAL = f"seal_{secrets.token_hex(8)}"
+# A JSON number with a fraction or an exponent.
+_REAL_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 
 
 def to_json_line(*fields: Column | str) -> Column:
@@ -25,6 +28,12 @@ def time_text(instant: Column | str) -> Column:
     return F.btrim(F.to_json(F.array(instant), JSON_WRITE_OPTIONS), F.lit('["]'))
 
 
+def _quote_real_numbers(text: Column | str, schema: str) -> Column:
+    """Make strings of the real numbers in a schema's text fields, where Spark would respell 1.50 as 1.5."""
+    names = "|".join(dict.fromkeys(re.findall(r"(\w+):?\s+string\b", schema)))
+    return F.regexp_replace(text, rf'("(?:{names})"\s*+:\s*+)({_REAL_NUMBER})(?=\s*+[,}}])', '$1"$2"')
+
+
 def parse_json_object(text: Column | str, schema: str) -> Column:
     """The struct that a text decodes to, or null unless it is exactly one complete JSON object.
 
@@ -32,9 +41,9 @@ def parse_json_object(text: Column | str, schema: str) -> Column:
     that from a cut-off record, and ignores whatever follows the first value. So the text is read
     as an item of a list that ends with a seal: a text that closes the list itself loses the seal,
     and can't forge one. The few texts that raise an error are read once more without any typed
-    field: if that fails too, their syntax is broken.
+    field: if that fails too, their syntax is broken. A number in a text field is read as it is written.
     """
-    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
+    envelope = F.concat(F.lit(f'{{"{_SEAL}":['), _quote_real_numbers(text, schema), F.lit(f',{{"{_SEAL}":true}}]}}'))
 
     def read(*fields: str) -> Column:
         item = ", ".join([*fields, f"{_SEAL} boolean"])

@@ -89,6 +89,20 @@ def test_a_field_of_the_wrong_type_does_not_spoil_its_record(spark):
     assert decoded == [{"a": "5", "n": None, "tags": None}, {"a": None, "n": None, "tags": None}]
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["1.50", "-0.0", "1e3", "2.5E-7", "12345678.9012345678901", "70"]
+    texts = [f'{{"score": 1.50, "text" : {number} , "about": {{"label":{number}}}}}' for number in numbers]
+    quoting = 'it says {"text": 1.50}'
+    # The broken numbers are made up for the test.
+    broken = [f'{{"text": {number}}}' for number in ("1.", "01.5", "1.5e", "1.5.2", ".5")]
+    parsed = parse_json_object("value", "text string, score double, about struct<label string>")
+    assert evaluate(spark, [*texts, json.dumps({"text": quoting}), *broken], parsed) == [
+        *({"text": number, "score": 1.5, "about": {"label": number}} for number in numbers),
+        {"text": quoting, "score": None, "about": None},
+        *[None] * len(broken),
+    ]
+
+
 def test_json_lines_keep_every_character(spark):
     texts = [text for text in awkward.TEXTS if text is not None]
     lines = evaluate(spark, texts, to_json_line("value"))
