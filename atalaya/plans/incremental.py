@@ -67,7 +67,8 @@ class IncrementalTable(ABC):
         posts = one_per_post(delivery.select(*_COUNTED_FIELDS))
         if earlier := len(self.counted.batch_names()):
             # A small delivery picks its ids out of the history, which is then never shuffled.
-            known = self.counted.read().join(broadcast_if_small(delivery.select("post_id")), "post_id", "left_semi")
+            ids = broadcast_if_small(delivery.select("post_id").distinct())
+            known = self.counted.read().join(ids, "post_id", "left_semi")
             posts = posts.join(known, "post_id", "left_anti")
         self.counted.append(posts, f"{earlier + 1:010d}", sources)
         self._take_in_counted()
