@@ -12,13 +12,13 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from atalaya.filesystem import materialize
 from atalaya.llm.batches import text_function
 from atalaya.operators.groups import top_per_group
-from atalaya.operators.joins import broadcast_limit
+from atalaya.operators.joins import broadcast_limit, lookup_join
 
 UNDETERMINED = "und"
 
@@ -70,6 +70,18 @@ class LanguageModel:
         return pa.StructArray.from_arrays([best, score, margin], ["best_lang", "score", "margin"])
 
 
+def shortlist(offered: DataFrame, count: int) -> DataFrame:
+    """Few rows, among which are each ``lang``'s ``count`` with the smallest ``draw``, a random 64-bit number.
+
+    Draws are counted by their order of magnitude where they are read, and only the lowest magnitudes go
+    on. That leaves up to about twice ``count`` rows of a language, however common it is.
+    """
+    sized = offered.withColumn("magnitude", F.length(F.bin(F.shiftright("draw", 1) + 2**62)))
+    below = F.sum("count").over(Window.partitionBy("lang").orderBy("magnitude")) - F.col("count")
+    needed = sized.groupBy("lang", "magnitude").count().withColumn("below", below).where(F.col("below") < count)
+    return lookup_join(sized, materialize(needed), ["lang", "magnitude"], "semi").drop("magnitude")
+
+
 def train_language_model(docs: DataFrame, passages: int = 500, passage_chars: int = 200) -> LanguageModel:
     """Learn from ``text`` and ``lang``: each language's dictionary is a random sample of its passages.
 
@@ -80,8 +92,9 @@ def train_language_model(docs: DataFrame, passages: int = 500, passage_chars: in
     places = F.greatest(F.length("text") - passage_chars + 1, F.lit(1))
     passage = F.col("text").substr((F.pmod(F.xxhash64("text"), places) + 1).cast("int"), F.lit(passage_chars))
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", F.explode(F.array(passage)).alias("passage"))
-    offered = labelled.where(F.col("passage").rlike(_LETTER)).distinct()
-    sample = materialize(top_per_group(offered, ["lang"], [F.xxhash64("passage"), "passage"], passages, "rank"))
+    offered = labelled.where(F.col("passage").rlike(_LETTER)).distinct().withColumn("draw", F.xxhash64("passage"))
+    likely = shortlist(materialize(offered), passages)
+    sample = materialize(top_per_group(likely, ["lang"], ["draw", "passage"], passages, "rank"))
     if sample.select(F.zeroifnull(F.sum(F.octet_length("passage")))).first()[0] > broadcast_limit(docs.sparkSession):
         raise ValueError("the dictionaries exceed the broadcast limit; take fewer passages per language")
     texts = defaultdict(list)

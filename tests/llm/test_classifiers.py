@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from atalaya.llm.language import LanguageModel, identify_language, train_language_model
+from atalaya.llm.language import LanguageModel, identify_language, shortlist, train_language_model
 from atalaya.llm.quality import Training, drop_low_quality, fit, log_count_ratios, score_quality, train_quality_model
 from atalaya.llm.queries import document_languages, quality_scores
 from atalaya.llm.tables import read_table
@@ -76,6 +76,15 @@ def test_a_dictionary_holds_each_passage_once(language_model):
     assert list(language_model.dictionaries) == list(SYLLABLES) and len(language_model.dictionaries["aa"]) < 31 * 200
 
 
+def test_the_shortlist_of_a_common_language_is_small_and_misses_no_draw(spark):
+    offered = spark.range(0, 50_000, 1, 20).selectExpr("IF(id < 7, 'rare', 'common') AS lang", "xxhash64(id) AS draw")
+    everything, listed = offered.collect(), shortlist(offered, 100).collect()
+    assert len(listed) < 300
+    for lang in ("rare", "common"):
+        wanted, found = (sorted(row.draw for row in rows if row.lang == lang)[:100] for rows in (everything, listed))
+        assert found == wanted
+
+
 def test_whole_unseen_texts_decide(spark, language_model):
     texts = [prose("unseen", 25, syllables).upper() for syllables in SYLLABLES.values()]
     texts.append(f"{prose(1, 3000, SYLLABLES['aa'])} {prose(2, 30_000, SYLLABLES['bb'])}")
