@@ -1,7 +1,8 @@
 """Stored aggregates of the classified log that each periodic run brings up to date.
 
 A run hands over any stretch of the log. Stretches may repeat, overlap and come in any order, because
-posts are recognised by their ids. Only the rows that the new posts touch are regrouped and written.
+posts are recognised by their ids. Of the earlier ids only the hash buckets that a delivery touches are
+read, and only the rows that its new posts touch are regrouped and written.
 """
 
 from abc import ABC, abstractmethod
@@ -19,6 +20,7 @@ from atalaya.operators.windows import timed
 from atalaya.schemas import CLASSIFIED_POST
 from atalaya.sources.arrivals import InputFile, new_rows
 from atalaya.sources.classified import one_per_post
+from atalaya.sources.id_index import IdIndex
 from atalaya.sources.stores import BatchLog, StoredTable
 
 _COUNTED_FIELDS = {
@@ -49,6 +51,7 @@ class IncrementalTable(ABC):
         self.table = StoredTable(folder / "table", self.schema, [self.key])
         counted_post = ", ".join(f"{name} {data_type}" for name, data_type in _COUNTED_FIELDS.items())
         self.counted = BatchLog(folder / "counted_posts", counted_post)
+        self.index = IdIndex(self.counted, "post_id", folder / "counted_ids")
 
     @abstractmethod
     def tally(self, posts: DataFrame) -> DataFrame:
@@ -66,12 +69,10 @@ class IncrementalTable(ABC):
         """Count the posts of a delivery that no earlier one held."""
         posts = one_per_post(delivery.select(*_COUNTED_FIELDS))
         if earlier := len(self.counted.batch_names()):
-            # A small delivery picks its ids out of the history, which is then never shuffled.
-            ids = broadcast_if_small(delivery.select("post_id").distinct())
-            known = self.counted.read().join(ids, "post_id", "left_semi")
-            posts = posts.join(known, "post_id", "left_anti")
+            posts = posts.join(self.index.known(delivery), "post_id", "left_anti")
         self.counted.append(posts, f"{earlier + 1:010d}", sources)
         self._take_in_counted()
+        self.index.extend()
 
     def merge_new_files(self, data_dir: str) -> None:
         """Merge the files that the classified log has gained since the last call. No other file is read."""

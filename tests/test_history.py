@@ -12,7 +12,7 @@ from atalaya.plans.compaction import compact_archive
 from atalaya.plans.history import describe_history, load_archive_folder, reclassify_archive
 from atalaya.plans.history_sql import ARCHIVED_POSTS_SQL, LOAD_CLASSIFIED_LOG_SQL
 from atalaya.plans.incremental_sql import DAILY_TREND_SQL
-from atalaya.sources.classified import choose_history, decode_archive, load_history, one_per_post, one_per_post
+from atalaya.sources.classified import choose_history, decode_archive, load_history, one_per_post
 from atalaya.sources.tables import read_table
 from tests.support import assert_matches_sql, assert_same_rows, records, sql_result, table_records, write_table
 
@@ -111,6 +111,16 @@ def test_deliveries_in_reverse_lose_no_post(spark, awkward_dir, tmp_path):
     assert_matches_sql(trend.read(), DAILY_TREND_SQL, awkward_dir)
 
 
+def test_posts_count_once_when_their_ids_are_in_the_index(spark, awkward_dir, tmp_path):
+    log = read_table(spark, awkward_dir, "classified_posts")
+    trend = incremental.DailyTrendTable(Location(spark, tmp_path))
+    trend.index.fan_in, trend.index.bucket_ids = 2, 30
+    for delivery in (log.where("record_id < 300"), log.where("record_id < 900"), log):
+        trend.merge(delivery)
+    assert len(list(tmp_path.glob("counted_ids/*/bucket=*"))) > 1
+    assert_matches_sql(trend.read(), DAILY_TREND_SQL, awkward_dir)
+
+
 def test_compaction_reads_each_finished_file_once_and_survives_a_failure(spark, tmp_path, monkeypatch):
     def archive(name, *days):
         file = tmp_path / "archive" / name
