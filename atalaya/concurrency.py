@@ -14,11 +14,12 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run the actions at once and return their results, or raise the first error when all have ended.
 
     Small writes leave most of a cluster idle. The threads inherit the caller's job group, so
-    stopping a streaming query cancels them too.
+    stopping a streaming query cancels them too. The first action runs in the caller's own thread.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions[1:]]
+        first = actions[0]()
+    return [first, *(future.result() for future in futures)]
 
 
 @contextmanager

@@ -5,13 +5,18 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterable
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from atalaya.session import is_local
 
 
+@cache
+def _hadoop_class(jvm: object, name: str):
+    return getattr(jvm, f"org.apache.hadoop.fs.{name}")
+
+
 class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
@@ -26,7 +31,7 @@ class Location:
         return Location(self.spark, f"{self.uri}/{name}")
 
     def _hadoop(self, class_name: str):
-        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+        return _hadoop_class(self.spark._jvm, class_name)
 
     @cached_property
     def _path(self):

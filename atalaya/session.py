@@ -46,19 +46,30 @@ def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, st
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+@contextmanager
+def _changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Give the session these settings, except those that it has already, until the context is left."""
+    with _changed_settings(spark, unless_set(spark, defaults)):
+        yield
+
+
 @contextmanager
 def temporary_settings(spark: SparkSession, choose: Callable[[], Mapping[str, str]]) -> Iterator[None]:
     """Apply the settings that ``choose`` returns for a moment, one thread at a time."""
-    with _SETTINGS_LOCK:
-        settings = choose()
-        earlier = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    with _SETTINGS_LOCK, _changed_settings(spark, choose()):
+        yield

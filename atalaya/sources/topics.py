@@ -30,8 +30,7 @@ BURST_ALERTS = "alerts-bursts"
 STARTS = ("latest", "earliest")
 
 
-def as_messages(
-    rows: DataFrame,
+def message(
     topic: Column | str,
     *,
     payload: Column,
@@ -39,12 +38,12 @@ def as_messages(
     sent_at: Column,
     key: Column | None = None,
     partition: Column | int = 0,
-) -> DataFrame:
-    """Shape rows for :meth:`Topics.publish`.
+) -> Column:
+    """A row as a struct of ``schemas.MESSAGE``.
 
     ``sequence``, ``sent_at`` and ``partition`` are what a broker would assign. ``sequence`` orders the batch.
     """
-    return rows.select(
+    return F.struct(
         sequence.alias("message_id"),
         F.lit(topic).alias("topic"),
         F.lit(partition).alias("partition_no"),
@@ -54,6 +53,11 @@ def as_messages(
     )
 
 
+def as_messages(rows: DataFrame, topic: Column | str, **fields: Column | int) -> DataFrame:
+    """Shape rows for :meth:`Topics.publish`, with the ``fields`` of :func:`message`."""
+    return rows.select(message(topic, **fields).alias("message")).select("message.*")
+
+
 class Topics(Protocol):
     """Where jobs publish messages and read those of other jobs."""
 

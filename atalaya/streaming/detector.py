@@ -6,7 +6,7 @@ from contextlib import contextmanager, nullcontext
 from functools import partial, reduce
 from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,7 +25,7 @@ from atalaya.sources.classified import ARCHIVE_FOLDER
 from atalaya.sources.posts import rejected_message, with_post
 from atalaya.sources.stores import StoredTable
 from atalaya.sources.tables import load_lexicon, stream_table
-from atalaya.sources.topics import CLASSIFIED, REJECTED, as_messages, read_payloads
+from atalaya.sources.topics import CLASSIFIED, REJECTED, message, read_payloads
 from atalaya.streaming.counters import FEED_ENTRY, FEED_LENGTH, expires_at, feed_entries
 from atalaya.streaming.job import StreamJob, Workspace, cached, keep_newest
 
@@ -87,12 +87,16 @@ class HateDetector(StreamJob):
         # Small, frequent batches share one plan. A backlog is planned per batch, so that it can be spread first.
         return self._classify(stream) if self.workspace.interval else stream
 
+    def query_settings(self) -> dict[str, str]:
+        # A running detector never shuffles. Adaptive execution would only fill its cache in a job of its own.
+        return super().query_settings() | ({"spark.sql.adaptive.enabled": "false"} if self.workspace.interval else {})
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
         classified = batch if self.workspace.interval else self._classify(spread(batch, "message_id"))
         with cached(classified):
-            records = classified.where("rejected IS NULL").drop("rejected")
+            records = classified.where(f"message.topic = '{CLASSIFIED}'").drop("message")
             outputs = [
-                partial(self.publish, classified, batch_id),
+                partial(self.publish, classified.selectExpr("message.*"), batch_id),
                 partial(self.archive.append, records, self.batch_name(batch_id)),
             ]
             if not self.workspace.interval:
@@ -111,20 +115,10 @@ class HateDetector(StreamJob):
             "rejected",
         )
         timed = posts.withColumn("latency_ms", delivery_latency_ms("timestamp", "processed_at"))
-        return classify(timed, self.lexicon, self.rules)
+        return classify(timed, self.lexicon, self.rules).withColumn("message", _outgoing()).drop("rejected")
 
-    def publish(self, classified: DataFrame, batch_id: int) -> None:
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send the verdicts and the unreadable messages to their topics, in one write."""
-        readable = F.expr("rejected IS NULL")
-        record = to_json_line(F.expr("* EXCEPT (rejected)"))
-        messages = as_messages(
-            classified,
-            F.when(readable, CLASSIFIED).otherwise(REJECTED),
-            key=non_empty("post_id"),
-            payload=F.when(readable, record).otherwise(to_json_line("rejected.*")),
-            sequence=F.col("message_id"),
-            sent_at=F.col("processed_at"),
-        )
         self.topics.publish(messages, self.batch_name(batch_id))
 
     def _served(self) -> list[tuple[StoredTable, _Update]]:
@@ -167,6 +161,19 @@ class HateDetector(StreamJob):
         return rows.groupBy(*partition).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
 
 
+def _outgoing() -> Column:
+    """A verdict as a message of the classified topic, or an unreadable message as one of the rejected."""
+    readable = F.expr("rejected IS NULL")
+    record = to_json_line(F.expr("* EXCEPT (rejected)"))
+    return message(
+        F.when(readable, CLASSIFIED).otherwise(REJECTED),
+        key=non_empty("post_id"),
+        payload=F.when(readable, record).otherwise(to_json_line("rejected.*")),
+        sequence=F.col("message_id"),
+        sent_at=F.col("processed_at"),
+    )
+
+
 def _add_to_counters(counters: StoredTable, records: DataFrame, batch_id: int) -> None:
     scoped = records.withColumns(
         {

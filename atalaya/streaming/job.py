@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from atalaya.concurrency import run_together
 from atalaya.filesystem import Location, output_folder
 from atalaya.operators.groups import top_per_group, top_rows
-from atalaya.session import temporary_settings, unless_set
+from atalaya.session import temporary_defaults, temporary_settings, unless_set
 from atalaya.sources.arrivals import stream_in_log_order
 from atalaya.sources.daily_table import DailyTable
 from atalaya.sources.stores import BatchLog, StoredTable
@@ -38,6 +38,7 @@ _LOCAL_CHECKPOINT_SETTINGS = {
 }
 
 # A running job's batch is usually a few tiny files. One task for them all also writes one file per output.
+# A file source takes these from the session that defined it, not from its query's copy.
 _LIVE_SETTINGS = {
     "spark.sql.files.minPartitionNum": "1",
     "spark.sql.files.maxPartitionBytes": "4m",
@@ -113,8 +114,7 @@ class StreamJob(ABC):
     def query_settings(self) -> dict[str, str]:
         """Session settings that hold for this job's query alone."""
         on_local_disk = self.checkpoint.qualified().startswith("file:")
-        defaults = _LOCAL_CHECKPOINT_SETTINGS if on_local_disk else {}
-        return unless_set(self.workspace.spark, defaults | _LIVE_SETTINGS if self.workspace.interval else defaults)
+        return unless_set(self.workspace.spark, _LOCAL_CHECKPOINT_SETTINGS if on_local_disk else {})
 
     def start(self, stream: DataFrame) -> StreamingQuery:
         interval = self.workspace.interval
@@ -133,11 +133,12 @@ class StreamJob(ABC):
     @contextmanager
     def running(self, stream: DataFrame) -> Iterator[StreamingQuery]:
         """The job's query, which is stopped on leaving the context."""
-        query = self.start(stream)
-        try:
-            yield query
-        finally:
-            query.stop()
+        with temporary_defaults(self.workspace.spark, _LIVE_SETTINGS if self.workspace.interval else {}):
+            query = self.start(stream)
+            try:
+                yield query
+            finally:
+                query.stop()
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Process all that the stream holds now, then stop."""

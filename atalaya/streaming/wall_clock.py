@@ -25,8 +25,8 @@ class _ClockedDetector(HateDetector):
         super().__init__(workspace, lexicon)
         self.published_at: dict[str, float] = {}
 
-    def publish(self, classified: DataFrame, batch_id: int) -> None:
-        super().publish(classified, batch_id)
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
+        super().publish(messages, batch_id)
         self.published_at[self.batch_name(batch_id)] = time.monotonic()
 
 

@@ -17,7 +17,7 @@ from atalaya.plans.text_analysis_sql import with_verdicts
 from atalaya.schemas import MESSAGE
 from atalaya.sources.classified import read_archive
 from atalaya.sources.tables import MAX_BYTES_PER_BATCH, load_lexicon, read_table, stream_table
-from atalaya.sources.topics import RAW_TOPICS
+from atalaya.sources.topics import CLASSIFIED, RAW_TOPICS
 from atalaya.streaming import counters_sql, detector_sql, ingest, ingest_sql, latency_sql, suite_sql, trends_sql
 from atalaya.streaming.counters import stream_running_totals
 from atalaya.streaming.detector import HateDetector
@@ -316,6 +316,19 @@ def test_producers_can_share_the_raw_topics(spark, awkward_dir, tmp_path):
     assert_feed_has_the_newest(detector)
 
 
+def test_a_running_detector_writes_one_file_for_a_batch_of_tiny_ones(spark, awkward_dir, tmp_path):
+    workspace = Workspace(spark, tmp_path, interval="200 milliseconds")
+    inbox = workspace.log("inbox", MESSAGE)
+    inbox.append(read_table(spark, awkward_dir, "raw_messages").repartition(5), "five files")
+    settings = spark.conf.getAll
+    detector = HateDetector(workspace, load_lexicon(spark, awkward_dir)).catch_up(inbox.stream())
+    (archived,) = tmp_path.glob("archive/*/part-*")
+    published = [row.payload for row in workspace.topics.read(CLASSIFIED).collect()]
+    assert sorted(archived.read_text().split("\n")[:-1]) == sorted(published)
+    assert_matches_sql(detector.reconcile(), detector_sql.RECONCILED_OUTPUTS_SQL, awkward_dir)
+    assert spark.conf.getAll == settings
+
+
 def test_the_suite_runs_until_it_is_stopped(spark, awkward_dir, tmp_path):
     suite = MonitoringSuite(Workspace(spark, tmp_path, interval="200 milliseconds"), load_lexicon(spark, awkward_dir))
     stop = Event()
