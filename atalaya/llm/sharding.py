@@ -9,8 +9,9 @@ import math
 import random
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 from atalaya.llm.rows import with_tickets
 
@@ -34,8 +35,9 @@ def shuffle_into_shards(
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    rows, text_bytes = docs.select(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
-    buckets = max(1, math.ceil((text_bytes + rows * _ROW_OVERHEAD_BYTES) / bucket_bytes))
+    row_bytes = sum(map(_field_bytes, docs.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+    rows, all_bytes = docs.select(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    buckets = max(1, math.ceil(all_bytes / bucket_bytes))
     if buckets > _MAX_BUCKETS:
         raise ValueError(f"{buckets} buckets are more than Spark can address; raise bucket_bytes")
 
@@ -49,6 +51,16 @@ def shuffle_into_shards(
     return placed.selectExpr("record.*", "int(shard) AS shard", f"position - {first_position} AS slot")
 
 
+def _field_bytes(field: StructField) -> Column:
+    """About how much memory a row's value takes. A bucket holds whole rows, so every column counts."""
+    value = F.col("`{}`".format(field.name.replace("`", "``")))
+    if isinstance(field.dataType, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value))
+    if isinstance(field.dataType, ArrayType | MapType | StructType):
+        return F.zeroifnull(F.octet_length(value.cast("string")))
+    return F.lit(8)
+
+
 def _bucket_offsets(scattered: DataFrame) -> DataFrame:
     """One row per bucket with the number of rows in the buckets before it. Only the keys are read for this."""
     rows_before = F.sum("count").over(Window.orderBy("bucket")) - F.col("count")

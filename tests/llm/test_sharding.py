@@ -55,6 +55,15 @@ def test_identical_rows_are_spread_over_all_buckets(spark):
     assert sum(sizes) == 25_000 and max(sizes) < 2750
 
 
+def test_large_columns_beside_the_text_count_towards_a_buckets_size(spark):
+    docs = spark.range(400).selectExpr(
+        "id AS doc_id", "'short' AS text", "repeat('x', 5000) AS html", "array(repeat('y', 5000)) AS links"
+    )
+    sharded = shuffle_into_shards(docs, 2, bucket_bytes=500_000)
+    per_task = Counter(task for (task,) in sharded.selectExpr("spark_partition_id()").collect())
+    assert per_task.total() == 400 and max(per_task.values()) * 10_000 < 1.5 * 500_000
+
+
 def test_odd_rows_all_get_a_slot(spark):
     rows = shuffle_into_shards(odd_documents(spark), 20, bucket_bytes=100_000).collect()
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(odd_rows())
