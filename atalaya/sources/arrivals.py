@@ -5,14 +5,17 @@ import time
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from atalaya.filesystem import Location, OwnFolder
 from atalaya.schemas import TABLES
 from atalaya.sources.stores import BatchLog, write_sources
 from atalaya.sources.tables import batch_bytes, literal_path
 
+# One task reads and writes a range of ids. These are compressed bytes; a shuffle holds several times as many.
 _LEAST_RANGE_BYTES = 4096
+_MOST_RANGE_BYTES = 16 * 1024 * 1024
+_BYTES_WORTH_A_CORE = 1024 * 1024
 
 
 class InputFile(NamedTuple):
@@ -37,6 +40,16 @@ def new_rows(table: Location, schema: str, known: Iterable[list]) -> tuple[list[
     return files, table.spark.read.schema(schema).parquet(*paths) if files else None
 
 
+def range_count(spark: SparkSession, size: int) -> int:
+    """Into how many ranges of ids a backlog of ``size`` bytes is dealt.
+
+    The cores share the backlog. Each range is a small task, and within one core's part of a micro-batch.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    bytes_per_range = min(max(batch_bytes(spark) // cores, _LEAST_RANGE_BYTES), _MOST_RANGE_BYTES)
+    return max(math.ceil(size / bytes_per_range), min(math.ceil(size / _BYTES_WORTH_A_CORE), cores))
+
+
 def stream_in_log_order(data_dir: str, name: str, folder: Location) -> DataFrame:
     """A table's present rows as a stream whose bounded micro-batches follow the ids in its first column.
 
@@ -48,8 +61,7 @@ def stream_in_log_order(data_dir: str, name: str, folder: Location) -> DataFrame
     ordered = BatchLog(folder / name, schema)
     files, rows = new_rows(Location(spark, f"{data_dir}/{name}.parquet"), schema, ordered.sources())
     if files:
-        bytes_per_range = max(batch_bytes(spark) // spark.sparkContext.defaultParallelism, _LEAST_RANGE_BYTES)
-        ranges = math.ceil(sum(file.size for file in files) / bytes_per_range)
+        ranges = range_count(spark, sum(file.size for file in files))
         clock = max([int(time.time() * 1000), *map(int, ordered.batch_names())])
         with OwnFolder.inside(ordered.folder) as staging:
             dealt = rows.repartitionByRange(ranges, rows.columns[0]) if ranges > 1 else rows.coalesce(1)
