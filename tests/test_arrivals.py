@@ -1,6 +1,7 @@
 """A log's backlog is put in order by many small tasks, however large it or a micro-batch is."""
 
 import random
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,7 +10,8 @@ from atalaya.sources import arrivals
 from atalaya.sources.tables import MAX_BYTES_PER_BATCH
 from atalaya.streaming.ingest import stream_dedup_posts
 from atalaya.streaming.ingest_sql import STREAM_DEDUP_POSTS_SQL
-from tests.support import assert_matches_sql, write_table
+from atalaya.streaming.trends import stream_event_time_trends
+from tests.support import assert_matches_sql, assert_same_rows, write_table
 
 MIB = 1024 * 1024
 ROWS = 4000
@@ -35,6 +37,24 @@ def test_no_task_orders_the_whole_backlog_of_raw_posts(spark, tmp_path):
     assert_dealt_into_small_ranges(tmp_path / "out" / "ordered" / "raw_posts", "msg_id")
 
 
+def test_no_task_orders_the_whole_backlog_of_classified_posts(spark, tmp_path):
+    def at(second):
+        return datetime(2025, 3, 1) + timedelta(seconds=second)
+
+    def window(start):
+        seconds = range(max(start, 0), min(start + 60, ROWS))
+        counts = {"posts": len(seconds), "hate_count": sum(n % 7 == 0 for n in seconds), "terruco_count": 0}
+        return {"window_start": at(start), "window_end": at(start + 60)} | counts
+
+    rows = [
+        {"record_id": n, "sent_at": at(n).isoformat(), "is_hate_speech": n % 7 == 0, "text": text}
+        for n, text in backlog()
+    ]
+    windows = stream_event_time_trends(spark, write_table(tmp_path, "classified_posts", rows), tmp_path / "out")
+    assert_same_rows(windows, map(window, range(-50, ROWS, 10)))
+    assert_dealt_into_small_ranges(tmp_path / "out" / "ordered" / "classified_posts", "record_id")
+
+
 @pytest.mark.parametrize("size", [400 * MIB, 6000 * MIB, 1_000_000 * MIB])
 def test_ranges_grow_neither_with_the_backlog_nor_with_the_batches(spark, configure, size):
     assert size / arrivals.range_count(spark, size) <= 16 * MIB
