@@ -2,10 +2,11 @@
 
 import math
 import time
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from atalaya.filesystem import Location, OwnFolder
 from atalaya.schemas import TABLES
@@ -40,25 +41,47 @@ def new_rows(table: Location, schema: str, known: Iterable[list]) -> tuple[list[
     return files, table.spark.read.schema(schema).parquet(*paths) if files else None
 
 
+def _range_bytes(spark: SparkSession) -> int:
+    per_core = batch_bytes(spark) // spark.sparkContext.defaultParallelism
+    return min(max(per_core, _LEAST_RANGE_BYTES), _MOST_RANGE_BYTES)
+
+
 def range_count(spark: SparkSession, size: int) -> int:
     """Into how many ranges of ids a backlog of ``size`` bytes is dealt.
 
     The cores share the backlog. Each range is a small task, and within one core's part of a micro-batch.
     """
     cores = spark.sparkContext.defaultParallelism
-    bytes_per_range = min(max(batch_bytes(spark) // cores, _LEAST_RANGE_BYTES), _MOST_RANGE_BYTES)
-    return max(math.ceil(size / bytes_per_range), min(math.ceil(size / _BYTES_WORTH_A_CORE), cores))
+    return max(math.ceil(size / _range_bytes(spark)), min(math.ceil(size / _BYTES_WORTH_A_CORE), cores))
+
+
+def _narrowed(schema: str, columns: Sequence[str]) -> str:
+    """A log's schema with only its id and the ``columns``."""
+    fields = StructType.fromDDL(schema)
+    return StructType([fields[name] for name in dict.fromkeys([fields.names[0], *columns])]).toDDL()
 
 
-def stream_in_log_order(data_dir: str, name: str, folder: Location) -> DataFrame:
+def _require_columns(ordered: BatchLog) -> None:
+    """Refuse columns that an earlier call left out, which would read as null. The newest batch has the fewest."""
+    if batches := ordered.batch_names():
+        kept = ordered.folder.spark.read.parquet(str(ordered.folder / batches[-1])).columns
+        if missing := sorted(set(StructType.fromDDL(ordered.schema).names) - set(kept)):
+            raise ValueError(f"{ordered.folder} was written without {', '.join(missing)}; use another workspace")
+
+
+def stream_in_log_order(data_dir: str, name: str, folder: Location, columns: Sequence[str] = ()) -> DataFrame:
     """A table's present rows as a stream whose bounded micro-batches follow the ids in its first column.
 
     A file stream goes by modification time, which says nothing about ids. So the files that are new since
     the last call are first dealt into ranges of ids, kept in ``folder`` and dated in the order of those
     ranges. Later files are taken to continue the log.
+
+    Spark can't prune columns across that copy. If a job names its ``columns``, only they and the id are
+    shuffled and kept.
     """
-    spark, schema = folder.spark, TABLES[name]
+    spark, schema = folder.spark, _narrowed(TABLES[name], columns) if columns else TABLES[name]
     ordered = BatchLog(folder / name, schema)
+    _require_columns(ordered)
     files, rows = new_rows(Location(spark, f"{data_dir}/{name}.parquet"), schema, ordered.sources())
     if files:
         ranges = range_count(spark, sum(file.size for file in files))
@@ -70,4 +93,5 @@ def stream_in_log_order(data_dir: str, name: str, folder: Location) -> DataFrame
                 (staging / part).set_modified(clock := clock + 1)
             write_sources(staging, files)
             staging.commit_as(ordered.folder / str(clock))
-    return ordered.stream()
+    # A narrow copy's bytes understate the input that it covers, so its batches are measured in ranges.
+    return ordered.stream(max_files=max(batch_bytes(spark) // _range_bytes(spark), 1) if columns else None)

@@ -75,12 +75,15 @@ class BatchLog(_Output):
         folders = [self.folder] if batch_names is None else [self.folder / name for name in batch_names]
         return self._load([folder for folder in folders if folder.exists()])
 
-    def stream(self) -> DataFrame:
-        """The rows of all present and future batches, in micro-batches of bounded size."""
+    def stream(self, max_files: int | None = None) -> DataFrame:
+        """The rows of all present and future batches, in micro-batches of bounded size or of ``max_files``."""
         self.folder.create_folder()
         reader = self.folder.spark.readStream.schema(self.schema).format(self.file_format)
-        limit = batch_bytes(self.folder.spark)
-        return reader.options(recursiveFileLookup="true", maxBytesPerTrigger=limit).load(str(self.folder))
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        else:
+            reader = reader.option("maxBytesPerTrigger", batch_bytes(self.folder.spark))
+        return reader.option("recursiveFileLookup", "true").load(str(self.folder))
 
 
 def append_routed(

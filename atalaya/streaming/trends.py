@@ -136,6 +136,7 @@ class EventTimeTrends(WindowJob, CountingJob):
     name = "event_time_trends"
     output_mode = "append"
     topic = EVENT_TIME_METRICS
+    columns = ("sent_at", "is_hate_speech", "is_terruco")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -181,5 +182,6 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_event_time_trends(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Posts and detections per sliding minute of send time: the published windows and those still open."""
     workspace = Workspace(spark, out_dir)
-    job = EventTimeTrends(workspace).catch_up(workspace.in_log_order(data_dir, "classified_posts"))
+    posts = workspace.in_log_order(data_dir, "classified_posts", EventTimeTrends.columns)
+    job = EventTimeTrends(workspace).catch_up(posts)
     return job.closed_windows().unionByName(job.open_windows())

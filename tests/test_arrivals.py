@@ -10,7 +10,8 @@ from atalaya.sources import arrivals
 from atalaya.sources.tables import MAX_BYTES_PER_BATCH
 from atalaya.streaming.ingest import stream_dedup_posts
 from atalaya.streaming.ingest_sql import STREAM_DEDUP_POSTS_SQL
-from atalaya.streaming.trends import stream_event_time_trends
+from atalaya.streaming.job import Workspace
+from atalaya.streaming.trends import EventTimeTrends, stream_event_time_trends
 from tests.support import assert_matches_sql, assert_same_rows, write_table
 
 MIB = 1024 * 1024
@@ -60,3 +61,44 @@ def test_ranges_grow_neither_with_the_backlog_nor_with_the_batches(spark, config
     assert size / arrivals.range_count(spark, size) <= 16 * MIB
     configure(MAX_BYTES_PER_BATCH, size)
     assert size / arrivals.range_count(spark, size) <= 16 * MIB
+
+
+def classified_post(number, text=None):
+    sent_at = (datetime(2025, 3, 1) + timedelta(seconds=number)).isoformat()
+    flags = {"is_hate_speech": number % 4 == 0, "is_terruco": number % 5 == 0 or None}
+    return {"record_id": number, "sent_at": sent_at, "text": text} | flags
+
+
+def assert_each_post_counts_in_six_windows(windows, posts):
+    totals = windows.selectExpr("sum(posts)", "sum(hate_count)", "sum(terruco_count)").first()
+    assert tuple(totals) == (6 * posts, 6 * posts // 4, 6 * posts // 5)
+
+
+def test_the_ranges_of_event_time_trends_carry_no_texts(spark, tmp_path):
+    data_dir = write_table(tmp_path, "classified_posts", [classified_post(*post) for post in backlog()])
+    assert_each_post_counts_in_six_windows(stream_event_time_trends(spark, data_dir, tmp_path / "out"), ROWS)
+    ordered = tmp_path / "out" / "ordered" / "classified_posts"
+    assert_dealt_into_small_ranges(ordered, "record_id")
+    assert sum(file.stat().st_size for file in ordered.glob("*/part-*")) < 100 * ROWS
+
+
+def test_leaving_out_the_texts_does_not_lengthen_the_batches(spark, tmp_path, configure):
+    data_dir = write_table(tmp_path, "classified_posts", [classified_post(*post) for post in backlog()])
+    configure(MAX_BYTES_PER_BATCH, 12 * MIB)
+    workspace = Workspace(spark, tmp_path / "out")
+    job = EventTimeTrends(workspace)
+    with job.running(workspace.in_log_order(data_dir, "classified_posts", job.columns)) as query:
+        query.awaitTermination()
+    batches = [progress.numInputRows for progress in query.recentProgress]
+    assert sum(batches) == ROWS and max(batches) < ROWS / 2
+    assert_each_post_counts_in_six_windows(job.closed_windows().unionByName(job.open_windows()), ROWS)
+
+
+def test_an_ordered_log_continues_with_fewer_columns_but_not_with_more(spark, tmp_path):
+    workspace = Workspace(spark, tmp_path / "out")
+    data_dir = write_table(tmp_path, "classified_posts", [classified_post(n) for n in range(100)])
+    EventTimeTrends(workspace).catch_up(workspace.in_log_order(data_dir, "classified_posts"))
+    write_table(tmp_path, "classified_posts", [classified_post(n) for n in range(100, 200)], "part-1")
+    assert_each_post_counts_in_six_windows(stream_event_time_trends(spark, data_dir, tmp_path / "out"), 200)
+    with pytest.raises(ValueError, match="without author, text;"):
+        workspace.in_log_order(data_dir, "classified_posts", ["sent_at", "text", "author"])
