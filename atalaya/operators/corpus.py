@@ -80,6 +80,14 @@ def dataset_records(candidates: DataFrame) -> DataFrame:
     )
 
 
+def settled_records(records: DataFrame) -> DataFrame:
+    """The records of a corpus as the datasets' side of :func:`first_of_each_text`.
+
+    No two of them have the same text, so they can all have the same place in the order.
+    """
+    return records.withColumns({"hash": text_hash("text"), "spec_id": F.lit(0), "row_id": F.lit(0)})
+
+
 def comment_records(comments: DataFrame) -> DataFrame:
     """The Spanish comments of some length as corpus records, with ``fetch_id`` and ``hash``."""
     squeezed = with_computed(comments, "text", squeeze_space("body")).where(f"length(text) >= {MIN_COMMENT_LENGTH}")

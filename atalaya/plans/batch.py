@@ -72,11 +72,15 @@ def write_reports(
     folder: Location,
     jobs: Sequence[Report] = ALL_REPORTS,
     interval_seconds: float = INTERVAL_SECONDS,
-) -> None:
+    carried: Sequence[str] = (),
+) -> DataFrame | None:
     """Write the reports and keep the folder's status file current.
 
     A report that fails stops no other and keeps its earlier file. While another run is under way in
     the folder, this raises :class:`RunInProgress` and changes nothing.
+
+    Returns the stored posts that the reports shared, with the ``carried`` columns beside their own, so
+    that further figures need no other pass over the history. That is None if the shared pass failed.
     """
     with _only_run(folder):
         started = datetime.now(timezone.utc)
@@ -90,19 +94,23 @@ def write_reports(
         }
         (folder / STATUS_FILE).write_text(json.dumps(status))
         try:
-            status["jobs"] = _attempt_all(history, lexicon, folder, jobs)
+            status["jobs"], posts = _attempt_all(history, lexicon, folder, jobs, carried)
         finally:
             finished = datetime.now(timezone.utc)
             duration = (finished - started).total_seconds()
             status |= {"running": False, "last_run_finished": finished.isoformat(), "duration_s": duration}
             (folder / STATUS_FILE).write_text(json.dumps(status))
+    return posts
 
 
-def _attempt_all(history: History, lexicon: Lexicon, folder: Location, jobs: Sequence[Report]) -> list[dict]:
-    """Search the texts and drop the repeats once for all reports; should that fail, each tries on its own."""
+def _attempt_all(
+    history: History, lexicon: Lexicon, folder: Location, jobs: Sequence[Report], carried: Sequence[str]
+) -> tuple[list[dict], DataFrame | None]:
+    """Search the texts, drop the repeats and count once for all reports; should that fail, each tries on its own."""
     started = time.monotonic()
     try:
-        shared = materialize(reports.prepared_posts(history, lexicon, *jobs))
+        shared = materialize(reports.prepared_posts(history, lexicon, *jobs, carried=carried))
+        shared_count = shared.count()
     except Exception:
         logger.exception("The shared pass failed, so each report prepares its own posts")
         shared = None
@@ -111,14 +119,14 @@ def _attempt_all(history: History, lexicon: Lexicon, folder: Location, jobs: Seq
         outcome = {"report": report.name, "run_order": order, "report_file": report.file_name}
         try:
             posts = materialize(reports.prepared_posts(history, lexicon, report)) if shared is None else shared
-            outcome["input_posts"] = posts.count()
+            outcome["input_posts"] = posts.count() if shared is None else shared_count
             outcome |= {"ok": True, "result_rows": report.write(posts, history.provenance, folder).count()}
         except Exception as error:
             logger.exception("Report %s failed", report.name)
             outcome |= {"ok": False, "result_rows": None, "error": str(error)}
         return outcome | {"seconds": round(time.monotonic() - started, 3)}
 
-    return run_together(folder.spark, *(partial(attempt, *numbered) for numbered in enumerate(jobs, 1)))
+    return run_together(folder.spark, *(partial(attempt, *numbered) for numbered in enumerate(jobs, 1))), shared
 
 
 def write_reports_periodically(

@@ -56,28 +56,44 @@ def corpus_table(folder: Location) -> StoredTable:
 
 
 def build_corpus(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, cap: int = 0, with_comments: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    cap: int = 0,
+    with_comments: bool = True,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Merge datasets and comments into one Spanish corpus in which no text occurs twice.
 
     Replaces the JSON-lines table ``corpus``, and reports ``skipped_specs`` and ``kept_per_origin``.
     Each dataset spec contributes at most ``cap`` texts; 0 means no cap.
+
+    ``base`` is what a build without comments has just returned for the same tables, folder and cap. Its
+    records and its ``skipped_specs`` then stand, and the datasets aren't read again.
     """
     folder = output_folder(spark, out_dir)
     table = corpus_table(folder)
 
-    def write_corpus() -> None:
+    def from_datasets() -> DataFrame:
+        if base is not None:
+            return corpus.settled_records(base.withColumnRenamed("corpus_id", "id"))
         candidates = corpus.dataset_candidates(_unified(spark, data_dir))
         if cap:
             candidates = corpus.cap_per_spec(candidates, cap, read_table(spark, data_dir, "dataset_specs").count())
+        return corpus.dataset_records(candidates)
+
+    def write_corpus() -> None:
         no_comments = empty_table(spark, TABLES["reddit_comments"])
         comments = _comment_records(spark, data_dir) if with_comments else corpus.comment_records(no_comments)
-        records = corpus.first_of_each_text(corpus.dataset_records(candidates), comments)
+        records = corpus.first_of_each_text(from_datasets(), comments)
         table.replace(records.select(*corpus.CORPUS_FIELDS))
         kept = table.read().groupBy("origin").agg(F.count("*").alias("kept"))
         StoredTable(folder / "kept_per_origin", KEPT_PER_ORIGIN, file_format="json").replace(kept)
 
-    run_together(spark, write_corpus, lambda: _report_skipped_specs(data_dir, folder))
+    if base is None:
+        run_together(spark, write_corpus, lambda: _report_skipped_specs(data_dir, folder))
+    else:
+        write_corpus()
     return table.read().withColumnRenamed("id", "corpus_id")
 
 

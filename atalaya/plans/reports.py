@@ -4,7 +4,7 @@ A document's short lists, per day, hour or party and the top lists, are gathered
 have no such bound, per source and per pair of watched terms, are streamed into the file in order.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import batched
 from typing import NamedTuple
@@ -66,6 +66,8 @@ class Report:
     compute: Callable[[DataFrame], Figures]
     # Derives those of the columns that come from the text.
     prepare: Callable[[DataFrame, Lexicon], DataFrame] | None = None
+    # Whether ``compute`` reads the posts more than once, so that they should be stored first.
+    rereads: bool = False
 
     def write(self, posts: DataFrame, provenance: str, folder: Location) -> DataFrame:
         """Compute the report from prepared posts, replace its file in one step, and return its rows."""
@@ -74,10 +76,13 @@ class Report:
         return figures.rows
 
 
-def prepared_posts(history: History, lexicon: Lexicon | None, *reports: Report) -> DataFrame:
-    """The history's posts with just the columns that the reports read."""
+def prepared_posts(
+    history: History, lexicon: Lexicon | None, *reports: Report, carried: Sequence[str] = ()
+) -> DataFrame:
+    """The history's posts with just the columns that the reports read, and any ``carried`` ones."""
     steps = [lambda rows, report=report: report.prepare(rows, lexicon) for report in reports if report.prepare]
-    return history.posts(*steps).select(*dict.fromkeys(column for report in reports for column in report.columns))
+    columns = [column for report in reports for column in report.columns]
+    return history.posts(*steps).select(*dict.fromkeys([*columns, *carried]))
 
 
 def _listed(name: str, fields: str, order: str, where: str = "true") -> Column:
@@ -125,7 +130,7 @@ def _with_hate_text(posts: DataFrame, _: Lexicon | None) -> DataFrame:
 
 
 def _keywords(posts: DataFrame) -> Figures:
-    texts = materialize(posts.selectExpr("hate_text AS text"))
+    texts = posts.selectExpr("hate_text AS text")
     corpus_size, hate_docs = texts.selectExpr("count(*)", "count(text)").first()
     sizes = F.expr(f"{corpus_size}L AS corpus_size"), F.expr(f"{hate_docs}L AS hate_docs")
     hate_texts = texts.where("text IS NOT NULL")
@@ -188,7 +193,7 @@ def _author_risk(posts: DataFrame) -> Figures:
 _OUTCOME = ("source", "processed_at", "is_hate_speech", "is_terruco", "toxicity_score")
 
 HISTORICAL = Report("historical", "historical_hate_report.json", _OUTCOME, _historical)
-KEYWORDS = Report("tfidf", "tfidf_keywords.json", ("hate_text",), _keywords, _with_hate_text)
+KEYWORDS = Report("tfidf", "tfidf_keywords.json", ("hate_text",), _keywords, _with_hate_text, rereads=True)
 COOCCURRENCE = Report("graph", "cooccurrence_graph.json", ("targets",), _cooccurrence, with_targets)
 PARTY_SENTIMENT = Report(
     "sentiment", "sentiment_by_party.json", ("parties", "sentiment", "toxicity_score"), _party_sentiment, with_parties
@@ -202,7 +207,10 @@ def _run(
     report: Report, spark: SparkSession, data_dir: str, out_dir: str | None, lexicon: Lexicon | None = None
 ) -> DataFrame:
     history = log_history(spark, data_dir)
-    return report.write(prepared_posts(history, lexicon, report), history.provenance, output_folder(spark, out_dir))
+    posts = prepared_posts(history, lexicon, report)
+    if report.rereads:
+        posts = materialize(posts)
+    return report.write(posts, history.provenance, output_folder(spark, out_dir))
 
 
 def historical_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

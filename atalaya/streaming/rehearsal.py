@@ -24,19 +24,22 @@ def datasets_to_reports(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     workspace, lexicon = Workspace(spark, out_dir), load_lexicon(spark, data_dir)
     corpus, reports = corpus_table(workspace.folder), workspace.folder / "reports"
+    built = None
     for with_comments in (False, True):
-        build_corpus(spark, data_dir, str(workspace.folder), cap, with_comments)
+        built = build_corpus(spark, data_dir, str(workspace.folder), cap, with_comments, base=built)
         record = F.struct("*", F.col("text").alias("content")).alias("record")
         # A file scan gives the same rows in the same order when it is retried, so these ids are stable.
         replay_records(corpus.read().select(F.monotonically_increasing_id().alias("line_id"), record), workspace.topics)
     HateDetector(workspace, lexicon).catch_up(workspace.follow(*RAW_TOPICS, start="earliest"))
     history = History("log", decode_log(workspace.topics.read(CLASSIFIED)))
-    write_reports(history, lexicon, reports)
-
     key = ["origin", "source"]
+    posts = write_reports(history, lexicon, reports, carried=[*key, "is_hate_speech", "is_terruco", "toxicity_score"])
+    if posts is None:
+        posts = history.posts()
+
     texts = corpus.read().groupBy(*key).agg(F.count("*").alias("corpus_texts"))
     figures = F.count("*").alias("posts"), *toxic_counts(), F.avg("toxicity_score").alias("avg_toxicity")
     report = read_report(reports, HISTORICAL, "by_source array<struct<source string, total bigint>>")
     reported = report.selectExpr("inline(by_source)").withColumnRenamed("total", "source_total")
-    reconciled = texts.join(history.posts().groupBy(*key).agg(*figures), key, "left")
+    reconciled = texts.join(posts.groupBy(*key).agg(*figures), key, "left")
     return reconciled.join(reported, "source", "left").select(*reconciled.columns, "source_total")
