stream_headline_expiry: order the latency log once

Symptom: The headline's history put the latency log in order twice, for the rolling statistics and for the violation count, and then joined the two results.
Evidence: At 10 x sf0.1 the log of 150,000 messages was scanned eight times, which made 1,200,000 of the 2,659,689 rows read.
Fix: rolling_statistics accepts known positions and carries extra columns, so it continues from the violation count's ordering and the self-join is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1074 -> 1159 s, shuffle 1.32 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 20.50 -> 14.49 GB, longest task 17 -> 30 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 5919 -> 4165 s, shuffle 1.08 -> 0.90 GB, spill 0.16 -> 0.00 GB, read 83.27 -> 65.69 GB, longest task 83 -> 73 s, peak JVM execution memory of a task 386 -> 386 MB; with hot keys, at 1 GB of input CPU 1051 -> 1204 s, shuffle 1.32 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 18.51 -> 14.59 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 138 -> 138 MB.

@@ -1,5 +1,7 @@
 """Latency statistics over the most recent posts, and violations of the service level."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -41,13 +43,22 @@ def history_statistics(history: str) -> list[Column]:
 
 
 def rolling_statistics(
-    rows: DataFrame, key: str, order: str, history: int = HISTORY, chunk_rows: int = _ROWS_PER_CHUNK
+    rows: DataFrame,
+    key: str,
+    order: str,
+    history: int = HISTORY,
+    chunk_rows: int = _ROWS_PER_CHUNK,
+    position: Column | None = None,
+    carried: Sequence[Column | str] = (),
 ) -> DataFrame:
     """At every row, the mean and the exact p95 of ``latency_ms`` over the last ``history`` rows of its key.
 
     Each key's rows are cut into overlapping chunks of bounded size, so a key of any size spreads
     over the cluster. A chunk goes to pandas, whose rolling quantile takes logarithmic time per
     row, where a Spark window would sort the whole history anew. Latencies must be whole numbers.
+
+    A caller that knows each row's zero-based ``position`` in its key saves the passes that number the rows.
+    ``carried`` columns stay with their rows. They go through pandas, so they should be numbers or short texts.
     """
 
     def roll(chunk: pd.DataFrame) -> pd.DataFrame:
@@ -60,14 +71,16 @@ def rolling_statistics(
         own_rows = chunk.assign(total=total, p95=p95)[~chunk["is_context"]]
         return own_rows.drop(columns=["chunk", "is_context"])
 
-    numbered = with_position(rows.select(order, key, "latency_ms"), [key], order, "position")
+    columns = order, key, "latency_ms", *carried
+    if position is None:
+        numbered = with_position(rows.select(*columns), [key], order, "position")
+    else:
+        numbered = rows.select(*columns, position.alias("position"))
     schema = numbered.selectExpr("*", "0L AS total", "0D AS p95").schema
     chunks = in_overlapping_chunks(numbered, "position", chunk_rows, history - 1).groupBy(key, "chunk")
     size = f"least(position + 1, {history})"
     return chunks.applyInPandas(roll, schema).selectExpr(
-        order,
-        key,
-        "latency_ms",
+        "* EXCEPT (position, total, p95)",
         f"round(total / {size}, 2) AS avg_latency_ms",
         f"IF({size} > {SHORT_HISTORY}, p95, latency_ms) AS p95_latency_ms",
     )

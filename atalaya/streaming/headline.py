@@ -57,13 +57,26 @@ def current_headline(suite: MonitoringSuite, now: datetime) -> DataFrame:
     return fresh.select(*(F.max(name).alias(name) for name in FRESH_FOR)).selectExpr(*_SHOWN)
 
 
+def _statistics(keyed: DataFrame) -> DataFrame:
+    """The latency statistics of each ``lane`` as of every message with an id, from one ordering of the messages."""
+    counted = with_running_violations(keyed, "lane", "message_id")
+    # Pandas would get an instant as a local time, which is ambiguous when the clocks go back.
+    carried = "topic", "partition_no", "sla_violations", F.unix_micros("received_at").alias("received_at")
+    rolling = rolling_statistics(counted, "lane", "message_id", position=F.col("processed") - 1, carried=carried)
+    # Messages that share an id show the mean and the p95 of the one with the highest mean.
+    highest = F.expr("max(struct(avg_latency_ms, p95_latency_ms)) OVER (PARTITION BY message_id)")
+    return (
+        rolling.where("message_id IS NOT NULL")
+        .withColumns({"received_at": F.timestamp_micros("received_at"), "highest": highest})
+        .selectExpr("message_id", "topic", "partition_no", "received_at", "highest.*", "sla_violations")
+    )
+
+
 def headline_history(latencies: DataFrame, windows: DataFrame, peaks: DataFrame) -> DataFrame:
     """What the headline showed ``as_of`` each whole minute with a fresh figure, given every message's latency."""
     keyed = latencies.withColumn("lane", F.to_json(F.struct("topic", "partition_no")))
-    rolling = rolling_statistics(keyed, "lane", "message_id").drop("lane", "latency_ms")
-    statistics = with_running_violations(keyed, "lane", "message_id").join(rolling, "message_id")
     minutes = "sequence(since - pmod(since, 60000000), until - 1, 60000000)"
-    shown = _updates(statistics, windows, peaks).selectExpr("*", f"explode({minutes}) AS minute")
+    shown = _updates(_statistics(keyed), windows, peaks).selectExpr("*", f"explode({minutes}) AS minute")
     latest = shown.where("minute >= since").groupBy("minute").agg(*(F.max(name).alias(name) for name in FRESH_FOR))
     return latest.selectExpr("timestamp_micros(minute) AS as_of", *_SHOWN)
 
