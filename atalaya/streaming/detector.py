@@ -95,13 +95,16 @@ class HateDetector(StreamJob):
         classified = batch if self.workspace.interval else self._classify(spread(batch, "message_id"))
         with cached(classified):
             records = classified.where(f"message.topic = '{CLASSIFIED}'").drop("message")
-            outputs = [
-                partial(self.publish, classified.selectExpr("message.*"), batch_id),
-                partial(self.archive.append, records, self.batch_name(batch_id)),
-            ]
-            if not self.workspace.interval:
-                outputs += [partial(self._serve, *served, records, batch_id) for served in self._served()]
-            run_together(self.workspace.spark, *outputs)
+            publish = partial(self.publish, classified.selectExpr("message.*"), batch_id)
+            archive = partial(self.archive.append, records, self.batch_name(batch_id))
+            if self.workspace.interval:
+                run_together(self.workspace.spark, publish, archive)
+            else:
+                # This write fills the cache. Started together, the writes would classify the same partition
+                # on several executors.
+                publish()
+                serving = (partial(self._serve, *served, records, batch_id) for served in self._served())
+                run_together(self.workspace.spark, archive, *serving)
 
     def _classify(self, messages: DataFrame) -> DataFrame:
         posts = with_post(messages, _DECODED).withColumn("rejected", rejected_message())

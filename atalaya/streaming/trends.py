@@ -71,15 +71,23 @@ class TrendCounter(WindowJob, TimeSeriesJob):
     def count(self, records: DataFrame) -> DataFrame:
         return windows.trend_windows(windows.timed(records))
 
-    def follow_up(self, periods: DataFrame, days: Sequence[str], batch_id: int) -> None:
-        stored = self.windows.read(days)
+    def follow_up(self, added: DataFrame, days: Sequence[str], new_days: set[str], batch_id: int) -> None:
         run_together(
             self.workspace.spark,
-            partial(self.publish, stored.join(periods, list(self.period), "left_semi"), batch_id),
+            partial(self.publish, self._changed(added, set(days) - new_days, new_days), batch_id),
             partial(keep_newest, self.newest_window, self.windows.read(days[-1:]), batch_id, [F.desc("window_end")], 1),
-            partial(self._update_peaks, periods, days),
+            partial(self._update_peaks, added.select(*self.period), days),
         )
 
+    def _changed(self, added: DataFrame, known_days: set[str], new_days: set[str]) -> DataFrame:
+        """The current counts of the windows that a batch has added to. On a new day, that is every window."""
+        if not known_days:
+            return added
+        # The new days come from the table: a second use of ``added`` in one plan would miss Spark's cache.
+        increments = added.where(self.windows.day.isin(*known_days))
+        merged = self.windows.read(known_days).join(increments, list(self.period), "left_semi")
+        return merged.unionByName(self.windows.read(new_days))
+
     def _update_peaks(self, periods: DataFrame, days: Sequence[str]) -> None:
         """Look for peaks anew around the changed windows; a late record can make or unmake one.
 
@@ -90,12 +98,15 @@ class TrendCounter(WindowJob, TimeSeriesJob):
         places = [place for place, day in enumerate(stored_days) if day in days]
         affected_days = {day for place in places for day in stored_days[place : place + reach + 1]}
         earlier_days = {day for place in places for day in stored_days[max(place - reach, 0) : place]}
-        oldest = periods.selectExpr("unix_seconds(min(window_end))").first()[0]
+        first_change = periods.selectExpr("min(window_end) AS window_end")
+        oldest, first_day = first_change.select(F.unix_seconds("window_end"), self.windows.day).first()
         since_oldest = F.expr(f"window_end >= timestamp_seconds({oldest})")
 
-        nearby = self.windows.read(affected_days | earlier_days)
-        lead_in = nearby.where(~since_oldest).orderBy(F.desc("window_end")).limit(reach)
-        found = windows.peaks(nearby.where(since_oldest).unionByName(lead_in))
+        nearby_days = affected_days | earlier_days
+        before = self.windows.read(day for day in nearby_days if day <= first_day)
+        after = self.windows.read(day for day in nearby_days if day > first_day or day in affected_days)
+        lead_in = before.where(~since_oldest).orderBy(F.desc("window_end")).limit(reach)
+        found = windows.peaks(after.where(since_oldest).unionByName(lead_in))
         found = found.where(since_oldest & self.peaks.day.isin(*affected_days))
         unchanged = self.peaks.read(days[:1]).where(~since_oldest)
         self.peaks.rewrite(affected_days, self.by_day(unchanged.unionByName(found)))
